@@ -15,7 +15,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A job's small side outputs then use the cores that its main write leaves idle. All actions are
     awaited before the first failure is raised, so nothing is still writing when a caller retries.
     """
-    with_job_properties = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(copy_context().run, with_job_properties(action)) for action in actions]
+    # Each thread needs a copy of its own of the caller's job group, tags and scratch scope.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

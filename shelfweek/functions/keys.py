@@ -1,6 +1,7 @@
 """Conditions and aggregates on key columns."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 from operator import and_, or_
 
@@ -16,7 +17,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def among(value: Column, options: Iterable) -> Column:
     """Tell whether a value is one of a few that are known before the plan is built, so that scans can prune."""
-    return value.isin(sorted(options))
+    return value.isin([date_literal(option) if isinstance(option, date) else option for option in sorted(options)])
+
+
+def date_literal(day: date) -> Column:
+    """Return a date as a column. ``lit`` fails on years before 1000, which a mistyped feed date can have."""
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -24,7 +24,7 @@ def total(value: Column | str) -> Column:
 
 def totals(names: Iterable[str]) -> list[Column]:
     """Return the ``total`` of each named measure under its own name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"CAST(coalesce(sum(`{name}`), 0) AS {TOTAL.simpleString()}) AS `{name}`") for name in names]
 
 
 def zeros(names: Iterable[str]) -> dict[str, Column]:

@@ -9,37 +9,26 @@ from pyspark.sql.types import DataType
 
 from shelfweek.schemas import DATE, INT, LONG, QUANTITY, TEXT
 
-_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-_PLAIN_NUMBER = r"\A-?\d{1,15}(\.\d+)?\z"
-_MISSING_NUMBER = r"\A(?i:nan)?\z"
+_PLAIN_NUMBER = r"\A\d++\.?\d*\z"
+_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+_MISSING_NUMBER = r"(?i)\A[ ,]*(n,*a,*n)?[ ,]*\z"
 # Zero with any exponent, or an exponent so far below zero that the cast would spend minutes on it.
-_VANISHING_NUMBER = r"\A([+-]?[0.]+[eE].*|.*[eE]-0*[1-9]\d{4,})\z"
-_DAY_MONTH_YEAR_OR_ANYTHING = r"(?s)\A(?:(\d\d?)-(\d\d?)-(?!0000)(\d{4})|.*)\z"
+_VANISHING_NUMBER = r"\A( *[+-]?[0.]+[eE]|.*[eE]-0*[1-9]\d{4}).*"
+_DATE = r"\A\d\d?-\d\d?-(?!0000)\d{4}\z"
 _PADDED_DIGITS = r"\A0*(\d+)(\.0)?\z"
 _MAPPED_ID = r"\A0*([1-9]\d{0,17})(\.0)?\z"
 
 
 def parse_number(text: Column) -> Column:
     """Read number text, in which commas and outer spaces carry no meaning: ``1,5`` is 15."""
-    return F.when(_bare(text).rlike(_NUMBER), parse_checked_number(text))
-
-
-def parse_checked_number(text: Column) -> Column:
-    """Read text that has passed ``is_number_or_missing``, without checking its form again."""
-    bare = _bare(text)
-    has_exponent = text.contains("e") | text.contains("E")
-    digits = F.when(has_exponent, F.regexp_replace(bare, _VANISHING_NUMBER, "0")).otherwise(bare)
-    return digits.try_cast(QUANTITY)
+    bare = F.replace(text, F.lit(","))
+    tidied = F.regexp_replace(bare, _VANISHING_NUMBER, "0")
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(bare.rlike(_NUMBER), tidied).try_cast(QUANTITY)
 
 
 def is_missing_number(text: Column) -> Column:
     """Tell whether number text stands for no value: null, empty or ``nan`` in any case."""
-    return text.isNull() | _bare(text).rlike(_MISSING_NUMBER)
-
-
-def is_number_or_missing(text: Column) -> Column:
-    """Tell whether number text is acceptable. Plain digits, the usual case, are settled first."""
-    return text.rlike(_PLAIN_NUMBER) | is_missing_number(text) | parse_number(text).isNotNull()
+    return text.isNull() | text.rlike(_MISSING_NUMBER)
 
 
 def parse_whole_number(text: Column, data_type: DataType) -> Column:
@@ -50,9 +39,10 @@ def parse_whole_number(text: Column, data_type: DataType) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Read day-month-year text such as ``3-1-2021`` or ``03-01-2021``."""
-    # Text of any other form is reordered to "--", which is no date. The cast, unlike to_date, does
-    # not depend on the session's parser policy.
-    return F.regexp_replace(text, _DAY_MONTH_YEAR_OR_ANYTHING, "$3-$2-$1").try_cast(DATE)
+    # Reordering and casting is faster than to_date and does not depend on the session's parser policy.
+    day, year = F.substring_index(text, "-", 1), F.substring_index(text, "-", -1)
+    month = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
+    return F.when(text.rlike(_DATE), F.concat_ws("-", year, month, day)).try_cast(DATE)
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -82,7 +72,3 @@ def mapped_id(text: Column) -> Column:
     """Read a warehouse ID that was typed as text; null for ``0``, words and other placeholders."""
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(_MAPPED_ID), F.regexp_extract(trimmed, _MAPPED_ID, 1)).cast(LONG)
-
-
-def _bare(text: Column) -> Column:
-    return F.trim(F.replace(text, F.lit(",")))

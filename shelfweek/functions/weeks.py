@@ -15,7 +15,9 @@ REPORTING_LAGS = (timedelta(weeks=3), timedelta(weeks=2))
 
 def label_start(label: Column) -> Column:
     """Return the first day of a label such as ``Semana 03 18-01-2021 al 24-01-2021``: its third token."""
-    return parse_date(F.split_part(label, F.lit(" "), F.lit(3)))
+    first_three = F.substring_index(label, " ", 3)
+    has_third = first_three != F.substring_index(label, " ", 2)
+    return F.when(has_third, parse_date(F.substring_index(first_three, " ", -1)))
 
 
 def label_end(label: Column) -> Column:

@@ -1,7 +1,5 @@
 """What a shelf sells: its underlying level, its response to price, and the weeks ahead."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +28,10 @@ def non_negative(name: str) -> Column:
     return F.greatest(F.col(name).cast("double"), F.lit(0.0))
 
 
-def holdout_cutoff(dated: DataFrame) -> date:
-    """Return the last day that a model may learn from: four weeks before the latest week."""
-    latest = dated.agg(F.max("week_end")).first()[0]
-    return date.min if latest is None else latest - timedelta(weeks=len(HORIZONS))
+def holdout_cutoff(dated: DataFrame) -> Column:
+    """Return, as a constant, the last day that a model may learn from: four weeks before the latest week."""
+    [latest] = dated.agg(F.max("week_end").cast("string")).first()
+    return F.date_sub(F.lit(latest).cast("date"), 7 * len(HORIZONS))
 
 
 def baseline(history: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def elasticity(history: DataFrame) -> DataFrame:
     )
 
 
-def forecast_origins(history: DataFrame, cutoff: date) -> DataFrame:
+def forecast_origins(history: DataFrame, cutoff: Column) -> DataFrame:
     """Describe each shelf as it stood in each week up to the cutoff, with the ``outcomes`` that followed by then.
 
     Everything is in ln(1 + units). ``level`` is a decaying mean of past sales, and the gaps say how
@@ -97,7 +95,7 @@ def forecast_origins(history: DataFrame, cutoff: date) -> DataFrame:
         {
             "log_sales": F.log1p(non_negative("sold_units")),
             "is_empty": (F.col("store_units") <= 0).cast("double"),
-            "weight": F.pow(F.lit(WEEKLY_DECAY), F.datediff(F.lit(cutoff), "week_end") / 7),
+            "weight": F.pow(F.lit(WEEKLY_DECAY), F.datediff(cutoff, "week_end") / 7),
         }
     )
     views = {
@@ -125,18 +123,18 @@ def fit_forecast(origins: DataFrame) -> LinearModel:
     return fit_least_squares(examples.dropna(subset="surprise"), _LASTING_SIGNALS + _FADING_SIGNALS, "surprise")
 
 
-def forecast(origins: DataFrame, model: LinearModel, cutoff: date) -> DataFrame:
+def forecast(origins: DataFrame, model: LinearModel, cutoff: Column) -> DataFrame:
     """Forecast the four weeks after the cutoff from each shelf's latest origin."""
     return _per_horizon(origins.where("is_latest")).select(
         *SHELF,
         "horizon",
-        F.date_add(F.lit(cutoff), F.col("horizon") * 7).alias("week_end"),
+        F.date_add(cutoff, F.col("horizon") * 7).alias("week_end"),
         F.col("sold_units").alias("naive_units"),
         F.greatest(F.expm1(F.col("level") + model.score()), F.lit(0.0)).alias("forecast_units"),
     )
 
 
-def with_actuals(forecasts: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
+def with_actuals(forecasts: DataFrame, history: DataFrame, cutoff: Column) -> DataFrame:
     """Set the held-out sales beside the forecasts."""
     held_out = history.where(F.col("week_end") > cutoff)
     actuals = held_out.select(*SHELF, "week_end", F.col("sold_units").alias("actual_units"))

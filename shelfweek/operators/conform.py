@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,39 +46,58 @@ STOCK = Feed(
 )
 FEEDS = (SALES, STOCK)
 
+# The columns in which ``screen`` describes a malformed row. Both are null for a well-formed one.
+VERDICT = ("bad_column", "raw_row")
 
-def accepted_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """Return the well-formed rows with typed dates and measures, plus the raw columns named in ``keep``."""
-    period_text = F.col(feed.period_text)
-    return raw.where(_first_bad_column(feed).isNull()).select(
-        "country",
-        *[parse(period_text).alias(name) for name, parse in feed.dates.items()],
-        "chain",
-        "sub_chain",
-        "store_name",
-        parsing.canonical_barcode(F.col("barcode")).alias("barcode"),
-        *[parsing.parse_checked_number(F.col(name)).alias(name) for name in feed.measures],
-        *keep,
-    )
 
+def screen(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """Type the dates, barcode and measures of every row, passing on the raw columns named in ``keep``.
 
-def malformed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Return the other rows whole and raw, with the name and text of their first malformed column."""
-    flagged = raw.select(F.lit(feed.name).alias("feed"), "*", _first_bad_column(feed).alias("bad_column"))
+    A malformed row has the name of its first malformed column in ``bad_column``, and is kept as it
+    came in ``raw_row``.
+    """
+    texts = {name: F.col(name) for name in (feed.period_text, *feed.measures)}
+    values = {name: parse(texts[feed.period_text]) for name, parse in feed.dates.items()}
+    values |= {name: parsing.parse_number(texts[name]) for name in feed.measures}
+    # Spark copies a projection's expressions into every filter on them. It cannot do so across a
+    # generator, so passing the values through a one-element array has each text parsed only once.
+    parsed_once = F.explode(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+    typed = {name: F.col(f"typed.{name}") for name in values}
+
+    first_bad = F.when(any_of(typed[name].isNull() for name in feed.dates), feed.period_text)
+    for name in feed.measures:
+        first_bad = first_bad.when(typed[name].isNull() & ~parsing.is_missing_number(texts[name]), name)
     bad_column = F.col("bad_column")
-    texts = [F.when(bad_column == name, F.col(name)) for name in (feed.period_text, *feed.measures)]
-    return flagged.where(bad_column.isNotNull()).withColumn("bad_value", F.coalesce(*texts))
+    bad_value = F.coalesce(*[F.when(bad_column == name, text) for name, text in texts.items()])
+    raw_row = F.struct(F.lit(feed.name).alias("feed"), *raw.columns, bad_column, bad_value.alias("bad_value"))
+    return (
+        raw.select("*", parsed_once.alias("typed"))
+        .withColumn("bad_column", first_bad)
+        .select(
+            "country",
+            *[typed[name] for name in feed.dates],
+            "chain",
+            "sub_chain",
+            "store_name",
+            parsing.canonical_barcode(F.col("barcode")).alias("barcode"),
+            *[typed[name] for name in feed.measures],
+            *keep,
+            bad_column,
+            F.when(bad_column.isNotNull(), raw_row).alias("raw_row"),
+        )
+    )
 
 
-def quarantine(raw_sales: DataFrame, raw_stock: DataFrame) -> DataFrame:
-    """Stack the malformed rows of both feeds; columns that a row's feed lacks are null."""
-    sales, stock = malformed_rows(raw_sales, SALES), malformed_rows(raw_stock, STOCK)
-    return sales.unionByName(stock, allowMissingColumns=True)
+def well_formed(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("bad_column").isNull()).drop(*VERDICT)
 
 
-def _first_bad_column(feed: Feed) -> Column:
-    period_text = F.col(feed.period_text)
-    verdict = F.when(any_of(parse(period_text).isNull() for parse in feed.dates.values()), feed.period_text)
-    for name in feed.measures:
-        verdict = verdict.when(~parsing.is_number_or_missing(F.col(name)), name)
-    return verdict
+def malformed(*screened_feeds: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Stack the malformed rows of screened feeds as they came; columns that a row's feed lacks are null."""
+    raw_rows = [rows.where(F.col("bad_column").isNotNull()).select("raw_row.*", *keep) for rows in screened_feeds]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), raw_rows)
+
+
+def accepted_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """Return the well-formed rows of a raw feed, typed."""
+    return well_formed(screen(raw, feed, keep))

@@ -4,10 +4,13 @@ Every decision here is taken on one row per chain and day, never on the feed row
 its cost does not grow with the number of stores.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfweek.functions.measures import total, totals
+from shelfweek.operators.conform import SALES, STOCK, Feed
 from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import SALES_MEASURES, STOCK_MEASURES
 
@@ -17,20 +20,15 @@ LOOKBACK_DAYS = 6
 CHOICE = ("country", "chain", "week_end", "snapshot_date")
 
 
-def sales_per_chain(sales: DataFrame, *more: Column) -> DataFrame:
-    """Count and sum accepted sales per country, chain and week, along with any ``more`` aggregates."""
-    per_week = sales.groupBy("country", "chain", "week_end")
-    return per_week.agg(F.count("*").alias("sales_rows"), *totals(SALES_MEASURES), *more)
-
-
-def stock_per_chain(stock: DataFrame) -> DataFrame:
-    """Sum accepted stock per country, chain and day."""
-    return stock.groupBy("country", "chain", "snapshot_date").agg(*totals(STOCK_MEASURES))
+def per_chain(rows: DataFrame, feed: Feed, *more: Column, also_by: Sequence[str] = ()) -> DataFrame:
+    """Count (``feed_rows``) and sum typed rows per country, chain and period, with any ``more`` aggregates."""
+    groups = rows.groupBy("country", "chain", feed.period, *also_by)
+    return groups.agg(F.count("*").alias("feed_rows"), *totals(feed.measures), *more)
 
 
 def chain_weeks(sales: DataFrame, stock: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Run ``choose_snapshots`` on accepted feed rows."""
-    return choose_snapshots(sales_per_chain(sales), stock_per_chain(stock), lookback_days)
+    return choose_snapshots(per_chain(sales, SALES), per_chain(stock, STOCK), lookback_days)
 
 
 def choose_snapshots(
@@ -38,7 +36,7 @@ def choose_snapshots(
 ) -> DataFrame:
     """Decide, for each chain in each sales week of its country, which snapshot stands for the week.
 
-    A snapshot dated on the week's last day always does. Failing that, a named chain with sales
+    The inputs are the feeds summed by ``per_chain``. A snapshot dated on the week's last day always does. Failing that, a named chain with sales
     in the week gets its latest snapshot of the ``lookback_days`` before. ``snapshot_date`` is null
     where there is none. The rows also say what arrived: ``sales_rows``, the ``snapshot_days`` within
     reach, and the totals of the sales and of the chosen snapshot.
@@ -47,7 +45,8 @@ def choose_snapshots(
     reach = F.sequence(snapshot_date, F.date_add(snapshot_date, lookback_days))
     offers = daily_stock.withColumn("week_end", F.explode(reach))
     arrived = (
-        weekly_sales.unionByName(offers, allowMissingColumns=True)
+        weekly_sales.withColumnRenamed("feed_rows", "sales_rows")
+        .unionByName(offers, allowMissingColumns=True)
         .groupBy("country", "week_end", "chain")
         .agg(
             F.sum("sales_rows").alias("sales_rows"),

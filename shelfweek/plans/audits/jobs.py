@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfweek.concurrency import concurrently
 from shelfweek.operators import feed_audits, load_audits, sellout, snapshots, spelling
 from shelfweek.operators.conform import FEEDS, SALES, STOCK
-from shelfweek.operators.dimensions import FactLookups, time_ids
-from shelfweek.plans.feeds.jobs import enrich_sellout, read_accepted, read_feeds, read_stacked
+from shelfweek.operators.dimensions import time_ids
+from shelfweek.plans.feeds.jobs import enrich_sellout
+from shelfweek.plans.readers import read_accepted, read_feeds, read_lookups, read_stacked
 from shelfweek.sources.inputs import read_input
 from shelfweek.sources.scratch import materialize
 
@@ -17,8 +18,7 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, stock = read_feeds(spark, data_dir)
     chain_weeks = materialize(snapshots.chain_weeks(sales, stock))
     paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
-    dimensions = [read_input(spark, data_dir, name) for name in ("store_listing", "product_dim", "calendar_dim")]
-    return load_audits.reconcile(sellout.with_fact_key(paired, FactLookups.of(*dimensions)), chain_weeks)
+    return load_audits.reconcile(sellout.with_fact_key(paired, read_lookups(spark, data_dir)), chain_weeks)
 
 
 def stock_coverage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,8 @@ def chain_delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = F.count_distinct("store_name").alias("sales_stores")
     weekly_sales, daily_stock = concurrently(
         spark,
-        lambda: materialize(snapshots.sales_per_chain(sales, stores)),
-        lambda: materialize(snapshots.stock_per_chain(stock)),
+        lambda: materialize(snapshots.per_chain(sales, SALES, stores)),
+        lambda: materialize(snapshots.per_chain(stock, STOCK)),
     )
     return feed_audits.delivery_coverage(weekly_sales, daily_stock)
 

@@ -7,8 +7,7 @@ from shelfweek.concurrency import concurrently
 from shelfweek.models import assortment, demand, segments, stock_gaps, stockouts
 from shelfweek.models.linear import LinearModel
 from shelfweek.operators import restate, sellout, shelves, snapshots
-from shelfweek.plans.feeds.jobs import read_feeds
-from shelfweek.plans.reports.jobs import read_dated, read_history
+from shelfweek.plans.readers import read_dated, read_feeds, read_history
 from shelfweek.sources.inputs import read_input
 from shelfweek.sources.scratch import materialize, output_folder
 from shelfweek.sources.tables import save

@@ -9,27 +9,13 @@ from pyspark.sql import functions as F
 from shelfweek.concurrency import concurrently
 from shelfweek.operators import conform, dimensions, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
+from shelfweek.plans.readers import read_feeds, read_stacked
 from shelfweek.schemas import FEED_MEASURES
 from shelfweek.sources.inputs import read_checked_input, read_input
 from shelfweek.sources.scratch import output_folder
 from shelfweek.sources.tables import save
 
 
-def read_accepted(spark: SparkSession, data_dir: str, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    return conform.accepted_rows(read_input(spark, data_dir, feed.table), feed, keep)
-
-
-def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Return the accepted rows of the sales feed and of the stock feed."""
-    return read_accepted(spark, data_dir, SALES), read_accepted(spark, data_dir, STOCK)
-
-
-def read_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each week's sales and chosen stock, stacked, without the undefined barcodes."""
-    sales, stock = read_feeds(spark, data_dir)
-    return sellout.without_undefined_barcodes(sellout.stack_sides(sales, snapshots.stock_asof(sales, stock)))
-
-
 def conform_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the raw sales feed into a typed table, divided by country and week.
 
@@ -52,7 +38,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes the whole raw rows to ``quarantine``.
     """
     folder = output_folder(spark, out_dir, "feed_quarantine")
-    malformed = conform.quarantine(*[read_checked_input(spark, data_dir, feed.table) for feed in FEEDS])
+    malformed = conform.malformed(*[_read_screened(spark, data_dir, feed) for feed in FEEDS])
     period_text = F.coalesce(*[feed.period_text for feed in FEEDS]).alias("period_text")
     stored = save(malformed, f"{folder}/quarantine")
     return stored.select("feed", "country", period_text, "chain", "store_name", "barcode", "bad_column", "bad_value")
@@ -98,12 +84,16 @@ def load_dimension_lookups(
     return lookups
 
 
+def _read_screened(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return conform.screen(read_checked_input(spark, data_dir, feed.table), feed)
+
+
 def _conform(spark: SparkSession, data_dir: str, feed: Feed, folder: str) -> DataFrame:
-    raw = read_checked_input(spark, data_dir, feed.table)
+    screened = _read_screened(spark, data_dir, feed)
     partition_by = ["country", feed.period]
     accepted, _ = concurrently(
         spark,
-        lambda: save(conform.accepted_rows(raw, feed), f"{folder}/{feed.name}", partition_by, rebalance=True),
-        lambda: save(conform.malformed_rows(raw, feed), f"{folder}/{feed.name}_quarantine"),
+        lambda: save(conform.well_formed(screened), f"{folder}/{feed.name}", partition_by, rebalance=True),
+        lambda: save(conform.malformed(screened), f"{folder}/{feed.name}_quarantine"),
     )
     return accepted

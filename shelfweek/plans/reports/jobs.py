@@ -2,20 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfweek.operators import channel_report, sales_reports, shelves, stock_reports
-from shelfweek.sources.inputs import read_delivery, read_input
+from shelfweek.operators import channel_report, sales_reports, stock_reports
+from shelfweek.plans.readers import read_dated, read_history
+from shelfweek.sources.inputs import read_input
 from shelfweek.sources.scratch import output_folder
 from shelfweek.sources.tables import save
 
 
-def read_dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shelves.dated_rows(read_delivery(spark, data_dir, 0), read_input(spark, data_dir, "calendar_dim"))
-
-
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shelves.shelf_weeks(read_dated(spark, data_dir))
-
-
 def build_channel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll the stored fact up to business week, channel, customer group and product.
 

@@ -11,6 +11,7 @@ from shelfweek.operators import identity, onboarding, targets, triage
 from shelfweek.operators.joins import join_lookup
 from shelfweek.operators.onboarding import STORE_KEY, SiteCodes
 from shelfweek.operators.targets import RecordKind
+from shelfweek.plans.readers import read_triage
 from shelfweek.plans.stores.registry import Registry
 from shelfweek.sources import exports
 from shelfweek.sources.inputs import read_input
@@ -20,11 +21,6 @@ from shelfweek.sources.tables import Table, save
 DEFAULT_BATCH_WEEK = "2021-W06"
 
 
-def read_triage(spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None) -> DataFrame:
-    tables = ("store_listing", "chain_catalog", "store_master")
-    return triage.triage(*[read_input(spark, data_dir, name, countries) for name in tables])
-
-
 def triage_stores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Sequence[str] | None = None
 ) -> DataFrame:

@@ -12,12 +12,11 @@ from shelfweek.concurrency import concurrently
 from shelfweek.functions.measures import totals
 from shelfweek.functions.weeks import business_date, iso_week_token, reporting_weeks
 from shelfweek.layouts import LISTING_SHEET, WAREHOUSE_FACT
-from shelfweek.operators import load_audits, sellout, snapshots, triage
+from shelfweek.operators import load_audits, sellout, triage
 from shelfweek.operators.dimensions import FactLookups
 from shelfweek.operators.joins import join_lookup
-from shelfweek.plans.files.jobs import save_archive_problems
+from shelfweek.plans.readers import read_triage
 from shelfweek.plans.restatement.stored_fact import merge_weeks, open_stored_fact
-from shelfweek.plans.stores.jobs import read_triage
 from shelfweek.plans.weekly.backfill import Backfill
 from shelfweek.plans.weekly.load import Load, Warehouse
 from shelfweek.schemas import FACT_KEY, FACT_MEASURES, FEED_MEASURES
@@ -92,7 +91,7 @@ def weekly_fact_from_files(
     fact, *_ = concurrently(
         spark,
         lambda: Warehouse(spark, folder).apply(load),
-        lambda: save_archive_problems(unpacked, folder),
+        lambda: archives.save_problems(unpacked, folder),
         lambda: save(listings.skipped_files, f"{folder}/skipped_listings"),
     )
     return fact
@@ -117,7 +116,7 @@ def rolling_weekly_load(
     fact = warehouse.apply(load)
 
     listing = read_input(spark, data_dir, "store_listing", countries)
-    silent = load_audits.weeks_without_sales(listing, warehouse.reconciliation.read(), weeks)
+    silent = load_audits.weeks_without_sales(listing, warehouse.report("reconciliation", load).read(), weeks)
     for country, week in save(silent, f"{folder}/weeks_without_sales/as_of={as_of}").collect():
         logger.warning("%s has no sales in reporting week %s", country, week)
 
@@ -186,9 +185,7 @@ def weekly_fact_rejects(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``rejects``.
     """
     load = Load.read(spark, data_dir)
-    sales, stock = load.accepted()
-    paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.stock_asof(sales, stock)))
-    rejects = sellout.rejects(sellout.with_fact_key(paired, load.lookups))
+    rejects = sellout.rejects(sellout.with_fact_key(sellout.pair_sides(load.stacked()), load.lookups))
     return save(rejects, f"{output_folder(spark, out_dir, 'weekly_fact_rejects')}/rejects")
 
 

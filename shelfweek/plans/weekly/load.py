@@ -1,8 +1,10 @@
 """The weekly load: what it reads, and the tables it keeps."""
 
+import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,11 @@ from shelfweek.functions.keys import among
 from shelfweek.functions.parsing import parse_date
 from shelfweek.functions.weeks import date_spellings, days_before, days_of, label_end_text
 from shelfweek.operators import conform, load_audits, sellout, snapshots
-from shelfweek.operators.conform import SALES, STOCK
+from shelfweek.operators.conform import FEEDS, SALES, Feed
 from shelfweek.operators.dimensions import FactLookups
+from shelfweek.plans.readers import read_lookups
 from shelfweek.schemas import BOOLEAN, DATE, FACT_KEY, FEED_MEASURES, LONG, TEXT, TOTAL, struct, types_of
-from shelfweek.sources.inputs import read_checked_input, read_input
+from shelfweek.sources.inputs import in_countries, read_checked_input, read_input
 from shelfweek.sources.scratch import materialize, scratch_scope
 from shelfweek.sources.tables import Table
 
@@ -25,124 +28,128 @@ _PAIRED = {**_BATCH, "chain": TEXT, "store_name": TEXT, "barcode": TEXT, "found_
 _MEASURES = dict.fromkeys(FEED_MEASURES, TOTAL)
 
 SELLOUT = struct(**_PAIRED, **dict.fromkeys(FACT_KEY, LONG), **_MEASURES)
-REJECTS = struct(**_PAIRED, reason=TEXT, **_MEASURES)
-RECONCILIATION = struct(
-    **_BATCH, measure_name=TEXT, source_total=TOTAL, joined_total=TOTAL, difference=TOTAL, is_equal=BOOLEAN
-)
-QUARANTINE = struct(load=TEXT, **types_of(schemas.MALFORMED_ROWS))
+REPORTS = {
+    "quarantine": struct(**types_of(schemas.MALFORMED_ROWS), feed_rows=LONG),
+    "rejects": struct(**_PAIRED, reason=TEXT, **_MEASURES),
+    "reconciliation": struct(
+        **_BATCH, measure_name=TEXT, source_total=TOTAL, joined_total=TOTAL, difference=TOTAL, is_equal=BOOLEAN
+    ),
+}
 
 
 @dataclass(frozen=True)
 class Load:
-    """The raw feeds and lookups of one load, and the dates its weeks may end on; ``None`` stands for any."""
+    """The raw feeds and lookups of one load, its countries, and the dates its weeks may end on.
+
+    ``None`` stands for all countries and for any date.
+    """
 
     raw_sales: DataFrame
     raw_stock: DataFrame
     lookups: FactLookups
+    countries: Sequence[str] | None = None
     week_ends: Collection[date] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None) -> "Load":
-        lookups = FactLookups.of(
-            read_input(spark, data_dir, "store_listing", countries),
-            read_input(spark, data_dir, "product_dim", countries),
-            read_input(spark, data_dir, "calendar_dim"),
-        )
-        return cls(*[read_checked_input(spark, data_dir, feed.table, countries) for feed in (SALES, STOCK)], lookups)
+        readers = [partial(read_checked_input, spark, data_dir, feed.table, countries) for feed in FEEDS]
+        return cls(*concurrently(spark, *readers, partial(read_lookups, spark, data_dir, countries)), countries)
 
     def of_weeks(self, weeks: Sequence[str] | None) -> "Load":
         """Narrow the load to the sales weeks that end in the given ISO weeks."""
         return self if weeks is None else replace(self, week_ends=[day for week in weeks for day in days_of(week)])
 
-    def accepted(self) -> tuple[DataFrame, DataFrame]:
-        """Return the load's well-formed sales, and the well-formed stock within reach of its weeks."""
-        sales = self.raw_sales.where(self._reaches(_sales_day(), days_back=0))
-        stock = self.raw_stock.where(self._reaches(_stock_day(), snapshots.LOOKBACK_DAYS))
-        return conform.accepted_rows(sales, SALES), conform.accepted_rows(stock, STOCK)
-
-    def malformed(self) -> DataFrame:
-        """Return the load's malformed rows. Those without a readable date may belong to any load."""
-        sales_day, stock_day = _sales_day(), _stock_day()
-        sales = self.raw_sales.where(self._reaches(sales_day, days_back=0) | parse_date(sales_day).isNull())
-        stock = self.raw_stock.where(self._reaches(stock_day, snapshots.LOOKBACK_DAYS) | parse_date(stock_day).isNull())
-        return conform.quarantine(sales, stock).withColumn("load", F.lit(self.label))
-
-    def fact(self) -> DataFrame:
-        """Return the load's fact rows without writing anything."""
-        sales, stock = self.accepted()
-        stacked = sellout.stack_sides(sales, snapshots.stock_asof(sales, stock))
-        return sellout.to_fact(sellout.with_fact_key(stacked, self.lookups))
-
     @property
     def label(self) -> str:
-        return f"{min(self.week_ends)}_{max(self.week_ends)}" if self.week_ends else "all"
+        """Return a folder name that is the same for every load of these weeks and countries."""
+        span = f"{min(self.week_ends)}_{max(self.week_ends)}" if self.week_ends else "all-weeks"
+        scope = [None if part is None else sorted(part) for part in (self.week_ends, self.countries)]
+        return f"{span}_{hashlib.sha256(repr(scope).encode()).hexdigest()[:8]}"
+
+    def screened(self, feed: Feed, with_undated: bool = False) -> DataFrame:
+        """Screen the rows of a feed that are dated within reach of the load's weeks, or not dated at all.
+
+        Dates are compared as raw text, so that the scan can skip other rows and they are never parsed.
+        """
+        raw = self.raw_sales if feed is SALES else self.raw_stock
+        if self.week_ends is not None:
+            days = days_before(self.week_ends, 0 if feed is SALES else snapshots.LOOKBACK_DAYS)
+            text = _date_text(feed)
+            in_reach = among(text, {spelling for day in days for spelling in date_spellings(day)})
+            raw = raw.where(in_reach | parse_date(text).isNull() if with_undated else in_reach)
+        return conform.screen(raw, feed)
+
+    def accepted(self) -> tuple[DataFrame, ...]:
+        """Return the load's well-formed sales and stock."""
+        return tuple(conform.well_formed(self.screened(feed)) for feed in FEEDS)
+
+    def stacked(self) -> DataFrame:
+        """Return the load's sales and chosen stock, stacked."""
+        sales, stock = self.accepted()
+        return sellout.stack_sides(sales, snapshots.stock_asof(sales, stock))
 
-    def _reaches(self, date_text: Column, days_back: int) -> Column:
-        """Compare the raw text, so that the scan can skip other dates and they are never parsed."""
-        if self.week_ends is None:
-            return F.lit(True)
-        days = days_before(self.week_ends, days_back)
-        return among(date_text, {spelling for day in days for spelling in date_spellings(day)})
+    def fact(self) -> DataFrame:
+        """Return the load's fact rows without writing any table."""
+        return sellout.to_fact(sellout.with_fact_key(self.stacked(), self.lookups))
 
 
 class Warehouse:
     """The tables that weekly loads keep in one folder.
 
-    ``sellout``, ``rejects`` and ``reconciliation`` are replaced by week and country. The ``fact`` has
-    no country, so each loaded week is summed afresh from the sell-out of all countries; loading one
-    country thus leaves the others' figures in place. A load that stops is repaired by repeating it.
+    The ``sellout`` is replaced by week and country. The ``fact`` has no country, so each loaded week
+    is summed afresh from the sell-out of all countries; loading one country thus leaves the others'
+    figures in place. A load that stops is repaired by repeating it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_batch = ["week_end", "country"]
         self.spark = spark
+        self.folder = folder
         self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"])
-        self.sellout = Table(spark, f"{folder}/sellout", SELLOUT, by_batch, rebalance=True)
-        self.rejects = Table(spark, f"{folder}/rejects", REJECTS, by_batch)
-        self.reconciliation = Table(spark, f"{folder}/reconciliation", RECONCILIATION, by_batch, rebalance=True)
-        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE, ["load", "country"], rebalance=True)
+        self.sellout = Table(spark, f"{folder}/sellout", SELLOUT, ["week_end", "country"], rebalance=True)
+
+    def report(self, name: str, load: Load) -> Table:
+        """Return a load's part of one of the ``REPORTS``. Repeating the load replaces it."""
+        return Table(self.spark, f"{self.folder}/{name}/load={load.label}", REPORTS[name])
 
     def apply(self, load: Load) -> DataFrame:
-        """Replace the weeks for which the load has sales, and return their fact rows as stored."""
+        """Replace the weeks for which the load has sales, and return their fact rows as stored.
+
+        Each feed is read twice: to see what has arrived, and to join the rows that were chosen.
+        """
         with scratch_scope(self.spark):
-            time_ids, _ = concurrently(
+            *arrived, (sales, stock) = concurrently(
+                self.spark, *[partial(_take_census, load, feed) for feed in FEEDS], load.accepted
+            )
+            chain_weeks, _ = concurrently(
+                self.spark,
+                lambda: materialize(snapshots.choose_snapshots(*map(conform.well_formed, arrived))),
+                lambda: self.report("quarantine", load).write(conform.malformed(*arrived, keep=["feed_rows"])),
+            )
+            paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
+            weeks, _ = concurrently(
+                self.spark,
+                lambda: sellout.with_time_id(chain_weeks.select("week_end").distinct(), load.lookups.times).collect(),
+                lambda: self.sellout.replace_partitions(sellout.with_fact_key(paired, load.lookups)),
+            )
+
+            is_loaded = among(F.col("time_id"), {week.time_id for week in weeks} - {None})
+            all_countries = self.sellout.read().where(among(F.col("week_end"), [week.week_end for week in weeks]))
+            joined = in_countries(all_countries, load.countries)
+            concurrently(
                 self.spark,
-                lambda: self._replace_weeks(load),
-                lambda: self.quarantine.replace_partitions(load.malformed()),
+                lambda: self.fact.replace_partitions(sellout.to_fact(all_countries), covering=is_loaded),
+                lambda: self.report("rejects", load).write(sellout.rejects(joined)),
+                lambda: self.report("reconciliation", load).write(load_audits.reconcile(joined, chain_weeks)),
             )
-        return self.fact.read().where(among(F.col("time_id"), time_ids))
-
-    def _replace_weeks(self, load: Load) -> set[int]:
-        sales, stock = load.accepted()
-        chain_weeks = materialize(snapshots.chain_weeks(sales, stock))
-        paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
-        country_weeks = sellout.with_time_id(chain_weeks.select(*_BATCH).distinct(), load.lookups.times)
-        batches, _ = concurrently(
-            self.spark,
-            country_weeks.withColumn("batch", _batch_name()).collect,
-            lambda: self.sellout.replace_partitions(sellout.with_fact_key(paired, load.lookups)),
-        )
-
-        time_ids = {batch.time_id for batch in batches} - {None}
-        in_load = among(_batch_name(), {batch.batch for batch in batches})
-        whole_weeks = self.sellout.read().where(among(F.col("week_end"), {batch.week_end for batch in batches}))
-        loaded = whole_weeks.where(in_load)
-        concurrently(
-            self.spark,
-            lambda: self.fact.replace_partitions(sellout.to_fact(whole_weeks), among(F.col("time_id"), time_ids)),
-            lambda: self.rejects.replace_partitions(sellout.rejects(loaded), covering=in_load),
-            lambda: self.reconciliation.replace_partitions(load_audits.reconcile(loaded, chain_weeks)),
-        )
-        return time_ids
-
-
-def _sales_day() -> Column:
-    return label_end_text(F.col(SALES.period_text))
-
-
-def _stock_day() -> Column:
-    return F.col(STOCK.period_text)
-
-
-def _batch_name() -> Column:
-    return F.concat_ws(" ", F.col("week_end").cast("string"), F.coalesce("country", F.lit("")))
+        return self.fact.read().where(is_loaded)
+
+
+def _take_census(load: Load, feed: Feed) -> DataFrame:
+    """In one pass over a feed, sum its well-formed rows per chain and keep its malformed rows whole."""
+    screened = load.screened(feed, with_undated=True)
+    return materialize(snapshots.per_chain(screened, feed, also_by=conform.VERDICT))
+
+
+def _date_text(feed: Feed) -> Column:
+    text = F.col(feed.period_text)
+    return label_end_text(text) if feed is SALES else text

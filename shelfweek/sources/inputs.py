@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek.schemas import INPUT_TABLES
+from shelfweek.sources.sizes import spread_if_small
 
 # Some countries' feeds come without the chain's own article code, and no job depends on it.
 OPTIONAL_COLUMNS = ("chain_code",)
 
+# What names a shelf in the tables that take the most work per stored byte.
+SHELF_COLUMNS = {
+    "sellout_feed": ("store_name", "barcode"),
+    "stock_feed": ("store_name", "barcode"),
+    "fact_versions": ("product_id", "store_id"),
+}
+
 # By default a file stream passes over files that are a week older than the newest it has seen,
 # as a late file is if it was copied in with its modification time.
 NEVER_TOO_OLD = "36500d"
@@ -24,7 +32,8 @@ def read_input(
 ) -> DataFrame:
     """Read an input table with its declared schema, for some countries or for all."""
     rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
-    return in_countries(rows, countries)
+    rows = in_countries(rows, countries)
+    return spread_if_small(rows, *SHELF_COLUMNS[name]) if name in SHELF_COLUMNS else rows
 
 
 def read_checked_input(

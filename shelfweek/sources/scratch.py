@@ -1,5 +1,6 @@
 """Intermediate tables and default output folders, kept in the cluster's shared folder."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfweek.sources.storage import OwnFolder
 
+logger = logging.getLogger(__name__)
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
 
 
@@ -30,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Return ``out_dir``, or a new folder in the shared folder if the caller named none."""
-    return out_dir.rstrip("/") if out_dir else _new_path(spark, job)
+    folder = out_dir.rstrip("/") if out_dir else _new_path(spark, job)
+    logger.info("%s writes its tables to %s", job, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How large a DataFrame is, as far as that is known without running it."""
+"""Decisions that depend on how large a DataFrame is, as far as that is known without running it."""
 
 from pyspark.sql import DataFrame
 
@@ -6,3 +6,14 @@ from pyspark.sql import DataFrame
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate. It starts from file sizes and assumes that no step drops rows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_small(rows: DataFrame, *keys: str, min_bytes: int = 2**19, max_bytes_per_core: int = 2**20) -> DataFrame:
+    """Deal a small input out to all cores by the hash of ``keys``; leave any other as it is.
+
+    Spark divides a scan by compressed bytes, so a few megabytes end up in one or two tasks even if
+    they take seconds to parse. A large input has enough splits, and a tiny one is not worth a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = min_bytes <= estimated_bytes(rows) < cores * max_bytes_per_core
+    return rows.repartition(cores, *keys) if is_small else rows

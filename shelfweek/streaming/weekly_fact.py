@@ -47,19 +47,18 @@ class WeeklyFactMaintainer(Maintainer):
         self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.MALFORMED_ROWS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        raw_feeds = [batch.where(F.col("feed") == feed.name).drop("feed") for feed in FEEDS]
+        screened = [conform.screen(batch.where(F.col("feed") == feed.name).drop("feed"), feed) for feed in FEEDS]
         concurrently(
             self.spark,
-            lambda: self._take_in(*raw_feeds, batch_id),
-            lambda: self.quarantine.add(conform.quarantine(*raw_feeds), batch_id),
+            lambda: self._take_in(*map(_as_arrivals, screened, FEEDS), batch_id),
+            lambda: self.quarantine.add(conform.malformed(*screened), batch_id),
         )
 
     def read(self) -> DataFrame:
         return self.fact.read()
 
-    def _take_in(self, raw_sales: DataFrame, raw_stock: DataFrame, batch_id: int) -> None:
-        accepted = _as_arrivals(raw_sales, SALES).unionByName(_as_arrivals(raw_stock, STOCK), allowMissingColumns=True)
-        self.arrivals.add(accepted, batch_id)
+    def _take_in(self, new_sales: DataFrame, new_stock: DataFrame, batch_id: int) -> None:
+        self.arrivals.add(new_sales.unionByName(new_stock, allowMissingColumns=True), batch_id)
         arrivals = self.arrivals.read()
         time_ids = self._weeks_in_reach(arrivals.where(F.col("batch_id") == batch_id))
         if not time_ids:
@@ -78,8 +77,8 @@ class WeeklyFactMaintainer(Maintainer):
         return dict(join_lookup(days, self.lookups.times, ["week_end"], "inner").distinct().collect())
 
 
-def _as_arrivals(raw: DataFrame, feed: Feed) -> DataFrame:
-    accepted = conform.accepted_rows(raw, feed).withColumnRenamed(feed.period, "day")
+def _as_arrivals(screened: DataFrame, feed: Feed) -> DataFrame:
+    accepted = conform.well_formed(screened).withColumnRenamed(feed.period, "day")
     return accepted.withColumns({"feed": F.lit(feed.name), "monday": F.trunc("day", "week")})
 
 
