@@ -7,26 +7,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfweek.functions.parsing import parse_date
-
 # A week is loaded two weeks after it ends, and again a week later to catch the late rows.
 REPORTING_LAGS = (timedelta(weeks=3), timedelta(weeks=2))
 
 
 def label_start(label: Column) -> Column:
-    """Return the first day of a label such as ``Semana 03 18-01-2021 al 24-01-2021``: its third token."""
+    """Return the text of the first day in a label like ``Semana 03 18-01-2021 al 24-01-2021``: its third token."""
     first_three = F.substring_index(label, " ", 3)
-    has_third = first_three != F.substring_index(label, " ", 2)
-    return F.when(has_third, parse_date(F.substring_index(first_three, " ", -1)))
+    return F.when(first_three != F.substring_index(label, " ", 2), F.substring_index(first_three, " ", -1))
 
 
 def label_end(label: Column) -> Column:
-    """Return the last day of a week label."""
-    return parse_date(label_end_text(label))
-
-
-def label_end_text(label: Column) -> Column:
-    """Return the last token of a week label, unparsed."""
+    """Return the text of the last day in a week label: its last token."""
     return F.substring_index(label, " ", -1)
 
 

@@ -104,17 +104,18 @@ def forecast_origins(history: DataFrame, cutoff: Column) -> DataFrame:
         "stock_gap": F.log1p(non_negative("store_units")),
         "last_gap": sales,
     }
-    return known.select(
+    described = known.select(
         *SHELF,
         "sold_units",
         "is_empty",
         (F.col("transit_units") > 0).cast("double").alias("has_transit"),
         F.avg(is_empty).over(recent).alias("recently_empty"),
         level.alias("level"),
-        *[(view - level).alias(name) for name, view in views.items()],
+        *[view.alias(name) for name, view in views.items()],
         F.array(*[value_on(sales, shelf, 7 * horizon) for horizon in HORIZONS]).alias("outcomes"),
         F.lead("week_end").over(shelf.orderBy(F.unix_date("week_end"))).isNull().alias("is_latest"),
     )
+    return described.withColumns({name: F.col(name) - F.col("level") for name in views})
 
 
 def fit_forecast(origins: DataFrame) -> LinearModel:

@@ -16,7 +16,7 @@ from shelfweek.schemas import SALES_MEASURES, STOCK_MEASURES
 class Feed:
     """What tells the sales feed from the stock feed.
 
-    ``dates`` maps each typed date column to the function that reads it from ``period_text``.
+    ``dates`` maps each typed date column to the function that cuts its text out of ``period_text``.
     ``period`` is the one among them by which a row is filed.
     """
 
@@ -27,6 +27,9 @@ class Feed:
     period: str
     measures: Sequence[str]
 
+    def date_text(self, name: str) -> Column:
+        return self.dates[name](F.col(self.period_text))
+
 
 SALES = Feed(
     name="sales",
@@ -40,7 +43,7 @@ STOCK = Feed(
     name="stock",
     table="stock_feed",
     period_text="snapshot_date",
-    dates={"snapshot_date": parsing.parse_date},
+    dates={"snapshot_date": lambda text: text},
     period="snapshot_date",
     measures=STOCK_MEASURES,
 )
@@ -57,7 +60,7 @@ def screen(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     came in ``raw_row``.
     """
     texts = {name: F.col(name) for name in (feed.period_text, *feed.measures)}
-    values = {name: parse(texts[feed.period_text]) for name, parse in feed.dates.items()}
+    values = {name: parsing.parse_date(F.col(f"{name}_text")) for name in feed.dates}
     values |= {name: parsing.parse_number(texts[name]) for name in feed.measures}
     # Spark copies a projection's expressions into every filter on them. It cannot do so across a
     # generator, so passing the values through a one-element array has each text parsed only once.
@@ -71,7 +74,8 @@ def screen(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     bad_value = F.coalesce(*[F.when(bad_column == name, text) for name, text in texts.items()])
     raw_row = F.struct(F.lit(feed.name).alias("feed"), *raw.columns, bad_column, bad_value.alias("bad_value"))
     return (
-        raw.select("*", parsed_once.alias("typed"))
+        raw.withColumns({f"{name}_text": feed.date_text(name) for name in feed.dates})
+        .withColumn("typed", parsed_once)
         .withColumn("bad_column", first_bad)
         .select(
             "country",

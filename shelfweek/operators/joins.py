@@ -9,7 +9,7 @@ from shelfweek.sources.scratch import materialize
 from shelfweek.sources.sizes import estimated_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.shelfweek.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -15,10 +15,12 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfweek.concurrency import concurrently
 from shelfweek.functions.text import fold_name
 from shelfweek.operators.dimensions import STORE_NAME_KEY
 from shelfweek.operators.joins import join_lookup
 from shelfweek.sources.scratch import materialize
+from shelfweek.sources.sizes import spread_if_small
 
 MAX_EDITS = 2
 SEGMENTS = 8
@@ -33,13 +35,12 @@ def suggest_store_names(raw_sales: DataFrame, listing: DataFrame) -> DataFrame:
     folded = fold_name(F.col("store_name")).alias("text")
     feed_names = raw_sales.select(*named).dropna().distinct()
     listed_names = listing.select(*STORE_NAME_KEY).distinct()
-    unknown = materialize(join_lookup(feed_names, listed_names, STORE_NAME_KEY, "left_anti").select("*", folded))
-    listed = materialize(
-        listing.select(*named)
-        .dropna()
-        .distinct()
-        .groupBy(*_SUB_CHAIN, folded)
-        .agg(F.min("store_name").alias("suggestion"), F.count("*").alias("tied"))
+    unlisted = join_lookup(feed_names, listed_names, STORE_NAME_KEY, "left_anti")
+    spellings = listing.select(*named).dropna().distinct().groupBy(*_SUB_CHAIN, folded)
+    unknown, listed = concurrently(
+        listing.sparkSession,
+        lambda: materialize(unlisted.select("*", folded)),
+        lambda: materialize(spellings.agg(F.min("store_name").alias("suggestion"), F.count("*").alias("tied"))),
     )
     pairs = close_pairs(unknown.select(*_SUB_CHAIN, "text").distinct(), listed, _SUB_CHAIN)
     closest = (
@@ -113,7 +114,8 @@ def _mask(names: DataFrame, masks: Sequence[tuple[int, int, int, int]]) -> DataF
     hidden = F.concat(between(head_end, middle_start), between(middle_end, tail_start))
     each_mask = F.inline(F.expr(f"array({', '.join(map(str, masks))})")).alias(*mask_columns)
     return (
-        names.select("*", each_mask)
+        spread_if_small(names, "text", min_bytes=0)
+        .select("*", each_mask)
         .where((listed_length >= 0) & (middle_end <= tail_start))
         .withColumns({"block": F.xxhash64("block", listed_length, first, second, *kept), "rest": hidden})
         .drop(*mask_columns)

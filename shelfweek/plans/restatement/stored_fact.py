@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek import schemas
-from shelfweek.functions.keys import among
 from shelfweek.operators import restate
 from shelfweek.sources.inputs import read_delivery
-from shelfweek.sources.tables import MergeTable
+from shelfweek.sources.tables import MergeTable, in_partitions_of
 
 
 @dataclass(frozen=True)
@@ -33,7 +32,6 @@ def open_stored_fact(spark: SparkSession, data_dir: str, folder: str) -> MergeTa
 
 def merge_weeks(table: MergeTable, new: DataFrame) -> MergeResult:
     """Restate the table with ``new``, which has one row per key. Only the weeks it holds are read and written."""
-    weeks = [week.time_id for week in new.select("time_id").distinct().collect()]
-    is_touched = among(F.col("time_id"), weeks)
+    is_touched = in_partitions_of(new, "time_id")
     merged = table.merge(lambda stored: restate.merge(stored.where(is_touched), new, restate.FACT))
     return MergeResult(merged, table.read().where(~is_touched))

@@ -5,9 +5,9 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from shelfweek.functions.weeks import label_end
+from shelfweek.functions.parsing import parse_date
+from shelfweek.operators.conform import SALES
 from shelfweek.plans.weekly.load import Load, Warehouse
 from shelfweek.sources.storage import Checklist
 
@@ -26,8 +26,8 @@ class Backfill:
 
     def pending_weeks(self) -> list[date]:
         """Return the last days of the sales weeks that are not finished, oldest first."""
-        labels = self._load.raw_sales.select("week_label").distinct()
-        week_ends = labels.select(label_end(F.col("week_label")).alias("week_end")).distinct()
+        labels = self._load.raw_sales.select(SALES.period_text).distinct()
+        week_ends = labels.select(parse_date(SALES.date_text(SALES.period))).distinct()
         finished = self._finished.items()
         return sorted(day for (day,) in week_ends.collect() if day and day.isoformat() not in finished)
 

@@ -6,14 +6,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
-from shelfweek.functions.keys import among
+from shelfweek.functions.keys import among, any_of, date_literal
 from shelfweek.functions.parsing import parse_date
-from shelfweek.functions.weeks import date_spellings, days_before, days_of, label_end_text
+from shelfweek.functions.weeks import date_spellings, days_before, days_of
 from shelfweek.operators import conform, load_audits, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, Feed
 from shelfweek.operators.dimensions import FactLookups
@@ -57,7 +57,11 @@ class Load:
 
     def of_weeks(self, weeks: Sequence[str] | None) -> "Load":
         """Narrow the load to the sales weeks that end in the given ISO weeks."""
-        return self if weeks is None else replace(self, week_ends=[day for week in weeks for day in days_of(week)])
+        if weeks is None:
+            return self
+        if not weeks:
+            raise ValueError("weeks is empty; leave it out to load every week")
+        return replace(self, week_ends=[day for week in weeks for day in days_of(week)])
 
     @property
     def label(self) -> str:
@@ -67,17 +71,24 @@ class Load:
         return f"{span}_{hashlib.sha256(repr(scope).encode()).hexdigest()[:8]}"
 
     def screened(self, feed: Feed, with_undated: bool = False) -> DataFrame:
-        """Screen the rows of a feed that are dated within reach of the load's weeks, or not dated at all.
+        """Screen the rows of a feed that are dated within reach of the load's weeks.
 
-        Dates are compared as raw text, so that the scan can skip other rows and they are never parsed.
+        ``with_undated`` adds the rows without a readable date that landed late enough to be of these
+        weeks. All conditions are put on raw columns, so that the scan can skip the feed's history.
         """
         raw = self.raw_sales if feed is SALES else self.raw_stock
-        if self.week_ends is not None:
-            days = days_before(self.week_ends, 0 if feed is SALES else snapshots.LOOKBACK_DAYS)
-            text = _date_text(feed)
-            in_reach = among(text, {spelling for day in days for spelling in date_spellings(day)})
-            raw = raw.where(in_reach | parse_date(text).isNull() if with_undated else in_reach)
-        return conform.screen(raw, feed)
+        if self.week_ends is None:
+            return conform.screen(raw, feed)
+        days = days_before(self.week_ends, 0 if feed is SALES else snapshots.LOOKBACK_DAYS)
+        spellings = {spelling for day in days for spelling in date_spellings(day)}
+        month_endings = sorted({spelling[spelling.index("-") :] for spelling in spellings})
+        worth_reading = any_of(F.col(feed.period_text).endswith(ending) for ending in month_endings)
+        wanted = among(feed.date_text(feed.period), spellings)
+        if with_undated:
+            landed_since = F.col("landed_at") >= date_literal(min(days)).cast("timestamp_ntz")
+            worth_reading |= landed_since
+            wanted |= landed_since & parse_date(feed.date_text(feed.period)).isNull()
+        return conform.screen(raw.where(worth_reading & wanted), feed)
 
     def accepted(self) -> tuple[DataFrame, ...]:
         """Return the load's well-formed sales and stock."""
@@ -148,8 +159,3 @@ def _take_census(load: Load, feed: Feed) -> DataFrame:
     """In one pass over a feed, sum its well-formed rows per chain and keep its malformed rows whole."""
     screened = load.screened(feed, with_undated=True)
     return materialize(snapshots.per_chain(screened, feed, also_by=conform.VERDICT))
-
-
-def _date_text(feed: Feed) -> Column:
-    text = F.col(feed.period_text)
-    return label_end_text(text) if feed is SALES else text

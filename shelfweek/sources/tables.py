@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfweek.functions.keys import among
 from shelfweek.sources.storage import Location, OwnFolder
 
 
@@ -158,6 +159,11 @@ class MergeTable(Table):
         return Location(self.spark, f"{self.path}.merges/{state}/{name}")
 
 
+def in_partitions_of(rows: DataFrame, column: str) -> Column:
+    """Return a condition that prunes a table to the partitions that ``rows`` fall into, of which there are few."""
+    return among(F.col(column), [value for (value,) in rows.select(column).distinct().collect()])
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False) -> DataFrame:
     """Write ``rows`` as the whole content of a Parquet table and return them as read back."""
     table = Table.like(rows, path, partition_by, rebalance=rebalance)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfweek.functions.keys import among
 from shelfweek.functions.measures import totals
 from shelfweek.operators import conform
 from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import DATE, INT, STOCK_MEASURES, TEXT, TOTAL, struct
 from shelfweek.sources.scratch import materialize
-from shelfweek.sources.tables import MergeTable
+from shelfweek.sources.tables import MergeTable, in_partitions_of
 from shelfweek.streaming.maintainer import Maintainer
 
 # Chain names are free text and make poor folder names, so the table is divided by a hash of them.
@@ -51,6 +50,6 @@ def _changed_buckets(stored: DataFrame, batch: DataFrame) -> DataFrame:
     current = materialize(
         rows.groupBy(*_CHAIN).agg(newest.alias("snapshot_date"), (newest_arrival == newest).alias("is_changed"))
     )
-    buckets = [chain.bucket for chain in current.where("is_changed").select("bucket").distinct().collect()]
-    kept = join_lookup(rows.where(among(F.col("bucket"), buckets)), current, _SNAPSHOT, "left_semi")
+    is_touched = in_partitions_of(current.where("is_changed"), "bucket")
+    kept = join_lookup(rows.where(is_touched), current, _SNAPSHOT, "left_semi")
     return kept.groupBy(*_KEY).agg(*totals(STOCK_MEASURES))

@@ -1,12 +1,13 @@
 """The fact, kept current while re-deliveries arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfweek.functions.keys import among
+from shelfweek.concurrency import concurrently
 from shelfweek.operators import restate
+from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import FACT, FACT_KEY, FACT_MEASURES, FACT_VERSIONS, INT, struct, types_of
-from shelfweek.sources.tables import Table
+from shelfweek.sources.scratch import materialize
+from shelfweek.sources.tables import MergeTable, in_partitions_of
 from shelfweek.streaming.maintainer import Journal, Maintainer
 
 _DELIVERED = struct(**types_of(FACT_VERSIONS, ("delivery_no", *FACT.names)))
@@ -14,27 +15,35 @@ _RESTATED = struct(**types_of(FACT, FACT_KEY), last_delivery_no=INT, **types_of(
 
 
 class RestatedFactMaintainer(Maintainer):
-    """Files the delivered rows by week and restates the weeks that a batch holds.
+    """Keeps the delivered rows, and upserts into the fact the keys that a batch holds.
 
     A delivery may be spread over batches, and its parts must be summed before the rules apply: two
     stock rows that cancel keep the old stock. The stored fact alone has forgotten that old stock,
-    so a week is restated from all its deliveries, which also makes their order of arrival irrelevant.
+    so a key is restated from all its deliveries, which also makes their order of arrival irrelevant.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fact = Table(spark, f"{folder}/fact", _RESTATED, ["time_id"])
+        self.fact = MergeTable(spark, f"{folder}/fact", _RESTATED, ["time_id"])
         self.deliveries = Journal(spark, f"{folder}/deliveries", _DELIVERED, ["time_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=FACT_KEY).select(*_DELIVERED.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.deliveries.add(batch, batch_id)
-        delivered = self.deliveries.read()
-        weeks = delivered.where(F.col("batch_id") == batch_id).select("time_id").distinct()
-        touched = delivered.where(among(F.col("time_id"), [week.time_id for week in weeks.collect()]))
-        self.fact.replace_partitions(restate.replay(touched, restate.FACT))
+        keys, _ = concurrently(
+            self.spark,
+            lambda: materialize(batch.select(*FACT_KEY).distinct()),
+            lambda: self.deliveries.add(batch, batch_id),
+        )
+        same_weeks = in_partitions_of(keys, "time_id")
+        history = join_lookup(self.deliveries.read().where(same_weeks), keys, FACT_KEY, "left_semi")
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            other_keys = join_lookup(stored.where(same_weeks), keys, FACT_KEY, "left_anti")
+            return other_keys.unionByName(restate.replay(history, restate.FACT))
+
+        self.fact.merge_once(f"batch-{batch_id}", upserted)
 
     def read(self) -> DataFrame:
         return self.fact.read()

@@ -11,7 +11,7 @@ from shelfweek.concurrency import concurrently
 from shelfweek.functions.keys import among
 from shelfweek.functions.weeks import days_before, monday_of
 from shelfweek.operators import conform, sellout, snapshots
-from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
+from shelfweek.operators.conform import SALES, STOCK, Feed
 from shelfweek.operators.dimensions import FactLookups
 from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import DATE, FEED_MEASURES, QUANTITY, TEXT, struct
@@ -23,13 +23,14 @@ _ARRIVALS = struct(
     **dict.fromkeys(FEED_MEASURES, QUANTITY),
     day=DATE,
     monday=DATE,
+    bad_column=TEXT,
+    raw_row=schemas.MALFORMED_ROWS,
 )
 
 
 def both_feeds(raw_sales: DataFrame, raw_stock: DataFrame) -> DataFrame:
-    """Combine the two raw feeds into one stream, so that a single query writes the fact."""
-    sales, stock = raw_sales.withColumn("feed", F.lit(SALES.name)), raw_stock.withColumn("feed", F.lit(STOCK.name))
-    return sales.unionByName(stock, allowMissingColumns=True)
+    """Screen the two raw feeds and combine them into one stream, so that a single query writes the fact."""
+    return _as_arrivals(raw_sales, SALES).unionByName(_as_arrivals(raw_stock, STOCK), allowMissingColumns=True)
 
 
 class WeeklyFactMaintainer(Maintainer):
@@ -47,20 +48,20 @@ class WeeklyFactMaintainer(Maintainer):
         self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.MALFORMED_ROWS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        screened = [conform.screen(batch.where(F.col("feed") == feed.name).drop("feed"), feed) for feed in FEEDS]
+        self.arrivals.add(batch, batch_id)
+        arrivals = self.arrivals.read()
+        arrived = arrivals.where(F.col("batch_id") == batch_id)
+        is_filed = F.col("monday").isNotNull()
         concurrently(
             self.spark,
-            lambda: self._take_in(*map(_as_arrivals, screened, FEEDS), batch_id),
-            lambda: self.quarantine.add(conform.malformed(*screened), batch_id),
+            lambda: self._rebuild(arrivals, self._weeks_in_reach(arrived.where(is_filed))),
+            lambda: self.quarantine.add(conform.malformed(arrived.where(~is_filed)), batch_id),
         )
 
     def read(self) -> DataFrame:
         return self.fact.read()
 
-    def _take_in(self, new_sales: DataFrame, new_stock: DataFrame, batch_id: int) -> None:
-        self.arrivals.add(new_sales.unionByName(new_stock, allowMissingColumns=True), batch_id)
-        arrivals = self.arrivals.read()
-        time_ids = self._weeks_in_reach(arrivals.where(F.col("batch_id") == batch_id))
+    def _rebuild(self, arrivals: DataFrame, time_ids: dict[date, int]) -> None:
         if not time_ids:
             return
         sales = _of_feed(arrivals.where(_dated(time_ids)), SALES)
@@ -77,9 +78,10 @@ class WeeklyFactMaintainer(Maintainer):
         return dict(join_lookup(days, self.lookups.times, ["week_end"], "inner").distinct().collect())
 
 
-def _as_arrivals(screened: DataFrame, feed: Feed) -> DataFrame:
-    accepted = conform.well_formed(screened).withColumnRenamed(feed.period, "day")
-    return accepted.withColumns({"feed": F.lit(feed.name), "monday": F.trunc("day", "week")})
+def _as_arrivals(raw: DataFrame, feed: Feed) -> DataFrame:
+    screened = conform.screen(raw, feed).withColumnRenamed(feed.period, "day")
+    monday = F.when(F.col("bad_column").isNull(), F.trunc("day", "week"))
+    return screened.withColumns({"feed": F.lit(feed.name), "monday": monday})
 
 
 def _of_feed(arrivals: DataFrame, feed: Feed) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfweek.functions.keys import among
 from shelfweek.functions.measures import total, totals
 from shelfweek.operators import conform, sellout
 from shelfweek.schemas import DATE, LONG, SALES_MEASURES, TEXT, TOTAL, struct
 from shelfweek.sources.scratch import materialize
-from shelfweek.sources.tables import MergeTable
+from shelfweek.sources.tables import MergeTable, in_partitions_of
 from shelfweek.streaming.maintainer import Maintainer
 
 # A row that lands more than this many days after its week has missed the week's first load.
@@ -42,12 +41,12 @@ class WeeklySalesMaintainer(Maintainer):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
-        weeks = [week.week_end for week in changed.select("week_end").distinct().collect()]
+        is_touched = in_partitions_of(changed, "week_end")
         # As a struct, a key with a null chain or barcode equals itself.
         key = F.struct(*_KEY).alias("key")
 
         def upserted(stored: DataFrame) -> DataFrame:
-            same_weeks = stored.where(among(F.col("week_end"), weeks)).select("*", key)
+            same_weeks = stored.where(is_touched).select("*", key)
             return same_weeks.join(changed.select(key), "key", "left_anti").drop("key").unionByName(changed)
 
         self.table.merge_once(f"batch-{batch_id}", upserted)

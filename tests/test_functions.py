@@ -75,7 +75,7 @@ def test_week_labels_give_their_third_and_last_token(spark):
         "Semana  03 18-01-2021 al 24-01-2021": [None, end],
         "Semana 03 18-01-2021 al 24-01-2021 ": [start, None],
     }
-    assert_maps(spark, lambda label: F.array(weeks.label_start(label), weeks.label_end(label)), expected)
+    assert_maps(spark, lambda label: F.transform(F.array(weeks.label_start(label), weeks.label_end(label)), parsing.parse_date), expected)
 
 
 def test_barcodes(spark):
