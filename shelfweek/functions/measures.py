@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfweek.schemas import TOTAL
+from shelfweek.schemas import QUANTITY, TOTAL
 
 
 def as_total(value: Column) -> Column:
@@ -37,6 +37,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
 
 
+def unit_price() -> Column:
+    """Return ``sold_amount`` per unit sold to four places, halves going up. Narrow operands keep it exact."""
+    amount, units = (F.col(name).try_cast(QUANTITY) for name in ("sold_amount", "sold_units"))
+    return F.round(F.try_divide(amount, units), 4)
+
+
 def restated_flow(old: Column, new: Column) -> Column:
     """A re-delivered flow replaces the old one even if it is zero: the sale was withdrawn."""
     return F.coalesce(new, old)

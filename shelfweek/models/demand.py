@@ -28,10 +28,15 @@ def non_negative(name: str) -> Column:
     return F.greatest(F.col(name).cast("double"), F.lit(0.0))
 
 
-def holdout_cutoff(dated: DataFrame) -> Column:
-    """Return, as a constant, the last day that a model may learn from: four weeks before the latest week."""
+def latest_week(dated: DataFrame) -> Column:
+    """Return the latest ``week_end`` as a constant."""
     [latest] = dated.agg(F.max("week_end").cast("string")).first()
-    return F.date_sub(F.lit(latest).cast("date"), 7 * len(HORIZONS))
+    return F.lit(latest).cast("date")
+
+
+def holdout_cutoff(dated: DataFrame) -> Column:
+    """Return the last day that a model under test may learn from: four weeks before the latest week."""
+    return F.date_sub(latest_week(dated), 7 * len(HORIZONS))
 
 
 def baseline(history: DataFrame) -> DataFrame:
@@ -143,6 +148,18 @@ def with_actuals(forecasts: DataFrame, history: DataFrame, cutoff: Column) -> Da
     return compared.select(*SHELF, "horizon", "week_end", "actual_units", "naive_units", "forecast_units")
 
 
+def order_proposals(forecasts: DataFrame, current: DataFrame, cover_weeks: int) -> DataFrame:
+    """Return the whole units by which each ``current`` shelf's stock and transit fall short of the weeks to cover."""
+    if cover_weeks not in HORIZONS:
+        raise ValueError(f"cover_weeks must be one of {HORIZONS}")
+    covered = forecasts.where(F.col("horizon") <= cover_weeks).groupBy(*SHELF)
+    needs = covered.agg(F.sum("forecast_units").alias("forecast_units"))
+    shortfall = F.col("forecast_units") - non_negative("store_units") - non_negative("transit_units")
+    shelves = current.select(*SHELF, "week_end", "store_units", "transit_units")
+    proposals = shelves.join(needs, list(SHELF)).withColumn("order_units", F.round(shortfall).cast("long"))
+    return proposals.where(F.col("order_units") > 0)
+
+
 def forecast_errors(compared: DataFrame) -> DataFrame:
     """Return the mean absolute error in ln(1 + units) per horizon, of the model and of repeating the last week."""
 

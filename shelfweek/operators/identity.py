@@ -33,6 +33,13 @@ def store_clusters(master: DataFrame) -> DataFrame:
     return sized.select("store_id", "canonical_id", "cluster_size")
 
 
+def with_canonical_store(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Replace each ``store_id`` by its cluster's. Only the few IDs that change take part in the join."""
+    renumbered = clusters.where(F.col("store_id") != F.col("canonical_id")).select("store_id", "canonical_id")
+    joined = join_lookup(rows, renumbered, ["store_id"])
+    return joined.withColumn("store_id", F.coalesce("canonical_id", "store_id")).select(*rows.columns)
+
+
 def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links from a ``high`` to a ``low`` ID until each leads straight to the least ID of its cluster."""
     while True:

@@ -15,16 +15,22 @@ DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``lookup``, broadcasting the lookup only if its size allows.
 
-    A lookup that was boiled down from a large table is estimated to be large as well, so one that
-    does not pass the check is written out and measured. If it is large indeed, both sides are
-    shuffled. Being a plain scan by then, it lets adaptive execution split hot keys over several
-    tasks, which Spark cannot do when a join reads straight from an aggregate.
+    Beyond that size both sides are shuffled, and adaptive execution splits hot keys over several tasks.
     """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+    lookup = measured(lookup)
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(on), how)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Write out a lookup that is estimated to be too large to broadcast, which reveals its true size.
+
+    One that was boiled down from a large table often turns out small. One that is large indeed
+    becomes a plain scan, which matters too: Spark splits no hot key of a join that reads straight
+    from an aggregate.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return estimated_bytes(rows) <= int(limit)

@@ -7,12 +7,12 @@ total is never recomputed from its parts. Attributes are carried along, the new
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfweek import schemas
 from shelfweek.functions.keys import all_present, any_of
-from shelfweek.functions.measures import or_zero, restated_flow, restated_level, totals
+from shelfweek.functions.measures import or_zero, restated_flow, restated_level, total, totals
 
 
 @dataclass(frozen=True)
@@ -105,24 +105,27 @@ def replay(deliveries: DataFrame, rules: Rules) -> DataFrame:
 
 
 def version_history(deliveries: DataFrame, rules: Rules) -> DataFrame:
-    """Return each state that a key has had, valid from one delivery up to, but not including, another.
+    """Return each state that a key has had, valid from one delivery up to, but not including, another."""
+    versions = _states(deliveries, rules).where("is_changed")
+    valid_to = F.lead("delivery_no").over(_in_delivery_order(rules))
+    return versions.select(
+        *rules.key, F.col("delivery_no").alias("valid_from"), valid_to.alias("valid_to"), *rules.measures
+    )
 
-    The windows see at most one row per key and delivery, however often a key was repeated.
-    """
-    in_order = Window.partitionBy(*rules.key).orderBy("valid_from")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = {
-        name: or_zero(F.last(F.when(F.col(name) != 0, F.col(name)), ignorenulls=True).over(so_far))
-        for name in rules.levels
-    }
-    state = F.struct(*rules.measures)
+
+def delivery_impact(deliveries: DataFrame, rules: Rules, per: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Count the keys that each delivery added, changed and confirmed, and sum its net change to ``measures``."""
+    is_new = F.col("before").isNull()
+    changes = [total(F.col(name) - or_zero(f"before.{name}")).alias(f"{name}_change") for name in measures]
     return (
-        collapse(deliveries, rules, per=["delivery_no"])
-        .withColumnRenamed("delivery_no", "valid_from")
-        .withColumns(levels)
-        .withColumn("opens_version", ~state.eqNullSafe(F.lag(state).over(in_order)))
-        .where("opens_version")
-        .select(*rules.key, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), *rules.measures)
+        _states(deliveries, rules)
+        .groupBy("delivery_no", *per)
+        .agg(
+            F.count_if(is_new).alias("added_keys"),
+            F.count_if(~is_new & F.col("is_changed")).alias("changed_keys"),
+            F.count_if(~F.col("is_changed")).alias("confirmed_keys"),
+            *changes,
+        )
     )
 
 
@@ -145,6 +148,30 @@ def attribute_conflicts(rows: DataFrame, rules: Rules, version: str) -> DataFram
     )
 
 
+def _states(deliveries: DataFrame, rules: Rules) -> DataFrame:
+    """Return a key's measures after each delivery that holds it, those ``before`` it, and ``is_changed``.
+
+    The windows see at most one row per key and delivery, however often a key was repeated.
+    """
+    in_order = _in_delivery_order(rules)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = {
+        name: or_zero(F.last(F.when(F.col(name) != 0, F.col(name)), ignorenulls=True).over(so_far))
+        for name in rules.levels
+    }
+    state = F.struct(*rules.measures)
+    return (
+        collapse(deliveries, rules, per=["delivery_no"])
+        .withColumns(levels)
+        .withColumn("before", F.lag(state).over(in_order))
+        .withColumn("is_changed", ~state.eqNullSafe(F.col("before")))
+    )
+
+
+def _in_delivery_order(rules: Rules) -> WindowSpec:
+    return Window.partitionBy(*rules.key).orderBy("delivery_no")
+
+
 def _aligned(old: DataFrame, new: DataFrame, rules: Rules, how: str) -> DataFrame:
     def side(rows: DataFrame, prefix: str) -> DataFrame:
         values = [F.col(name).alias(f"{prefix}_{name}") for name in (*rules.attributes, *rules.measures)]

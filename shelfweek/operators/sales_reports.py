@@ -7,7 +7,7 @@ instead, which saves that shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfweek.functions.measures import as_total, ratio, total, totals
+from shelfweek.functions.measures import as_total, ratio, total, totals, unit_price
 from shelfweek.functions.sketches import distinct_sketch, estimate
 from shelfweek.operators.dimensions import product_attributes, store_attributes
 from shelfweek.operators.joins import join_lookup
@@ -151,6 +151,42 @@ def distribution(history: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def promotion_effects(history: DataFrame, min_discount_percent: int) -> DataFrame:
+    """Compare each product's sales in weeks of a price cut with the same shelves' sales at the regular price.
+
+    A shelf's regular price is the lower median of its weekly prices, so it always has regular weeks.
+    """
+    units, price, regular_price = F.col("sold_units"), F.col("price"), F.col("regular_price")
+    by_price = whole_shelf().orderBy(price)
+    all_weeks = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_upper_half = F.row_number().over(by_price) * 2 >= F.count("*").over(all_weeks)
+    is_cut = price * 100 <= regular_price * (100 - min_discount_percent)
+    is_promoted = is_cut & (price < regular_price)
+    return (
+        history.where((units > 0) & (F.col("sold_amount") > 0))
+        .withColumn("price", unit_price())
+        .withColumn("is_upper_half", is_upper_half)
+        .withColumn("regular_price", F.min(F.when(F.col("is_upper_half"), price)).over(all_weeks))
+        .groupBy(*SHELF)
+        .agg(
+            F.count_if(is_promoted).alias("weeks"),
+            F.sum(F.when(is_promoted, units)).alias("units"),
+            F.sum(F.when(is_promoted, 1 - ratio(price, regular_price))).alias("discounts"),
+            F.avg(F.when(~is_promoted, units.cast("double"))).alias("regular_rate"),
+        )
+        .where(F.col("weeks") > 0)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("stores"),
+            F.sum("weeks").alias("promoted_weeks"),
+            (F.sum("discounts") / F.sum("weeks")).alias("mean_discount"),
+            total("units").alias("promoted_units"),
+            F.sum(F.col("regular_rate") * F.col("weeks")).alias("regular_units"),
+        )
+        .withColumn("uplift", ratio(F.col("promoted_units"), F.col("regular_units")) - 1)
+    )
+
+
 def weekly_store_sketches(history: DataFrame) -> DataFrame:
     """Summarize the stores that sold each product in each week in a sketch of bounded size."""
     selling = history.where(F.col("sold_units") > 0).groupBy("product_id", "week_end")

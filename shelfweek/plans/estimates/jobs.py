@@ -42,6 +42,21 @@ def demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return forecasts
 
 
+def replenishment_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cover_weeks: int = 2
+) -> DataFrame:
+    """Propose what to send to each shelf of the latest week so that it lasts the next ``cover_weeks`` weeks.
+
+    Uses the model of ``demand_forecast``, fitted on all stored weeks. Writes ``orders``.
+    """
+    dated = read_dated(spark, data_dir)
+    history, today = shelves.shelf_weeks(dated), demand.latest_week(dated)
+    origins = materialize(demand.forecast_origins(history, today))
+    forecasts = demand.forecast(origins, demand.fit_forecast(origins), today)
+    orders = demand.order_proposals(forecasts, history.where(F.col("week_end") == today), cover_weeks)
+    return save(orders, f"{output_folder(spark, out_dir, 'replenishment_orders')}/orders")
+
+
 def stockout_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the chance that a stocked shelf is empty a week later, for the last four stored weeks.
 

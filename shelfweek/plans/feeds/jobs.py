@@ -1,7 +1,9 @@
 """The steps of the weekly load as jobs of their own."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from shelfweek.concurrency import concurrently
 from shelfweek.operators import conform, dimensions, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
 from shelfweek.plans.readers import read_feeds, read_stacked
-from shelfweek.schemas import FEED_MEASURES
-from shelfweek.sources.inputs import read_checked_input, read_input
+from shelfweek.schemas import FEED_MEASURES, INPUT_TABLES
+from shelfweek.sources.databases import Database
+from shelfweek.sources.inputs import read_checked_input, read_input, table_path
 from shelfweek.sources.scratch import output_folder
 from shelfweek.sources.tables import save
 
@@ -84,6 +87,28 @@ def load_dimension_lookups(
     return lookups
 
 
+def import_database_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    url: str,
+    table: str,
+    options_file: str | None = None,
+    countries: Sequence[str] | None = None,
+    split_by: str | None = None,
+) -> DataFrame:
+    """Copy a dimension from a database into a data folder that does not have input table ``name`` yet.
+
+    ``table`` is a table, or a subquery in parentheses, with that input table's column names.
+    ``options_file`` is a JSON object of JDBC options, which keeps a password off the command line.
+    ``split_by`` names an integer column by which to read in parallel.
+    """
+    options = json.loads(Path(options_file).read_text(encoding="utf-8")) if options_file else {}
+    rows = Database(url, options).read(spark, table, INPUT_TABLES[name], countries, split_by)
+    rows.write.parquet(table_path(data_dir, name))
+    return read_input(spark, data_dir, name)
+
+
 def _read_screened(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return conform.screen(read_checked_input(spark, data_dir, feed.table), feed)
 

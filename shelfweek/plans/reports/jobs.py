@@ -45,6 +45,11 @@ def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.distribution(read_history(spark, data_dir), read_input(spark, data_dir, "store_master"))
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str, min_discount_percent: int = 10) -> DataFrame:
+    """Measure how much more each product sells in the weeks in which a store cuts its price."""
+    return sales_reports.promotion_effects(read_history(spark, data_dir), min_discount_percent)
+
+
 def approx_selling_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many stores sold each product, per month and overall.
 

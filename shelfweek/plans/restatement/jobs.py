@@ -16,6 +16,9 @@ from shelfweek.sources.scratch import output_folder
 from shelfweek.sources.tables import save
 from shelfweek.sources.workbooks import REPORT_KINDS, read_sheet_table
 
+# The measures by which a week is summed up after a merge.
+HEADLINE_MEASURES = ("sold_units", "sold_amount", "total_units")
+
 
 def restate_fact(
     spark: SparkSession,
@@ -74,13 +77,12 @@ def upsert_fact_table(
     changes = result.merged_weeks.groupBy("time_id").agg(
         F.count_if(F.col("origin") == "new").alias("inserted"), F.count_if("is_changed").alias("updated")
     )
-    reported = ("sold_units", "sold_amount", "total_units")
-    stored = table.read().groupBy("time_id").agg(F.count("*").alias("fact_rows"), *totals(reported))
+    stored = table.read().groupBy("time_id").agg(F.count("*").alias("fact_rows"), *totals(HEADLINE_MEASURES))
     unchanged = F.col("fact_rows") - F.col("inserted") - F.col("updated")
     return (
         stored.join(changes, "time_id", "left")
         .fillna(0, subset=["inserted", "updated"])
-        .select("time_id", "inserted", "updated", unchanged.alias("unchanged"), "fact_rows", *reported)
+        .select("time_id", "inserted", "updated", unchanged.alias("unchanged"), "fact_rows", *HEADLINE_MEASURES)
     )
 
 
@@ -112,6 +114,12 @@ def restatement_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate.change_log(read_delivery(spark, data_dir, 0), read_delivery(spark, data_dir, 1), restate.FACT)
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each delivery moved each week's totals, to tell which published reports need reissuing."""
+    deliveries = read_input(spark, data_dir, "fact_versions")
+    return restate.delivery_impact(deliveries, restate.FACT, per=["time_id"], measures=HEADLINE_MEASURES)
+
+
 def restate_channel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the new edition of the channel report into the old one, carrying product attributes along.
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfweek.concurrency import concurrently
 from shelfweek.layouts import ONBOARDING_SHEET
-from shelfweek.operators import identity, onboarding, targets, triage
+from shelfweek.operators import identity, onboarding, restate, targets, triage
 from shelfweek.operators.joins import join_lookup
 from shelfweek.operators.onboarding import STORE_KEY, SiteCodes
 from shelfweek.operators.targets import RecordKind
 from shelfweek.plans.readers import read_triage
 from shelfweek.plans.stores.registry import Registry
 from shelfweek.sources import exports
-from shelfweek.sources.inputs import read_input
+from shelfweek.sources.inputs import read_delivery, read_input
 from shelfweek.sources.scratch import materialize, output_folder
 from shelfweek.sources.tables import Table, save
 
@@ -154,6 +154,17 @@ def store_identity_clusters(spark: SparkSession, data_dir: str, out_dir: str | N
     return save(clusters, f"{output_folder(spark, out_dir, 'store_identity_clusters')}/store_identities")
 
 
+def fact_by_physical_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """File the stored fact under one ID per physical store, so that a re-registration does not split a history.
+
+    Writes ``fact_by_store`` and the ``store_identities`` it applies.
+    """
+    folder = output_folder(spark, out_dir, "fact_by_physical_store")
+    clusters = store_identity_clusters(spark, data_dir, folder)
+    refiled = identity.with_canonical_store(read_delivery(spark, data_dir, 0), clusters)
+    return save(restate.collapse(refiled, restate.FACT), f"{folder}/fact_by_store")
+
+
 def _hand_over(triaged: DataFrame, folder: str, batch_week: str, countries: Sequence[str] | None = None) -> DataFrame:
     """Write a week's batches under the template's headers and return them as read back."""
     template = onboarding.fill_template(triage.with_status(triaged, triage.NEW), batch_week)

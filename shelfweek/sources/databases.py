@@ -22,22 +22,20 @@ class Database:
         spark: SparkSession,
         table: str,
         schema: StructType,
-        headers: Mapping[str, str] | None = None,
         countries: Sequence[str] | None = None,
         split_by: str | None = None,
         connections: int = 8,
     ) -> DataFrame:
-        """Read ``table`` into ``schema``; ``headers`` gives the database's name for a column where it differs.
+        """Read the columns of ``schema`` from a table, or from a subquery in parentheses.
 
         The country filter is pushed down to the database. With ``split_by``, one of the schema's
         integer columns, the table is read in ranges over that many ``connections`` at once.
         """
-        source = {name: name for name in schema.names} | dict(headers or {})
         reader = self._reader(spark).option("dbtable", table)
         if split_by is not None:
-            reader = reader.options(**self._ranges(spark, table, source[split_by], connections))
-        columns = [F.col(f"`{source[column.name]}`").cast(column.dataType).alias(column.name) for column in schema]
-        return in_countries(reader.load().select(*columns), countries)
+            reader = reader.options(**self._ranges(spark, table, split_by, connections))
+        columns = [F.col(column.name).cast(column.dataType).alias(column.name) for column in schema]
+        return in_countries(reader.load(), countries).select(*columns)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, **self.options)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfweek.functions.keys import names_a_product
 from shelfweek.operators import conform, dimensions
-from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.joins import join_lookup, measured
 from shelfweek.schemas import LONG, TEXT, struct
 from shelfweek.streaming.maintainer import Journal, Maintainer
 
@@ -24,12 +24,13 @@ class AlertMaintainer(Maintainer):
         super().__init__(spark, folder)
         self.alerts = Journal(spark, f"{folder}/alerts", _ALERTS)
         keys = dimensions.key_statuses(dimensions.listing_keys(listing).union(dimensions.product_keys(products)))
-        self._known = keys.select(
+        known = keys.select(
             F.when(F.col("dimension_name") == "listing", "store").otherwise("barcode").alias("alert_kind"),
             "country",
             F.col("lookup_key").alias("feed_value"),
             F.col("distinct_ids").alias("known_ids"),
         )
+        self._known = measured(known)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         barcode = F.col("barcode")

@@ -1,6 +1,7 @@
 """The weekly fact, kept current while sales and stock arrive in any order."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from shelfweek.functions.weeks import days_before, monday_of
 from shelfweek.operators import conform, sellout, snapshots
 from shelfweek.operators.conform import SALES, STOCK, Feed
 from shelfweek.operators.dimensions import FactLookups
-from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.joins import join_lookup, measured
 from shelfweek.schemas import DATE, FEED_MEASURES, QUANTITY, TEXT, struct
 from shelfweek.sources.tables import Table
 from shelfweek.streaming.maintainer import Journal, Maintainer
@@ -42,7 +43,7 @@ class WeeklyFactMaintainer(Maintainer):
 
     def __init__(self, spark: SparkSession, folder: str, lookups: FactLookups):
         super().__init__(spark, folder)
-        self.lookups = lookups
+        self.lookups = replace(lookups, stores=measured(lookups.stores))
         self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"])
         self.arrivals = Journal(spark, f"{folder}/arrivals", _ARRIVALS, ["monday"])
         self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.MALFORMED_ROWS)

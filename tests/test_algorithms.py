@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfweek.operators import identity, ordering, spelling
 from shelfweek.operators.joins import join_lookup
 from tests.builders import frame, listed, mastered, rows_of, sale
+from tests.plans import plan_text
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -114,4 +115,4 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_
     lookup = spark.range(90_000).groupBy((F.col("id") + 0).alias("key")).count()
     joined = join_lookup(rows, lookup, ["key"])
     assert len(joined.collect()) == 90_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_text(joined)

@@ -133,6 +133,16 @@ def test_the_held_out_weeks_do_not_bear_on_the_forecast(spark, tmp_path):
     assert forecasts(1) == pytest.approx(forecasts(2))
 
 
+def test_orders_top_up_current_shelves_to_the_forecast(spark, tmp_path):
+    rows = [
+        delivered(0, week(number), store_id=store, sold_units=10, store_units=held, transit_units=3)
+        for store, held, weeks in [(1, 5, 9), (2, 40, 9), (3, 0, 6)]
+        for number in range(weeks)
+    ]
+    orders = jobs.replenishment_orders(spark, write_tables(tmp_path, fact_versions=rows), cover_weeks=3)
+    assert rows_of(orders, "store_id", "week_end", "forecast_units", "order_units") == [(1, week(8), pytest.approx(30), 22)]
+
+
 def test_stockout_risk_ranks_the_held_out_weeks(spark, small_dir, tmp_path):
     rows = jobs.stockout_risk(spark, small_dir, str(tmp_path))
     expected = exact(
