@@ -36,10 +36,11 @@ def choose_snapshots(
 ) -> DataFrame:
     """Decide, for each chain in each sales week of its country, which snapshot stands for the week.
 
-    The inputs are the feeds summed by ``per_chain``. A snapshot dated on the week's last day always does. Failing that, a named chain with sales
-    in the week gets its latest snapshot of the ``lookback_days`` before. ``snapshot_date`` is null
-    where there is none. The rows also say what arrived: ``sales_rows``, the ``snapshot_days`` within
-    reach, and the totals of the sales and of the chosen snapshot.
+    The inputs are the feeds summed by ``per_chain``. A snapshot dated on the week's last day is
+    always taken. Failing that, a named chain with sales in the week gets its latest snapshot of the
+    ``lookback_days`` before. ``snapshot_date`` is null where there is none. The rows also say what
+    arrived: ``sales_rows``, the ``snapshot_days`` within reach, and the totals of the sales and of the
+    chosen snapshot.
     """
     snapshot_date = F.col("snapshot_date")
     reach = F.sequence(snapshot_date, F.date_add(snapshot_date, lookback_days))

@@ -1,104 +1,130 @@
-"""Finding names that lie within two edits of each other, without comparing all pairs.
-
-Cut a listed name into segments. Two edits can spoil at most two of them, so a close name agrees
-with it on everything outside some two segments. Hashing that "everything else", for each choice
-of two, puts close names into a common block; an unknown name tries every length and shift that
-two edits allow. The names of one chain share most of their text, which is why a block stands for
-most of the name rather than for one segment. A block that is still crowded is divided again in
-the same way, on the text that was masked out, so no candidate is ever dropped.
+"""Finding names that lie within one or two edits of each other, without comparing all pairs.
+
+Names are compared only within a block that has few of them on one side, and a crowded block is
+divided until it has. To divide, cut each listed name into segments. An edit spoils one segment at
+most, so a close name agrees with it on everything outside one or two segments. Hashing that
+"everything else", for each choice of segments to mask out, puts close names into a common block;
+an unknown name tries every length and shift that the edits allow. The names of one chain share most
+of their text, which is why a block stands for most of the name rather than for one segment. The
+next division works on the text that was masked out, so no candidate is ever dropped.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweek.concurrency import concurrently
+from shelfweek.functions.keys import any_of, only_value
 from shelfweek.functions.text import fold_name
 from shelfweek.operators.dimensions import STORE_NAME_KEY
 from shelfweek.operators.joins import join_lookup
 from shelfweek.sources.scratch import materialize
 from shelfweek.sources.sizes import spread_if_small
 
-MAX_EDITS = 2
 SEGMENTS = 8
+# The names of a block are compared directly if one of its sides has no more than this many.
 CROWDED_BLOCK = 64
 
 _SUB_CHAIN = ("country", "sub_chain")
+_FOLDED_NAME = (*_SUB_CHAIN, "text")
+# Hashes of the masked segments, where there are two.
+_PARTS = ("first_part", "second_part")
+
+
+class _Mask(NamedTuple):
+    """One or two segments to mask out, and by how much the edits have lengthened each."""
+
+    first: int
+    second: int
+    first_growth: int = 0
+    second_growth: int = 0
 
 
 def suggest_store_names(raw_sales: DataFrame, listing: DataFrame) -> DataFrame:
-    """For each store name of the feed that is not listed, find the closest listed name of its sub-chain."""
+    """For each store name of the feed that is not listed, find the closest listed name of its sub-chain.
+
+    Only names without a match at one edit are searched at two. Where stores differ by little more
+    than a number, each has hundreds of others within two edits, and this keeps them from being paired.
+    """
     named = (*_SUB_CHAIN, "store_name")
     folded = fold_name(F.col("store_name")).alias("text")
     feed_names = raw_sales.select(*named).dropna().distinct()
-    listed_names = listing.select(*STORE_NAME_KEY).distinct()
-    unlisted = join_lookup(feed_names, listed_names, STORE_NAME_KEY, "left_anti")
+    unlisted = join_lookup(feed_names, listing.select(*STORE_NAME_KEY).distinct(), STORE_NAME_KEY, "left_anti")
     spellings = listing.select(*named).dropna().distinct().groupBy(*_SUB_CHAIN, folded)
     unknown, listed = concurrently(
         listing.sparkSession,
         lambda: materialize(unlisted.select("*", folded)),
         lambda: materialize(spellings.agg(F.min("store_name").alias("suggestion"), F.count("*").alias("tied"))),
     )
-    pairs = close_pairs(unknown.select(*_SUB_CHAIN, "text").distinct(), listed, _SUB_CHAIN)
+
+    texts = unknown.select(*_FOLDED_NAME).distinct()
+    near = materialize(close_pairs(texts, listed, _SUB_CHAIN, max_edits=1))
+    farther = close_pairs(join_lookup(texts, near, _FOLDED_NAME, "left_anti"), listed, _SUB_CHAIN, max_edits=2)
     closest = (
-        join_lookup(pairs, listed.withColumnRenamed("text", "match"), [*_SUB_CHAIN, "match"], "inner")
-        .groupBy(*_SUB_CHAIN, "text", "edits")
+        join_lookup(near.union(farther), listed.withColumnRenamed("text", "match"), [*_SUB_CHAIN, "match"], "inner")
+        .groupBy(*_FOLDED_NAME, "edits")
         .agg(F.min("suggestion").alias("suggestion"), F.sum("tied").alias("tied"))
-        .groupBy(*_SUB_CHAIN, "text")
+        .groupBy(*_FOLDED_NAME)
         .agg(F.min(F.struct("edits", "suggestion", "tied")).alias("best"))
     )
-    suggested = unknown.join(closest, [*_SUB_CHAIN, "text"], "left")
+    suggested = unknown.join(closest, list(_FOLDED_NAME), "left")
     return suggested.select(*named, "best.suggestion", "best.edits", "best.tied").fillna({"tied": 0})
 
 
 def close_pairs(
-    unknown: DataFrame, listed: DataFrame, within: Sequence[str], crowded_block: int = CROWDED_BLOCK
+    unknown: DataFrame, listed: DataFrame, within: Sequence[str], max_edits: int, crowded_block: int = CROWDED_BLOCK
 ) -> DataFrame:
-    """Pair each unknown ``text`` with every listed ``match`` of its group that is at most two ``edits`` away."""
-    start = [*within, "text", F.xxhash64(*within).alias("block"), F.col("text").alias("rest")]
-    unknown, listed = unknown.select(*start), listed.select(*start)
+    """Pair each unknown ``text`` with every listed ``match`` of its group within ``max_edits``, 1 or 2."""
+    unknown_masks = _masks(max_edits)
+    listed_masks = [mask for mask in unknown_masks if mask.first_growth == mask.second_growth == 0]
+    name = [*within, "text", "block", "rest"]
+    unmasked = {"block": F.xxhash64(*within), "rest": F.col("text")} | dict.fromkeys(_PARTS, F.lit(None).cast("long"))
+    unknown, listed = (side.select(*within, "text").withColumns(unmasked) for side in (unknown, listed))
     is_crowded = F.col("is_crowded")
-    candidates = []
+    # A name that agrees with the whole block in one of two masked segments is found by masking the other alone.
+    is_found_elsewhere = any_of(F.coalesce(F.col(part) == F.col(f"common_{part}"), F.lit(False)) for part in _PARTS)
+    found = []
     while True:
-        unknown, listed = _mask(unknown, _unknown_masks()), _mask(listed, _listed_masks())
-        blocks = materialize(_shared_blocks(unknown, listed, crowded_block))
-        unknown, listed = (join_lookup(side, blocks, ["block"], "inner") for side in (unknown, listed))
-        matches = listed.where(~is_crowded).select(*within, "block", F.col("text").alias("match"))
-        candidates.append(unknown.join(matches, [*within, "block"]).select(*within, "text", "match"))
+        blocks = materialize(_shared_blocks(unknown, listed, max_edits, crowded_block))
+        unknown = join_lookup(unknown, blocks, ["block"], "inner").where(~is_found_elsewhere)
+        listed = join_lookup(listed, blocks, ["block"], "inner")
+        found.append(_compare_in_blocks(unknown.where(~is_crowded), listed.where(~is_crowded), within, max_edits))
         if blocks.where(is_crowded).isEmpty():
-            break
-        unknown, listed = (
-            materialize(side.where(is_crowded).drop("is_crowded").distinct()) for side in (unknown, listed)
-        )
-    edits = F.levenshtein("text", "match", MAX_EDITS)
-    return reduce(DataFrame.union, candidates).withColumn("edits", edits).where(F.col("edits") >= 0).distinct()
+            return reduce(DataFrame.union, found).distinct()
+        crowds = [side.where(is_crowded).select(*name).distinct() for side in (unknown, listed)]
+        unknown, listed = concurrently(blocks.sparkSession, *[partial(materialize, crowd) for crowd in crowds])
+        unknown, listed = _apply_masks(unknown, unknown_masks), _apply_masks(listed, listed_masks)
 
 
-def _listed_masks() -> list[tuple[int, int, int, int]]:
-    """Return the two segments to mask out, and by how much each has grown: not at all."""
-    return [(first, second, 0, 0) for first, second in combinations(range(SEGMENTS), 2)]
+def _compare_in_blocks(unknown: DataFrame, listed: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
+    """Return the close pairs of each block. The short masked texts rule out most before whole names are compared."""
+    matches = listed.select(*within, "block", F.col("text").alias("match"), F.col("rest").alias("match_rest"))
+    may_be_close = F.levenshtein("rest", "match_rest", max_edits) >= 0
+    edits = F.when(may_be_close, F.levenshtein("text", "match", max_edits)).alias("edits")
+    return unknown.join(matches, [*within, "block"]).select(*within, "text", "match", edits).where(F.col("edits") >= 0)
 
 
-def _unknown_masks() -> list[tuple[int, int, int, int]]:
-    """Return the same masks with every growth that two edits allow. Neighbouring segments grow as one."""
-    together = [(growth, 0) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
-    apart = list(product((-1, 0, 1), repeat=2))
-    return [
-        (first, second, *growths)
-        for first, second in combinations(range(SEGMENTS), 2)
-        for growths in (together if second == first + 1 else apart)
-    ]
+def _masks(max_edits: int) -> list[_Mask]:
+    """Return a mask for each way the edits can fall: all in one segment, or one each in two."""
+    if max_edits not in (1, 2):
+        raise ValueError("max_edits must be 1 or 2")
+    segments = range(SEGMENTS)
+    masks = [_Mask(segment, segment, growth) for segment in segments for growth in range(-max_edits, max_edits + 1)]
+    if max_edits == 2:
+        growths = list(product((-1, 0, 1), repeat=2))
+        masks += [_Mask(*pair, *growth) for pair in combinations(segments, 2) for growth in growths]
+    return masks
 
 
-def _mask(names: DataFrame, masks: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+def _apply_masks(names: DataFrame, masks: Sequence[_Mask]) -> DataFrame:
     """Give a row per mask, in the ``block`` of what the mask keeps, with what it hides as the ``rest``."""
-    mask_columns = ("first", "second", "first_growth", "second_growth")
-    first, second, first_growth, second_growth = map(F.col, mask_columns)
-    rest = F.col("rest")
-    listed_length = F.length(rest) - first_growth - second_growth
+    first, second, first_growth, second_growth = map(F.col, _Mask._fields)
+    rest, length = F.col("rest"), F.col("length")
+    listed_length = length - first_growth - second_growth
 
     def boundary(segment: Column) -> Column:
         return F.floor(listed_length * segment / SEGMENTS).cast("int")
@@ -107,27 +133,33 @@ def _mask(names: DataFrame, masks: Sequence[tuple[int, int, int, int]]) -> DataF
         return rest.substr(start + 1, end - start)
 
     head_end = boundary(first)
+    middle_start = boundary(first + 1) + first_growth
+    middle_end = F.greatest(middle_start, boundary(second) + first_growth)
     tail_start = boundary(second + 1) + first_growth + second_growth
-    middle_start = F.greatest(head_end, boundary(first + 1) + first_growth)
-    middle_end = middle_start + boundary(second) - boundary(first + 1)
-    kept = [F.left(rest, head_end), between(middle_start, middle_end), between(tail_start, F.length(rest))]
-    hidden = F.concat(between(head_end, middle_start), between(middle_end, tail_start))
-    each_mask = F.inline(F.expr(f"array({', '.join(map(str, masks))})")).alias(*mask_columns)
+    kept = [between(F.lit(0), head_end), between(middle_start, middle_end), between(tail_start, length)]
+    hidden = [between(head_end, middle_start), between(middle_end, tail_start)]
+    masked = {"block": F.xxhash64("block", listed_length, first, second, *kept), "rest": F.concat(*hidden)}
+    masked |= {part: F.when(first < second, F.xxhash64(text)) for part, text in zip(_PARTS, hidden)}
+    each_mask = F.inline(F.expr(f"array({', '.join(str(tuple(mask)) for mask in masks)})"))
     return (
         spread_if_small(names, "text", min_bytes=0)
-        .select("*", each_mask)
-        .where((listed_length >= 0) & (middle_end <= tail_start))
-        .withColumns({"block": F.xxhash64("block", listed_length, first, second, *kept), "rest": hidden})
-        .drop(*mask_columns)
+        .withColumn("length", F.length(rest))
+        .select("*", each_mask.alias(*_Mask._fields))
+        .where((listed_length >= 0) & (head_end <= middle_start) & (middle_end <= tail_start))
+        .withColumns(masked)
+        .select(*names.columns, *_PARTS)
     )
 
 
-def _shared_blocks(unknown: DataFrame, listed: DataFrame, crowded_block: int) -> DataFrame:
-    """Return the blocks that both sides have. Names that differ in two places only cannot be told apart further."""
+def _shared_blocks(unknown: DataFrame, listed: DataFrame, max_edits: int, crowded_block: int) -> DataFrame:
+    """Return the blocks that both sides have. One that hides a letter per edit cannot be divided further."""
     members = unknown.select("block").unionByName(
-        listed.select("block", F.length("rest").alias("hidden")), allowMissingColumns=True
+        listed.select("block", F.length("rest").alias("hidden"), *_PARTS), allowMissingColumns=True
     )
     smaller_side = F.least(F.count("hidden"), F.count("*") - F.count("hidden"))
-    is_crowded = (smaller_side > crowded_block) & (F.max("hidden") > MAX_EDITS)
-    blocks = members.groupBy("block").agg(smaller_side.alias("smaller_side"), is_crowded.alias("is_crowded"))
+    blocks = members.groupBy("block").agg(
+        smaller_side.alias("smaller_side"),
+        ((smaller_side > crowded_block) & (F.max("hidden") > max_edits)).alias("is_crowded"),
+        *[only_value(part).alias(f"common_{part}") for part in _PARTS],
+    )
     return blocks.where(F.col("smaller_side") > 0).drop("smaller_side")

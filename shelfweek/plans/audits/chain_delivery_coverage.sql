@@ -14,7 +14,8 @@ SELECT
     coalesce(stores, 0) AS sales_stores,
     (
         SELECT count(*) FROM days
-        WHERE days.country = chains.country AND days.chain = chains.chain AND weeks.week_end - snapshot_date BETWEEN 0 AND 6
+        WHERE days.country = chains.country AND days.chain = chains.chain
+            AND weeks.week_end - snapshot_date BETWEEN 0 AND 6
     ) AS snapshot_days,
     lag_days,
     CASE

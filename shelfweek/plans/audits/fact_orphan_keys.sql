@@ -1,5 +1,6 @@
 WITH orphans AS (
-    SELECT *, 'product_id' AS id_column, product_id AS id_value FROM fact_versions ANTI JOIN product_dim USING (product_id)
+    SELECT *, 'product_id' AS id_column, product_id AS id_value
+    FROM fact_versions ANTI JOIN product_dim USING (product_id)
     UNION ALL
     SELECT *, 'store_id', store_id FROM fact_versions ANTI JOIN store_master USING (store_id)
     UNION ALL

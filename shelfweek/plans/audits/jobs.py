@@ -78,7 +78,7 @@ def stock_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each chain's rows arrive, to judge whether the rolling load catches them."""
+    """Measure how late each chain's rows arrive, to see whether the rolling load catches them."""
     sales, stock = (feed_audits.lateness(read_accepted(spark, data_dir, feed, ["landed_at"]), feed) for feed in FEEDS)
     return sales.union(stock)
 

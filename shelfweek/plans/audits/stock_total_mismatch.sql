@@ -1,6 +1,8 @@
 -- uses: conform_stock
 WITH gaps AS (
-    SELECT *, coalesce(total_units, 0) - coalesce(store_units, 0) - coalesce(dc_units, 0) - coalesce(transit_units, 0) AS gap
+    SELECT
+        *,
+        coalesce(total_units, 0) - coalesce(store_units, 0) - coalesce(dc_units, 0) - coalesce(transit_units, 0) AS gap
     FROM conform_stock
 )
 SELECT

@@ -4,7 +4,9 @@ WITH days AS (
     FROM conform_stock
     GROUP BY ALL
 )
-SELECT days.country, snapshot_date, max(week_end) AS week_end, count(week_end) AS matching_weeks, stock_rows, store_units
+SELECT
+    days.country, snapshot_date,
+    max(week_end) AS week_end, count(week_end) AS matching_weeks, stock_rows, store_units
 FROM days
 LEFT JOIN (SELECT DISTINCT country, week_start, week_end FROM conform_sales) AS weeks
     ON weeks.country = days.country AND snapshot_date BETWEEN week_start AND week_end

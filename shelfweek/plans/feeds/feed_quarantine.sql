@@ -1,7 +1,11 @@
 -- uses: screened_sales, screened_stock
 SELECT
     'sales' AS feed, country, week_label AS period_text, chain, store_name, barcode, bad_column,
-    CASE bad_column WHEN 'week_label' THEN week_label WHEN 'sold_units' THEN sold_units ELSE sold_amount END AS bad_value
+    CASE bad_column
+        WHEN 'week_label' THEN week_label
+        WHEN 'sold_units' THEN sold_units
+        ELSE sold_amount
+    END AS bad_value
 FROM screened_sales
 WHERE bad_column IS NOT NULL
 UNION ALL

@@ -16,7 +16,11 @@ WITH sales AS (
 ), paired AS (
     SELECT
         country, week_end, chain, store_name, barcode,
-        CASE WHEN stock.row_count IS NULL THEN 'sales' WHEN sales.row_count IS NULL THEN 'stock' ELSE 'both' END AS found_in,
+        CASE
+            WHEN stock.row_count IS NULL THEN 'sales'
+            WHEN sales.row_count IS NULL THEN 'stock'
+            ELSE 'both'
+        END AS found_in,
         coalesce(stock.sub_chain, sales.sub_chain) AS sub_chain,
         coalesce(sold_units, 0) AS sold_units, coalesce(sold_amount, 0) AS sold_amount,
         coalesce(store_units, 0) AS store_units, coalesce(dc_units, 0) AS dc_units,

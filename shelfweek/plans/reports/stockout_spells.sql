@@ -14,6 +14,8 @@ WITH marked AS (
 SELECT
     product_id, store_id, min(week_end) AS first_week, max(week_end) AS last_week,
     CAST(count(*) AS INTEGER) AS spell_weeks, sum(sold_units) AS sold_units, normal_rate,
-    CASE WHEN normal_rate IS NOT NULL THEN greatest(normal_rate * count(*) - sum(sold_units)::DOUBLE, 0) END AS lost_units
+    CASE WHEN normal_rate IS NOT NULL
+        THEN greatest(normal_rate * count(*) - sum(sold_units)::DOUBLE, 0)
+    END AS lost_units
 FROM numbered
 GROUP BY product_id, store_id, spell, normal_rate

@@ -8,9 +8,10 @@ WITH sums AS (
 )
 SELECT
     chain_id, week_end,
-    CAST(row_number() OVER (PARTITION BY chain_id, week_end ORDER BY sold_amount DESC, product_id) AS INTEGER) AS sales_rank,
+    CAST(row_number() OVER (chain_week ORDER BY sold_amount DESC, product_id) AS INTEGER) AS sales_rank,
     product_id, sold_units, sold_amount,
-    sold_amount::DOUBLE / (sum(sold_amount) OVER (PARTITION BY chain_id, week_end))::DOUBLE AS amount_share
+    sold_amount::DOUBLE / (sum(sold_amount) OVER chain_week)::DOUBLE AS amount_share
 FROM sums
 WHERE sold_amount > 0
+WINDOW chain_week AS (PARTITION BY chain_id, week_end)
 QUALIFY sales_rank <= 10

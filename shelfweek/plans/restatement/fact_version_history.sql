@@ -3,7 +3,8 @@ WITH states AS (
     SELECT *, list_value(*COLUMNS('_(units|amount)$')) AS measures FROM delivery_states
 ), versions AS (
     SELECT * FROM states
-    QUALIFY measures IS DISTINCT FROM lag(measures) OVER (PARTITION BY product_id, store_id, time_id ORDER BY delivery_no)
+    QUALIFY measures IS DISTINCT FROM
+        lag(measures) OVER (PARTITION BY product_id, store_id, time_id ORDER BY delivery_no)
 )
 SELECT
     product_id, store_id, time_id,

@@ -21,4 +21,5 @@ SELECT
     coalesce(nullif(new.stock_units, 0), old.stock_units, 0) AS stock_units,
     coalesce(nullif(new.stock_amount, 0), old.stock_amount, 0) AS stock_amount
 FROM (SELECT * FROM editions WHERE edition = 'old') AS old
-FULL JOIN (SELECT * FROM editions WHERE edition = 'new') AS new USING (report_year, report_week, channel, group_name, barcode)
+FULL JOIN (SELECT * FROM editions WHERE edition = 'new') AS new
+    USING (report_year, report_week, channel, group_name, barcode)

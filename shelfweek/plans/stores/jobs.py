@@ -65,10 +65,8 @@ def export_resolved_stores(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     resolved = triage.with_status(read_triage(spark, data_dir), triage.RESOLVED)
     rows = exports.to_latin1(resolved.select(*triage.LISTED_STORE, "chain_id", "group_name", "store_id"))
-    folder = output_folder(spark, out_dir, "export_resolved_stores")
-    export = exports.csv_table(rows, f"{folder}/resolved_stores", ["country"], exports.LATIN1_CSV)
-    export.write(rows)
-    return export.read().replace("", None, subset="country")
+    path = f"{output_folder(spark, out_dir, 'export_resolved_stores')}/resolved_stores"
+    return exports.export_csv(rows.withColumn("for_country", F.col("country")), path, "for_country", exports.LATIN1_CSV)
 
 
 def validate_onboarding_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

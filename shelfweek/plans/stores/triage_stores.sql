@@ -4,7 +4,8 @@ WITH candidates AS (
     FROM mapped_listing AS listed
     WHERE store_id IS NULL OR EXISTS (
         SELECT 1 FROM mapped_listing AS namesake
-        WHERE namesake.store_id IS NULL AND namesake.country = listed.country AND namesake.store_name = listed.store_name
+        WHERE namesake.store_id IS NULL
+            AND namesake.country = listed.country AND namesake.store_name = listed.store_name
     )
 ), entries AS (
     SELECT DISTINCT ON (country, sub_chain) country, sub_chain, chain_id, group_name, sub_chain_name

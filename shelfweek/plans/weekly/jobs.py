@@ -117,7 +117,7 @@ def rolling_weekly_load(
 
     listing = read_input(spark, data_dir, "store_listing", countries)
     silent = load_audits.weeks_without_sales(listing, warehouse.report("reconciliation", load).read(), weeks)
-    for country, week in save(silent, f"{folder}/weeks_without_sales/as_of={as_of}").collect():
+    for country, week in save(silent, f"{folder}/weeks_without_sales/load={load.label}").collect():
         logger.warning("%s has no sales in reporting week %s", country, week)
 
     week_end = F.col("week_end")
@@ -172,11 +172,8 @@ def export_warehouse_layout(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     load = Load.read(spark, data_dir)
     dated = join_lookup(load.fact(), load.lookups.times, ["time_id"]).select(*WAREHOUSE_FACT, "week_end")
-    rows = exports.to_headers(dated, WAREHOUSE_FACT)
-    folder = output_folder(spark, out_dir, "export_warehouse_layout")
-    export = exports.csv_table(rows, f"{folder}/export", ["week_end"], exports.PLAIN_CSV)
-    export.write(rows)
-    return export.read().drop("week_end")
+    path = f"{output_folder(spark, out_dir, 'export_warehouse_layout')}/export"
+    return exports.export_csv(exports.to_headers(dated, WAREHOUSE_FACT), path, "week_end", exports.PLAIN_CSV)
 
 
 def weekly_fact_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfweek.operators.conform import FEEDS, SALES, Feed
 from shelfweek.operators.dimensions import FactLookups
 from shelfweek.plans.readers import read_lookups
 from shelfweek.schemas import BOOLEAN, DATE, FACT_KEY, FEED_MEASURES, LONG, TEXT, TOTAL, struct, types_of
-from shelfweek.sources.inputs import in_countries, read_checked_input, read_input
+from shelfweek.sources.inputs import read_checked_input
 from shelfweek.sources.scratch import materialize, scratch_scope
 from shelfweek.sources.tables import Table
 
@@ -128,32 +128,34 @@ class Warehouse:
         Each feed is read twice: to see what has arrived, and to join the rows that were chosen.
         """
         with scratch_scope(self.spark):
-            *arrived, (sales, stock) = concurrently(
-                self.spark, *[partial(_take_census, load, feed) for feed in FEEDS], load.accepted
-            )
-            chain_weeks, _ = concurrently(
-                self.spark,
-                lambda: materialize(snapshots.choose_snapshots(*map(conform.well_formed, arrived))),
-                lambda: self.report("quarantine", load).write(conform.malformed(*arrived, keep=["feed_rows"])),
-            )
-            paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
-            weeks, _ = concurrently(
-                self.spark,
-                lambda: sellout.with_time_id(chain_weeks.select("week_end").distinct(), load.lookups.times).collect(),
-                lambda: self.sellout.replace_partitions(sellout.with_fact_key(paired, load.lookups)),
-            )
-
+            chain_weeks, (sales, stock) = concurrently(self.spark, partial(self._choose_stock, load), load.accepted)
+            weeks = sellout.with_time_id(chain_weeks.select("week_end"), load.lookups.times).distinct().collect()
+            in_weeks = among(F.col("week_end"), [week.week_end for week in weeks])
             is_loaded = among(F.col("time_id"), {week.time_id for week in weeks} - {None})
-            all_countries = self.sellout.read().where(among(F.col("week_end"), [week.week_end for week in weeks]))
-            joined = in_countries(all_countries, load.countries)
+            in_load = in_weeks if load.countries is None else in_weeks & among(F.col("country"), load.countries)
+
+            paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
+            self.sellout.replace_partitions(sellout.with_fact_key(paired, load.lookups), covering=in_load)
+            stored = self.sellout.read()
+            joined = stored.where(in_load)
             concurrently(
                 self.spark,
-                lambda: self.fact.replace_partitions(sellout.to_fact(all_countries), covering=is_loaded),
+                lambda: self.fact.replace_partitions(sellout.to_fact(stored.where(in_weeks)), covering=is_loaded),
                 lambda: self.report("rejects", load).write(sellout.rejects(joined)),
                 lambda: self.report("reconciliation", load).write(load_audits.reconcile(joined, chain_weeks)),
             )
         return self.fact.read().where(is_loaded)
 
+    def _choose_stock(self, load: Load) -> DataFrame:
+        """Quarantine the load's malformed rows, and return ``choose_snapshots`` for the others."""
+        arrived = concurrently(self.spark, *[partial(_take_census, load, feed) for feed in FEEDS])
+        chain_weeks, _ = concurrently(
+            self.spark,
+            lambda: materialize(snapshots.choose_snapshots(*map(conform.well_formed, arrived))),
+            lambda: self.report("quarantine", load).write(conform.malformed(*arrived, keep=["feed_rows"])),
+        )
+        return chain_weeks
+
 
 def _take_census(load: Load, feed: Feed) -> DataFrame:
     """In one pass over a feed, sum its well-formed rows per chain and keep its malformed rows whole."""

@@ -8,4 +8,5 @@ SELECT
     COLUMNS('_(units|amount)$')
 FROM weekly_fact
 JOIN calendar_dim USING (time_id)
-WHERE date_trunc('week', cal_date) IN (date_trunc('week', DATE '2021-01-13' - 21), date_trunc('week', DATE '2021-01-13' - 14))
+WHERE date_trunc('week', cal_date)
+    IN (date_trunc('week', DATE '2021-01-13' - 21), date_trunc('week', DATE '2021-01-13' - 14))

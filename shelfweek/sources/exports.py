@@ -1,6 +1,6 @@
 """Files that are handed to other systems and to people."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,11 @@ LATIN1_CSV = {
 }
 
 
-def csv_table(rows: DataFrame, path: str, partition_by: Sequence[str], options: Mapping[str, str]) -> Table:
-    """Declare a folder of CSV files for rows like these."""
-    return Table.like(rows, path, partition_by, file_format="csv", options=options)
+def export_csv(rows: DataFrame, path: str, folder_column: str, options: Mapping[str, str]) -> DataFrame:
+    """Replace an export by a folder of CSV files per value of ``folder_column``; return the files' rows."""
+    export = Table.like(rows, path, [folder_column], file_format="csv", options=options)
+    export.write(rows)
+    return export.read().drop(folder_column)
 
 
 def to_latin1(rows: DataFrame) -> DataFrame:

@@ -42,9 +42,7 @@ class Table:
         """Return the stored rows; a table that was never written is empty."""
         if not self.exists():
             return self._no_rows()
-        rows = self._scan().select(*self.schema.names)
-        # A folder name cannot tell empty text from null, and a country is never null.
-        return rows.fillna({"country": ""}) if "country" in self.partition_by else rows
+        return self._scan(*self.schema.names)
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -62,8 +60,10 @@ class Table:
             if Location(self.spark, file).exists():
                 self._empty_partition(folder=file.rsplit("/", 1)[0])
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.load(self.path, self.file_format, self.schema, **self.options)
+    def _scan(self, *columns: str) -> DataFrame:
+        rows = self.spark.read.load(self.path, self.file_format, self.schema, **self.options).select(*columns)
+        # A folder name cannot tell empty text from null, and a country is never null.
+        return rows.fillna({"country": ""}) if "country" in self.partition_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names).to(self.schema)
@@ -78,7 +78,7 @@ class Table:
     def _one_file_per_partition(self, condition: Column) -> list[str]:
         if not self.exists():
             return []
-        files = self._scan().where(condition).select(*self.partition_by, "_metadata.file_path").distinct()
+        files = self._scan(*self.partition_by, "_metadata.file_path").where(condition).distinct()
         one_each = files.groupBy(*self.partition_by).agg(F.min("file_path").alias("file_path"))
         return [unquote(partition.file_path) for partition in one_each.select("file_path").collect()]
 

@@ -47,8 +47,8 @@ def package(tabs: dict[str, str], shared_strings: str = "") -> bytes:
     sheets = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for name, n in numbers.items())
     links = [(f"rId{n}", "worksheet", f"worksheets/sheet{n}.xml") for n in numbers.values()]
     parts = {
-        f"xl/worksheets/sheet{numbers[name]}.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{xml}</sheetData></worksheet>'
-        for name, xml in reversed(tabs.items())
+        f"xl/worksheets/sheet{n}.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{tabs[name]}</sheetData></worksheet>'
+        for name, n in reversed(numbers.items())
     }
     if shared_strings:
         links.append(("rId0", "sharedStrings", "/xl/texts.xml"))

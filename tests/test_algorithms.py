@@ -26,30 +26,36 @@ def edit_distance(one: str, other: str) -> int:
 def misspelt(generator: random.Random, name: str, alphabet: str) -> str:
     for _ in range(generator.randint(1, 3)):
         place = generator.randint(0, len(name))
-        name = name[:place] + generator.choice(["", generator.choice(alphabet)]) + name[place + generator.randint(0, 1) :]
+        inserted, deleted = generator.choice(["", generator.choice(alphabet)]), generator.randint(0, 1)
+        name = name[:place] + inserted + name[place + deleted :]
     return name
 
 
-def assert_finds_all_close_pairs(spark, unknown: set[str], names: set[str], **options) -> None:
+def assert_finds_all_close_pairs(spark, unknown: set[str], names: set[str], max_edits: int, **options) -> None:
     sides = [spark.createDataFrame([(1, text) for text in side], "chain int, text string") for side in (unknown, names)]
-    found = spelling.close_pairs(*sides, ["chain"], **options)
-    distances = [(one, other, edit_distance(one, other)) for one in unknown for other in names if abs(len(one) - len(other)) <= 2]
-    expected = sorted(pair for pair in distances if pair[2] <= 2)
+    found = spelling.close_pairs(*sides, ["chain"], max_edits, **options)
+    distances = [
+        (one, other, edit_distance(one, other)) for one in unknown for other in names if abs(len(one) - len(other)) <= 2
+    ]
+    expected = sorted(pair for pair in distances if pair[2] <= max_edits)
     assert rows_of(found, "text", "match", "edits") == expected != []
 
 
-def test_close_pairs_of_every_length_are_found(spark):
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_close_pairs_of_every_length_are_found(spark, max_edits):
     generator, alphabet = random.Random(3), "abñ😀 "
     names = {"".join(generator.choices(alphabet, k=length)) for length in range(30) for _ in range(3)}
     unknown = {misspelt(generator, name, alphabet) for name in sorted(names) for _ in range(12)}
-    assert_finds_all_close_pairs(spark, unknown, names)
+    assert_finds_all_close_pairs(spark, unknown, names, max_edits)
 
 
-def test_crowded_blocks_are_divided_without_losing_a_pair(spark):
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_crowded_blocks_are_divided_without_losing_a_pair(spark, max_edits):
     generator = random.Random(4)
     names = {f"a chain whose stores differ only in a number {generator.randrange(3000)}" for _ in range(50)}
     unknown = {name[:-5] + misspelt(generator, name[-5:], "0123456789") for name in sorted(names)[::2]}
-    assert_finds_all_close_pairs(spark, unknown, names, crowded_block=3)
+    unknown |= {misspelt(generator, name[:-1], "xyz") + "7" for name in sorted(names)}
+    assert_finds_all_close_pairs(spark, unknown, names, max_edits, crowded_block=3)
 
 
 def test_a_suggestion_is_the_closest_name_of_the_same_sub_chain(spark):

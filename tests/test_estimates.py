@@ -3,7 +3,6 @@
 import math
 import random
 from collections import defaultdict
-from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,9 @@ def is_close_count(estimate: int, true: int) -> bool:
 def shelf_histories(seed: int, weeks: range) -> list[dict]:
     generator = random.Random(seed)
     return [
-        delivered(0, week(number), store_id=store, sold_units=generator.randint(-1, 9), store_units=generator.randint(0, 4))
+        delivered(
+            0, week(number), store_id=store, sold_units=generator.randint(-1, 9), store_units=generator.randint(0, 4)
+        )
         for store in range(30)
         for number in weeks
     ]
@@ -55,7 +56,10 @@ def test_selling_stores_are_estimated_for_exactly_the_selling_products(spark, sm
 
 def test_weekly_sketches_stay_small_and_combine_over_many_stores(spark):
     history = spark.range(300_000).selectExpr(
-        "1 AS product_id", "id DIV 2 AS store_id", "date_add(DATE '2021-01-03', 7 * INT(id % 4)) AS week_end", "1 AS sold_units"
+        "1 AS product_id",
+        "id DIV 2 AS store_id",
+        "date_add(DATE '2021-01-03', 7 * INT(id % 4)) AS week_end",
+        "1 AS sold_units",
     )
     sketches = sales_reports.weekly_store_sketches(history)
     assert sketches.select(F.max(F.length("sketch"))).first()[0] < 20_000
@@ -77,11 +81,15 @@ def test_feed_coverage_is_close_to_the_exact_counts(spark, small_dir):
 
 def test_repeating_or_reordering_rows_changes_no_coverage_estimate(spark):
     rows = spark.range(60_000, numPartitions=1).selectExpr(
-        "'North' AS country", "DATE '2021-01-24' AS snapshot_date", "STRING(id DIV 3) AS store_name", "STRING(id % 7) AS barcode"
+        "'North' AS country",
+        "DATE '2021-01-24' AS snapshot_date",
+        "STRING(id DIV 3) AS store_name",
+        "STRING(id % 7) AS barcode",
     )
     [once] = rows_of(feed_audits.daily_coverage(rows), "stores", "barcodes", "shelves")
     assert all(map(is_close_count, once, (20_000, 7, 60_000)))
-    assert rows_of(feed_audits.daily_coverage(rows.union(rows).repartition(5)), "stores", "barcodes", "shelves") == [once]
+    twice_and_shuffled = feed_audits.daily_coverage(rows.union(rows).repartition(5))
+    assert rows_of(twice_and_shuffled, "stores", "barcodes", "shelves") == [once]
 
 
 def test_price_quantiles_are_within_one_percent_of_their_rank(spark, small_dir):
@@ -110,7 +118,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, small_dir, tmp_path):
             GROUP BY product_id, store_id, cutoff
         )
         SELECT product_id, store_id, horizon, week_end, sold_units, naive
-        FROM (SELECT *, cutoff + 7 * horizon AS week_end FROM known) LEFT JOIN base USING (product_id, store_id, week_end)
+        FROM (SELECT *, cutoff + 7 * horizon AS week_end FROM known)
+        LEFT JOIN base USING (product_id, store_id, week_end)
         ORDER BY ALL""",
     )
     assert rows_of(rows.drop("forecast_units")) == expected
@@ -118,7 +127,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, small_dir, tmp_path):
     units = rows.select("actual_units", "naive_units", "forecast_units").toPandas().astype(float)
     assert np.isfinite(units.forecast_units).all() and (units.forecast_units >= 0).all()
     logs = np.log1p(units.dropna().clip(lower=0))
-    assert (logs.forecast_units - logs.actual_units).abs().mean() < 0.9 * (logs.naive_units - logs.actual_units).abs().mean()
+    mean_errors = logs.sub(logs.actual_units, axis=0).abs().mean()
+    assert mean_errors.forecast_units < 0.9 * mean_errors.naive_units
     errors = stored(spark, tmp_path / "forecast_errors", "horizon", "forecast_error", "naive_error")
     assert [horizon for horizon, model, naive in errors if model < naive] == [1, 2, 3, 4]
     assert LinearModel.load(spark, str(tmp_path / "model")).weights
@@ -140,7 +150,9 @@ def test_orders_top_up_current_shelves_to_the_forecast(spark, tmp_path):
         for number in range(weeks)
     ]
     orders = jobs.replenishment_orders(spark, write_tables(tmp_path, fact_versions=rows), cover_weeks=3)
-    assert rows_of(orders, "store_id", "week_end", "forecast_units", "order_units") == [(1, week(8), pytest.approx(30), 22)]
+    assert rows_of(orders, "store_id", "week_end", "forecast_units", "order_units") == [
+        (1, week(8), pytest.approx(30), 22),
+    ]
 
 
 def test_stockout_risk_ranks_the_held_out_weeks(spark, small_dir, tmp_path):
@@ -174,7 +186,11 @@ def test_later_weeks_do_not_bear_on_a_risk(spark, tmp_path):
 
 
 def test_models_cope_with_a_history_that_teaches_nothing(spark, tmp_path):
-    rows = [delivered(0, week(number), store_id=store, sold_units=3, store_units=5) for number in range(9) for store in (1, 2)]
+    rows = [
+        delivered(0, week(number), store_id=store, sold_units=3, store_units=5)
+        for number in range(9)
+        for store in (1, 2)
+    ]
     data_dir = write_tables(tmp_path, fact_versions=rows)
     assert [row.forecast_units for row in jobs.demand_forecast(spark, data_dir).collect()] == pytest.approx([3] * 8)
     assert all(0 < row.risk < 0.2 for row in jobs.stockout_risk(spark, data_dir).collect())
@@ -185,7 +201,8 @@ def test_stores_lie_nearest_to_the_mean_of_their_own_segment(spark, small_dir, t
         small_dir,
         "shelf_weeks",
         """SELECT store_id, coalesce(grouped, '-'), sum(sold_units)::DOUBLE
-        FROM base LEFT JOIN (SELECT product_id, min(product_group) AS grouped FROM product_dim GROUP BY ALL) USING (product_id)
+        FROM base
+        LEFT JOIN (SELECT product_id, min(product_group) AS grouped FROM product_dim GROUP BY ALL) USING (product_id)
         WHERE sold_units > 0 GROUP BY ALL""",
     )
     units = pd.DataFrame(sales).pivot(index=0, columns=1, values=2).fillna(0)
@@ -197,10 +214,13 @@ def test_stores_lie_nearest_to_the_mean_of_their_own_segment(spark, small_dir, t
     assert list(means.index) == [0, 1, 2, 3]
     assert list(result.squared_distance) == pytest.approx(list(distances[range(len(result)), result.segment]))
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.98
-    assert dict(stored(spark, tmp_path / "segment_profiles", "segment", "stores")) == dict(result.segment.value_counts())
+    sizes = stored(spark, tmp_path / "segment_profiles", "segment", "stores")
+    assert dict(sizes) == dict(result.segment.value_counts())
 
 
-@pytest.mark.parametrize(("shares", "used"), [([0.5] * 3, 1), ([0.0, 1.0, 1.0], 2), ([0.0] * 500 + [1e-9, 2e-9, 1.0], 4)])
+@pytest.mark.parametrize(
+    ("shares", "used"), [([0.5] * 3, 1), ([0.0, 1.0, 1.0], 2), ([0.0] * 500 + [1e-9, 2e-9, 1.0], 4)]
+)
 def test_every_distinct_profile_gets_a_segment_while_there_are_some_left(spark, shares, used):
     profiles = spark.createDataFrame([([share, 1 - share],) for share in shares], "profile array<double>").coalesce(1)
     assigned = segments.segment_stores(profiles, 4).select("profile", "segment").distinct().collect()
@@ -210,10 +230,16 @@ def test_every_distinct_profile_gets_a_segment_while_there_are_some_left(spark,
 def test_stock_gaps_are_filled_from_the_shelf_or_else_from_usual_cover(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        sellout_feed=[sale("2", week(number)) for number in range(3)] + [sale("4", chain="Silent"), sale(country="South")],
+        sellout_feed=[
+            *[sale("2", week(number)) for number in range(3)],
+            sale("4", chain="Silent"),
+            sale(country="South"),
+        ],
         stock_feed=[stock("8", week(0)), stock("12", week(2))],
     )
-    estimates = rows_of(jobs.missing_stock_estimate(spark, data_dir), "country", "chain", "week_end", "method", "estimated_units")
+    estimates = rows_of(
+        jobs.missing_stock_estimate(spark, data_dir), "country", "chain", "week_end", "method", "estimated_units"
+    )
     assert estimates == [
         ("North", "A", week(1), "shelf_history", pytest.approx(10, rel=0.05)),
         ("North", "Silent", WEEK_END, "country_cover", pytest.approx(20, rel=0.05)),
@@ -224,7 +250,7 @@ def test_stock_gaps_are_filled_from_the_shelf_or_else_from_usual_cover(spark, tm
 def test_a_hidden_week_of_stock_is_estimated_better_than_by_carrying_the_last_one_forward(spark, small_dir, tmp_path):
     connection = connect(small_dir)
     connection.execute(f"COPY (FROM sellout_feed) TO '{tmp_path}/sellout_feed.parquet'")
-    is_hidden = f"try_strptime(snapshot_date, '%d-%m-%Y') BETWEEN DATE '{WEEK_END - timedelta(days=6)}' AND DATE '{WEEK_END}'"
+    is_hidden = f"try_strptime(snapshot_date, '%d-%m-%Y') BETWEEN DATE '{WEEK_END}' - 6 AND DATE '{WEEK_END}'"
     connection.execute(f"COPY (FROM stock_feed WHERE NOT {is_hidden}) TO '{tmp_path}/stock_feed.parquet'")
     known = defaultdict(dict)
     for week_end, *shelf, units in exact(
@@ -253,7 +279,9 @@ def test_recommendations_recover_the_product_that_was_hidden_from_each_store(spa
     for store in range(40):
         carried = list(ranges["Soap" if store < 25 else "Tea"])
         hidden[store] = carried.pop(generator.randrange(len(carried)))
-        rows += [delivered(0, product_id=number, store_id=store, sold_units=generator.randint(5, 9)) for number in carried]
+        rows += [
+            delivered(0, product_id=number, store_id=store, sold_units=generator.randint(5, 9)) for number in carried
+        ]
     rows.append(delivered(0, product_id=99, store_id=0, sold_units=1))
     data_dir = write_tables(
         tmp_path,
@@ -262,7 +290,9 @@ def test_recommendations_recover_the_product_that_was_hidden_from_each_store(spa
         + [product(99, country="South")],
         store_master=[mastered(store, str(store)) for store in hidden],
     )
-    recommended = rows_of(jobs.assortment_recommendations(spark, data_dir, top=20), "store_id", "recommendation_rank", "product_id")
+    recommended = rows_of(
+        jobs.assortment_recommendations(spark, data_dir, top=20), "store_id", "recommendation_rank", "product_id"
+    )
 
     assert {store: number for store, rank, number in recommended if rank == 1} == hidden
     carried = {(row["store_id"], row["product_id"]) for row in rows}

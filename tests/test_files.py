@@ -44,14 +44,18 @@ def test_records_are_found_by_header_and_stay_raw(spark, tmp_path):
     )
     payload = zipped({"z.csv": text.encode("latin-1"), "a.csv": SALES_HEADER + "\nignored"})
     out = tmp_path / "out"
-    rows = jobs.ingest_sales_archives(spark, files_table(tmp_path, landed(1, "sales", payload, requested="2021-W03")), str(out))
+    rows = jobs.ingest_sales_archives(
+        spark, files_table(tmp_path, landed(1, "sales", payload, requested="2021-W03")), str(out)
+    )
 
     assert rows_of(rows, "record_no", "sold_units", "store_name", "sub_chain", "barcode", "chain_code") == [
         (1, " 1,5 ", 'Peñón;\r\n"anexo"', None, "007", None),
         (2, "3", "short", None, None, None),
         (4, "5", '\x85 5" tall', "s", "1", None),
     ]
-    assert stored(spark, out / "overlong_records", "record_no", "overlong_fields") == [(3, "x;4;long;w;A;s;1;2;surplus".split(";"))]
+    assert stored(spark, out / "overlong_records", "record_no", "overlong_fields") == [
+        (3, "x;4;long;w;A;s;1;2;surplus".split(";")),
+    ]
     assert data_files(out / "raw_sales/country=North/requested=2021-W03")
 
 
@@ -93,7 +97,9 @@ def test_every_download_gets_a_status(spark, tmp_path):
     ]
     files = [landed(number, kind, payload) for number, (kind, payload, *_) in enumerate(cases)]
     audit = jobs.landed_file_audit(spark, files_table(tmp_path, *files))
-    assert rows_of(audit, "file_id", "status", "item_count") == [(number, *case[2:]) for number, case in enumerate(cases)]
+    assert rows_of(audit, "file_id", "status", "item_count") == [
+        (number, *case[2:]) for number, case in enumerate(cases)
+    ]
 
 
 def test_no_damage_to_a_payload_stops_the_job(spark, tmp_path):
@@ -199,7 +205,9 @@ def test_report_workbooks_are_restated_over_all_countries(spark, tmp_path):
         landed(5, "report_new", workbook(["Canal"], ["Retail"], tab="tabla")),
     ]
     result = restate_report_workbooks(spark, files_table(tmp_path, *files), str(tmp_path / "out"))
-    assert rows_of(result, "report_year", "barcode", "brand", "sold_units", "stock_units") == [(2021, "78", "Acme", 3, 1000)]
+    assert rows_of(result, "report_year", "barcode", "brand", "sold_units", "stock_units") == [
+        (2021, "78", "Acme", 3, 1000),
+    ]
     assert stored(spark, tmp_path / "out/skipped_files", "file_id") == [(5,)]
 
 
@@ -245,7 +253,12 @@ def test_the_sample_archives_agree_with_reading_them_one_by_one(spark, small_dir
         reader = csv.DictReader(io.StringIO(archive.read(archive.namelist()[0]).decode("latin-1"), ""), delimiter=";")
         if set(layouts.STOCK_EXPORT.values()) <= set(reader.fieldnames or ()):
             expected += [
-                (file["file_id"], number, file["country"], *[row[header] or None for header in layouts.STOCK_EXPORT.values()])
+                (
+                    file["file_id"],
+                    number,
+                    file["country"],
+                    *[row[header] or None for header in layouts.STOCK_EXPORT.values()],
+                )
                 for number, row in enumerate(reader, start=1)
                 if None not in row
             ]

@@ -24,7 +24,7 @@ def assert_maps(spark, function, expected, data_type="string"):
 
 def test_numbers_lose_commas_and_outer_spaces(spark):
     readable = {"1,234.5": "1234.5", "1,5": "15", " 7 ": "7", "+4": "4", ".5": "0.5", "5.": "5", "1.2E3": "1200"}
-    assert_maps(spark, parsing.parse_number, {given: Decimal(value) for given, value in readable.items()})
+    assert_maps(spark, parsing.parse_number, {written: Decimal(value) for written, value in readable.items()})
 
 
 def test_numbers_are_rounded_away_from_zero_and_must_fit(spark):
@@ -38,7 +38,8 @@ def test_extreme_exponents_are_settled_without_arithmetic(spark):
 
 
 def test_other_number_texts_are_missing_or_malformed(spark):
-    missing, malformed = [None, "", " ", "nan", " NaN ", ","], ["abc", "1.2.3", "$4", "-", "\t5", "5\n", "٣", "1 2", "inf"]
+    missing = [None, "", " ", "nan", " NaN ", ","]
+    malformed = ["abc", "1.2.3", "$4", "-", "\t5", "5\n", "٣", "1 2", "inf"]
     assert_maps(spark, parsing.parse_number, dict.fromkeys(missing + malformed))
     assert_maps(spark, parsing.is_missing_number, dict.fromkeys(missing, True) | dict.fromkeys(malformed, False))
 
@@ -62,8 +63,9 @@ def test_whole_numbers(spark):
 
 def test_dates_are_day_month_year_and_real(spark):
     real = {"3-1-2021": date(2021, 1, 3), "03-01-2021": date(2021, 1, 3), "29-2-2020": date(2020, 2, 29)}
-    others = ["29-2-2021", "0-1-2021", "1-13-2021", "2021-01-03", "3-1-21", " 3-1-2021", "3-1-2021\n", "1-1-0000", "", None]
-    assert_maps(spark, parsing.parse_date, real | dict.fromkeys(others))
+    unreal = ["29-2-2021", "0-1-2021", "1-13-2021", "1-1-0000"]
+    misshapen = ["2021-01-03", "3-1-21", " 3-1-2021", "3-1-2021\n", "", None]
+    assert_maps(spark, parsing.parse_date, real | dict.fromkeys(unreal + misshapen))
 
 
 def test_week_labels_give_their_third_and_last_token(spark):
@@ -75,7 +77,11 @@ def test_week_labels_give_their_third_and_last_token(spark):
         "Semana  03 18-01-2021 al 24-01-2021": [None, end],
         "Semana 03 18-01-2021 al 24-01-2021 ": [start, None],
     }
-    assert_maps(spark, lambda label: F.transform(F.array(weeks.label_start(label), weeks.label_end(label)), parsing.parse_date), expected)
+
+    def bounds(label):
+        return F.array(parsing.parse_date(weeks.label_start(label)), parsing.parse_date(weeks.label_end(label)))
+
+    assert_maps(spark, bounds, expected)
 
 
 def test_barcodes(spark):

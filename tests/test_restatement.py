@@ -15,7 +15,13 @@ from tests.faults import stop_at
 RULES = restate.Rules(key=("product_id",), flows=("sold_units",), levels=("store_units",))
 VALUES = st.sampled_from([None, 0, 1, -1, 5])
 DELIVERIES = st.lists(
-    st.builds(delivered, st.integers(0, 2), product_id=st.sampled_from([None, *range(12)]), sold_units=VALUES, store_units=VALUES),
+    st.builds(
+        delivered,
+        st.integers(0, 2),
+        product_id=st.sampled_from([None, *range(12)]),
+        sold_units=VALUES,
+        store_units=VALUES,
+    ),
     min_size=30,
     max_size=60,
 )
@@ -109,7 +115,9 @@ def test_the_report_carries_attributes_and_sets_problems_aside(spark, tmp_path):
     ]
     out = tmp_path / "out"
     result = jobs.restate_channel_report(spark, write_tables(tmp_path, channel_report=rows), str(out))
-    assert rows_of(result, "barcode", "brand", "product_name", "sold_units", "stock_units") == [("78", "New", "Soap", 3, 4)]
+    assert rows_of(result, "barcode", "brand", "product_name", "sold_units", "stock_units") == [
+        ("78", "New", "Soap", 3, 4),
+    ]
     assert stored(spark, out / "keyless_rows", "sold_units") == [(8,)]
     assert stored(spark, out / "attribute_conflicts", "edition", "attribute_name") == [("new", "brand")]
 

@@ -24,7 +24,10 @@ def unmapped(number: int, **changes) -> dict:
 def test_each_unmapped_store_gets_a_status_of_its_own(spark, tmp_path):
     listing = [unmapped(1, sub_chain="Other"), unmapped(2), unmapped(3), listed(4), listed(5, country="South")]
     data_dir = write_tables(
-        tmp_path, store_listing=listing, chain_catalog=[catalogued()], store_master=[mastered(9, "0003"), mastered(8, "0003")]
+        tmp_path,
+        store_listing=listing,
+        chain_catalog=[catalogued()],
+        store_master=[mastered(9, "0003"), mastered(8, "0003")],
     )
     assert rows_of(jobs.triage_stores(spark, data_dir), "store_name", "status", "store_id") == [
         ("Store 1", "unknown_chain", None),
@@ -67,10 +70,10 @@ def test_resolved_stores_are_exported_in_latin1(spark, tmp_path):
     )
     result = jobs.export_resolved_stores(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(result, "store_name", "store_code") == [(' Peñón, "?" ?', "0001")]
-    [file] = data_files(tmp_path / "out/resolved_stores/country=North")
+    [file] = data_files(tmp_path / "out/resolved_stores/for_country=North")
     header, row = file.read_bytes().splitlines()
-    assert header.startswith(b'"store_name","sub_chain"')
-    assert row.startswith(b'" Pe\xf1\xf3n, ""?"" ?","A Express","0001"')
+    assert header.startswith(b'"country","store_name","sub_chain"')
+    assert row.startswith(b'"North"," Pe\xf1\xf3n, ""?"" ?","A Express","0001"')
 
 
 def test_each_sequence_goes_on_from_its_own_maximum(spark, tmp_path):
@@ -85,7 +88,10 @@ def test_each_sequence_goes_on_from_its_own_maximum(spark, tmp_path):
         (2, 10, 1),
         (2, 30, 2),
     ]
-    assert rows_of(addresses.where("target_no = 1"), "address_id", "owner_id", "city_code") == [(91, 41, 5), (92, 42, 5)]
+    assert rows_of(addresses.where("target_no = 1"), "address_id", "owner_id", "city_code") == [
+        (91, 41, 5),
+        (92, 42, 5),
+    ]
     assert stored(spark, out / "set_aside", "row_no", "key_problem") == [(5, "missing_key"), (20, "repeated")]
     widths = {
         kind: [len(spark.read.parquet(str(out / f"target_{target}/{kind}/run_no=1")).columns) for target in TARGETS]
@@ -113,7 +119,10 @@ def test_a_store_keeps_its_ids_when_the_sheet_and_the_targets_have_moved_on(spar
 def test_onboarding_completes_all_targets_after_a_stop_and_inserts_nothing_twice(spark, tmp_path, stop):
     listing = [unmapped(1), unmapped(2), unmapped(2, store_name="Alias"), unmapped(3, store_code=None)]
     data_dir = write_tables(
-        tmp_path, store_listing=[*listing, unmapped(4, sub_chain="Other")], chain_catalog=[catalogued()], target_records=HELD
+        tmp_path,
+        store_listing=[*listing, unmapped(4, sub_chain="Other")],
+        chain_catalog=[catalogued()],
+        target_records=HELD,
     )
     out = tmp_path / "out"
     with stop_at(*stop):
@@ -123,7 +132,9 @@ def test_onboarding_completes_all_targets_after_a_stop_and_inserts_nothing_twice
 
     assert rows_of(repeated, "outcome") == [("existing",)] * 6
     assert stored(spark, out / "target_1/store", "SucID", "SucCodCliente", "SucFax") == [(41, "0002", "")]
-    assert stored(spark, out / "target_1/address", "DirID", "DirEntidadID", "DirCalle", "CidID") == [(91, 41, "Alias", 216)]
+    assert stored(spark, out / "target_1/address", "DirID", "DirEntidadID", "DirCalle", "CidID") == [
+        (91, 41, "Alias", 216),
+    ]
     for target in (2, 3):
         assert stored(spark, out / f"target_{target}/store", "SucID", "SucCodCliente") == [(1, "0001"), (2, "0002")]
         assert stored(spark, out / f"target_{target}/address", "DirID", "DirEntidadID") == [(1, 1), (2, 2)]

@@ -81,7 +81,10 @@ def test_every_feed_row_ends_in_the_fact_the_rejects_or_the_quarantine(spark, tm
         (64, "no_store"),
         (128, "no_time"),
     ]
-    assert stored(spark, out / "quarantine", "feed", "bad_value", "feed_rows") == [("sales", "many", 2), ("stock", "soon", 1)]
+    assert stored(spark, out / "quarantine", "feed", "bad_value", "feed_rows") == [
+        ("sales", "many", 2),
+        ("stock", "soon", 1),
+    ]
     differences = spark.read.parquet(str(out / "reconciliation")).where("NOT is_equal")
     assert rows_of(differences, "week_end", "measure_name", "difference") == [(WEEK_END, "sold_units", -8)]
 
@@ -181,7 +184,9 @@ def test_the_repair_writes_the_patches_it_applies(spark, tmp_path):
 
 def test_an_export_replaces_the_earlier_one_and_keeps_every_digit(spark, tmp_path):
     out, amount = tmp_path / "out", "9999999999999999.9999"
-    jobs.export_warehouse_layout(spark, write_tables(tmp_path / "a", sellout_feed=[sale("1", week(1))], **DIMENSIONS), str(out))
+    jobs.export_warehouse_layout(
+        spark, write_tables(tmp_path / "a", sellout_feed=[sale("1", week(1))], **DIMENSIONS), str(out)
+    )
     data_dir = write_tables(tmp_path / "b", sellout_feed=[sale("0.0001", sold_amount=amount)] * 2, **DIMENSIONS)
     jobs.export_warehouse_layout(spark, data_dir, str(out))
 
@@ -213,7 +218,9 @@ def test_conforming_divides_a_feed_into_typed_and_quarantined_rows(spark, tmp_pa
     out = tmp_path / "out"
     assert rows_of(feeds.conform_sales(spark, data_dir, str(out)), "barcode", "sold_units") == [("7", 15)]
     assert data_files(out / "sales/country=North/week_end=2021-01-24")
-    assert stored(spark, out / "sales_quarantine", "sold_units", "chain_code", "bad_column") == [("x", "raw", "sold_units")]
+    assert stored(spark, out / "sales_quarantine", "sold_units", "chain_code", "bad_column") == [
+        ("x", "raw", "sold_units"),
+    ]
 
 
 def test_a_feed_without_a_required_column_is_refused(spark, tmp_path):
