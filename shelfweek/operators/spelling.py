@@ -142,7 +142,7 @@ def _apply_masks(names: DataFrame, masks: Sequence[_Mask]) -> DataFrame:
     masked |= {part: F.when(first < second, F.xxhash64(text)) for part, text in zip(_PARTS, hidden)}
     each_mask = F.inline(F.expr(f"array({', '.join(str(tuple(mask)) for mask in masks)})"))
     return (
-        spread_if_small(names, "text", min_bytes=0)
+        spread_if_small(names, "text")
         .withColumn("length", F.length(rest))
         .select("*", each_mask.alias(*_Mask._fields))
         .where((listed_length >= 0) & (head_end <= middle_start) & (middle_end <= tail_start))

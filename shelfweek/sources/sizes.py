@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+SPLIT_BYTES = 128 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate. It starts from file sizes and assumes that no step drops rows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_if_small(rows: DataFrame, *keys: str, min_bytes: int = 2**19, max_bytes_per_core: int = 2**20) -> DataFrame:
-    """Deal a small input out to all cores by the hash of ``keys``; leave any other as it is.
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores by the hash of ``key``, unless they are enough to give each core a split.
 
-    Spark divides a scan by compressed bytes, so a few megabytes end up in one or two tasks even if
-    they take seconds to parse. A large input has enough splits, and a tiny one is not worth a shuffle.
+    Spark divides a scan by stored bytes, which leaves cores idle if each row is about to become hundreds.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = min_bytes <= estimated_bytes(rows) < cores * max_bytes_per_core
-    return rows.repartition(cores, *keys) if is_small else rows
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * SPLIT_BYTES else rows

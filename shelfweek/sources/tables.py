@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 from urllib.parse import unquote
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from shelfweek.functions.keys import among
 from shelfweek.sources.storage import Location, OwnFolder
 
+MAX_FILES_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,6 +37,10 @@ class Table:
         """Declare a table for rows like these."""
         return cls(rows.sparkSession, path, rows.schema.toNullable(), partition_by, **settings)
 
+    def expecting(self, partitions: int) -> Self:
+        """Return the table set up for a write to that many partitions: rebalanced only if they are many."""
+        return replace(self, rebalance=partitions > MAX_FILES_PER_TASK)
+
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 

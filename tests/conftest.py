@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfweek.session import get_session
+from tests.plans import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -53,11 +54,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for large tables: nothing is broadcast and every shuffle keeps all its partitions."""
-    configure(
-        {
-            "spark.shelfweek.broadcastLimitBytes": "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)

@@ -1,10 +1,17 @@
-"""Looking at the physical plan of a DataFrame."""
+"""Steering and looking at the physical plan of a DataFrame."""
 
 import io
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
+# Settings that give the plans of large tables: nothing is broadcast and every shuffle keeps all its partitions.
+AS_IF_LARGE = {
+    "spark.shelfweek.broadcastLimitBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def plan_text(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
