@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfweek.schemas import QUANTITY, TOTAL
+from shelfweek.schemas import TOTAL
 
 
 def as_total(value: Column) -> Column:
@@ -37,10 +37,10 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
 
 
-def unit_price() -> Column:
-    """Return ``sold_amount`` per unit sold to four places, halves going up. Narrow operands keep it exact."""
-    amount, units = (F.col(name).try_cast(QUANTITY) for name in ("sold_amount", "sold_units"))
-    return F.round(F.try_divide(amount, units), 4)
+def unit_price(amount: Column, units: Column) -> Column:
+    """Divide decimals to four places, halves going up; null for zero units."""
+    # The quotient of a 38-digit total would keep six places only, too few to be rounded again.
+    return F.round(F.try_divide(amount.cast("decimal(24,4)"), units), 4)
 
 
 def restated_flow(old: Column, new: Column) -> Column:

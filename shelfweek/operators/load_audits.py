@@ -12,7 +12,7 @@ from shelfweek.functions.parsing import mapped_id
 from shelfweek.functions.weeks import iso_week_token
 from shelfweek.operators import sellout, snapshots
 from shelfweek.operators.dimensions import BARCODE_KEY, STORE_NAME_KEY, with_canonical_barcode
-from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.joins import fits_broadcast, join_lookup
 from shelfweek.schemas import FEED_MEASURES, SALES_MEASURES
 
 BATCH = ("country", "week_end")
@@ -107,23 +107,24 @@ def barcodes_without_id(stacked: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def stores_without_id(stacked: DataFrame, listing: DataFrame) -> DataFrame:
-    """Return each store name that is not cleanly mapped, with the reason and the sales it carries.
-
-    Cleanly mapped names are dropped before sales and stock are paired, which spares most of the shuffle.
-    """
+    """Return each store name that is not cleanly mapped, with the reason and the sales it carries."""
     store_id = mapped_id(F.col("store_id"))
+    has_unmapped_row = F.count(store_id) < F.count("*")
     verdict = (
         F.when(F.count(store_id) == 0, "unmapped")
         .when(F.min(store_id) < F.max(store_id), "conflict")
-        .when(F.count(store_id) < F.count("*"), "partly_mapped")
-    )
-    names = listing.groupBy(*STORE_NAME_KEY).agg(
-        verdict.alias("reason"), (F.count(store_id) < F.count("*")).alias("has_unmapped_row")
+        .when(has_unmapped_row, "partly_mapped")
+        .otherwise("mapped")
     )
-    clean_names = names.where(F.col("reason").isNull()).select(*STORE_NAME_KEY)
-    at_stake = sellout.pair_sides(join_lookup(stacked, clean_names, STORE_NAME_KEY, "left_anti"))
+    names = listing.groupBy(*STORE_NAME_KEY).agg(verdict.alias("reason"), has_unmapped_row.alias("has_unmapped_row"))
+    is_mapped = F.col("reason") == "mapped"
+    mapped_names = names.where(is_mapped).select(*STORE_NAME_KEY)
+    # Most rows are of mapped names. Drop them before the pairing if that takes no shuffle of its own.
+    if fits_broadcast(mapped_names):
+        stacked = join_lookup(stacked, mapped_names, STORE_NAME_KEY, "left_anti")
     return (
-        at_stake.unionByName(names.where(F.col("reason").isNotNull()), allowMissingColumns=True)
+        sellout.pair_sides(stacked)
+        .unionByName(names, allowMissingColumns=True)
         .where(F.col("store_name").isNotNull())
         .groupBy(*STORE_NAME_KEY)
         .agg(
@@ -132,7 +133,7 @@ def stores_without_id(stacked: DataFrame, listing: DataFrame) -> DataFrame:
             *totals(SALES_MEASURES),
             F.some("has_unmapped_row").alias("has_unmapped_row"),
         )
-        .where(F.col("has_unmapped_row") | (F.col("joined_rows") > 0))
+        .where(~is_mapped & (F.col("has_unmapped_row") | (F.col("joined_rows") > 0)))
         .drop("has_unmapped_row")
     )
 

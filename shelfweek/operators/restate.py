@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfweek import schemas
 from shelfweek.functions.keys import all_present, any_of
 from shelfweek.functions.measures import or_zero, restated_flow, restated_level, total, totals
+from shelfweek.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -130,11 +131,16 @@ def delivery_impact(deliveries: DataFrame, rules: Rules, per: Sequence[str], mea
 
 
 def attribute_conflicts(rows: DataFrame, rules: Rules, version: str) -> DataFrame:
-    """Return each attribute on which the rows of one key and ``version`` disagree, compared as text."""
+    """Return each attribute on which the rows of one key and ``version`` disagree, compared as text.
+
+    One aggregate finds the few keys concerned; only their rows are then taken apart value by value.
+    """
     group = [version, *rules.key]
+    disagrees = any_of(F.min(name) < F.max(name) for name in rules.attributes)
+    verdicts = rows.where(all_present(group)).groupBy(*group).agg(disagrees.alias("disagrees"))
     as_text = [F.col(name).cast("string").alias(name) for name in rules.attributes]
     return (
-        rows.where(all_present(group))
+        join_lookup(rows, verdicts.where("disagrees"), group, "left_semi")
         .unpivot(group, as_text, "attribute_name", "value")
         .where(F.col("value").isNotNull())
         .distinct()

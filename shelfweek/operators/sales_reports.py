@@ -164,7 +164,7 @@ def promotion_effects(history: DataFrame, min_discount_percent: int) -> DataFram
     is_promoted = is_cut & (price < regular_price)
     return (
         history.where((units > 0) & (F.col("sold_amount") > 0))
-        .withColumn("price", unit_price())
+        .withColumn("price", unit_price(F.col("sold_amount"), units))
         .withColumn("is_upper_half", is_upper_half)
         .withColumn("regular_price", F.min(F.when(F.col("is_upper_half"), price)).over(all_weeks))
         .groupBy(*SHELF)

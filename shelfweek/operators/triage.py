@@ -19,9 +19,10 @@ _SUB_CHAIN = ("country", "sub_chain")
 def candidate_stores(listing: DataFrame) -> DataFrame:
     """Return the unmapped stores and their namesakes, since the feeds tell stores apart by name only."""
     is_unmapped = mapped_id(F.col("store_id")).isNull()
+    stores = listing.groupBy(*LISTED_STORE).agg(F.some(is_unmapped).alias("is_unmapped"))
     names = listing.where(is_unmapped).select(*STORE_NAME_KEY, F.lit(True).alias("is_namesake")).distinct()
-    flagged = join_lookup(listing, names, STORE_NAME_KEY)
-    return flagged.where(is_unmapped | F.col("is_namesake")).select(*LISTED_STORE).distinct()
+    flagged = join_lookup(stores, names, STORE_NAME_KEY)
+    return flagged.where(F.col("is_unmapped") | F.col("is_namesake")).select(*LISTED_STORE)
 
 
 def triage(listing: DataFrame, catalog: DataFrame, master: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek import schemas
@@ -23,6 +23,8 @@ from shelfweek.sources.inputs import read_checked_input
 from shelfweek.sources.scratch import materialize, scratch_scope
 from shelfweek.sources.tables import Table
 
+_MAX_PUSHED_MONTHS = 16
+
 _BATCH = {"country": TEXT, "week_end": DATE}
 _PAIRED = {**_BATCH, "chain": TEXT, "store_name": TEXT, "barcode": TEXT, "found_in": TEXT}
 _MEASURES = dict.fromkeys(FEED_MEASURES, TOTAL)
@@ -81,8 +83,7 @@ class Load:
             return conform.screen(raw, feed)
         days = days_before(self.week_ends, 0 if feed is SALES else snapshots.LOOKBACK_DAYS)
         spellings = {spelling for day in days for spelling in date_spellings(day)}
-        month_endings = sorted({spelling[spelling.index("-") :] for spelling in spellings})
-        worth_reading = any_of(F.col(feed.period_text).endswith(ending) for ending in month_endings)
+        worth_reading = _in_months_of(F.col(feed.period_text), spellings)
         wanted = among(feed.date_text(feed.period), spellings)
         if with_undated:
             landed_since = F.col("landed_at") >= date_literal(min(days)).cast("timestamp_ntz")
@@ -160,6 +161,12 @@ class Warehouse:
         return chain_weeks
 
 
+def _in_months_of(period_text: Column, spellings: Collection[str]) -> Column:
+    """Return a loose condition that Parquet can check on its dictionaries. It is no use over a long span."""
+    endings = sorted({spelling[spelling.index("-") :] for spelling in spellings})
+    return any_of(map(period_text.endswith, endings)) if len(endings) <= _MAX_PUSHED_MONTHS else F.lit(True)
+
+
 def _take_census(load: Load, feed: Feed) -> DataFrame:
     """In one pass over a feed, sum its well-formed rows per chain and keep its malformed rows whole."""
     screened = load.screened(feed, with_undated=True)

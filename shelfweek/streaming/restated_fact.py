@@ -37,11 +37,13 @@ class RestatedFactMaintainer(Maintainer):
             lambda: self.deliveries.add(batch, batch_id),
         )
         same_weeks = in_partitions_of(keys, "time_id")
-        history = join_lookup(self.deliveries.read().where(same_weeks), keys, FACT_KEY, "left_semi")
+        replayed = restate.replay(self.deliveries.read().where(same_weeks), restate.FACT)
+        # Spark moves this join below the replay's shuffles when the keys are few enough to broadcast.
+        restated = join_lookup(replayed, keys, FACT_KEY, "left_semi")
 
         def upserted(stored: DataFrame) -> DataFrame:
             other_keys = join_lookup(stored.where(same_weeks), keys, FACT_KEY, "left_anti")
-            return other_keys.unionByName(restate.replay(history, restate.FACT))
+            return other_keys.unionByName(restated)
 
         self.fact.merge_once(f"batch-{batch_id}", upserted)
 
