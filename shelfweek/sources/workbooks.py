@@ -47,7 +47,8 @@ def unpack_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFra
     Without a ``sheet_name``, reports are read from their usual tab and all others from the first.
     """
     usual_tab = F.when(F.col("file_kind").isin(*REPORT_KINDS), REPORT_TAB)
-    return unpack(files, read_sheet, usual_tab if sheet_name is None else F.lit(sheet_name), SHEET_ROW)
+    tab = usual_tab if sheet_name is None else F.lit(sheet_name)
+    return unpack(files, read_sheet, tab, SHEET_ROW, rows_per_batch=10_000)
 
 
 def sheet_cells(unpacked: DataFrame) -> DataFrame:

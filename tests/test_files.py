@@ -14,7 +14,7 @@ from shelfweek.plans import statements
 from shelfweek.plans.files import jobs
 from shelfweek.plans.restatement.jobs import restate_report_workbooks
 from shelfweek.plans.weekly.jobs import weekly_fact_from_files
-from shelfweek.sources.unpacking import ROWS_PER_BATCH
+from shelfweek.sources import archives
 from shelfweek.sources.workbooks import Banner
 from tests.builders import data_files, landed, rows_of, stored, write_tables
 from tests.compare import assert_matches_sql, connect
@@ -63,7 +63,7 @@ def test_a_large_export_comes_back_exactly_as_it_was_written(spark, tmp_path):
     generator = random.Random(8)
     records = [
         ["".join(generator.choices('ab1 ñ;"\n\r\\,', k=generator.randint(1, 4))) for _ in layouts.STOCK_EXPORT]
-        for _ in range(ROWS_PER_BATCH + 50)
+        for _ in range(12_000)
     ]
     records[0][3] = "long name " * 20_000
     text = io.StringIO()
@@ -73,6 +73,24 @@ def test_a_large_export_comes_back_exactly_as_it_was_written(spark, tmp_path):
     assert rows_of(rows, "record_no", *layouts.STOCK_EXPORT) == expected
 
 
+def test_any_text_is_split_as_the_csv_module_does_wherever_its_blocks_end(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(archives, "BLOCK_CHARACTERS", 7)
+    monkeypatch.setattr(archives, "LARGE_ARCHIVE_BYTES", 200)
+    generator = random.Random(11)
+    texts = ["".join(generator.choices('aañ ;;""\n\r\0\x85', k=generator.randint(0, 80))) for _ in range(500)]
+    files = [landed(file_id, "sales", export(SALES_HEADER, text)) for file_id, text in enumerate(texts)]
+    rows = jobs.ingest_sales_archives(spark, files_table(tmp_path, *files)).drop("country", "chain_code")
+
+    width = len(SALES_HEADER.split(";"))
+    expected = [
+        (file_id, number, *[field or None for field in fields], *[None] * (width - len(fields)))
+        for file_id, text in enumerate(texts)
+        for number, fields in enumerate(filter(None, csv.reader(io.StringIO(text, ""), delimiter=";")), start=1)
+        if len(fields) <= width
+    ]
+    assert rows_of(rows) == expected
+
+
 def test_every_download_gets_a_status(spark, tmp_path):
     sound = export(SALES_HEADER, "w;A;s;n;1;2;3", "w;A;s;n;1;2;3")
     plain = zipped({"a.csv": SALES_HEADER + "\nw;A;s;n;1;2;3" * 5000 + "\nend"}, zipfile.ZIP_STORED)
