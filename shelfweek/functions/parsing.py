@@ -3,6 +3,8 @@
 No expression here raises: text that cannot be read gives null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -33,8 +35,7 @@ def is_missing_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column, data_type: DataType) -> Column:
     """Read number text as an integer type; null if it has a fraction or does not fit."""
-    number = parse_number(text)
-    return F.when(number == F.floor(number), number.try_cast(data_type))
+    return F.regexp_replace(parse_number(text).cast("string"), r"\.0+\z", "").try_cast(data_type)
 
 
 def parse_date(text: Column) -> Column:
@@ -58,6 +59,15 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     raise TypeError(f"cannot read text as {data_type.simpleString()}")
 
 
+def parsed_once(values: Mapping[str, Column]) -> Column:
+    """Return a struct of parsed values that is computed once per row, however its fields are used later.
+
+    Spark copies a projection's expressions into every filter on them, and the generated code soon
+    grows too long to be compiled. It cannot copy across a generator, hence the one-element array.
+    """
+    return F.explode(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+
+
 def canonical_barcode(text: Column) -> Column:
     """Undo what spreadsheets do to barcodes, so that ``0078`` and ``78.0`` are both ``78``.
 

@@ -7,6 +7,12 @@ a target database. Only readers and writers use these headers.
 # What the feed writes in place of a barcode it does not know.
 UNDEFINED_BARCODE = "No Definido"
 
+# The kinds of file that are downloaded or handed in.
+ARCHIVE_KINDS = ("sales", "stock")
+REPORT_KINDS = ("report_old", "report_new")
+WORKBOOK_KINDS = ("listing", "catalog", "onboarding", *REPORT_KINDS)
+FILE_KINDS = ARCHIVE_KINDS + WORKBOOK_KINDS
+
 # Headers of the zipped sales and stock exports.
 SALES_EXPORT = {
     "week_label": "Semanas",

@@ -62,9 +62,6 @@ def screen(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     texts = {name: F.col(name) for name in (feed.period_text, *feed.measures)}
     values = {name: parsing.parse_date(F.col(f"{name}_text")) for name in feed.dates}
     values |= {name: parsing.parse_number(texts[name]) for name in feed.measures}
-    # Spark copies a projection's expressions into every filter on them. It cannot do so across a
-    # generator, so passing the values through a one-element array has each text parsed only once.
-    parsed_once = F.explode(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
     typed = {name: F.col(f"typed.{name}") for name in values}
 
     first_bad = F.when(any_of(typed[name].isNull() for name in feed.dates), feed.period_text)
@@ -75,7 +72,7 @@ def screen(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     raw_row = F.struct(F.lit(feed.name).alias("feed"), *raw.columns, bad_column, bad_value.alias("bad_value"))
     return (
         raw.withColumns({f"{name}_text": feed.date_text(name) for name in feed.dates})
-        .withColumn("typed", parsed_once)
+        .withColumn("typed", parsing.parsed_once(values))
         .withColumn("bad_column", first_bad)
         .select(
             "country",

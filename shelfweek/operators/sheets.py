@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfweek.functions.parsing import is_missing_number, mapped_id, parse_as
+from shelfweek.functions.parsing import is_missing_number, mapped_id, parse_as, parsed_once
 from shelfweek.layouts import CATALOG_SHEET
 from shelfweek.schemas import TEXT
 
@@ -15,8 +15,8 @@ ENTRY_ORDER = ("landed_at", "file_id", "sheet_row")
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Read each text column as the type that ``schema`` gives it; unreadable cells become null."""
-    columns = _columns_to_parse(records, schema)
-    return records.withColumns({column.name: parse_as(F.col(column.name), column.dataType) for column in columns})
+    parsed = {column.name: F.col("typed")[column.name] for column in _columns_to_parse(records, schema)}
+    return _with_typed(records, schema).withColumns(parsed).drop("typed")
 
 
 def unreadable_cells(records: DataFrame, schema: StructType) -> DataFrame:
@@ -24,9 +24,10 @@ def unreadable_cells(records: DataFrame, schema: StructType) -> DataFrame:
     lost_texts = []
     for column in _columns_to_parse(records, schema):
         text = F.col(column.name)
-        is_lost = ~is_missing_number(text) & parse_as(text, column.dataType).isNull()
+        is_lost = F.col("typed")[column.name].isNull() & ~is_missing_number(text)
         lost_texts.append(F.when(is_lost, text).alias(column.name))
-    cells = records.unpivot(["file_id", "file_name", "sheet_row"], lost_texts, "column_name", "cell_text")
+    place = ["file_id", "file_name", "sheet_row"]
+    cells = _with_typed(records, schema).unpivot(place, lost_texts, "column_name", "cell_text")
     return cells.where(F.col("cell_text").isNotNull())
 
 
@@ -43,5 +44,11 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*CATALOG_KEY).agg(latest.alias("entry")).select(*CATALOG_KEY, "entry.*")
 
 
+def _with_typed(records: DataFrame, schema: StructType) -> DataFrame:
+    columns = _columns_to_parse(records, schema)
+    values = {column.name: parse_as(F.col(column.name), column.dataType) for column in columns}
+    return records.withColumn("typed", parsed_once(values))
+
+
 def _columns_to_parse(records: DataFrame, schema: StructType) -> list[StructField]:
     return [column for column in schema if column.name in records.columns and column.dataType != TEXT]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.measures import totals
-from shelfweek.layouts import REPORT_SHEET
+from shelfweek.layouts import REPORT_KINDS, REPORT_SHEET
 from shelfweek.operators import channel_report, restate, sheets
 from shelfweek.operators.dimensions import with_canonical_barcode
 from shelfweek.plans.restatement.stored_fact import merge_weeks, open_stored_fact
@@ -14,7 +14,7 @@ from shelfweek.sources.inputs import read_delivery, read_input
 from shelfweek.sources.landing import read_landed_files
 from shelfweek.sources.scratch import output_folder
 from shelfweek.sources.tables import save
-from shelfweek.sources.workbooks import REPORT_KINDS, read_sheet_table
+from shelfweek.sources.workbooks import read_sheet_table
 
 # The measures by which a week is summed up after a merge.
 HEADLINE_MEASURES = ("sold_units", "sold_amount", "total_units")

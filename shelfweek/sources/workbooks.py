@@ -7,16 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from shelfweek.layouts import REPORT_TAB
+from shelfweek.layouts import REPORT_KINDS, REPORT_TAB
 from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import INT, TEXT, struct
 from shelfweek.sources.scratch import materialize
 from shelfweek.sources.unpacking import FILE_COLUMNS, unpack
 from shelfweek.sources.xlsx import read_sheet
 
-REPORT_KINDS = ("report_old", "report_new")
-WORKBOOK_KINDS = ("listing", "catalog", "onboarding", *REPORT_KINDS)
-
 SHEET_ROW = struct(sheet_name=TEXT, sheet_row=INT, cells=MapType(INT, TEXT))
 
 

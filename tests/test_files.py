@@ -261,6 +261,13 @@ def test_requests_are_answered_from_a_folder_of_files(spark, tmp_path):
     assert rows_of(jobs.ingest_listing_workbooks(spark, str(folder)), "country", "store_name") == [("South", "One")]
 
 
+def test_a_folder_that_is_not_divided_by_kind_holds_the_kind_asked_for(spark, tmp_path):
+    (tmp_path / "week.zip").write_bytes(export(SALES_HEADER, "w;A"))
+    (tmp_path / "book.xlsx").write_bytes(workbook(["cell"]))
+    assert rows_of(jobs.ingest_sales_archives(spark, str(tmp_path)), "country", "chain") == [("", "A")]
+    assert rows_of(jobs.read_workbook_cells(spark, str(tmp_path)), "cell_text") == [("cell",)]
+
+
 def test_the_sample_archives_agree_with_reading_them_one_by_one(spark, small_dir):
     expected = []
     for file in pq.read_table(f"{small_dir}/landed_files.parquet", filters=[("file_kind", "=", "stock")]).to_pylist():
