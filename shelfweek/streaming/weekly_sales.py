@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfweek.functions.measures import total, totals
 from shelfweek.operators import conform, sellout
@@ -12,7 +13,10 @@ from shelfweek.streaming.maintainer import Maintainer
 
 # A row that lands more than this many days after its week has missed the week's first load.
 LATE_AFTER_DAYS = 14
+# Every state partition writes files in every batch, and the state is far smaller than a shuffle of the feed.
+MAX_STATE_PARTITIONS = 16
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _KEY = {"country": TEXT, "week_end": DATE, "chain": TEXT, "barcode": TEXT}
 _TOTALS = struct(**_KEY, sales_rows=LONG, sold_units=TOTAL, sold_amount=TOTAL, late_rows=LONG, late_units=TOTAL)
 
@@ -29,6 +33,15 @@ class WeeklySalesMaintainer(Maintainer):
         super().__init__(spark, folder)
         self.table = MergeTable(spark, f"{folder}/weekly_sales", _TOTALS, ["week_end"])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state partitions. A query takes their number from the session as it starts."""
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         sales = sellout.without_undefined_barcodes(conform.accepted_rows(stream, conform.SALES, keep=["landed_at"]))
         is_late = F.datediff(F.col("landed_at").cast("date"), "week_end") > LATE_AFTER_DAYS

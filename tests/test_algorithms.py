@@ -24,6 +24,7 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def misspelt(generator: random.Random, name: str, alphabet: str) -> str:
+    """Make up a misspelling of one to three edits."""
     for _ in range(generator.randint(1, 3)):
         place = generator.randint(0, len(name))
         inserted, deleted = generator.choice(["", generator.choice(alphabet)]), generator.randint(0, 1)

@@ -44,7 +44,7 @@ def test_other_number_texts_are_missing_or_malformed(spark):
     assert_maps(spark, parsing.is_missing_number, dict.fromkeys(missing, True) | dict.fromkeys(malformed, False))
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.text("0123456789" * 2 + ",. +-e", max_size=9), min_size=100, max_size=300))
 def test_numbers_agree_with_python_decimals(spark, texts):
     def expected(number_text):

@@ -65,7 +65,7 @@ def test_any_two_tables_can_be_restated_and_keys_match_column_by_column(spark, t
     assert rows_of(result, "product_id", "store_id", "sold_units") == [(1, 23, 1), (12, 3, 2)]
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True)
 @given(DELIVERIES)
 def test_replaying_equals_restating_in_turn_and_a_repeat_changes_nothing(spark, rows):
     deliveries = frame(spark, "fact_versions", rows)
