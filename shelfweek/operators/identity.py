@@ -36,7 +36,7 @@ def store_clusters(master: DataFrame) -> DataFrame:
 def with_canonical_store(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Replace each ``store_id`` by its cluster's. Only the few IDs that change take part in the join."""
     renumbered = clusters.where(F.col("store_id") != F.col("canonical_id")).select("store_id", "canonical_id")
-    joined = join_lookup(rows, renumbered, ["store_id"])
+    joined = join_lookup(rows, materialize(renumbered), ["store_id"])
     return joined.withColumn("store_id", F.coalesce("canonical_id", "store_id")).select(*rows.columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfweek.sources.scratch import materialize
-from shelfweek.sources.sizes import estimated_bytes
+from shelfweek.sources.sizes import estimated_bytes, is_plain_scan
 
 BROADCAST_LIMIT_SETTING = "spark.shelfweek.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 2**20
@@ -22,13 +22,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def measured(lookup: DataFrame) -> DataFrame:
-    """Write out a lookup that is estimated to be too large to broadcast, which reveals its true size.
+    """Write out a derived lookup that is estimated to be too large to broadcast, which reveals its true size.
 
     One that was boiled down from a large table often turns out small. One that is large indeed
     becomes a plain scan, which matters too: Spark splits no hot key of a join that reads straight
     from an aggregate.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
+    return lookup if fits_broadcast(lookup) or is_plain_scan(lookup) else materialize(lookup)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -10,6 +10,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Tell whether the rows come straight from one source, at most filtered and projected."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all cores by the hash of ``key``, unless they are enough to give each core a split.
 
