@@ -12,6 +12,7 @@ from shelfweek.layouts import UNDEFINED_BARCODE
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Tell whether at least one of the conditions holds."""
     return reduce(or_, conditions)
 
 

@@ -14,6 +14,7 @@ def as_total(value: Column) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """Take a null measure as 0."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -23,6 +23,7 @@ def label_end(label: Column) -> Column:
 
 
 def iso_year(day: Column) -> Column:
+    """Return the year to which a date's ISO week belongs."""
     return F.extract(F.lit("YEAROFWEEK"), day)
 
 
@@ -51,6 +52,7 @@ def days_of(week: str) -> list[date]:
 
 
 def monday_of(day: date) -> date:
+    """Return the first day of a date's ISO week."""
     return day - timedelta(days=day.weekday())
 
 

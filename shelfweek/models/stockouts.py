@@ -63,6 +63,7 @@ def risk_examples(history: DataFrame) -> DataFrame:
 
 
 def fit_risk(examples: DataFrame) -> LinearModel:
+    """Learn the log-odds of going empty from the examples whose outcome is known."""
     return fit_logistic(examples.dropna(subset="went_empty"), FEATURES, "went_empty")
 
 

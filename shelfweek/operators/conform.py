@@ -90,6 +90,7 @@ def screen(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def well_formed(screened: DataFrame) -> DataFrame:
+    """Keep the screened rows, or sums of them, in which nothing is malformed."""
     return screened.where(F.col("bad_column").isNull()).drop(*VERDICT)
 
 

@@ -34,6 +34,7 @@ def time_ids(calendar: DataFrame) -> DataFrame:
 
 
 def with_canonical_barcode(rows: DataFrame) -> DataFrame:
+    """Make the ``barcode`` column canonical."""
     return rows.withColumn("barcode", canonical_barcode(F.col("barcode")))
 
 
@@ -85,22 +86,27 @@ def chain_attributes(catalog: DataFrame) -> DataFrame:
 
 
 def product_keys(products: DataFrame) -> DataFrame:
+    """Return the product IDs keyed by canonical barcode, for ``key_statuses``."""
     return _keys(products, "product", canonical_barcode(F.col("barcode")), F.col("product_id"))
 
 
 def listing_keys(listing: DataFrame) -> DataFrame:
+    """Return the mapped store IDs keyed by store name, for ``key_statuses``."""
     return _keys(listing, "listing", F.col("store_name"), mapped_id(F.col("store_id")))
 
 
 def master_keys(master: DataFrame) -> DataFrame:
+    """Return the store IDs keyed by store code and chain, for ``key_statuses``."""
     return _keys(master, "master", master_key(F.col("store_code"), F.col("chain_id")), F.col("store_id"))
 
 
 def chain_keys(catalog: DataFrame) -> DataFrame:
+    """Return the chain IDs keyed by sub-chain, for ``key_statuses``."""
     return _keys(catalog, "chain", F.col("sub_chain"), F.col("chain_id"))
 
 
 def calendar_keys(calendar: DataFrame) -> DataFrame:
+    """Return the time IDs keyed by ISO date, for ``key_statuses``. They hold in ``All`` countries."""
     everywhere = calendar.withColumn("country", F.lit("All"))
     return _keys(everywhere, "calendar", F.col("cal_date").cast("string"), F.col("time_id"))
 

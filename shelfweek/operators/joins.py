@@ -32,5 +32,6 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the estimated size is within the session's broadcast limit."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return estimated_bytes(rows) <= int(limit)

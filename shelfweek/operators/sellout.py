@@ -42,18 +42,22 @@ def pair_sides(stacked: DataFrame) -> DataFrame:
 
 
 def without_undefined_barcodes(rows: DataFrame) -> DataFrame:
+    """Drop the rows that the feed itself could not attribute to a product. Null barcodes stay."""
     return rows.where(~is_undefined(F.col("barcode")))
 
 
 def with_store_id(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add ``store_id`` from the lookup made by ``store_ids``."""
     return join_lookup(rows, stores, STORE_NAME_KEY)
 
 
 def with_product_id(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``product_id`` from the lookup made by ``product_ids``."""
     return join_lookup(rows, products, BARCODE_KEY)
 
 
 def with_time_id(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """Add ``time_id`` from the lookup made by ``time_ids``."""
     return join_lookup(rows, times, ["week_end"])
 
 

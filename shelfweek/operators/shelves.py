@@ -27,6 +27,7 @@ def shelf_weeks(dated: DataFrame) -> DataFrame:
 
 
 def whole_shelf() -> WindowSpec:
+    """Return the window over all weeks of a shelf."""
     return Window.partitionBy(*SHELF)
 
 
@@ -41,4 +42,5 @@ def value_on(value: Column | str, series: WindowSpec, days_later: int) -> Column
 
 
 def last_four_weeks(series: WindowSpec) -> WindowSpec:
+    """Frame the current week and the three before it, by date rather than by row count."""
     return days_around(series, -27, 0)

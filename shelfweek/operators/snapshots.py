@@ -89,6 +89,7 @@ def stock_asof(sales: DataFrame, stock: DataFrame, lookback_days: int = LOOKBACK
 
 
 def lag_days() -> Column:
+    """Return how many days before the week's end its snapshot was taken."""
     return F.datediff("week_end", "snapshot_date")
 
 

@@ -52,6 +52,7 @@ def high_water(records: DataFrame) -> DataFrame:
 
 
 def for_each_target(rows: DataFrame) -> DataFrame:
+    """Repeat each row once per ``target_no``."""
     return rows.select(F.explode(F.lit(list(TARGETS))).alias("target_no"), "*")
 
 

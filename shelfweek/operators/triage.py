@@ -39,6 +39,7 @@ def triage(listing: DataFrame, catalog: DataFrame, master: DataFrame) -> DataFra
 
 
 def with_status(triaged: DataFrame, status: str) -> DataFrame:
+    """Keep the triaged stores that have the given status."""
     return triaged.where(F.col("status") == status)
 
 

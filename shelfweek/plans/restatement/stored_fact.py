@@ -25,7 +25,7 @@ class MergeResult:
 
 def open_stored_fact(spark: SparkSession, data_dir: str, folder: str) -> MergeTable:
     """Return the table ``stored_fact`` of a folder, starting it from delivery 0 if it is not there yet."""
-    table = MergeTable(spark, f"{folder}/stored_fact", schemas.FACT, ["time_id"])
+    table = MergeTable(spark, f"{folder}/stored_fact", schemas.FACT, ["time_id"], rebalance=True)
     table.create_once(restate.collapse(read_delivery(spark, data_dir, 0), restate.FACT))
     return table
 

@@ -116,8 +116,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"])
-        self.sellout = Table(spark, f"{folder}/sellout", SELLOUT, ["week_end", "country"])
+        self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"], rebalance=True)
+        self.sellout = Table(spark, f"{folder}/sellout", SELLOUT, ["week_end", "country"], rebalance=True)
 
     def report(self, name: str, load: Load) -> Table:
         """Return a load's part of one of the ``REPORTS``. Repeating the load replaces it."""
@@ -130,21 +130,19 @@ class Warehouse:
         """
         with scratch_scope(self.spark):
             chain_weeks, (sales, stock) = concurrently(self.spark, partial(self._choose_stock, load), load.accepted)
-            batches = sellout.with_time_id(chain_weeks.select(*_BATCH), load.lookups.times).distinct().collect()
-            time_ids = {batch.time_id for batch in batches} - {None}
-            is_loaded = among(F.col("time_id"), time_ids)
-            in_weeks = among(F.col("week_end"), {batch.week_end for batch in batches})
+            weeks = sellout.with_time_id(chain_weeks.select("week_end"), load.lookups.times).distinct().collect()
+            is_loaded = among(F.col("time_id"), {week.time_id for week in weeks} - {None})
+            in_weeks = among(F.col("week_end"), [week.week_end for week in weeks])
             in_load = in_weeks if load.countries is None else in_weeks & among(F.col("country"), load.countries)
 
             paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
-            keyed = sellout.with_fact_key(paired, load.lookups)
-            self.sellout.expecting(len(batches)).replace_partitions(keyed, covering=in_load)
+            self.sellout.replace_partitions(sellout.with_fact_key(paired, load.lookups), covering=in_load)
 
             stored = self.sellout.read()
-            fact, joined = sellout.to_fact(stored.where(in_weeks)), stored.where(in_load)
+            joined = stored.where(in_load)
             concurrently(
                 self.spark,
-                lambda: self.fact.expecting(len(time_ids)).replace_partitions(fact, covering=is_loaded),
+                lambda: self.fact.replace_partitions(sellout.to_fact(stored.where(in_weeks)), covering=is_loaded),
                 lambda: self.report("rejects", load).write(sellout.rejects(joined)),
                 lambda: self.report("reconciliation", load).write(load_audits.reconcile(joined, chain_weeks)),
             )

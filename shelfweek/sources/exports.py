@@ -25,7 +25,7 @@ LATIN1_CSV = {
 
 def export_csv(rows: DataFrame, path: str, folder_column: str, options: Mapping[str, str]) -> DataFrame:
     """Replace an export by a folder of CSV files per value of ``folder_column``; return the files' rows."""
-    export = Table.like(rows, path, [folder_column], file_format="csv", options=options)
+    export = Table.like(rows, path, [folder_column], rebalance=True, file_format="csv", options=options)
     export.write(rows)
     return export.read().drop(folder_column)
 

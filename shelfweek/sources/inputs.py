@@ -16,6 +16,7 @@ NEVER_TOO_OLD = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Return where a data folder keeps an input table."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -30,7 +30,7 @@ class LatestStockMaintainer(Maintainer):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergeTable(spark, f"{folder}/current_stock", _CURRENT_STOCK, ["bucket"])
+        self.table = MergeTable(spark, f"{folder}/current_stock", _CURRENT_STOCK, ["bucket"], rebalance=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stock = conform.accepted_rows(stream, conform.STOCK).dropna(subset="chain").drop("sub_chain")

@@ -24,7 +24,7 @@ class RestatedFactMaintainer(Maintainer):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fact = MergeTable(spark, f"{folder}/fact", _RESTATED, ["time_id"])
+        self.fact = MergeTable(spark, f"{folder}/fact", _RESTATED, ["time_id"], rebalance=True)
         self.deliveries = Journal(spark, f"{folder}/deliveries", _DELIVERED, ["time_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

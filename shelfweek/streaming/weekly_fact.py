@@ -44,7 +44,7 @@ class WeeklyFactMaintainer(Maintainer):
     def __init__(self, spark: SparkSession, folder: str, lookups: FactLookups):
         super().__init__(spark, folder)
         self.lookups = replace(lookups, stores=measured(lookups.stores))
-        self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"])
+        self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"], rebalance=True)
         self.arrivals = Journal(spark, f"{folder}/arrivals", _ARRIVALS, ["monday"])
         self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.MALFORMED_ROWS)
 

@@ -31,7 +31,7 @@ class WeeklySalesMaintainer(Maintainer):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergeTable(spark, f"{folder}/weekly_sales", _TOTALS, ["week_end"])
+        self.table = MergeTable(spark, f"{folder}/weekly_sales", _TOTALS, ["week_end"], rebalance=True)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start with few state partitions. A query takes their number from the session as it starts."""
