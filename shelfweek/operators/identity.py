@@ -5,19 +5,13 @@ Links are contracted by the alternating large-star and small-star steps of Kiver
 number of passes grows only with the logarithm of the longest path.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfweek.executors import ship_with_tasks
 from shelfweek.operators.dimensions import MASTER_KEY, master_ids
 from shelfweek.operators.joins import join_lookup
 from shelfweek.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 
 def store_clusters(master: DataFrame) -> DataFrame:
     """Return ``canonical_id`` and ``cluster_size`` per store ID. IDs that share a master key are linked."""
@@ -43,7 +37,7 @@ def with_canonical_store(rows: DataFrame, clusters: DataFrame) -> DataFrame:
 def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links from a ``high`` to a ``low`` ID until each leads straight to the least ID of its cluster."""
     while True:
-        links = materialize(links.distinct().mapInArrow(_shortcut_batches, "high long, low long"))
+        links = materialize(links.distinct())
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -68,23 +62,3 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "id"))
     per_id = ends.groupBy("id").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
     return per_id.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
-
-
-def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse the paths that lie within one batch of links, which saves passes over all of them."""
-    for batch in batches:
-        parents: dict[int, int] = {}
-        for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
-            low, high = sorted(_root(parents, end) for end in ends)
-            if low != high:
-                parents[high] = low
-        members = list(parents)
-        yield pa.record_batch([members, [_root(parents, member) for member in members]], schema=batch.schema)
-
-
-def _root(parents: dict[int, int], member: int) -> int:
-    while member in parents:
-        grandparent = parents.get(parents[member], parents[member])
-        parents[member] = grandparent
-        member = grandparent
-    return member
