@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from shelfweek.layouts import UNDEFINED_BARCODE
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Tell whether at least one of the conditions holds."""
-    return reduce(or_, conditions)
+    """Tell whether at least one of the conditions holds. The tree is balanced, so there may be many."""
+    conditions = list(conditions)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
 
 
 def among(value: Column, options: Iterable) -> Column:

@@ -20,3 +20,20 @@ def fold_name(name: Column) -> Column:
     """Remove the differences of case, accents and spacing that do not make another name."""
     unaccented = F.translate(F.lower(name), "áéíóúüñ", "aeiouun")
     return F.regexp_replace(F.trim(unaccented), " {2,}", " ")
+
+
+def shared_ends(text: Column) -> Column:
+    """Aggregate to the numbers of characters that all texts of a group share at their start and at ``both`` ends."""
+
+    def shared_start(texts: Column) -> Column:
+        least, greatest = F.split(F.min(texts), ""), F.split(F.max(texts), "")
+        agreements = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return F.array_position(F.array_append(agreements, False), False) - 1
+
+    start, end = shared_start(text), shared_start(F.reverse(text))
+    return F.struct(start.alias("start"), F.least(start + end, F.min(F.length(text))).alias("both"))
+
+
+def without_ends(text: Column, ends: Column) -> Column:
+    """Cut a group's ``shared_ends`` off one of its texts. That changes no edit distance within the group."""
+    return F.substr(text, ends["start"] + 1, F.length(text) - ends["both"])

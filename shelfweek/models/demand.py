@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfweek.functions.measures import ratio
 from shelfweek.models.linear import LinearModel, fit_least_squares
+from shelfweek.operators.dimensions import store_attributes
+from shelfweek.operators.joins import join_lookup
 from shelfweek.operators.shelves import SHELF, days_around, last_four_weeks, value_on, whole_shelf
 
 # The weight of the newest week in the smoothed level, and how far above the level a week may count.
@@ -15,6 +17,9 @@ PEAK_FACTOR = 3
 MIN_PRICE_OBSERVATIONS = 10
 MIN_PRICE_VARIATION = 0.0001
 
+# A shortfall that exceeds a whole number by less than this is floating-point noise.
+ROUNDING_TOLERANCE = 1e-6
+
 HORIZONS = (1, 2, 3, 4)
 # What a week still counts for in the forecast's level once it is one week older.
 WEEKLY_DECAY = 0.85
@@ -148,16 +153,37 @@ def with_actuals(forecasts: DataFrame, history: DataFrame, cutoff: Column) -> Da
     return compared.select(*SHELF, "horizon", "week_end", "actual_units", "naive_units", "forecast_units")
 
 
+def with_carried_stock(history: DataFrame, master: DataFrame) -> DataFrame:
+    """Carry each shelf's last reported stock over the weeks in which all its chain's stock is 0.
+
+    Such a week is a snapshot that was not sent, not a chain of empty shelves. ``stock_week`` is the
+    week that the stock is from, and is null for a shelf whose stock has never been reported.
+    """
+    rows = join_lookup(history, store_attributes(master).select("store_id", "chain_id"), ["store_id"])
+    # Wrapped in a struct, the stores without a chain match as one group.
+    rows = rows.withColumn("chain_week", F.struct("chain_id", "week_end"))
+    reports = rows.groupBy("chain_week").agg(F.some(F.col("store_units") != 0).alias("is_reported"))
+    report = F.when(F.col("is_reported"), F.struct("week_end", "store_units"))
+    latest = F.last(report, ignorenulls=True).over(days_around(whole_shelf(), Window.unboundedPreceding, 0))
+    carried = {"stock_week": F.col("latest.week_end"), "store_units": F.coalesce("latest.store_units", "store_units")}
+    rows = join_lookup(rows, reports, ["chain_week"]).withColumn("latest", latest)
+    return rows.withColumns(carried).select(*history.columns, "stock_week")
+
+
 def order_proposals(forecasts: DataFrame, current: DataFrame, cover_weeks: int) -> DataFrame:
-    """Return the whole units by which each ``current`` shelf's stock and transit fall short of the weeks to cover."""
+    """Return the units, rounded up, by which each ``current`` shelf's stock and transit fall short of the forecast.
+
+    A shelf without a ``stock_week`` may need anything up to its forecast, and is listed with null ``order_units``.
+    """
     if cover_weeks not in HORIZONS:
         raise ValueError(f"cover_weeks must be one of {HORIZONS}")
     covered = forecasts.where(F.col("horizon") <= cover_weeks).groupBy(*SHELF)
     needs = covered.agg(F.sum("forecast_units").alias("forecast_units"))
     shortfall = F.col("forecast_units") - non_negative("store_units") - non_negative("transit_units")
-    shelves = current.select(*SHELF, "week_end", "store_units", "transit_units")
-    proposals = shelves.join(needs, list(SHELF)).withColumn("order_units", F.round(shortfall).cast("long"))
-    return proposals.where(F.col("order_units") > 0)
+    units = F.ceil(shortfall - ROUNDING_TOLERANCE)
+    shelves = current.select(*SHELF, "week_end", "stock_week", "store_units", "transit_units")
+    short = shelves.join(needs, list(SHELF)).where(units > 0)
+    return short.withColumn("order_units", F.when(F.col("stock_week").isNotNull(), units))
 
 
 def forecast_errors(compared: DataFrame) -> DataFrame:

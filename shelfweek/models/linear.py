@@ -43,7 +43,7 @@ class LinearModel:
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit a ridge regression whose penalty weighs as much as one example. Without examples it predicts 0."""
     count = examples.count()
-    if count <= len(features):
+    if count == 0:
         return LinearModel()
     regression = LinearRegression(solver="normal", regParam=1 / count)
     return _fitted(regression, examples, features, label)

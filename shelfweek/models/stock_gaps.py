@@ -13,8 +13,8 @@ from shelfweek.operators.sellout import SELLOUT_KEY
 # Stock swings between deliveries, so an observation's distance from the shelf's mean is mostly
 # gone a week later. This is the part of it that is taken to remain.
 WEEKLY_PERSISTENCE = 0.35
-# A barcode's own weeks of cover are used once it has been seen in this many shelf weeks.
-MIN_COVER_OBSERVATIONS = 30
+# A barcode's weeks of cover are drawn towards its country's, which count as this many shelf weeks.
+COUNTRY_COVER_WEIGHT = 30
 
 _FEED_SHELF = ("country", "chain", "store_name", "barcode")
 
@@ -59,17 +59,17 @@ def estimate_gaps(observations: DataFrame) -> DataFrame:
     """Estimate the stock of each gap row, and name the ``method``.
 
     A shelf that was never observed gets its rate of sale times the weeks of cover that are usual
-    for its barcode, or else for its country. ``observations`` is read three times.
+    for its barcode and country. ``observations`` is read three times.
     """
     selling = observations.where(F.col("observed_stock").isNotNull() & (F.col("weekly_rate") > 0))
     cover = ratio(F.sum("observed_stock"), F.sum("weekly_rate"))
-    barcode_cover = F.when(F.count("*") >= MIN_COVER_OBSERVATIONS, cover).alias("barcode_cover")
-    gaps = join_lookup(observations.where("is_gap"), selling.groupBy(*BARCODE_KEY).agg(barcode_cover), BARCODE_KEY)
+    per_barcode = selling.groupBy(*BARCODE_KEY).agg(cover.alias("barcode_cover"), F.count("*").alias("seen"))
+    gaps = join_lookup(observations.where("is_gap"), per_barcode, BARCODE_KEY).fillna(0, ["barcode_cover", "seen"])
     gaps = join_lookup(gaps, selling.groupBy("country").agg(cover.alias("country_cover")), ["country"])
+    trust = F.col("seen") / (F.col("seen") + COUNTRY_COVER_WEIGHT)
     estimates = {
         "shelf_history": F.when(F.col("own_estimate") < 0, 0.0).otherwise(F.col("own_estimate")),
-        "barcode_cover": F.col("weekly_rate") * F.col("barcode_cover"),
-        "country_cover": F.col("weekly_rate") * F.col("country_cover"),
+        "usual_cover": F.col("weekly_rate") * (trust * F.col("barcode_cover") + (1 - trust) * F.col("country_cover")),
     }
     method = F.coalesce(*[F.when(units.isNotNull(), name) for name, units in estimates.items()], F.lit("none"))
     return gaps.select(

@@ -7,7 +7,7 @@ from shelfweek.functions.keys import all_present
 from shelfweek.functions.measures import as_total, or_zero, restated_level, total, totals
 from shelfweek.functions.weeks import business_date, iso_year
 from shelfweek.operators import dimensions
-from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.joins import join_lookup, join_spread
 from shelfweek.schemas import REPORT_ATTRIBUTES, REPORT_KEY, REPORT_LEVELS, SALES_MEASURES
 
 ALL = "All"
@@ -45,7 +45,7 @@ def corrected_inventory(old: DataFrame, new: DataFrame) -> DataFrame:
     edition has vanish.
     """
     old_units, new_units = F.col("old_units"), F.col("new_units")
-    paired = join_lookup(
+    paired = join_spread(
         new.select(*REPORT_KEY, F.col("stock_units").alias("new_units")),
         old.select(*REPORT_KEY, F.col("stock_units").alias("old_units")),
         REPORT_KEY,

@@ -10,6 +10,7 @@ from shelfweek.sources.sizes import estimated_bytes, is_plain_scan
 
 BROADCAST_LIMIT_SETTING = "spark.shelfweek.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 2**20
+PAIRS_PER_LANE = 1_000_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +22,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(on), how)
 
 
+def join_spread(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join two tables that may both repeat a key, spreading a key with many pairs over many tasks.
+
+    Adaptive execution would not: it goes by the size of a join's input, not of its output. The ``rows`` of such
+    a key are dealt in turn into lanes, and its ``partners`` are repeated in each. ``rows`` should come straight
+    from a scan, so that a retried task deals them alike.
+    """
+    on, tasks = list(on), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = rows.select(*on, F.lit(True).alias("is_row")).union(partners.select(*on, F.lit(False)))
+    pairs = F.count_if("is_row").cast("double") * F.count_if(~F.col("is_row"))
+    needed = sides.groupBy(*on).agg(F.ceil(F.least(pairs / PAIRS_PER_LANE, F.lit(tasks))).alias("lanes"))
+    hot_keys, lanes = materialize(needed.where(F.col("lanes") > 1)), F.coalesce("lanes", F.lit(1))
+
+    dealt = join_lookup(rows.withColumn("lane", F.monotonically_increasing_id()), hot_keys, on)
+    dealt = dealt.withColumn("lane", F.col("lane") % lanes).drop("lanes").repartition(tasks, *on, "lane")
+    repeated = join_lookup(partners, hot_keys, on).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated.drop("lanes"), [*on, "lane"], "left").drop("lane")
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """Write out a derived lookup that is estimated to be too large to broadcast, which reveals its true size.
 

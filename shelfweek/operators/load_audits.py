@@ -12,7 +12,7 @@ from shelfweek.functions.parsing import mapped_id
 from shelfweek.functions.weeks import iso_week_token
 from shelfweek.operators import sellout, snapshots
 from shelfweek.operators.dimensions import BARCODE_KEY, STORE_NAME_KEY, with_canonical_barcode
-from shelfweek.operators.joins import fits_broadcast, join_lookup
+from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import FEED_MEASURES, SALES_MEASURES
 
 BATCH = ("country", "week_end")
@@ -119,11 +119,8 @@ def stores_without_id(stacked: DataFrame, listing: DataFrame) -> DataFrame:
     names = listing.groupBy(*STORE_NAME_KEY).agg(verdict.alias("reason"), has_unmapped_row.alias("has_unmapped_row"))
     is_mapped = F.col("reason") == "mapped"
     mapped_names = names.where(is_mapped).select(*STORE_NAME_KEY)
-    # Most rows are of mapped names. Drop them before the pairing if that takes no shuffle of its own.
-    if fits_broadcast(mapped_names):
-        stacked = join_lookup(stacked, mapped_names, STORE_NAME_KEY, "left_anti")
     return (
-        sellout.pair_sides(stacked)
+        sellout.pair_sides(join_lookup(stacked, mapped_names, STORE_NAME_KEY, "left_anti"))
         .unionByName(names, allowMissingColumns=True)
         .where(F.col("store_name").isNotNull())
         .groupBy(*STORE_NAME_KEY)

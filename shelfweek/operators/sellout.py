@@ -4,6 +4,8 @@ The table in between is called the sell-out: one row per week, chain, store name
 sales and stock side by side. Each of its rows either reaches the fact or is a reject.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,16 +69,16 @@ def with_fact_key(rows: DataFrame, lookups: FactLookups) -> DataFrame:
     return with_time_id(identified, lookups.times)
 
 
-def to_fact(sellout: DataFrame) -> DataFrame:
+def to_fact(sellout: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sum the rows, stacked or paired, that have a whole fact key. Measures that the feeds lack are 0."""
     undelivered = [name for name in FACT_MEASURES if name not in FEED_MEASURES]
     return (
         without_undefined_barcodes(sellout)
         .where(all_present(FACT_KEY))
-        .groupBy(*FACT_KEY)
+        .groupBy(*FACT_KEY, *per)
         .agg(*totals(FEED_MEASURES))
         .withColumns(zeros(undelivered))
-        .select(*FACT.names)
+        .select(*FACT.names, *per)
     )
 
 

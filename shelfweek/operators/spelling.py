@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.keys import any_of, only_value
-from shelfweek.functions.text import fold_name
+from shelfweek.functions.text import fold_name, shared_ends, without_ends
 from shelfweek.operators.dimensions import STORE_NAME_KEY
 from shelfweek.operators.joins import join_lookup
 from shelfweek.sources.scratch import materialize
@@ -28,6 +28,8 @@ from shelfweek.sources.sizes import spread_if_small
 SEGMENTS = 8
 # The names of a block are compared directly if one of its sides has no more than this many.
 CROWDED_BLOCK = 64
+# The larger side of such a block is dealt into lanes of this many names, which run in different tasks.
+NAMES_PER_LANE = 4096
 
 _SUB_CHAIN = ("country", "sub_chain")
 _FOLDED_NAME = (*_SUB_CHAIN, "text")
@@ -97,15 +99,33 @@ def close_pairs(
             return reduce(DataFrame.union, found).distinct()
         crowds = [side.where(is_crowded).select(*name).distinct() for side in (unknown, listed)]
         unknown, listed = concurrently(blocks.sparkSession, *[partial(materialize, crowd) for crowd in crowds])
+        unknown, listed = _without_shared_ends(unknown, listed)
         unknown, listed = _apply_masks(unknown, unknown_masks), _apply_masks(listed, listed_masks)
 
 
+def _without_shared_ends(*sides: DataFrame) -> list[DataFrame]:
+    """Cut off what all names of a block start and end with, so that every segment helps to tell them apart."""
+    ends = materialize(reduce(DataFrame.union, sides).groupBy("block").agg(shared_ends(F.col("rest")).alias("ends")))
+    rest = without_ends(F.col("rest"), F.col("ends"))
+    return [
+        join_lookup(side, ends, ["block"], "inner").withColumn("rest", rest).select(*side.columns) for side in sides
+    ]
+
+
+def _in_lanes(names: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Deal names into the lanes of their own side, and repeat them for each lane of the other."""
+    dealt = names.withColumn(f"{side}_lane", F.pmod(F.xxhash64("text"), F.col(f"{side}_lanes")))
+    return dealt.withColumn(f"{other_side}_lane", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_lanes") - 1)))
+
+
 def _compare_in_blocks(unknown: DataFrame, listed: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
     """Return the close pairs of each block. The short masked texts rule out most before whole names are compared."""
-    matches = listed.select(*within, "block", F.col("text").alias("match"), F.col("rest").alias("match_rest"))
+    unknown, listed = _in_lanes(unknown, "unknown", "listed"), _in_lanes(listed, "listed", "unknown")
+    tile = [*within, "block", "unknown_lane", "listed_lane"]
+    matches = listed.select(*tile, F.col("text").alias("match"), F.col("rest").alias("match_rest"))
     may_be_close = F.levenshtein("rest", "match_rest", max_edits) >= 0
     edits = F.when(may_be_close, F.levenshtein("text", "match", max_edits)).alias("edits")
-    return unknown.join(matches, [*within, "block"]).select(*within, "text", "match", edits).where(F.col("edits") >= 0)
+    return unknown.join(matches, tile).select(*within, "text", "match", edits).where(F.col("edits") >= 0)
 
 
 def _masks(max_edits: int) -> list[_Mask]:
@@ -156,10 +176,12 @@ def _shared_blocks(unknown: DataFrame, listed: DataFrame, max_edits: int, crowde
     members = unknown.select("block").unionByName(
         listed.select("block", F.length("rest").alias("hidden"), *_PARTS), allowMissingColumns=True
     )
-    smaller_side = F.least(F.count("hidden"), F.count("*") - F.count("hidden"))
+    sizes = {"listed": F.count("hidden"), "unknown": F.count("*") - F.count("hidden")}
+    smaller_side = F.least(*sizes.values())
     blocks = members.groupBy("block").agg(
         smaller_side.alias("smaller_side"),
         ((smaller_side > crowded_block) & (F.max("hidden") > max_edits)).alias("is_crowded"),
+        *[F.ceil(size / NAMES_PER_LANE).alias(f"{side}_lanes") for side, size in sizes.items()],
         *[only_value(part).alias(f"common_{part}") for part in _PARTS],
     )
     return blocks.where(F.col("smaller_side") > 0).drop("smaller_side")

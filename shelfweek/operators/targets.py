@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweek import layouts
@@ -84,11 +84,13 @@ def held_stores(records: DataFrame) -> DataFrame:
 
 def records_of_all_targets(registrations: DataFrame, kind: RecordKind, keep: Sequence[str] = ()) -> DataFrame:
     """Show one kind of record for all targets together; a column is null where a target lacks it."""
-    columns = []
-    for name in kind.headers:
-        having = [target for target in TARGETS if name not in kind.lacked[target]]
-        columns.append(F.when(F.col("target_no").isin(having), F.col(name)).alias(name))
-    return registrations.select("target_no", *keep, *columns)
+    return registrations.select("target_no", *keep, *[where_held(name, kind) for name in kind.headers])
+
+
+def where_held(name: str, kind: RecordKind) -> Column:
+    """Return a column of a kind of record, as null for the targets that lack it."""
+    having = [target for target in TARGETS if name not in kind.lacked[target]]
+    return F.when(F.col("target_no").isin(having), F.col(name)).alias(name)
 
 
 def records_of_target(

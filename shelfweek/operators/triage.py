@@ -86,6 +86,15 @@ def store_patches(triaged: DataFrame) -> DataFrame:
     return by_name.agg(only_value("store_id").alias("store_id")).dropna()
 
 
+def offered_ids(triaged: DataFrame, onboarded: DataFrame) -> DataFrame:
+    """Like ``store_patches``, where each new store is resolved to the ID with which it is ``onboarded``."""
+    key = ["chain_id", "store_code"]
+    registered = join_lookup(
+        with_status(triaged, NEW).drop("store_id"), onboarded.select(*key, "store_id"), key, "inner"
+    )
+    return store_patches(triaged.unionByName(registered.withColumn("status", F.lit(RESOLVED))))
+
+
 def patched_store_ids(stores: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply patches to the store lookup. That is far smaller than the feed rows it is then joined to."""
     patched = join_lookup(stores, patches.withColumnRenamed("store_id", "patch"), STORE_NAME_KEY)

@@ -1,50 +1,71 @@
-"""Checks to read before and after a load. None of them writes a table."""
+"""Checks to read before and after a load. None of them writes a table.
+
+``countries`` and ISO ``weeks`` narrow a check, and are pushed into the scan of the feeds.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek.concurrency import concurrently
-from shelfweek.operators import feed_audits, load_audits, sellout, snapshots, spelling
-from shelfweek.operators.conform import FEEDS, SALES, STOCK
-from shelfweek.operators.dimensions import time_ids
+from shelfweek.operators import feed_audits, load_audits, periods, sellout, snapshots, spelling
+from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
+from shelfweek.operators.dimensions import product_ids, time_ids
 from shelfweek.plans.feeds.jobs import enrich_sellout
-from shelfweek.plans.readers import read_accepted, read_feeds, read_lookups, read_stacked
+from shelfweek.plans.readers import Names, read_accepted, read_feeds, read_stacked
 from shelfweek.sources.inputs import read_input
 from shelfweek.sources.scratch import materialize
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each country, week and measure that its total survives the joins, or by how much it differs."""
-    sales, stock = read_feeds(spark, data_dir)
-    chain_weeks = materialize(snapshots.chain_weeks(sales, stock))
+def reconcile_totals(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
+    """Show for each country, week and measure that its total survives the joins, or by how much it differs.
+
+    Each feed is read once. The joins then run on its sums per chain, period and barcode, which gives the same totals.
+    """
+
+    def summed(feed: Feed) -> DataFrame:
+        rows = read_accepted(spark, data_dir, feed, countries, weeks, lookback_days=snapshots.LOOKBACK_DAYS)
+        sums = materialize(snapshots.per_chain(rows, feed, also_by=["barcode"]))
+        return sums.withColumns(dict.fromkeys(("sub_chain", "store_name"), F.lit("")))
+
+    sales, stock = concurrently(spark, *[partial(summed, feed) for feed in FEEDS])
+    chain_weeks = snapshots.chain_weeks(sales, stock)
     paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
-    return load_audits.reconcile(sellout.with_fact_key(paired, read_lookups(spark, data_dir)), chain_weeks)
+    products = product_ids(read_input(spark, data_dir, "product_dim", countries))
+    return load_audits.reconcile(sellout.with_product_id(paired, products), chain_weeks)
 
 
-def stock_coverage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_coverage_pivot(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Show each week's store stock by chain and snapshot day, to see which day stood in for each chain."""
-    return load_audits.stock_by_lag(snapshots.chain_weeks(*read_feeds(spark, data_dir)))
+    return load_audits.stock_by_lag(snapshots.chain_weeks(*read_feeds(spark, data_dir, countries, weeks)))
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Count the missing values in each column of every week's joined sales and stock."""
-    return load_audits.null_counts(enrich_sellout(spark, data_dir).drop("found_in"), within=load_audits.BATCH)
+    return load_audits.null_counts(
+        enrich_sellout(spark, data_dir, countries, weeks).drop("found_in"), within=load_audits.BATCH
+    )
 
 
-def batch_id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_id_checks(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Gate each country's week before loading: its row count, its ID ranges and the rows that lack an ID."""
     times = time_ids(read_input(spark, data_dir, "calendar_dim"))
-    return load_audits.id_checks(enrich_sellout(spark, data_dir), times)
+    return load_audits.id_checks(enrich_sellout(spark, data_dir, countries, weeks), times)
 
 
-def unmapped_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_barcodes(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """List the barcodes without a product ID, with the sales and stock that the fact loses through them."""
-    return load_audits.barcodes_without_id(read_stacked(spark, data_dir), read_input(spark, data_dir, "product_dim"))
+    return load_audits.barcodes_without_id(
+        read_stacked(spark, data_dir, countries, weeks), read_input(spark, data_dir, "product_dim")
+    )
 
 
-def unmapped_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_stores(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """List the store names that lack a usable ID, in the listing or in the feeds, with the sales at stake."""
-    return load_audits.stores_without_id(read_stacked(spark, data_dir), read_input(spark, data_dir, "store_listing"))
+    return load_audits.stores_without_id(
+        read_stacked(spark, data_dir, countries, weeks), read_input(spark, data_dir, "store_listing", countries)
+    )
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +75,11 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.orphan_ids(read_input(spark, data_dir, "fact_versions"), dimensions)
 
 
-def chain_delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_delivery_coverage(
+    spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None
+) -> DataFrame:
     """Show for every chain and week whether sales and stock arrived, and how old the stock used is."""
-    sales, stock = read_feeds(spark, data_dir)
+    sales, stock = read_feeds(spark, data_dir, countries, weeks)
     stores = F.count_distinct("store_name").alias("sales_stores")
     weekly_sales, daily_stock = concurrently(
         spark,
@@ -66,42 +89,55 @@ def chain_delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.delivery_coverage(weekly_sales, daily_stock)
 
 
-def repeated_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_feed_keys(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Find the keys that a feed delivered more than once, since the load adds them up unchecked."""
-    sales, stock = (feed_audits.repeated_keys(read_accepted(spark, data_dir, feed), feed) for feed in FEEDS)
+    sales, stock = (
+        feed_audits.repeated_keys(read_accepted(spark, data_dir, feed, countries, weeks), feed) for feed in FEEDS
+    )
     return sales.union(stock)
 
 
-def stock_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_total_mismatch(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Measure per chain and day how far the delivered stock total departs from the sum of its parts."""
-    return feed_audits.total_mismatches(read_accepted(spark, data_dir, STOCK))
+    return feed_audits.total_mismatches(read_accepted(spark, data_dir, STOCK, countries, weeks))
 
 
-def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_lateness(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Measure how late each chain's rows arrive, to see whether the rolling load catches them."""
-    sales, stock = (feed_audits.lateness(read_accepted(spark, data_dir, feed, ["landed_at"]), feed) for feed in FEEDS)
+    sales, stock = (
+        feed_audits.lateness(read_accepted(spark, data_dir, feed, countries, weeks, ["landed_at"]), feed)
+        for feed in FEEDS
+    )
     return sales.union(stock)
 
 
-def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_rows: int = 5) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, data_dir: str, factor: int = 5, min_rows: int = 5, countries: Names = None, weeks: Names = None
+) -> DataFrame:
     """Flag the sales whose unit price is far from the barcode's median, as when a decimal comma is lost.
 
     Far means more than ``factor`` times. Barcodes with fewer than ``min_rows`` priced sales are not judged.
     """
-    return feed_audits.outlying_prices(read_accepted(spark, data_dir, SALES), factor, min_rows)
+    return feed_audits.outlying_prices(read_accepted(spark, data_dir, SALES, countries, weeks), factor, min_rows)
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(
+    spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None
+) -> DataFrame:
     """Estimate each barcode's low, typical and high unit price per country."""
-    return feed_audits.price_quantiles(read_accepted(spark, data_dir, SALES))
+    return feed_audits.price_quantiles(read_accepted(spark, data_dir, SALES, countries, weeks))
 
 
-def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_coverage(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Estimate how many stores, barcodes and shelves each day's stock covers, to spot short deliveries cheaply."""
-    return feed_audits.daily_coverage(read_accepted(spark, data_dir, STOCK))
+    return feed_audits.daily_coverage(read_accepted(spark, data_dir, STOCK, countries, weeks))
 
 
-def store_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_name_suggestions(
+    spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None
+) -> DataFrame:
     """Suggest the listed store that a misspelt store name in the sales feed most likely means."""
-    raw_sales, listing = (read_input(spark, data_dir, name) for name in ("sellout_feed", "store_listing"))
+    raw_sales, listing = (read_input(spark, data_dir, name, countries) for name in ("sellout_feed", "store_listing"))
+    if weeks is not None:
+        raw_sales = raw_sales.where(periods.bears_on(SALES, periods.week_ends_in(weeks)))
     return spelling.suggest_store_names(raw_sales, listing)

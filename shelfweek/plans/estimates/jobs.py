@@ -7,7 +7,7 @@ from shelfweek.concurrency import concurrently
 from shelfweek.models import assortment, demand, segments, stock_gaps, stockouts
 from shelfweek.models.linear import LinearModel
 from shelfweek.operators import restate, sellout, shelves, snapshots
-from shelfweek.plans.readers import read_dated, read_feeds, read_history
+from shelfweek.plans.readers import read_corrected_history, read_dated, read_feeds, read_history
 from shelfweek.sources.inputs import read_input
 from shelfweek.sources.scratch import materialize, output_folder
 from shelfweek.sources.tables import save
@@ -47,10 +47,12 @@ def replenishment_orders(
 ) -> DataFrame:
     """Propose what to send to each shelf of the latest week so that it lasts the next ``cover_weeks`` weeks.
 
-    Uses the model of ``demand_forecast``, fitted on all stored weeks. Writes ``orders``.
+    Uses the model of ``demand_forecast``, fitted on the fact with all its deliveries applied. Where a chain
+    sent no snapshot, a shelf's last reported stock stands in, and ``stock_week`` says how old it is. Writes ``orders``.
     """
-    dated = read_dated(spark, data_dir)
-    history, today = shelves.shelf_weeks(dated), demand.latest_week(dated)
+    corrected = materialize(read_corrected_history(spark, data_dir))
+    history = materialize(demand.with_carried_stock(corrected, read_input(spark, data_dir, "store_master")))
+    today = demand.latest_week(history)
     origins = materialize(demand.forecast_origins(history, today))
     forecasts = demand.forecast(origins, demand.fit_forecast(origins), today)
     orders = demand.order_proposals(forecasts, history.where(F.col("week_end") == today), cover_weeks)

@@ -1,7 +1,6 @@
 """The steps of the weekly load as jobs of their own."""
 
 import json
-from collections.abc import Sequence
 from functools import reduce
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfweek.concurrency import concurrently
 from shelfweek.operators import conform, dimensions, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
-from shelfweek.plans.readers import read_feeds, read_stacked
+from shelfweek.plans.readers import Names, read_feeds, read_stacked
 from shelfweek.schemas import FEED_MEASURES, INPUT_TABLES
 from shelfweek.sources.databases import Database
 from shelfweek.sources.inputs import read_checked_input, read_input, table_path
@@ -47,9 +46,15 @@ def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored.select("feed", "country", period_text, "chain", "store_name", "barcode", "bad_column", "bad_value")
 
 
-def stock_asof(spark: SparkSession, data_dir: str, lookback_days: int = snapshots.LOOKBACK_DAYS) -> DataFrame:
+def stock_asof(
+    spark: SparkSession,
+    data_dir: str,
+    lookback_days: int = snapshots.LOOKBACK_DAYS,
+    countries: Names = None,
+    weeks: Names = None,
+) -> DataFrame:
     """Pick the stock that stands for each sales week: that of its last day, or a chain's latest before."""
-    return snapshots.stock_asof(*read_feeds(spark, data_dir), lookback_days)
+    return snapshots.stock_asof(*read_feeds(spark, data_dir, countries, weeks, lookback_days), lookback_days)
 
 
 def assign_snapshot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +62,17 @@ def assign_snapshot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.assign_weeks(*read_feeds(spark, data_dir))
 
 
-def enrich_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_sellout(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Put each week's sales and stock side by side, with store and product IDs where they are known."""
-    paired = sellout.pair_sides(read_stacked(spark, data_dir))
-    stores = dimensions.store_ids(read_input(spark, data_dir, "store_listing"))
-    products = dimensions.product_ids(read_input(spark, data_dir, "product_dim"))
+    paired = sellout.pair_sides(read_stacked(spark, data_dir, countries, weeks))
+    stores = dimensions.store_ids(read_input(spark, data_dir, "store_listing", countries))
+    products = dimensions.product_ids(read_input(spark, data_dir, "product_dim", countries))
     enriched = sellout.with_product_id(sellout.with_store_id(paired, stores), products)
     return enriched.select(*sellout.SELLOUT_KEY, "found_in", "sub_chain", "store_id", "product_id", *FEED_MEASURES)
 
 
 def load_dimension_lookups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Names = None
 ) -> DataFrame:
     """Turn the five dimensions into lookups, and show the keys that lead to no ID or to several.
 
@@ -94,7 +99,7 @@ def import_database_table(
     url: str,
     table: str,
     options_file: str | None = None,
-    countries: Sequence[str] | None = None,
+    countries: Names = None,
     split_by: str | None = None,
 ) -> DataFrame:
     """Copy a dimension from a database into a data folder that does not have input table ``name`` yet.

@@ -1,32 +1,58 @@
 """The starting points that several jobs share, read from a folder of input tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfweek.operators import conform, sellout, shelves, snapshots, triage
+from shelfweek.concurrency import concurrently
+from shelfweek.operators import conform, periods, restate, sellout, shelves, snapshots, triage
 from shelfweek.operators.conform import SALES, STOCK, Feed
 from shelfweek.operators.dimensions import FactLookups
-from shelfweek.sources.inputs import read_delivery, read_input
-
-
-def read_accepted(spark: SparkSession, data_dir: str, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """Return the well-formed rows of a feed, typed, with the raw columns named in ``keep``."""
-    return conform.accepted_rows(read_input(spark, data_dir, feed.table), feed, keep)
-
-
-def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Return the accepted rows of the sales feed and of the stock feed."""
-    return read_accepted(spark, data_dir, SALES), read_accepted(spark, data_dir, STOCK)
-
-
-def read_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+from shelfweek.sources.inputs import read_checked_input, read_delivery, read_input
+
+# Some countries, or some ISO weeks written like ``2021-W03``. ``None`` stands for all.
+Names = Sequence[str] | None
+
+
+def read_accepted(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    countries: Names = None,
+    weeks: Names = None,
+    keep: Sequence[str] = (),
+    lookback_days: int = 0,
+) -> DataFrame:
+    """Return the well-formed rows of a feed, typed, with the raw columns named in ``keep``.
+
+    Stock is also taken from the ``lookback_days`` before the ``weeks``.
+    """
+    raw = read_checked_input(spark, data_dir, feed.table, countries)
+    if weeks is not None:
+        raw = raw.where(periods.bears_on(feed, periods.week_ends_in(weeks), lookback_days))
+    return conform.accepted_rows(raw, feed, keep)
+
+
+def read_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    countries: Names = None,
+    weeks: Names = None,
+    lookback_days: int = snapshots.LOOKBACK_DAYS,
+) -> list[DataFrame]:
+    """Return the accepted sales of the weeks, and the accepted stock that may stand for them."""
+    read = partial(read_accepted, spark, data_dir, countries=countries, weeks=weeks, lookback_days=lookback_days)
+    return concurrently(spark, partial(read, SALES), partial(read, STOCK))
+
+
+def read_stacked(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Return each week's sales and chosen stock, stacked, without the undefined barcodes."""
-    sales, stock = read_feeds(spark, data_dir)
+    sales, stock = read_feeds(spark, data_dir, countries, weeks)
     return sellout.without_undefined_barcodes(sellout.stack_sides(sales, snapshots.stock_asof(sales, stock)))
 
 
-def read_lookups(spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None) -> FactLookups:
+def read_lookups(spark: SparkSession, data_dir: str, countries: Names = None) -> FactLookups:
     """Return the store, product and time lookups."""
     return FactLookups.of(
         read_input(spark, data_dir, "store_listing", countries),
@@ -35,7 +61,7 @@ def read_lookups(spark: SparkSession, data_dir: str, countries: Sequence[str] |
     )
 
 
-def read_triage(spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None) -> DataFrame:
+def read_triage(spark: SparkSession, data_dir: str, countries: Names = None) -> DataFrame:
     """Return the status of each listed store that has no ID."""
     tables = ("store_listing", "chain_catalog", "store_master")
     return triage.triage(*[read_input(spark, data_dir, name, countries) for name in tables])
@@ -49,3 +75,9 @@ def read_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the stored fact with one row per shelf and week."""
     return shelves.shelf_weeks(read_dated(spark, data_dir))
+
+
+def read_corrected_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``read_history``, with every later delivery applied."""
+    fact = restate.replay(read_input(spark, data_dir, "fact_versions"), restate.FACT)
+    return shelves.dated_rows(fact, read_input(spark, data_dir, "calendar_dim")).drop("time_id", "last_delivery_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfweek.operators import channel_report, sales_reports, stock_reports
-from shelfweek.plans.readers import read_dated, read_history
+from shelfweek.plans.readers import read_corrected_history, read_dated, read_history
 from shelfweek.sources.inputs import read_input
 from shelfweek.sources.scratch import output_folder
 from shelfweek.sources.tables import save
@@ -46,8 +46,11 @@ def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str, min_discount_percent: int = 10) -> DataFrame:
-    """Measure how much more each product sells in the weeks in which a store cuts its price."""
-    return sales_reports.promotion_effects(read_history(spark, data_dir), min_discount_percent)
+    """Measure how much more each product sells in the weeks in which a store cuts its price.
+
+    Unlike the other reports, it reads the fact with all its deliveries applied.
+    """
+    return sales_reports.promotion_effects(read_corrected_history(spark, data_dir), min_discount_percent)
 
 
 def approx_selling_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
 -- For cuts of 10 percent or more. Prices are in whole ten-thousandths.
--- uses: shelf_weeks
+-- uses: replay_fact_deliveries
 WITH priced AS (
     SELECT
         product_id, store_id, sold_units,
         (CAST(sold_amount * 10000 AS HUGEINT) * 20000 + CAST(sold_units * 10000 AS HUGEINT))
             // (CAST(sold_units * 10000 AS HUGEINT) * 2) AS price
-    FROM shelf_weeks
+    FROM replay_fact_deliveries JOIN calendar_dim USING (time_id)
     WHERE sold_units > 0 AND sold_amount > 0
 ), judged AS (
     SELECT

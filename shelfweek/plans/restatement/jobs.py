@@ -1,24 +1,33 @@
 """Restatement: new sales always win, new stock wins unless it is zero."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.measures import totals
-from shelfweek.layouts import REPORT_KINDS, REPORT_SHEET
+from shelfweek.layouts import REPORT_KINDS, REPORT_SHEET, WAREHOUSE_FACT
 from shelfweek.operators import channel_report, restate, sheets
 from shelfweek.operators.dimensions import with_canonical_barcode
 from shelfweek.plans.restatement.stored_fact import merge_weeks, open_stored_fact
+from shelfweek.plans.weekly.jobs import export_warehouse_layout
+from shelfweek.schemas import LONG, TOTAL, struct, types_of
+from shelfweek.sources.exports import from_headers, to_headers
 from shelfweek.sources.inputs import read_delivery, read_input
 from shelfweek.sources.landing import read_landed_files
 from shelfweek.sources.scratch import output_folder
-from shelfweek.sources.tables import save
+from shelfweek.sources.tables import Table, save
+from shelfweek.sources.versions import conformed, read_table_or_export
 from shelfweek.sources.workbooks import read_sheet_table
 
 # The measures by which a week is summed up after a merge.
 HEADLINE_MEASURES = ("sold_units", "sold_amount", "total_units")
 
+_FACT_HEADERS = {**WAREHOUSE_FACT, "currency_id": "MonID"}
+
 
 def restate_fact(
     spark: SparkSession,
@@ -29,39 +38,50 @@ def restate_fact(
 ) -> DataFrame:
     """Merge a re-delivered fact into the stored one, giving one row per key in either.
 
-    The two are deliveries 0 and 1, unless ``old_table`` or ``new_table`` gives the path of another
-    Parquet table with the fact's columns. Writes ``restated_fact``, and ``keyless_rows`` with the
-    rows that could not be used.
+    The two are deliveries 0 and 1, unless ``old_table`` or ``new_table`` gives the path of another table or
+    export, under our column names or the warehouse's. Writes ``restated_fact``, which may be the next
+    run's ``old_table``, and ``keyless_rows`` with the rows that could not be used.
     """
-    folder = output_folder(spark, out_dir, "restate_fact")
-    old, new = (
-        (spark.read.parquet(path) if path else read_delivery(spark, data_dir, delivery_no)).select(*schemas.FACT.names)
-        for delivery_no, path in enumerate((old_table, new_table))
-    )
-    both = old.withColumn("version", F.lit("old")).unionByName(new.withColumn("version", F.lit("new")))
-    restated, _ = concurrently(
-        spark,
-        lambda: save(restate.restate(old, new, restate.FACT), f"{folder}/restated_fact"),
-        lambda: save(restate.keyless_rows(both, restate.FACT), f"{folder}/keyless_rows"),
-    )
-    return restated
+    versions = _read_facts(spark, data_dir, old_table, new_table)
+    return _restate_fact(versions, restate.FACT, output_folder(spark, out_dir, "restate_fact"))
 
 
-def restate_fact_currency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def restate_fact_currency(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    old_table: str | None = None,
+    new_table: str | None = None,
+) -> DataFrame:
     """Restate the fact with each row's currency carried along. Amounts are not converted.
 
-    Writes ``restated_fact``, and ``currency_conflicts`` with the keys that have two currencies in one delivery.
+    Works like ``restate_fact``, and also writes ``currency_conflicts``: the keys with two currencies in one version.
     """
-    folder = output_folder(spark, out_dir, "restate_fact_currency")
-    old, new = read_delivery(spark, data_dir, 0), read_delivery(spark, data_dir, 1)
-    rules = restate.FACT_WITH_CURRENCY
-    conflicts = restate.attribute_conflicts(old.union(new), rules, version="delivery_no")
-    restated, _ = concurrently(
-        spark,
-        lambda: save(restate.restate(old, new, rules), f"{folder}/restated_fact"),
-        lambda: save(conflicts, f"{folder}/currency_conflicts"),
-    )
-    return restated
+    versions = _read_facts(spark, data_dir, old_table, new_table)
+    return _restate_fact(versions, restate.FACT_WITH_CURRENCY, output_folder(spark, out_dir, "restate_fact_currency"))
+
+
+def restate_warehouse_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    old_table: str | None = None,
+    new_table: str | None = None,
+) -> DataFrame:
+    """Merge an exported weekly fact into the stored one, with currencies and under the warehouse's column names.
+
+    Works like ``restate_fact_currency``, but without ``new_table`` the feeds are exported first and read
+    back from the files. If the two tables are channel reports, it works like ``restate_channel_report``.
+    """
+    folder = output_folder(spark, out_dir, "restate_warehouse_export")
+    if new_table is None:
+        new = export_warehouse_layout(spark, data_dir, folder)
+    else:
+        new = read_table_or_export(spark, new_table)
+    if "report_week" in from_headers(new, REPORT_SHEET).columns:
+        return _restate_report(_read_report(spark, data_dir, old_table, new_table), folder, REPORT_SHEET)
+    old = read_table_or_export(spark, old_table) if old_table else read_delivery(spark, data_dir, 0)
+    return _restate_fact([old, new], restate.FACT_WITH_CURRENCY, folder, _FACT_HEADERS)
 
 
 def upsert_fact_table(
@@ -70,10 +90,11 @@ def upsert_fact_table(
     """Merge a delivery into the table ``stored_fact`` in place, and report per week what changed.
 
     Weeks that the delivery lacks are not rewritten. A stop at any point loses no stored row, and
-    running the job again finishes the merge.
+    running the job again finishes the merge and reports what it changed.
     """
     table = open_stored_fact(spark, data_dir, output_folder(spark, out_dir, "upsert_fact_table"))
-    result = merge_weeks(table, restate.collapse(read_delivery(spark, data_dir, delivery_no), restate.FACT))
+    delivery = restate.collapse(read_delivery(spark, data_dir, delivery_no), restate.FACT)
+    result = merge_weeks(table, delivery, f"delivery-{delivery_no}")
     changes = result.merged_weeks.groupBy("time_id").agg(
         F.count_if(F.col("origin") == "new").alias("inserted"), F.count_if("is_changed").alias("updated")
     )
@@ -120,12 +141,20 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate.delivery_impact(deliveries, restate.FACT, per=["time_id"], measures=HEADLINE_MEASURES)
 
 
-def restate_channel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def restate_channel_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    old_table: str | None = None,
+    new_table: str | None = None,
+) -> DataFrame:
     """Merge the new edition of the channel report into the old one, carrying product attributes along.
 
-    Writes ``restated_report``, ``keyless_rows`` and ``attribute_conflicts``.
+    ``old_table`` or ``new_table`` may give the path of another edition, under our column names or the
+    workbooks'. Writes ``restated_report``, ``keyless_rows`` and ``attribute_conflicts``.
     """
-    return _restate_report(_read_report(spark, data_dir), output_folder(spark, out_dir, "restate_channel_report"))
+    report = _read_report(spark, data_dir, old_table, new_table)
+    return _restate_report(report, output_folder(spark, out_dir, "restate_channel_report"))
 
 
 def restate_report_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,20 +196,65 @@ def report_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate.attribute_conflicts(_read_report(spark, data_dir), restate.CHANNEL_REPORT, version="edition")
 
 
-def _read_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_canonical_barcode(read_input(spark, data_dir, "channel_report"))
+def _read_facts(spark: SparkSession, data_dir: str, *paths: str | None) -> list[DataFrame]:
+    return [
+        read_table_or_export(spark, path) if path else read_delivery(spark, data_dir, delivery_no)
+        for delivery_no, path in enumerate(paths)
+    ]
+
+
+def _restate_fact(
+    versions: Sequence[DataFrame], rules: restate.Rules, folder: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    schema = struct(**types_of(schemas.FACT), **dict.fromkeys(rules.attributes, LONG))
+    old, new = (conformed(rows, schema, _FACT_HEADERS, optional=rules.attributes) for rows in versions)
+    both = old.withColumn("version", F.lit("old")).union(new.withColumn("version", F.lit("new")))
+    side_tables = {"keyless_rows": restate.keyless_rows(both, rules)}
+    if rules.attributes:
+        numbered = both.withColumn("delivery_no", (F.col("version") == "new").cast("int"))
+        side_tables["currency_conflicts"] = restate.attribute_conflicts(numbered, rules, version="delivery_no")
+    return _publish(to_headers(restate.restate(old, new, rules), headers or {}), "restated_fact", side_tables, folder)
+
+
+def _publish(restated: DataFrame, name: str, side_tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Write all tables at once, but put the result in place last, as the others may be reading what it replaces."""
+    table = Table.like(restated, f"{folder}/{name}")
+    side_writes = [partial(save, rows, f"{folder}/{side_name}") for side_name, rows in side_tables.items()]
+    with table.superseding() as successor:
+        concurrently(table.spark, partial(successor.write, restated), *side_writes)
+    return table.read()
+
+
+def _read_report(
+    spark: SparkSession, data_dir: str, old_table: str | None = None, new_table: str | None = None
+) -> DataFrame:
+    """Return both editions of the report, each from its own table if one is given."""
+    if not (old_table or new_table):
+        return with_canonical_barcode(read_input(spark, data_dir, "channel_report"))
+    rules = restate.CHANNEL_REPORT
+    schema = struct(
+        **types_of(schemas.CHANNEL_REPORT, (*rules.key, *rules.attributes)), **dict.fromkeys(rules.measures, TOTAL)
+    )
+
+    def edition(name: str, path: str | None) -> DataFrame:
+        if path:
+            rows = read_table_or_export(spark, path)
+        else:
+            rows = read_input(spark, data_dir, "channel_report").where(F.col("edition") == name)
+        return conformed(rows, schema, REPORT_SHEET, optional=rules.attributes).withColumn("edition", F.lit(name))
+
+    return with_canonical_barcode(edition("old", old_table).union(edition("new", new_table)))
 
 
 def _editions(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     return report.where(F.col("edition") == "old"), report.where(F.col("edition") == "new")
 
 
-def _restate_report(report: DataFrame, folder: str) -> DataFrame:
+def _restate_report(report: DataFrame, folder: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     rules = restate.CHANNEL_REPORT
-    restated, *_ = concurrently(
-        report.sparkSession,
-        lambda: save(restate.restate(*_editions(report), rules), f"{folder}/restated_report"),
-        lambda: save(restate.keyless_rows(report, rules), f"{folder}/keyless_rows"),
-        lambda: save(restate.attribute_conflicts(report, rules, version="edition"), f"{folder}/attribute_conflicts"),
-    )
-    return restated
+    side_tables = {
+        "keyless_rows": restate.keyless_rows(report, rules),
+        "attribute_conflicts": restate.attribute_conflicts(report, rules, version="edition"),
+    }
+    restated = to_headers(restate.restate(*_editions(report), rules), headers or {})
+    return _publish(restated, "restated_report", side_tables, folder)

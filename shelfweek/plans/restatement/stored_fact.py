@@ -30,8 +30,8 @@ def open_stored_fact(spark: SparkSession, data_dir: str, folder: str) -> MergeTa
     return table
 
 
-def merge_weeks(table: MergeTable, new: DataFrame) -> MergeResult:
+def merge_weeks(table: MergeTable, new: DataFrame, change: str) -> MergeResult:
     """Restate the table with ``new``, which has one row per key. Only the weeks it holds are read and written."""
     is_touched = in_partitions_of(new, "time_id")
-    merged = table.merge(lambda stored: restate.merge(stored.where(is_touched), new, restate.FACT))
+    merged = table.merge(change, lambda stored: restate.merge(stored.where(is_touched), new, restate.FACT))
     return MergeResult(merged, table.read().where(~is_touched))

@@ -1,6 +1,6 @@
 """Store onboarding: from a listed store without an ID to numbered records in the target databases."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,11 @@ from shelfweek.layouts import ONBOARDING_SHEET
 from shelfweek.operators import identity, onboarding, restate, targets, triage
 from shelfweek.operators.joins import join_lookup
 from shelfweek.operators.onboarding import STORE_KEY, SiteCodes
+from shelfweek.operators.ordering import number_rows
 from shelfweek.operators.targets import RecordKind
-from shelfweek.plans.readers import read_triage
+from shelfweek.plans.files.jobs import ingest_catalog_workbooks, ingest_listing_workbooks
+from shelfweek.plans.files.returned_sheets import read_returned_sheets
+from shelfweek.plans.readers import Names, read_triage
 from shelfweek.plans.stores.registry import Registry
 from shelfweek.sources import exports
 from shelfweek.sources.inputs import read_delivery, read_input
@@ -22,7 +25,7 @@ DEFAULT_BATCH_WEEK = "2021-W06"
 
 
 def triage_stores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Names = None
 ) -> DataFrame:
     """Tell for each listed store without an ID whether the master has it, it is new, or its chain is unknown.
 
@@ -32,6 +35,38 @@ def triage_stores(
     return save(read_triage(spark, data_dir, countries), f"{folder}/store_statuses")
 
 
+def triage_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    listings_dir: str | None = None,
+    catalogs_dir: str | None = None,
+    batch_week: str = DEFAULT_BATCH_WEEK,
+    countries: Names = None,
+) -> DataFrame:
+    """Check the stores from end to end: listing and catalogue workbooks in, statuses and the new stores' batch out.
+
+    The workbooks are those of ``landed_files``, or of the two folders. They are ingested under ``listings``
+    and ``catalogs``, each with its ``skipped_files``. Writes ``store_statuses``, ``country_outcomes``,
+    ``onboarding_batches`` and the Latin-1 export ``resolved_stores``.
+    """
+    folder = output_folder(spark, out_dir, "triage_from_workbooks")
+    listing, catalog = concurrently(
+        spark,
+        lambda: ingest_listing_workbooks(spark, listings_dir or data_dir, f"{folder}/listings", countries=countries),
+        lambda: ingest_catalog_workbooks(spark, catalogs_dir or data_dir, f"{folder}/catalogs"),
+    )
+    master = read_input(spark, data_dir, "store_master", countries)
+    statuses = save(triage.triage(listing, catalog, master), f"{folder}/store_statuses")
+    concurrently(
+        spark,
+        lambda: save(triage.country_outcomes(listing, statuses), f"{folder}/country_outcomes"),
+        lambda: _hand_over(statuses, folder, batch_week, countries),
+        lambda: _export_resolved(statuses, folder),
+    )
+    return statuses
+
+
 def triage_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per country whether the load may go on, or which store problem must be settled first."""
     return triage.country_outcomes(read_input(spark, data_dir, "store_listing"), read_triage(spark, data_dir))
@@ -48,7 +83,7 @@ def onboarding_batch(
     data_dir: str,
     out_dir: str | None = None,
     batch_week: str = DEFAULT_BATCH_WEEK,
-    countries: Sequence[str] | None = None,
+    countries: Names = None,
 ) -> DataFrame:
     """Hand over the new stores in the registration template.
 
@@ -63,10 +98,7 @@ def export_resolved_stores(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Replaces ``resolved_stores``, which has one folder per country, and returns the rows as read back.
     """
-    resolved = triage.with_status(read_triage(spark, data_dir), triage.RESOLVED)
-    rows = exports.to_latin1(resolved.select(*triage.LISTED_STORE, "chain_id", "group_name", "store_id"))
-    path = f"{output_folder(spark, out_dir, 'export_resolved_stores')}/resolved_stores"
-    return exports.export_csv(rows.withColumn("for_country", F.col("country")), path, "for_country", exports.LATIN1_CSV)
+    return _export_resolved(read_triage(spark, data_dir), output_folder(spark, out_dir, "export_resolved_stores"))
 
 
 def validate_onboarding_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +128,37 @@ def register_addresses(
     return _register_sheet(spark, data_dir, output_folder(spark, out_dir, "register_addresses"), targets.ADDRESS, codes)
 
 
+def register_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    codes: SiteCodes = SiteCodes(),
+) -> DataFrame:
+    """Register stores from end to end: returned onboarding workbooks in, numbered records for each target out.
+
+    The workbooks are those of ``landed_files``, or of the folder ``files_dir``, and count in the order in which
+    they landed. Writes the tables of ``ingest_onboarding_workbooks``, ``register_stores`` and ``register_addresses``.
+    """
+    folder = output_folder(spark, out_dir, "register_from_workbooks")
+    returned = read_returned_sheets(spark, files_dir or data_dir, folder)
+    sheet = materialize(number_rows(returned, "row_no", ["landed_at", "file_id", "sheet_row"], within=["file_kind"]))
+    registered = _register(
+        sheet, read_input(spark, data_dir, "target_records"), folder, codes, targets.STORE, targets.ADDRESS
+    )
+    described = ("display_name", "opened_on", "floor_area", "store_class", "street")
+    return registered.join(sheet.select("row_no", "file_id", "sheet_row"), "row_no").select(
+        "target_no",
+        "file_id",
+        "sheet_row",
+        *targets.ID_SEQUENCES,
+        *STORE_KEY,
+        *described,
+        targets.where_held("district", targets.ADDRESS),
+        "postal_code",
+    )
+
+
 def onboard_stores_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -107,7 +170,7 @@ def onboard_stores_end_to_end(
 
     Returns each store's ``outcome`` per target. Writes ``onboarding_batches``, the stores ``held_back``
     for an unknown chain or a missing code, and each target's store and address tables. Running the
-    job again in the same ``out_dir`` inserts nothing twice.
+    job again in the same ``out_dir`` inserts nothing twice, and a run that finishes a stopped one reports its rows.
     """
     folder = output_folder(spark, out_dir, "onboard_stores_end_to_end")
     triaged = materialize(read_triage(spark, data_dir))
@@ -122,6 +185,7 @@ def onboard_stores_end_to_end(
     stores = onboarding.with_defaults(onboarding.one_request_per_store(batch), codes)
     key = ["target_no", *STORE_KEY]
     held = targets.held_stores(registry.known_records(records)).select(*key, "store_id")
+    held = held.join(registry.unfinished(), key, "left_anti")
     requests = materialize(join_lookup(targets.for_each_target(stores), held, key))
     is_held = F.col("store_id").isNotNull()
     lacking = requests.where(~is_held).drop("store_id").withColumn("row_no", F.lit(None).cast("long"))
@@ -163,7 +227,14 @@ def fact_by_physical_store(spark: SparkSession, data_dir: str, out_dir: str | No
     return save(restate.collapse(refiled, restate.FACT), f"{folder}/fact_by_store")
 
 
-def _hand_over(triaged: DataFrame, folder: str, batch_week: str, countries: Sequence[str] | None = None) -> DataFrame:
+def _export_resolved(triaged: DataFrame, folder: str) -> DataFrame:
+    resolved = triage.with_status(triaged, triage.RESOLVED)
+    rows = exports.to_latin1(resolved.select(*triage.LISTED_STORE, "chain_id", "group_name", "store_id"))
+    path = f"{folder}/resolved_stores"
+    return exports.export_csv(rows.withColumn("for_country", F.col("country")), path, "for_country", exports.LATIN1_CSV)
+
+
+def _hand_over(triaged: DataFrame, folder: str, batch_week: str, countries: Names = None) -> DataFrame:
     """Write a week's batches under the template's headers and return them as read back."""
     template = onboarding.fill_template(triage.with_status(triaged, triage.NEW), batch_week)
     rows = exports.to_headers(template, ONBOARDING_SHEET)
@@ -176,14 +247,20 @@ def _hand_over(triaged: DataFrame, folder: str, batch_week: str, countries: Sequ
 
 
 def _register_sheet(spark: SparkSession, data_dir: str, folder: str, kind: RecordKind, codes: SiteCodes) -> DataFrame:
-    screened = onboarding.screen_requests(read_input(spark, data_dir, "onboarding_sheet"))
+    sheet, records = (read_input(spark, data_dir, name) for name in ("onboarding_sheet", "target_records"))
+    return targets.records_of_all_targets(_register(sheet, records, folder, codes, kind), kind, keep=["row_no"])
+
+
+def _register(sheet: DataFrame, records: DataFrame, folder: str, codes: SiteCodes, *kinds: RecordKind) -> DataFrame:
+    """Register a sheet's sound rows, write these kinds of records, and return the rows' registrations."""
+    spark, screened = sheet.sparkSession, onboarding.screen_requests(sheet)
     is_sound = F.col("key_problem").isNull()
     requests = targets.for_each_target(onboarding.with_defaults(screened.where(is_sound).drop("key_problem"), codes))
     registry = Registry(spark, folder)
-    concurrently(
+    registered, _ = concurrently(
         spark,
-        lambda: registry.register(requests, read_input(spark, data_dir, "target_records"), order_by=["row_no"]),
+        lambda: registry.register(requests, records, order_by=["row_no"]),
         lambda: save(screened.where(~is_sound), f"{folder}/set_aside"),
     )
-    registry.write_records(kind)
-    return targets.records_of_all_targets(registry.registrations(), kind, keep=["row_no"])
+    concurrently(spark, *[partial(registry.write_records, kind) for kind in kinds])
+    return registered

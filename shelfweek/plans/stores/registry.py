@@ -50,8 +50,16 @@ class Registry:
         """Add the registrations to the targets' own records, which may or may not show them yet."""
         return target_records.unionByName(targets.as_target_records(self.registrations()))
 
+    def unfinished(self) -> DataFrame:
+        """Return the registrations whose store or address records are not written for all targets yet."""
+        due_runs = self._due_runs(targets.STORE) | self._due_runs(targets.ADDRESS)
+        return self.registrations().where(among(F.col("run_no"), map(int, due_runs)))
+
     def register(self, requests: DataFrame, target_records: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """Number the requests, one per store and ``target_no``, that are not registered yet, and return these."""
+        """Number the requests, one per store and ``target_no``, that are not registered yet.
+
+        Returns the registration of every request, new or earlier, with the ``row_no`` that it has now.
+        """
         run_no = len(self._recorded.items()) + 1
         this_run = F.col("run_no") == run_no
         key = ["target_no", *STORE_KEY]
@@ -59,16 +67,21 @@ class Registry:
         numbered = targets.allocate_ids(open_requests, self.known_records(target_records), order_by)
         self._table.replace_partitions(numbered.withColumn("run_no", F.lit(run_no)), covering=this_run)
         self._recorded.add(str(run_no))
-        return self._table.read().where(this_run)
+        return self.registrations().drop("row_no").join(requests.select(*key, "row_no"), key)
 
     def write_records(self, kind: RecordKind) -> None:
         """Bring the table ``target_<number>/<kind>`` of each target up to date with the registrations."""
-        written = Checklist(self._spark, f"{self._folder}/runs/{kind.name}_written")
-        due_runs = self._recorded.items() - written.items()
+        due_runs = self._due_runs(kind)
         due = self.registrations().where(among(F.col("run_no"), map(int, due_runs)))
         concurrently(self._spark, *[partial(self._write_target, due, kind, target) for target in TARGETS])
         for run in due_runs:
-            written.add(run)
+            self._written(kind).add(run)
+
+    def _written(self, kind: RecordKind) -> Checklist:
+        return Checklist(self._spark, f"{self._folder}/runs/{kind.name}_written")
+
+    def _due_runs(self, kind: RecordKind) -> set[str]:
+        return self._recorded.items() - self._written(kind).items()
 
     def _write_target(self, registrations: DataFrame, kind: RecordKind, target: int) -> None:
         records = targets.records_of_target(registrations, kind, target, keep=["run_no"])

@@ -16,7 +16,8 @@ class Backfill:
     """A warehouse together with the lasting record of the weeks that are finished.
 
     A week is recorded only after all its tables are written. One that a stopped run left half
-    written is therefore still pending, and loading it again replaces whatever was left.
+    written is therefore still pending, and loading it again replaces whatever was left. Malformed rows
+    need not belong to any week, so the run that finishes the last week quarantines them all at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, load: Load):
@@ -36,7 +37,9 @@ class Backfill:
         pending = self.pending_weeks()
         weeks = pending[: math.ceil(len(pending) * share)]
         if weeks:
-            self.warehouse.apply(replace(self._load, week_ends=weeks))
+            self.warehouse.apply(replace(self._load, week_ends=weeks, quarantines=False))
+        if weeks == pending and (weeks or not self.warehouse.quarantine.exists()):
+            self.warehouse.quarantine_only(self._load)
         for week_end in weeks:
             self._finished.add(week_end.isoformat())
         return weeks

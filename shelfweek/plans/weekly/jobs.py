@@ -1,7 +1,6 @@
 """The weekly fact, one row per product, store and week, and the ways of loading it."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -11,25 +10,29 @@ from pyspark.sql import functions as F
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.measures import totals
 from shelfweek.functions.weeks import business_date, iso_week_token, reporting_weeks
-from shelfweek.layouts import LISTING_SHEET, WAREHOUSE_FACT
+from shelfweek.layouts import ARCHIVE_KINDS, LISTING_SHEET, WAREHOUSE_FACT
 from shelfweek.operators import load_audits, sellout, triage
 from shelfweek.operators.dimensions import FactLookups
 from shelfweek.operators.joins import join_lookup
-from shelfweek.plans.readers import read_triage
+from shelfweek.plans.readers import Names, read_lookups, read_triage
 from shelfweek.plans.restatement.stored_fact import merge_weeks, open_stored_fact
+from shelfweek.plans.stores.jobs import onboard_stores_end_to_end
 from shelfweek.plans.weekly.backfill import Backfill
+from shelfweek.plans.weekly.closing import Closing
 from shelfweek.plans.weekly.load import Load, Warehouse
+from shelfweek.plans.weekly.recovery import Recovery
 from shelfweek.schemas import FACT_KEY, FACT_MEASURES, FEED_MEASURES
 from shelfweek.sources import archives, exports
 from shelfweek.sources.inputs import read_input
 from shelfweek.sources.landing import read_landed_files
 from shelfweek.sources.scratch import materialize, output_folder
-from shelfweek.sources.tables import save
+from shelfweek.sources.tables import Table, save
 from shelfweek.sources.workbooks import Banner, read_sheet_table
 
 logger = logging.getLogger(__name__)
 
 # A run date is always given rather than read from the clock, so that any run can be repeated.
+# This one suits the sample tables; the command line insists on one of its own.
 DEFAULT_AS_OF = date(2021, 1, 13)
 
 
@@ -37,8 +40,8 @@ def weekly_fact(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    countries: Sequence[str] | None = None,
-    weeks: Sequence[str] | None = None,
+    countries: Names = None,
+    weeks: Names = None,
 ) -> DataFrame:
     """Turn the raw sales and stock feeds into the fact: one row per product, store and week.
 
@@ -51,19 +54,85 @@ def weekly_fact(
     return warehouse.apply(Load.read(spark, data_dir, countries).of_weeks(weeks))
 
 
-def weekly_fact_repaired(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weekly_fact_repaired(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Names = None, weeks: Names = None
+) -> DataFrame:
     """Load the weekly fact after giving unmapped stores the IDs that the store master has for them.
 
-    Writes the IDs that were applied to ``store_patches``, besides the tables of ``weekly_fact``.
+    Writes the IDs that this run applied to ``store_patches``, besides the tables of ``weekly_fact``.
     """
     folder = output_folder(spark, out_dir, "weekly_fact_repaired")
     load, patches = concurrently(
         spark,
-        lambda: Load.read(spark, data_dir),
-        lambda: save(triage.store_patches(read_triage(spark, data_dir)), f"{folder}/store_patches"),
+        lambda: Load.read(spark, data_dir, countries).of_weeks(weeks),
+        lambda: save(triage.store_patches(read_triage(spark, data_dir, countries)), f"{folder}/store_patches"),
     )
-    lookups = replace(load.lookups, stores=triage.patched_store_ids(load.lookups.stores, patches))
-    return Warehouse(spark, folder).apply(replace(load, lookups=lookups))
+    return Warehouse(spark, folder).apply(_patched(load, patches))
+
+
+def weekly_close(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Names = None, weeks: Names = None
+) -> DataFrame:
+    """Close weeks in one run: repair store IDs, load, check and export, and tell per country what stayed out.
+
+    Besides the tables of ``weekly_fact``, it writes ``closed_weeks``, ``stock_coverage``, ``null_counts``,
+    ``id_ranges``, ``unmapped_barcodes``, ``unmapped_stores``, ``store_patches`` and the CSV ``export``. A run
+    replaces only its countries and weeks in each. A failed check is reported and stops nothing.
+    """
+    load, triaged = concurrently(
+        spark,
+        lambda: Load.read(spark, data_dir, countries).of_weeks(weeks),
+        lambda: materialize(read_triage(spark, data_dir, countries)),
+    )
+    outcomes = triage.country_outcomes(read_input(spark, data_dir, "store_listing", countries), triaged)
+    closing = Closing(spark, output_folder(spark, out_dir, "weekly_close"), load.lookups.stores, outcomes)
+    closing.apply(_patched(load, triage.store_patches(triaged)))
+    return closing.summary
+
+
+def recover_rejected_rows(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fact_table: str | None = None,
+    rejects_table: str | None = None,
+    target_no: int = 2,
+) -> DataFrame:
+    """Move the sales and stock that were held back for want of a store from the rejects into the fact.
+
+    A store gets the ID that the master has for it, or else is onboarded, under ``onboarding``, and gets
+    its ID in target ``target_no``. The tables at ``fact_table`` and ``rejects_table`` are changed in place and
+    no feed is read; without them, ``weekly_fact`` is run first. Returns the changed rows of the fact.
+
+    Correct the listing as well: a later load of these weeks goes by it, and would reject the rows again.
+    """
+    if (fact_table is None) != (rejects_table is None):
+        raise ValueError("give both fact_table and rejects_table, or neither")
+    warehouse = Warehouse(spark, output_folder(spark, out_dir, "recover_rejected_rows"))
+
+    def open_tables() -> list[Table]:
+        if fact_table is None:
+            warehouse.apply(Load.read(spark, data_dir))
+            return [warehouse.fact, warehouse.rejects]
+        tables = [
+            replace(warehouse.fact, path=fact_table.rstrip("/")),
+            replace(warehouse.rejects, path=rejects_table.rstrip("/")),
+        ]
+        for table in tables:
+            if not table.exists():
+                raise FileNotFoundError(table.path)
+            table.divide()
+        return tables
+
+    def find_stores() -> DataFrame:
+        onboarded = onboard_stores_end_to_end(spark, data_dir, f"{warehouse.folder}/onboarding")
+        return materialize(
+            triage.offered_ids(read_triage(spark, data_dir), onboarded.where(F.col("target_no") == target_no))
+        )
+
+    tables, stores = concurrently(spark, open_tables, find_stores)
+    changed = Recovery(*tables).run(replace(read_lookups(spark, data_dir), stores=stores))
+    return changed.select(*FACT_KEY, "recovered_rows", "outcome", *FEED_MEASURES)
 
 
 def weekly_fact_from_files(
@@ -75,7 +144,7 @@ def weekly_fact_from_files(
     tables of ``weekly_fact``, the job lists ``unusable_files``, ``overlong_records`` and ``skipped_listings``.
     """
     folder = output_folder(spark, out_dir, "weekly_fact_from_files")
-    files = read_landed_files(spark, files_dir or data_dir)
+    files = read_landed_files(spark, files_dir or data_dir, [*ARCHIVE_KINDS, "listing"])
     unpacked, listings = concurrently(
         spark,
         lambda: materialize(archives.unpack_archives(files)),
@@ -102,7 +171,7 @@ def rolling_weekly_load(
     data_dir: str,
     out_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    countries: Sequence[str] | None = None,
+    countries: Names = None,
 ) -> DataFrame:
     """The scheduled run: load the weeks that lie three and two weeks before ``as_of``.
 
@@ -116,8 +185,12 @@ def rolling_weekly_load(
     fact = warehouse.apply(load)
 
     listing = read_input(spark, data_dir, "store_listing", countries)
-    silent = load_audits.weeks_without_sales(listing, warehouse.report("reconciliation", load).read(), weeks)
-    for country, week in save(silent, f"{folder}/weeks_without_sales/load={load.label}").collect():
+    silent = load_audits.weeks_without_sales(listing, warehouse.reconciliation.read(), weeks)
+    silences, in_weeks = Table.like(
+        silent, f"{folder}/weeks_without_sales", ["country"]
+    ), F.col("feed_week").isin(weeks)
+    silences.replace_rows(silent, in_weeks, load.has_country())
+    for country, week in silences.read().where(in_weeks & load.has_country()).collect():
         logger.warning("%s has no sales in reporting week %s", country, week)
 
     week_end = F.col("week_end")
@@ -162,15 +235,17 @@ def refresh_warehouse_from_feeds(
         lambda: warehouse.apply(Load.read(spark, data_dir).of_weeks(reporting_weeks(as_of))),
         lambda: open_stored_fact(spark, data_dir, folder),
     )
-    return merge_weeks(stored, fresh).all_rows().drop("is_changed")
+    return merge_weeks(stored, fresh, f"feeds-{as_of}").all_rows().drop("is_changed")
 
 
-def export_warehouse_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_warehouse_layout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, countries: Names = None, weeks: Names = None
+) -> DataFrame:
     """Export the weekly fact as CSV under the warehouse's own column names, for its bulk load.
 
     Replaces ``export``, which has one folder per week, and returns the rows as read back.
     """
-    load = Load.read(spark, data_dir)
+    load = Load.read(spark, data_dir, countries).of_weeks(weeks)
     dated = join_lookup(load.fact(), load.lookups.times, ["time_id"]).select(*WAREHOUSE_FACT, "week_end")
     path = f"{output_folder(spark, out_dir, 'export_warehouse_layout')}/export"
     return exports.export_csv(exports.to_headers(dated, WAREHOUSE_FACT), path, "week_end", exports.PLAIN_CSV)
@@ -194,3 +269,7 @@ def fact_preview(spark: SparkSession, data_dir: str, rows_per_week: int = 3) ->
     rank = F.row_number().over(Window.partitionBy("time_id").orderBy("product_id", "store_id"))
     ranked = Load.read(spark, data_dir).fact().select(*FACT_KEY, rank.alias("row_rank"), *FACT_MEASURES)
     return ranked.where(F.col("row_rank") <= rows_per_week)
+
+
+def _patched(load: Load, patches: DataFrame) -> Load:
+    return replace(load, lookups=replace(load.lookups, stores=triage.patched_store_ids(load.lookups.stores, patches)))

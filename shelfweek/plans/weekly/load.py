@@ -1,6 +1,5 @@
 """The weekly load: what it reads, and the tables it keeps."""
 
-import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -11,89 +10,70 @@ from pyspark.sql import functions as F
 
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
-from shelfweek.functions.keys import among, any_of, date_literal
-from shelfweek.functions.parsing import parse_date
-from shelfweek.functions.weeks import date_spellings, days_before, days_of
-from shelfweek.operators import conform, load_audits, sellout, snapshots
+from shelfweek.functions.keys import among, any_of
+from shelfweek.operators import conform, load_audits, periods, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, Feed
 from shelfweek.operators.dimensions import FactLookups
-from shelfweek.plans.readers import read_lookups
+from shelfweek.plans.readers import Names, read_lookups
 from shelfweek.schemas import BOOLEAN, DATE, FACT_KEY, FEED_MEASURES, LONG, TEXT, TOTAL, struct, types_of
 from shelfweek.sources.inputs import read_checked_input
 from shelfweek.sources.scratch import materialize, scratch_scope
 from shelfweek.sources.tables import Table
 
-_MAX_PUSHED_MONTHS = 16
-
 _BATCH = {"country": TEXT, "week_end": DATE}
 _PAIRED = {**_BATCH, "chain": TEXT, "store_name": TEXT, "barcode": TEXT, "found_in": TEXT}
 _MEASURES = dict.fromkeys(FEED_MEASURES, TOTAL)
 
 SELLOUT = struct(**_PAIRED, **dict.fromkeys(FACT_KEY, LONG), **_MEASURES)
-REPORTS = {
-    "quarantine": struct(**types_of(schemas.MALFORMED_ROWS), feed_rows=LONG),
-    "rejects": struct(**_PAIRED, reason=TEXT, **_MEASURES),
-    "reconciliation": struct(
-        **_BATCH, measure_name=TEXT, source_total=TOTAL, joined_total=TOTAL, difference=TOTAL, is_equal=BOOLEAN
-    ),
-}
+REJECTS = struct(**_PAIRED, reason=TEXT, **_MEASURES)
+QUARANTINE = struct(**types_of(schemas.MALFORMED_ROWS), feed_rows=LONG)
+RECONCILIATION = struct(
+    **_BATCH, measure_name=TEXT, source_total=TOTAL, joined_total=TOTAL, difference=TOTAL, is_equal=BOOLEAN
+)
 
 
 @dataclass(frozen=True)
 class Load:
     """The raw feeds and lookups of one load, its countries, and the dates its weeks may end on.
 
-    ``None`` stands for all countries and for any date.
+    ``None`` stands for all countries and for any date. With ``quarantines``, the load also files the
+    malformed rows of its weeks, and the rows without a readable date that landed in their time.
     """
 
     raw_sales: DataFrame
     raw_stock: DataFrame
     lookups: FactLookups
-    countries: Sequence[str] | None = None
+    countries: Names = None
     week_ends: Collection[date] | None = None
+    quarantines: bool = True
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None) -> "Load":
+    def read(cls, spark: SparkSession, data_dir: str, countries: Names = None) -> "Load":
         readers = [partial(read_checked_input, spark, data_dir, feed.table, countries) for feed in FEEDS]
         return cls(*concurrently(spark, *readers, partial(read_lookups, spark, data_dir, countries)), countries)
 
-    def of_weeks(self, weeks: Sequence[str] | None) -> "Load":
+    def of_weeks(self, weeks: Names) -> "Load":
         """Narrow the load to the sales weeks that end in the given ISO weeks."""
-        if weeks is None:
-            return self
-        if not weeks:
-            raise ValueError("weeks is empty; leave it out to load every week")
-        return replace(self, week_ends=[day for week in weeks for day in days_of(week)])
-
-    @property
-    def label(self) -> str:
-        """Return a folder name that is the same for every load of these weeks and countries."""
-        span = f"{min(self.week_ends)}_{max(self.week_ends)}" if self.week_ends else "all-weeks"
-        scope = [None if part is None else sorted(part) for part in (self.week_ends, self.countries)]
-        return f"{span}_{hashlib.sha256(repr(scope).encode()).hexdigest()[:8]}"
-
-    def screened(self, feed: Feed, with_undated: bool = False) -> DataFrame:
-        """Screen the rows of a feed that are dated within reach of the load's weeks.
-
-        ``with_undated`` adds the rows without a readable date that landed late enough to be of these
-        weeks. All conditions are put on raw columns, so that the scan can skip the feed's history.
-        """
-        raw = self.raw_sales if feed is SALES else self.raw_stock
+        return self if weeks is None else replace(self, week_ends=periods.week_ends_in(weeks))
+
+    def has_country(self) -> Column:
+        """Tell whether a row is of one of the load's countries."""
+        return F.lit(True) if self.countries is None else among(F.col("country"), self.countries)
+
+    def takes(self, feed: Feed) -> Column:
+        """Tell whether the load takes a raw row of one of its countries."""
         if self.week_ends is None:
-            return conform.screen(raw, feed)
-        days = days_before(self.week_ends, 0 if feed is SALES else snapshots.LOOKBACK_DAYS)
-        spellings = {spelling for day in days for spelling in date_spellings(day)}
-        worth_reading = _in_months_of(F.col(feed.period_text), spellings)
-        wanted = among(feed.date_text(feed.period), spellings)
-        if with_undated:
-            landed_since = F.col("landed_at") >= date_literal(min(days)).cast("timestamp_ntz")
-            worth_reading |= landed_since
-            wanted |= landed_since & parse_date(feed.date_text(feed.period)).isNull()
-        return conform.screen(raw.where(worth_reading & wanted), feed)
+            return F.lit(True)
+        is_dated = periods.bears_on(feed, self.week_ends)
+        return is_dated | periods.is_undated_around(feed, self.week_ends) if self.quarantines else is_dated
+
+    def screened(self, feed: Feed) -> DataFrame:
+        """Screen the rows that the load takes of a feed."""
+        return conform.screen((self.raw_sales if feed is SALES else self.raw_stock).where(self.takes(feed)), feed)
 
     def accepted(self) -> tuple[DataFrame, ...]:
         """Return the load's well-formed sales and stock."""
-        return tuple(conform.well_formed(self.screened(feed)) for feed in FEEDS)
+        return tuple(conform.well_formed(replace(self, quarantines=False).screened(feed)) for feed in FEEDS)
 
     def stacked(self) -> DataFrame:
         """Return the load's sales and chosen stock, stacked."""
@@ -106,22 +86,23 @@ class Load:
 
 
 class Warehouse:
-    """The tables that weekly loads keep in one folder.
+    """The tables that weekly loads keep in one folder. Loads may overlap; no table gets a row twice.
 
-    The ``sellout`` is replaced by week and country. The ``fact`` has no country, so each loaded week
-    is summed afresh from the sell-out of all countries; loading one country thus leaves the others'
-    figures in place. A load that stops is repaired by repeating it.
+    The ``sellout`` is replaced by week and country. The ``fact`` has no country, so each loaded week of
+    it and of the ``rejects`` is made afresh from the sell-out of all countries; loading one country
+    thus leaves the others' figures in place. A load that stops is repaired by repeating it.
     """
 
+    sellout_schema = SELLOUT
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"], rebalance=True)
-        self.sellout = Table(spark, f"{folder}/sellout", SELLOUT, ["week_end", "country"], rebalance=True)
-
-    def report(self, name: str, load: Load) -> Table:
-        """Return a load's part of one of the ``REPORTS``. Repeating the load replaces it."""
-        return Table(self.spark, f"{self.folder}/{name}/load={load.label}", REPORTS[name])
+        self.rejects = Table(spark, f"{folder}/rejects", REJECTS, ["week_end"], rebalance=True)
+        self.sellout = Table(spark, f"{folder}/sellout", self.sellout_schema, ["week_end", "country"], rebalance=True)
+        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE, ["country"])
+        self.reconciliation = Table(spark, f"{folder}/reconciliation", RECONCILIATION, ["country"])
 
     def apply(self, load: Load) -> DataFrame:
         """Replace the weeks for which the load has sales, and return their fact rows as stored.
@@ -129,43 +110,49 @@ class Warehouse:
         Each feed is read twice: to see what has arrived, and to join the rows that were chosen.
         """
         with scratch_scope(self.spark):
-            chain_weeks, (sales, stock) = concurrently(self.spark, partial(self._choose_stock, load), load.accepted)
-            weeks = sellout.with_time_id(chain_weeks.select("week_end"), load.lookups.times).distinct().collect()
-            is_loaded = among(F.col("time_id"), {week.time_id for week in weeks} - {None})
-            in_weeks = among(F.col("week_end"), [week.week_end for week in weeks])
-            in_load = in_weeks if load.countries is None else in_weeks & among(F.col("country"), load.countries)
-
-            paired = sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks)))
-            self.sellout.replace_partitions(sellout.with_fact_key(paired, load.lookups), covering=in_load)
-
-            stored = self.sellout.read()
-            joined = stored.where(in_load)
-            concurrently(
-                self.spark,
-                lambda: self.fact.replace_partitions(sellout.to_fact(stored.where(in_weeks)), covering=is_loaded),
-                lambda: self.report("rejects", load).write(sellout.rejects(joined)),
-                lambda: self.report("reconciliation", load).write(load_audits.reconcile(joined, chain_weeks)),
+            *arrived, accepted = concurrently(
+                self.spark, *[partial(_take_census, load, feed) for feed in FEEDS], load.accepted
             )
+            filing = [partial(self._file_malformed, load, arrived)] if load.quarantines else []
+            is_loaded, *_ = concurrently(self.spark, partial(self._replace_weeks, load, arrived, *accepted), *filing)
         return self.fact.read().where(is_loaded)
 
-    def _choose_stock(self, load: Load) -> DataFrame:
-        """Quarantine the load's malformed rows, and return ``choose_snapshots`` for the others."""
-        arrived = concurrently(self.spark, *[partial(_take_census, load, feed) for feed in FEEDS])
-        chain_weeks, _ = concurrently(
+    def quarantine_only(self, load: Load) -> None:
+        """File the load's malformed rows, and load nothing."""
+        with scratch_scope(self.spark):
+            self._file_malformed(load, concurrently(self.spark, *[partial(_take_census, load, feed) for feed in FEEDS]))
+
+    def write_checks(self, load: Load, joined: DataFrame, chain_weeks: DataFrame, in_weeks: Column) -> None:
+        """Record the checks on the sell-out rows that a load has just stored."""
+        self.reconciliation.replace_rows(load_audits.reconcile(joined, chain_weeks), in_weeks, load.has_country())
+
+    def _replace_weeks(self, load: Load, arrived: Sequence[DataFrame], sales: DataFrame, stock: DataFrame) -> Column:
+        chain_weeks = materialize(snapshots.choose_snapshots(*map(conform.well_formed, arrived)))
+        weeks, paired = concurrently(
             self.spark,
-            lambda: materialize(snapshots.choose_snapshots(*map(conform.well_formed, arrived))),
-            lambda: self.report("quarantine", load).write(conform.malformed(*arrived, keep=["feed_rows"])),
+            lambda: sellout.with_time_id(chain_weeks.select("week_end"), load.lookups.times).distinct().collect(),
+            lambda: sellout.with_fact_key(
+                sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks))), load.lookups
+            ),
         )
-        return chain_weeks
+        is_loaded = among(F.col("time_id"), {week.time_id for week in weeks} - {None})
+        in_weeks = among(F.col("week_end"), [week.week_end for week in weeks])
+        self.sellout.replace_partitions(paired, covering=in_weeks & load.has_country())
 
+        stored = self.sellout.read().where(in_weeks)
+        concurrently(
+            self.spark,
+            lambda: self.fact.replace_partitions(sellout.to_fact(stored), covering=is_loaded),
+            lambda: self.rejects.replace_partitions(sellout.rejects(stored), covering=in_weeks),
+            lambda: self.write_checks(load, stored.where(load.has_country()), chain_weeks, in_weeks),
+        )
+        return is_loaded
 
-def _in_months_of(period_text: Column, spellings: Collection[str]) -> Column:
-    """Return a loose condition that Parquet can check on its dictionaries. It is no use over a long span."""
-    endings = sorted({spelling[spelling.index("-") :] for spelling in spellings})
-    return any_of(map(period_text.endswith, endings)) if len(endings) <= _MAX_PUSHED_MONTHS else F.lit(True)
+    def _file_malformed(self, load: Load, arrived: Sequence[DataFrame]) -> None:
+        was_taken = any_of((F.col("feed") == feed.name) & load.takes(feed) for feed in FEEDS)
+        self.quarantine.replace_rows(conform.malformed(*arrived, keep=["feed_rows"]), was_taken, load.has_country())
 
 
 def _take_census(load: Load, feed: Feed) -> DataFrame:
     """In one pass over a feed, sum its well-formed rows per chain and keep its malformed rows whole."""
-    screened = load.screened(feed, with_undated=True)
-    return materialize(snapshots.per_chain(screened, feed, also_by=conform.VERDICT))
+    return materialize(snapshots.per_chain(load.screened(feed), feed, also_by=conform.VERDICT))

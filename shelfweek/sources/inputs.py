@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek.schemas import INPUT_TABLES
+from shelfweek.sources.storage import Location
 
 # Some countries' feeds come without the chain's own article code, and no job depends on it.
 OPTIONAL_COLUMNS = ("chain_code",)
@@ -49,6 +50,7 @@ def read_delivery(spark: SparkSession, data_dir: str, delivery_no: int) -> DataF
 
 def stream_input(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in ``<inbox>/<name>``, with that table's declared schema."""
+    Location(spark, f"{inbox}/{name}").create_folder()
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -45,15 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     that is known rather than guessed. It is removed when the enclosing ``scratch_scope`` ends or,
     outside of one, when the application does.
     """
-    spark = rows.sparkSession
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """Return an unused path in the shared folder that lasts as long as a table of ``materialize``."""
     parent = _scope_folder.get()
     if parent is None:
         folder = OwnFolder(spark, _new_path(spark, "scratch"))
         folder.remove_at_exit()
         parent = folder.path
-    path = f"{parent}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return f"{parent}/{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -1,13 +1,25 @@
 """The few file system calls that the DataFrame API lacks, for any file system Hadoop supports."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """A file, with its path from the folder that was listed."""
+
+    path: str
+    size: int
+    modified_ms: int
+
+
 class Location:
     """A file or folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -25,6 +37,26 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def files(self) -> Iterator[ListedFile]:
+        """List every file under this folder, at any depth and whatever its name."""
+        folders = [("", self._path)]
+        while folders:
+            prefix, folder = folders.pop()
+            for status in self._file_system.listStatus(folder):
+                path = status.getPath()
+                if status.isDirectory():
+                    folders.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield ListedFile(prefix + path.getName(), status.getLen(), status.getModificationTime())
+
+    def create_folder(self) -> None:
+        """Make this a folder, unless it is one."""
+        self._file_system.mkdirs(self._path)
+
+    def copy_to(self, target: "Location") -> None:
+        settings = self._file_system.getConf()
+        self._hadoop.FileUtil.copy(self._file_system, self._path, target._file_system, target._path, False, settings)
+
     def touch(self) -> None:
         """Create an empty marker file, and the folders above it."""
         self._file_system.create(self._path).close()
@@ -42,7 +74,7 @@ class OwnFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self._file_system.mkdirs(self._path)
+        self.create_folder()
         self.path = path
 
     def remove(self) -> None:

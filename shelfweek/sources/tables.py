@@ -1,18 +1,23 @@
 """The tables that jobs write: plain folders of Parquet or CSV files that any tool can read."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfweek.functions.keys import among
+from shelfweek.sources.scratch import materialize
 from shelfweek.sources.storage import Location, OwnFolder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,12 +47,52 @@ class Table:
         """Return the stored rows; a table that was never written is empty."""
         if not self.exists():
             return self._no_rows()
-        return self._scan(*self.schema.names)
+        rows = self.spark.read.load(self.path, self.file_format, self.schema, **self.options)
+        return self._with_countries(rows.select(*self.schema.names))
+
+    def read_folders(self, values: Iterable) -> DataFrame:
+        """Return the rows with these dates or numbers in the first partition column, without listing other folders."""
+        folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in values]
+        present = [folder for folder in folders if Location(self.spark, folder).exists()]
+        if not present:
+            return self._no_rows()
+        rows = self.spark.read.load(present, self.file_format, self.schema, basePath=self.path, **self.options)
+        return self._with_countries(rows.select(*self.schema.names))
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
+    @contextmanager
+    def superseding(self) -> Iterator[Self]:
+        """Give the block a table beside this one to write, and put that in this one's place afterwards.
+
+        The block may read this table, and a failure leaves it as it was. It is kept under ``<path>.versions``.
+        """
+        version = f"{self.path}.versions/{uuid.uuid4().hex}"
+        yield replace(self, path=f"{version}-new")
+        current, old, new = (Location(self.spark, path) for path in (self.path, f"{version}-old", f"{version}-new"))
+        try:
+            if current.exists():
+                current.move_to(old)
+            new.move_to(current)
+        finally:
+            if old.exists() and not current.exists():
+                old.move_to(current)
+
+    def divide(self) -> None:
+        """Bring a table that was written as plain files into its partition folders."""
+        if any(name.endswith(f".{self.file_format}") for name in Location(self.spark, self.path).children()):
+            with self.superseding() as divided:
+                divided.write(self.read())
+
+    def replace_rows(self, rows: DataFrame, covering: Column, within: Column) -> None:
+        """Replace the rows that satisfy ``covering`` by rewriting the partitions ``within``, which should be small."""
+        if self.exists():
+            others = self.read().where(within & ~covering.eqNullSafe(True))
+            rows = materialize(others.unionByName(rows.select(*self.schema.names)))
+        self.replace_partitions(rows, covering=within)
+
     def replace_partitions(self, rows: DataFrame, covering: Column | None = None) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others unwritten.
 
@@ -60,8 +105,7 @@ class Table:
             if Location(self.spark, file).exists():
                 self._empty_partition(folder=file.rsplit("/", 1)[0])
 
-    def _scan(self, *columns: str) -> DataFrame:
-        rows = self.spark.read.load(self.path, self.file_format, self.schema, **self.options).select(*columns)
+    def _with_countries(self, rows: DataFrame) -> DataFrame:
         # A folder name cannot tell empty text from null, and a country is never null.
         return rows.fillna({"country": ""}) if "country" in self.partition_by else rows
 
@@ -76,11 +120,20 @@ class Table:
         return self.spark.range(1).limit(0).selectExpr(*nulls)
 
     def _one_file_per_partition(self, condition: Column) -> list[str]:
-        if not self.exists():
+        """Find the partitions that satisfy a condition by their folder names, without opening a file."""
+        in_place = Table.read(self).inputFiles() if self.exists() else []
+        files = {file.rsplit("/", 1)[0]: file for file in map(unquote, in_place)}
+        if not files:
             return []
-        files = self._scan(*self.partition_by, "_metadata.file_path").where(condition).distinct()
-        one_each = files.groupBy(*self.partition_by).agg(F.min("file_path").alias("file_path"))
-        return [unquote(partition.file_path) for partition in one_each.select("file_path").collect()]
+        partitions = [
+            {"file": file, **dict(unquote(step).split("=", 1) for step in folder.split("/")[-len(self.partition_by) :])}
+            for folder, file in files.items()
+        ]
+        typed = {
+            name: F.nullif(name, F.lit(_NULL_PARTITION)).cast(self.schema[name].dataType) for name in self.partition_by
+        }
+        listed = self.spark.createDataFrame(pa.Table.from_pylist(partitions)).withColumns(typed)
+        return [partition.file for partition in self._with_countries(listed).where(condition).select("file").collect()]
 
     def _empty_partition(self, folder: str) -> None:
         no_rows = self._no_rows().drop(*self.partition_by)
@@ -104,25 +157,32 @@ class MergeTable(Table):
             rows = staged.unionByName(rows.join(partitions, list(self.partition_by), "left_anti"))
         return rows
 
-    def merge(self, new_partitions: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def merge(self, change: str, new_partitions: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace partitions by ``new_partitions(stored rows)`` and return these as they were staged.
 
-        They may have more columns than the table, such as what the merge did to each row. The
-        staged copy stays beside the table as the record of the merge.
+        They may have more columns than the table, such as what the merge did to each row. If a merge of
+        the same ``change`` had stopped, it is finished instead, and its rows are returned.
         """
+        stopped = [marker for marker in self._pending() if _change_of(marker) == change]
         self._complete_pending()
         rows = new_partitions(self.read())
-        marker, _ = self._stage(uuid.uuid4().hex, rows)
+        if stopped:
+            return self._staged(stopped[0], rows.schema)
+        marker, folder = self._stage(change, rows)
         self._publish(marker)
+        folder.remove_at_exit()
         return self._staged(marker, rows.schema)
 
-    def merge_once(self, change: str, new_partitions: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge unless a change of this name was merged before, and keep no staged copy."""
-        self._complete_pending()
+    def merge_once(
+        self, change: str, new_partitions: Callable[[DataFrame], DataFrame], covering: Column | None = None
+    ) -> None:
+        """Merge unless a change of this name was merged before. ``covering`` is that of ``replace_partitions``."""
+        for marker in self._pending():
+            self._publish(marker, covering if _change_of(marker) == change else None)
         if self._marker("done", change).exists():
             return
         marker, folder = self._stage(change, new_partitions(self.read()))
-        self._publish(marker)
+        self._publish(marker, covering)
         folder.remove()
 
     def create_once(self, rows: DataFrame) -> None:
@@ -141,9 +201,10 @@ class MergeTable(Table):
         self._marker("pending", marker).touch()
         return marker, folder
 
-    def _publish(self, marker: str) -> None:
-        self.replace_partitions(self._staged(marker, self.schema))
-        self._marker("pending", marker).move_to(self._marker("done", marker.rsplit("@", 1)[0]))
+    def _publish(self, marker: str, covering: Column | None = None) -> None:
+        self.replace_partitions(self._staged(marker, self.schema), covering)
+        done = self._marker("done", _change_of(marker))
+        self._marker("pending", marker).move_to(self._marker("done", marker) if done.exists() else done)
 
     def _complete_pending(self) -> None:
         for marker in self._pending():
@@ -159,9 +220,18 @@ class MergeTable(Table):
         return Location(self.spark, f"{self.path}.merges/{state}/{name}")
 
 
+def _change_of(marker: str) -> str:
+    return marker.rsplit("@", 1)[0]
+
+
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """Fetch the values of a column by which a table is divided. There are no more than it would have folders."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 def in_partitions_of(rows: DataFrame, column: str) -> Column:
-    """Return a condition that prunes a table to the partitions that ``rows`` fall into, of which there are few."""
-    return among(F.col(column), [value for (value,) in rows.select(column).distinct().collect()])
+    """Return a condition that prunes a table to the partitions that ``rows`` fall into."""
+    return among(F.col(column), distinct_values(rows, column))
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False) -> DataFrame:

@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from shelfweek.functions.measures import totals
 from shelfweek.operators import conform
 from shelfweek.operators.joins import join_lookup
-from shelfweek.schemas import DATE, INT, STOCK_MEASURES, TEXT, TOTAL, struct
+from shelfweek.schemas import DATE, LONG, STOCK_MEASURES, TEXT, TOTAL, struct
 from shelfweek.sources.scratch import materialize
 from shelfweek.sources.tables import MergeTable, in_partitions_of
 from shelfweek.streaming.maintainer import Maintainer
 
-# Chain names are free text and make poor folder names, so the table is divided by a hash of them.
-CHAIN_BUCKETS = 16
-
-_CHAIN = ("bucket", "country", "chain")
-_SNAPSHOT = (*_CHAIN, "snapshot_date")
-_KEY = {"country": TEXT, "chain": TEXT, "store_name": TEXT, "barcode": TEXT, "snapshot_date": DATE, "bucket": INT}
+_KEY = {**dict.fromkeys(("country", "chain", "store_name", "barcode"), TEXT), "snapshot_date": DATE, "chain_key": LONG}
 _CURRENT_STOCK = struct(**_KEY, **dict.fromkeys(STOCK_MEASURES, TOTAL))
 
 
@@ -30,26 +25,29 @@ class LatestStockMaintainer(Maintainer):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergeTable(spark, f"{folder}/current_stock", _CURRENT_STOCK, ["bucket"], rebalance=True)
+        self.table = MergeTable(spark, f"{folder}/current_stock", _CURRENT_STOCK, ["chain_key"], rebalance=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stock = conform.accepted_rows(stream, conform.STOCK).dropna(subset="chain").drop("sub_chain")
-        return stock.withColumn("bucket", F.pmod(F.hash("country", "chain"), F.lit(CHAIN_BUCKETS)))
+        # Chain names are free text and make poor folder names, so each chain's folder is named by a hash.
+        return stock.withColumn("chain_key", F.xxhash64("country", "chain"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge_once(f"batch-{batch_id}", lambda stored: _changed_buckets(stored, batch))
+        self.table.merge_once(f"batch-{batch_id}", lambda stored: _changed_chains(stored, materialize(batch)))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read().drop("chain_key")
 
 
-def _changed_buckets(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-    newest_arrival = F.max(F.when(F.col("is_new"), F.col("snapshot_date")))
-    newest = F.max("snapshot_date")
+def _changed_chains(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Return the new rows of the chains that the batch changes. Of its other chains only the date is read."""
+    rows = stored.where(in_partitions_of(batch, "chain_key")).withColumn("is_new", F.lit(False))
+    rows = rows.unionByName(batch.withColumn("is_new", F.lit(True)))
+    newest, newest_arrival = F.max("snapshot_date"), F.max(F.when(F.col("is_new"), F.col("snapshot_date")))
+    chain = ("chain_key", "country", "chain")
     current = materialize(
-        rows.groupBy(*_CHAIN).agg(newest.alias("snapshot_date"), (newest_arrival == newest).alias("is_changed"))
+        rows.groupBy(*chain).agg(newest.alias("snapshot_date"), (newest_arrival == newest).alias("is_changed"))
     )
-    is_touched = in_partitions_of(current.where("is_changed"), "bucket")
-    kept = join_lookup(rows.where(is_touched), current, _SNAPSHOT, "left_semi")
+    is_changed = in_partitions_of(current.where("is_changed"), "chain_key")
+    kept = join_lookup(rows.where(is_changed), current, [*chain, "snapshot_date"], "left_semi")
     return kept.groupBy(*_KEY).agg(*totals(STOCK_MEASURES))

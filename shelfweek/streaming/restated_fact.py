@@ -1,51 +1,84 @@
 """The fact, kept current while re-deliveries arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from shelfweek.concurrency import concurrently
+from shelfweek.functions.keys import among
+from shelfweek.functions.measures import restated_level
 from shelfweek.operators import restate
 from shelfweek.operators.joins import join_lookup
-from shelfweek.schemas import FACT, FACT_KEY, FACT_MEASURES, FACT_VERSIONS, INT, struct, types_of
+from shelfweek.schemas import FACT, FACT_FLOWS, FACT_KEY, FACT_LEVELS, FACT_MEASURES, INT, struct, types_of
 from shelfweek.sources.scratch import materialize
-from shelfweek.sources.tables import MergeTable, in_partitions_of
+from shelfweek.sources.tables import MergeTable, distinct_values, in_partitions_of
 from shelfweek.streaming.maintainer import Journal, Maintainer
 
-_DELIVERED = struct(**types_of(FACT_VERSIONS, ("delivery_no", *FACT.names)))
-_RESTATED = struct(**types_of(FACT, FACT_KEY), last_delivery_no=INT, **types_of(FACT, FACT_MEASURES))
+_LEVELS = struct(**types_of(FACT, FACT_LEVELS))
+_RESTATED = struct(
+    **types_of(FACT, FACT_KEY),
+    last_delivery_no=INT,
+    **types_of(FACT, FACT_MEASURES),
+    delivered_levels=_LEVELS,
+    earlier_levels=_LEVELS,
+)
 
 
 class RestatedFactMaintainer(Maintainer):
-    """Keeps the delivered rows, and upserts into the fact the keys that a batch holds.
+    """Upserts into the fact the keys that a batch holds, from their stored rows and the batch alone.
 
     A delivery may be spread over batches, and its parts must be summed before the rules apply: two
-    stock rows that cancel keep the old stock. The stored fact alone has forgotten that old stock,
-    so a key is restated from all its deliveries, which also makes their order of arrival irrelevant.
+    stock rows that cancel keep the old stock. So each key also stores the levels that its last delivery
+    has sent so far, and those that held before it. The journal of deliveries is read only for a week in
+    which a row comes out of turn, after a later delivery of its key.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.fact = MergeTable(spark, f"{folder}/fact", _RESTATED, ["time_id"], rebalance=True)
-        self.deliveries = Journal(spark, f"{folder}/deliveries", _DELIVERED, ["time_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=FACT_KEY).select(*_DELIVERED.names)
+        self.deliveries = Journal(spark, f"{folder}/deliveries", struct(delivery_no=INT, **types_of(FACT)), ["time_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys, _ = concurrently(
-            self.spark,
-            lambda: materialize(batch.select(*FACT_KEY).distinct()),
-            lambda: self.deliveries.add(batch, batch_id),
+        sums = materialize(restate.collapse(batch, restate.FACT, per=["delivery_no"]))
+        self.deliveries.add(sums, batch_id)
+        self.fact.merge_once(f"batch-{batch_id}", lambda stored: self._upserted(stored, sums, batch_id))
+
+    def read(self) -> DataFrame:
+        return self.fact.read().drop("delivered_levels", "earlier_levels")
+
+    def _upserted(self, stored: DataFrame, sums: DataFrame, batch_id: int) -> DataFrame:
+        stored = stored.where(in_partitions_of(sums, "time_id"))
+        keys = sums.select(*FACT_KEY, "delivery_no")
+        out_of_turn = join_lookup(stored, keys, FACT_KEY, "inner").where(
+            F.col("delivery_no") < F.col("last_delivery_no")
         )
-        same_weeks = in_partitions_of(keys, "time_id")
-        replayed = restate.replay(self.deliveries.read().where(same_weeks), restate.FACT)
-        # Spark moves this join below the replay's shuffles when the keys are few enough to broadcast.
-        restated = join_lookup(replayed, keys, FACT_KEY, "left_semi")
+        replayed_weeks = distinct_values(out_of_turn, "time_id")
 
-        def upserted(stored: DataFrame) -> DataFrame:
-            other_keys = join_lookup(stored.where(same_weeks), keys, FACT_KEY, "left_anti")
-            return other_keys.unionByName(restated)
+        journal = self.deliveries.read_folders(replayed_weeks).where(F.col("batch_id") < batch_id).drop("batch_id")
+        in_turn = join_lookup(stored.where(~among(F.col("time_id"), replayed_weeks)), keys, FACT_KEY, "left_semi")
+        history = _as_deliveries(in_turn).unionByName(join_lookup(journal, keys, FACT_KEY, "left_semi"))
+        return join_lookup(stored, keys, FACT_KEY, "left_anti").unionByName(_folded(history.unionByName(sums)))
 
-        self.fact.merge_once(f"batch-{batch_id}", upserted)
 
-    def read(self) -> DataFrame:
-        return self.fact.read()
+def _as_deliveries(stored: DataFrame) -> DataFrame:
+    """Turn each stored row into two deliveries that have the same effect as all that led to it."""
+    last = F.col("last_delivery_no")
+    earlier = F.struct(
+        (last - 1).alias("delivery_no"), *FACT_FLOWS, *[f"earlier_levels.{name}" for name in FACT_LEVELS]
+    )
+    latest = F.struct(last.alias("delivery_no"), *FACT_FLOWS, *[f"delivered_levels.{name}" for name in FACT_LEVELS])
+    return stored.select(*FACT_KEY, F.inline(F.array(earlier, latest)))
+
+
+def _folded(deliveries: DataFrame) -> DataFrame:
+    """Return the row to store for each key."""
+    number, last = F.col("delivery_no"), F.col("last_delivery_no")
+    earlier = [F.max_by(name, F.when((number < last) & (F.col(name) != 0), number)).alias(name) for name in FACT_LEVELS]
+    levels = {name: restated_level(F.col("earlier_levels")[name], F.col(name)) for name in FACT_LEVELS}
+    return (
+        restate.collapse(deliveries, restate.FACT, per=["delivery_no"])
+        .withColumn("last_delivery_no", F.max(number).over(Window.partitionBy(*FACT_KEY)))
+        .groupBy(*FACT_KEY, last)
+        .agg(
+            *[F.max_by(name, number).alias(name) for name in FACT_MEASURES], F.struct(*earlier).alias("earlier_levels")
+        )
+        .withColumns({"delivered_levels": F.struct(*FACT_LEVELS), **levels})
+    )

@@ -1,31 +1,31 @@
 """The weekly fact, kept current while sales and stock arrive in any order."""
 
-from collections.abc import Collection
 from dataclasses import replace
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
-from shelfweek.functions.keys import among
-from shelfweek.functions.weeks import days_before, monday_of
+from shelfweek.functions.keys import all_present, among
+from shelfweek.functions.measures import total, totals, zeros
+from shelfweek.functions.weeks import monday_of
 from shelfweek.operators import conform, sellout, snapshots
-from shelfweek.operators.conform import SALES, STOCK, Feed
+from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
 from shelfweek.operators.dimensions import FactLookups
 from shelfweek.operators.joins import join_lookup, measured
-from shelfweek.schemas import DATE, FEED_MEASURES, QUANTITY, TEXT, struct
-from shelfweek.sources.tables import Table
+from shelfweek.schemas import DATE, FACT_KEY, FEED_MEASURES, LONG, QUANTITY, STOCK_MEASURES, TEXT, struct, types_of
+from shelfweek.sources.scratch import materialize
+from shelfweek.sources.tables import MergeTable, distinct_values, in_partitions_of
 from shelfweek.streaming.maintainer import Journal, Maintainer
 
-_ARRIVALS = struct(
-    **dict.fromkeys(("feed", "country", "chain", "sub_chain", "store_name", "barcode"), TEXT),
-    **dict.fromkeys(FEED_MEASURES, QUANTITY),
+_FACT = struct(**types_of(schemas.FACT), feed_rows=LONG)
+_CHAIN_DAY = {"feed": TEXT, "country": TEXT, "chain": TEXT, "day": DATE}
+_STOCK = struct(
+    **dict.fromkeys(("country", "chain", "store_name", "barcode"), TEXT),
+    **dict.fromkeys(STOCK_MEASURES, QUANTITY),
     day=DATE,
     monday=DATE,
-    bad_column=TEXT,
-    raw_row=schemas.MALFORMED_ROWS,
 )
 
 
@@ -35,60 +35,91 @@ def both_feeds(raw_sales: DataFrame, raw_stock: DataFrame) -> DataFrame:
 
 
 class WeeklyFactMaintainer(Maintainer):
-    """Files the accepted rows of ``both_feeds`` by calendar week and rebuilds the weeks they can affect.
+    """Adds to the fact the difference that each batch of ``both_feeds`` makes.
 
-    Adding a batch to the fact would not do, because a later snapshot displaces the whole earlier
-    one and a chain's first sale makes its older stock count.
+    Sales, and stock of a snapshot that stands for a week already, simply add up. But a later snapshot
+    displaces an earlier one, and a chain's first sale makes its older stock count. A small table of the days
+    that each chain has sent shows when a batch changes such a choice, and only then are the stored rows of
+    those snapshots read, to be added or taken away. A fact row goes when its count of ``feed_rows`` is 0.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookups: FactLookups):
         super().__init__(spark, folder)
         self.lookups = replace(lookups, stores=measured(lookups.stores))
-        self.fact = Table(spark, f"{folder}/fact", schemas.FACT, ["time_id"], rebalance=True)
-        self.arrivals = Journal(spark, f"{folder}/arrivals", _ARRIVALS, ["monday"])
+        self.fact = MergeTable(spark, f"{folder}/fact", _FACT, ["time_id"], rebalance=True)
+        self.chain_days = MergeTable(spark, f"{folder}/chain_days", struct(**_CHAIN_DAY, batch_id=LONG), ["feed"])
+        self.stock = Journal(spark, f"{folder}/stock", _STOCK, ["monday"])
         self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.MALFORMED_ROWS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrivals.add(batch, batch_id)
-        arrivals = self.arrivals.read()
-        arrived = arrivals.where(F.col("batch_id") == batch_id)
-        is_filed = F.col("monday").isNotNull()
-        concurrently(
+        screened = materialize(batch)
+        arrived = conform.well_formed(screened).withColumn("batch_id", F.lit(batch_id))
+        choices, *_ = concurrently(
             self.spark,
-            lambda: self._rebuild(arrivals, self._weeks_in_reach(arrived.where(is_filed))),
-            lambda: self.quarantine.add(conform.malformed(arrived.where(~is_filed)), batch_id),
+            lambda: self._choose_snapshots(arrived, batch_id),
+            lambda: self.stock.add(arrived.where(F.col("feed") == STOCK.name), batch_id),
+            lambda: self.quarantine.add(conform.malformed(screened), batch_id),
         )
+        changes = materialize(self._changes(arrived, choices, batch_id))
+        is_touched = in_partitions_of(changes, "time_id")
+
+        def added(stored: DataFrame) -> DataFrame:
+            per_key = stored.where(is_touched).unionByName(changes, allowMissingColumns=True).groupBy(*FACT_KEY)
+            summed = per_key.agg(*totals(schemas.FACT_MEASURES), F.sum("feed_rows").alias("feed_rows"))
+            return summed.where(F.col("feed_rows") > 0)
+
+        self.fact.merge_once(f"batch-{batch_id}", added, covering=is_touched)
 
     def read(self) -> DataFrame:
-        return self.fact.read()
+        return self.fact.read().drop("feed_rows")
 
-    def _rebuild(self, arrivals: DataFrame, time_ids: dict[date, int]) -> None:
-        if not time_ids:
-            return
-        sales = _of_feed(arrivals.where(_dated(time_ids)), SALES)
-        stock = _of_feed(arrivals.where(_dated(days_before(time_ids, snapshots.LOOKBACK_DAYS))), STOCK)
-        stacked = sellout.stack_sides(sales, snapshots.stock_asof(sales, stock))
-        rebuilt = sellout.to_fact(sellout.with_fact_key(stacked, self.lookups))
-        self.fact.replace_partitions(rebuilt, covering=among(F.col("time_id"), time_ids.values()))
+    def _choose_snapshots(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Return the snapshots that stood for a week ``before`` the batch or do so ``after`` it, each 0 or 1."""
 
-    def _weeks_in_reach(self, arrived: DataFrame) -> dict[date, int]:
-        """Return the time ID of each calendar date on which a week that these rows bear on could end."""
-        reach = F.when(F.col("feed") == STOCK.name, snapshots.LOOKBACK_DAYS).otherwise(0)
-        week_ends = F.explode(F.sequence("day", F.date_add("day", reach))).alias("week_end")
-        days = arrived.select("feed", "day").distinct().select(week_ends)
-        return dict(join_lookup(days, self.lookups.times, ["week_end"], "inner").distinct().collect())
+        def first_batches(stored: DataFrame) -> DataFrame:
+            both = stored.unionByName(arrived.select(*stored.columns))
+            return both.groupBy(*_CHAIN_DAY).agg(F.min("batch_id").alias("batch_id"))
 
+        self.chain_days.merge_once(f"batch-{batch_id}", first_batches)
+        sent = self.chain_days.read()
+        before = _chosen(sent.where(F.col("batch_id") < batch_id)).withColumn("is_after", F.lit(False))
+        choices = before.union(_chosen(sent).withColumn("is_after", F.lit(True))).groupBy(*snapshots.CHOICE)
+        return materialize(
+            choices.agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))
+        )
 
-def _as_arrivals(raw: DataFrame, feed: Feed) -> DataFrame:
-    screened = conform.screen(raw, feed).withColumnRenamed(feed.period, "day")
-    monday = F.when(F.col("bad_column").isNull(), F.trunc("day", "week"))
-    return screened.withColumns({"feed": F.lit(feed.name), "monday": monday})
+    def _changes(self, arrived: DataFrame, choices: DataFrame, batch_id: int) -> DataFrame:
+        """Return what the batch adds to each fact key. It is negative where a snapshot is displaced."""
+        days = distinct_values(choices.where(F.col("before") != F.col("after")), "snapshot_date")
+        is_earlier = F.col("batch_id") < batch_id
+        earlier = self.stock.read_folders(set(map(monday_of, days))).where(among(F.col("day"), days) & is_earlier)
+        stock = earlier.unionByName(arrived.where(F.col("feed") == STOCK.name).select(*earlier.columns))
 
+        # Wrapped in a struct, a null chain equals itself.
+        snapshot = F.struct("country", "chain", "day").alias("snapshot")
+        uses = choices.withColumnRenamed("snapshot_date", "day").select(snapshot, "week_end", "before", "after")
+        stock = join_lookup(stock.select("*", snapshot), uses, ["snapshot"], "inner")
+        stock = stock.withColumn("sign", F.col("after") - F.when(is_earlier, F.col("before")).otherwise(0))
+        sales = arrived.where(F.col("feed") == SALES.name).withColumns({"week_end": F.col("day"), "sign": F.lit(1)})
 
-def _of_feed(arrivals: DataFrame, feed: Feed) -> DataFrame:
-    rows = arrivals.where(F.col("feed") == feed.name).withColumnRenamed("day", feed.period)
-    return rows.select("country", feed.period, "chain", "sub_chain", "store_name", "barcode", *feed.measures)
+        sign = F.col("sign")
+        signed = sellout.without_undefined_barcodes(sales.unionByName(stock, allowMissingColumns=True).where(sign != 0))
+        amounts = [total(F.when(sign > 0, F.col(name)).otherwise(-F.col(name))).alias(name) for name in FEED_MEASURES]
+        keyed = sellout.with_fact_key(signed, self.lookups).where(all_present(FACT_KEY))
+        return keyed.groupBy(*FACT_KEY).agg(*amounts, F.sum(sign).alias("feed_rows"))
 
 
-def _dated(days: Collection[date]) -> Column:
-    return among(F.col("monday"), set(map(monday_of, days))) & among(F.col("day"), days)
+def _as_arrivals(raw: DataFrame, feed: Feed) -> DataFrame:
+    screened = conform.screen(raw, feed).withColumnRenamed(feed.period, "day")
+    return screened.withColumns({"feed": F.lit(feed.name), "monday": F.trunc("day", "week")})
+
+
+def _chosen(chain_days: DataFrame) -> DataFrame:
+    """Choose the snapshots, which takes only the days that the chains have sent and none of their amounts."""
+    sides = [
+        chain_days.where(F.col("feed") == feed.name)
+        .select("country", "chain", F.col("day").alias(feed.period))
+        .withColumns({"feed_rows": F.lit(1), **zeros(feed.measures)})
+        for feed in FEEDS
+    ]
+    return snapshots.choose_snapshots(*sides).select(*snapshots.CHOICE).dropna(subset="snapshot_date")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfweek.functions.measures import total, totals
 from shelfweek.operators import conform, sellout
@@ -13,56 +12,37 @@ from shelfweek.streaming.maintainer import Maintainer
 
 # A row that lands more than this many days after its week has missed the week's first load.
 LATE_AFTER_DAYS = 14
-# Every state partition writes files in every batch, and the state is far smaller than a shuffle of the feed.
-MAX_STATE_PARTITIONS = 16
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _KEY = {"country": TEXT, "week_end": DATE, "chain": TEXT, "barcode": TEXT}
 _TOTALS = struct(**_KEY, sales_rows=LONG, sold_units=TOTAL, sold_amount=TOTAL, late_rows=LONG, late_units=TOTAL)
 
 
 class WeeklySalesMaintainer(Maintainer):
-    """Sums the raw sales stream in Spark's state store and upserts the totals that each batch changes.
-
-    The state has one row per week, chain and barcode, whatever the number of stores.
-    """
-
-    output_mode = "update"
+    """Adds each batch of the raw sales stream to the stored totals of the weeks it touches. The table is the state."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = MergeTable(spark, f"{folder}/weekly_sales", _TOTALS, ["week_end"], rebalance=True)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with few state partitions. A query takes their number from the session as it starts."""
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sales = sellout.without_undefined_barcodes(conform.accepted_rows(stream, conform.SALES, keep=["landed_at"]))
-        is_late = F.datediff(F.col("landed_at").cast("date"), "week_end") > LATE_AFTER_DAYS
-        return sales.groupBy(*_KEY).agg(
-            F.count("*").alias("sales_rows"),
-            *totals(SALES_MEASURES),
-            F.count_if(is_late).alias("late_rows"),
-            total(F.when(is_late, F.col("sold_units"))).alias("late_units"),
-        )
+        return sellout.without_undefined_barcodes(conform.accepted_rows(stream, conform.SALES, keep=["landed_at"]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        is_touched = in_partitions_of(changed, "week_end")
-        # As a struct, a key with a null chain or barcode equals itself.
-        key = F.struct(*_KEY).alias("key")
+        is_late = F.datediff(F.col("landed_at").cast("date"), "week_end") > LATE_AFTER_DAYS
+        sums = materialize(
+            batch.groupBy(*_KEY).agg(
+                F.count("*").alias("sales_rows"),
+                *totals(SALES_MEASURES),
+                F.count_if(is_late).alias("late_rows"),
+                total(F.when(is_late, F.col("sold_units"))).alias("late_units"),
+            )
+        )
 
-        def upserted(stored: DataFrame) -> DataFrame:
-            same_weeks = stored.where(is_touched).select("*", key)
-            return same_weeks.join(changed.select(key), "key", "left_anti").drop("key").unionByName(changed)
+        def added(stored: DataFrame) -> DataFrame:
+            per_key = stored.where(in_partitions_of(sums, "week_end")).unionByName(sums).groupBy(*_KEY)
+            return per_key.agg(*[F.sum(name).alias(name) for name in _TOTALS.names if name not in _KEY])
 
-        self.table.merge_once(f"batch-{batch_id}", upserted)
+        self.table.merge_once(f"batch-{batch_id}", added)
 
     def read(self) -> DataFrame:
         return self.table.read()
