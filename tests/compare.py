@@ -6,19 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from shelfweek.schemas import INPUT_TABLES
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Return an in-process DuckDB connection with a view of each input table in the folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

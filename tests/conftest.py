@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfweek.session import get_session
+from tests.builders import write_tables
 from tests.plans import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.compare")
@@ -24,14 +25,26 @@ def spark():
     return session
 
 
+def sample_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on the tables that are given as lists of rows."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path, **tables))
 
 
 @pytest.fixture

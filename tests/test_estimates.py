@@ -155,6 +155,22 @@ def test_orders_top_up_current_shelves_to_the_forecast(spark, tmp_path):
     ]
 
 
+def test_orders_follow_corrections_round_up_and_distrust_a_missing_snapshot(run):
+    # Stores 2 and 3 are chains of their own: one sent no stock in the last week, and one never has.
+    rows = [
+        delivered(int(number == 9), week(number), store_id=store, sold_units=10, store_units=held)
+        for number in range(10)
+        for store, held in [(1, 19.7), (2, 0 if number == 9 else 15), (3, 0), (4, 20)]
+    ]
+    master = [mastered(store, "code", chain_id=chain) for store, chain in [(1, 1), (2, 2), (3, 3), (4, 1)]]
+    orders = run(jobs.replenishment_orders, fact_versions=rows, store_master=master)
+    assert rows_of(orders, "store_id", "week_end", "stock_week", "order_units") == [
+        (1, week(9), week(9), 1),
+        (2, week(9), week(8), 5),
+        (3, week(9), None, None),
+    ]
+
+
 def test_stockout_risk_ranks_the_held_out_weeks(spark, small_dir, tmp_path):
     rows = jobs.stockout_risk(spark, small_dir, str(tmp_path))
     expected = exact(
@@ -242,7 +258,7 @@ def test_stock_gaps_are_filled_from_the_shelf_or_else_from_usual_cover(spark, tm
     )
     assert estimates == [
         ("North", "A", week(1), "shelf_history", pytest.approx(10, rel=0.05)),
-        ("North", "Silent", WEEK_END, "country_cover", pytest.approx(20, rel=0.05)),
+        ("North", "Silent", WEEK_END, "usual_cover", pytest.approx(20, rel=0.05)),
         ("South", "A", WEEK_END, "none", None),
     ]
 

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfweek import layouts
 from shelfweek.plans import statements
@@ -75,7 +76,6 @@ def test_a_large_export_comes_back_exactly_as_it_was_written(spark, tmp_path):
 
 def test_any_text_is_split_as_the_csv_module_does_wherever_its_blocks_end(spark, tmp_path, monkeypatch, as_if_large):
     monkeypatch.setattr(archives, "BLOCK_CHARACTERS", 7)
-    monkeypatch.setattr(archives, "LARGE_ARCHIVE_BYTES", 200)
     generator = random.Random(11)
     texts = ["".join(generator.choices('aañ ;;""\n\r\0\x85', k=generator.randint(0, 80))) for _ in range(500)]
     files = [landed(file_id, "sales", export(SALES_HEADER, text)) for file_id, text in enumerate(texts)]
@@ -268,6 +268,22 @@ def test_a_folder_that_is_not_divided_by_kind_holds_the_kind_asked_for(spark, tm
     assert rows_of(jobs.read_workbook_cells(spark, str(tmp_path)), "cell_text") == [("cell",)]
 
 
+def test_empty_and_hidden_files_of_a_folder_are_not_lost(spark, tmp_path):
+    folder, sound = tmp_path / "in", export(SALES_HEADER, "w;A")
+    for name, payload in {"ok.zip": sound, "empty.zip": b"", "_retry.zip": sound, ".late/a.zip": sound}.items():
+        (folder / "sales/North" / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "sales/North" / name).write_bytes(payload)
+    audit = jobs.landed_file_audit(spark, str(folder))
+    assert rows_of(audit, "country", "status") == [("North", "no_payload"), *[("North", "ok")] * 3]
+    assert jobs.ingest_sales_archives(spark, str(folder), str(tmp_path / "out")).count() == 3
+    assert stored(spark, tmp_path / "out/unusable_files", "file_name", "problem") == [("empty.zip", "no_payload")]
+
+
+def test_a_flat_folder_is_refused_by_a_job_that_needs_two_kinds(spark, tmp_path):
+    with pytest.raises(ValueError, match="a folder for each kind of file: report_old, report_new"):
+        restate_report_workbooks(spark, str(tmp_path))
+
+
 def test_the_sample_archives_agree_with_reading_them_one_by_one(spark, small_dir):
     expected = []
     for file in pq.read_table(f"{small_dir}/landed_files.parquet", filters=[("file_kind", "=", "stock")]).to_pylist():

@@ -3,13 +3,31 @@
 from functools import reduce
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from shelfweek.operators import restate
+from shelfweek.layouts import REPORT_SHEET
+from shelfweek.operators import joins, restate
 from shelfweek.plans.restatement import jobs
+from shelfweek.plans.weekly.jobs import export_warehouse_layout
+from shelfweek.sources.storage import Location
 from shelfweek.sources.tables import MergeTable
-from tests.builders import arrow_table, data_files, delivered, frame, rows_of, stored, time_id, week, write_tables
+from tests.builders import (
+    arrow_table,
+    data_files,
+    delivered,
+    frame,
+    listed,
+    product,
+    rows_of,
+    sale,
+    stored,
+    time_id,
+    week,
+    write_tables,
+)
 from tests.faults import stop_at
 
 RULES = restate.Rules(key=("product_id",), flows=("sold_units",), levels=("store_units",))
@@ -92,10 +110,10 @@ def test_an_upsert_rewrites_only_its_weeks_and_finishes_after_a_stop(spark, tmp_
         jobs.upsert_fact_table(spark, data_dir, str(out))
     untouched = data_files(out / f"stored_fact/time_id={time_id(week(0))}")
 
-    for _ in range(2):
+    for changes in ((1, 1), (0, 0)):
         report = jobs.upsert_fact_table(spark, data_dir, str(out))
         assert rows_of(report, "fact_rows", "sold_units", "total_units") == [(1, 5, 9), (2, 7, 9)]
-    assert rows_of(report, "inserted", "updated") == [(0, 0), (0, 0)]
+        assert rows_of(report, "inserted", "updated") == [(0, 0), changes]
     assert data_files(out / f"stored_fact/time_id={time_id(week(0))}") == untouched != set()
 
 
@@ -132,3 +150,88 @@ def test_the_wide_inventory_table_tells_a_group_named_all_from_the_total(spark,
     wide = spark.read.parquet(str(tmp_path / "out/inventory_pivot"))
     assert wide.columns == ["group_label", "is_total", "3", "10", "All"]
     assert rows_of(wide) == [("All", False, None, 1, 1), ("All", True, 4, 1, 5), ("Group A", False, 4, None, 4)]
+
+
+def test_an_export_is_restated_onto_the_last_result_and_a_failure_keeps_that(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        fact_versions=[delivered(0, sold_units=5, store_units=9, currency_id=3), delivered(0, store_id=None)],
+        sellout_feed=[sale("2"), sale("4", barcode="2")],
+        store_listing=[listed(1)],
+        product_dim=[product(1), product(2)],
+    )
+    out, columns = tmp_path / "out", ("ProPstID", "MonID", "SoutCantDesp", "SoutCantExist")
+    export_warehouse_layout(spark, data_dir, str(tmp_path))
+    first = jobs.restate_warehouse_export(spark, data_dir, str(out), new_table=str(tmp_path / "export"))
+    assert rows_of(first, *columns) == [(1, 3, 2, 9), (2, None, 4, 0)]
+    assert stored(spark, out / "keyless_rows", "version") == [("old",)]
+
+    again = (spark, data_dir, str(out), str(out / "restated_fact"), str(tmp_path / "export"))
+    with stop_at(Location, "move_to", lambda source, _: source.uri().endswith("-new")):
+        jobs.restate_warehouse_export(*again)
+    assert stored(spark, out / "restated_fact", *columns) == [(1, 3, 2, 9), (2, None, 4, 0)]
+    assert rows_of(jobs.restate_warehouse_export(*again), *columns) == [(1, 3, 2, 9), (2, None, 4, 0)]
+
+    (tmp_path / "short.csv").write_text("ProPstID,SucID,TmpID\n1,1,1\n")
+    with pytest.raises(ValueError, match="lacks required columns: sold_units"):
+        jobs.restate_warehouse_export(spark, data_dir, new_table=str(tmp_path / "short.csv"))
+
+
+def test_any_two_reports_are_restated_under_either_naming(spark, tmp_path):
+    old = arrow_table("channel_report", [reported("old", barcode="078", sold_units=5, stock_units=9, brand="Acme")])
+    pq.write_table(old.drop_columns("edition").rename_columns(REPORT_SHEET), tmp_path / "old")
+    pq.write_table(arrow_table("channel_report", [reported("any", sold_units=7)]), tmp_path / "new")
+    result = jobs.restate_warehouse_export(spark, str(tmp_path), None, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert rows_of(result, "MrcNombre", "Sellout unidades", "Inventario Unidades") == [("Acme", 7, 9)]
+
+
+def test_the_change_log_tells_a_withdrawn_sale_from_stock_that_was_not_resent(run):
+    rows = [
+        delivered(0, sold_units=5, store_units=9, dc_units=1, total_units=3), delivered(1, product_id=2, sold_units=1)
+    ]
+    rows += [delivered(1, dc_units=4, total_units=1), delivered(1, total_units=2)]
+    assert rows_of(run(jobs.restatement_change_log, fact_versions=rows).drop("product_id", "store_id", "time_id")) == [
+        ("dc_units", 1, 4, -3, 4, "replaced"),
+        ("sold_units", 5, 0, 5, 0, "replaced"),
+        ("store_units", 9, 0, 9, 9, "kept_old"),
+    ]
+
+
+def test_the_impact_of_a_delivery_is_measured_against_the_state_before_it(run):
+    rows = [delivered(0, product_id=key, sold_units=5, total_units=9) for key in (1, 2)]
+    rows += [delivered(1, product_id=key, sold_units=sold) for key, sold in [(1, 5), (2, 3), (3, 10)]]
+    assert rows_of(run(jobs.restatement_impact, fact_versions=rows).drop("time_id", "sold_amount_change")) == [
+        (0, 2, 0, 0, 10, 18),
+        (1, 1, 1, 1, 8, 0),
+    ]
+
+
+def test_each_new_report_row_is_set_against_each_old_one(run):
+    rows = [reported("old", stock_units=4), reported("old", barcode="078"), reported("old", barcode="9", stock_units=1)]
+    rows += [
+        reported("new", stock_units=0),
+        reported("new", stock_units=3),
+        *[reported(name, channel=None) for name in ("old", "new")],
+    ]
+    inventory = run(jobs.restate_report_inventory, channel_report=rows)
+    assert rows_of(inventory, "old_units", "new_units", "difference", "final_units") == [
+        *[(4, 0, 4, 4), (4, 3, 1, 3)],
+        *[(None, 0, None, 0), (None, 3, None, 3), (None, None, None, 0)],
+    ]
+
+
+def test_the_pairs_of_a_hot_report_key_are_made_by_several_tasks(run, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_LANE", 1000)
+    rows = [reported(edition, stock_units=units) for edition in ("old", "new") for units in range(200)]
+    pairs = run(jobs.restate_report_inventory, channel_report=rows)
+    assert pairs.distinct().count() == 200 * 200
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 2 == 200 * 100
+
+
+def test_attributes_conflict_as_text_and_only_within_an_edition(run):
+    rows = [reported("new", product_id=9, brand="Acme"), reported("new", product_id=10), reported("old", brand="ACME")]
+    conflicts = run(jobs.report_attribute_conflicts, channel_report=rows)
+    assert rows_of(conflicts, "edition", "attribute_name", "distinct_values", "least_value", "greatest_value") == [
+        ("new", "product_id", 2, "10", "9"),
+    ]

@@ -7,7 +7,7 @@ from shelfweek.operators.onboarding import SiteCodes
 from shelfweek.plans.stores import jobs
 from shelfweek.sources.storage import Checklist
 from shelfweek.sources.tables import Table
-from tests.builders import catalogued, data_files, listed, mastered, requested, rows_of, stored, write_tables
+from tests.builders import catalogued, data_files, delivered, listed, mastered, requested, rows_of, stored, write_tables
 from tests.faults import stop_at
 
 HELD = [
@@ -127,7 +127,12 @@ def test_onboarding_completes_all_targets_after_a_stop_and_inserts_nothing_twice
     out = tmp_path / "out"
     with stop_at(*stop):
         jobs.onboard_stores_end_to_end(spark, data_dir, str(out))
-    jobs.onboard_stores_end_to_end(spark, data_dir, str(out))
+    restarted = jobs.onboard_stores_end_to_end(spark, data_dir, str(out))
+    assert rows_of(restarted, "target_no", "outcome", "store_id", "address_id", "owner_id") == [
+        (1, "existing", 40, None, None),
+        (1, "inserted", 41, 91, 41),
+        *[(target, "inserted", number, number, number) for target in (2, 3) for number in (1, 2)],
+    ]
     repeated = jobs.onboard_stores_end_to_end(spark, data_dir, str(out))
 
     assert rows_of(repeated, "outcome") == [("existing",)] * 6
@@ -140,3 +145,65 @@ def test_onboarding_completes_all_targets_after_a_stop_and_inserts_nothing_twice
         assert stored(spark, out / f"target_{target}/address", "DirID", "DirEntidadID") == [(1, 1), (2, 2)]
     held_back = stored(spark, out / "held_back", "store_name", "reason")
     assert held_back == [("Store 3", "missing_code"), ("Store 4", "unknown_chain")]
+
+
+def test_a_corrected_sheet_row_is_returned_once(spark, tmp_path):
+    for code in ("mistyped", "right"):
+        data_dir = write_tables(tmp_path / code, onboarding_sheet=[requested(1, code)])
+        stores = jobs.register_stores(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(stores, "target_no", "row_no", "store_code") == [(target, 1, "right") for target in TARGETS]
+
+
+def test_a_sub_chain_is_absent_or_incomplete(run):
+    names = ["A Express", "a express", "Half", "Half", None]
+    listing = [unmapped(number, sub_chain=name) for number, name in enumerate(names)]
+    catalog = [catalogued(), catalogued(sub_chain="Half", group_name=None), catalogued(sub_chain=None)]
+    assert rows_of(run(jobs.unknown_sub_chains, store_listing=listing, chain_catalog=catalog).drop("country")) == [
+        ("Half", 2, "incomplete"),
+        ("a express", 1, "absent"),
+        (None, 1, "absent"),
+    ]
+
+
+def test_a_sheet_row_is_listed_with_each_of_its_problems(run):
+    sheet = [requested(1, "a"), requested(2, "a", country="South"), requested(3, None, street=None), requested(4, "b")]
+    master = [mastered(None, "a"), mastered(5, "b")]
+    problems = run(
+        jobs.validate_onboarding_sheet, onboarding_sheet=sheet, chain_catalog=[catalogued()], store_master=master
+    )
+    assert rows_of(problems, "row_no", "problem") == [
+        *[(2, "repeated"), (2, "unknown_chain")],
+        *[(3, "missing_key"), (3, "missing_name"), (4, "already_in_master")],
+    ]
+
+
+def test_each_sequence_has_its_own_high_water_mark(run):
+    assert rows_of(run(jobs.id_high_water, target_records=HELD)) == [
+        (1, 1, 2, 40, 90, 40, 70),
+        *[(target, 0, 0, 0, 0, 0, None) for target in (2, 3)],
+    ]
+
+
+def test_drift_flags_each_way_in_which_targets_differ(run):
+    ids = {"even": ([1, 1], [1], [1]), "gap": ([2], [], [2]), "moved": ([3], [4, 5], [3]), "roofless": ([9], [9], [9])}
+    records = [
+        {"target_no": target, "record_kind": "store", "store_id": store_id, "chain_id": 7, "store_code": code}
+        for code in ids
+        for target, held in zip(TARGETS, ids[code])
+        for store_id in held
+    ]
+    records += [
+        {"target_no": target, "record_kind": "address", "owner_id": owner} for target in TARGETS for owner in range(5)
+    ]
+    assert rows_of(run(jobs.target_drift, target_records=records).drop("chain_id")) == [
+        ("gap", 2, None, 2, True, False, False, False),
+        ("moved", 3, 4, 3, False, True, True, False),
+        ("roofless", 9, 9, 9, False, False, False, True),
+    ]
+
+
+def test_a_store_that_was_registered_again_and_recoded_has_one_history(run):
+    master = [mastered(5, "a"), mastered(8, "a"), mastered(8, "b"), mastered(9, "b"), mastered(2, "a", chain_id=1)]
+    rows = [delivered(store_id=store, sold_units=store) for store in (2, 5, 9, 77)]
+    fact = run(jobs.fact_by_physical_store, fact_versions=rows, store_master=master)
+    assert rows_of(fact, "store_id", "sold_units") == [(2, 2), (5, 14), (77, 77)]

@@ -131,6 +131,28 @@ def test_the_rolling_load_looks_back_repeats_cleanly_and_reports_silence(spark,
     assert "North has no sales in reporting week 2020-W53" in caplog.text
 
 
+def test_overlapping_loads_file_nothing_twice(spark, tmp_path):
+    sales = [
+        row
+        for number in range(3)
+        for row in (sale("1", week(number), barcode="9"), sale(f"bad {number}", week(number)))
+    ]
+    data_dir = write_tables(tmp_path, sellout_feed=[*sales, sale(week_label="undated")], **DIMENSIONS)
+    out = tmp_path / "out"
+    for as_of in (week(3), week(4)):
+        jobs.rolling_weekly_load(spark, data_dir, str(out), as_of)
+    assert stored(spark, out / "rejects", "week_end") == [(week(number),) for number in range(3)]
+    assert len(stored(spark, out / "reconciliation")) == 3 * 6
+    assert stored(spark, out / "quarantine", "bad_value") == [("bad 0",), ("bad 1",), ("bad 2",), ("undated",)]
+
+
+def test_a_backfill_quarantines_every_malformed_row_once(spark, tmp_path):
+    sales = [sale("1", week(20)), sale("1", week(21)), sale("bad", week(21)), sale(week_label="long before")]
+    data_dir = write_tables(tmp_path, sellout_feed=sales, stock_feed=[stock("in no week")], **DIMENSIONS)
+    jobs.backfill_weekly_fact(spark, data_dir, str(tmp_path / "out"))
+    assert stored(spark, tmp_path / "out/quarantine", "bad_value") == [("bad",), ("in no week",), ("long before",)]
+
+
 def test_a_stopped_backfill_resumes_without_loss_or_doubling(spark, tmp_path):
     ends = [week(number) for number in range(4)]
     data_dir = write_tables(tmp_path, sellout_feed=[sale("3", end) for end in ends], **DIMENSIONS)
@@ -164,7 +186,8 @@ def test_a_refresh_merges_by_the_restatement_rules_and_survives_a_failure(spark,
         jobs.refresh_warehouse_from_feeds(spark, data_dir, str(out))
     assert stored(spark, out / "stored_fact", "sold_units", "store_units") == [(5, 9), (5, 9)]
 
-    jobs.refresh_warehouse_from_feeds(spark, data_dir, str(out))
+    restarted = jobs.refresh_warehouse_from_feeds(spark, data_dir, str(out))
+    assert rows_of(restarted, "sold_units", "origin") == [(2, "both"), (4, "new"), (5, "old")]
     assert stored(spark, out / "stored_fact", "sold_units", "store_units") == [(2, 9), (4, 0), (5, 9)]
 
 
