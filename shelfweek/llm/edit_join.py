@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfweek.functions.text import shared_ends, without_ends
 from shelfweek.llm.expressions import bind
 from shelfweek.llm.staging import shuffle_partitions
 from shelfweek.sources.scratch import materialize
@@ -86,23 +87,13 @@ def _split_blocks(members: DataFrame, max_edits: int) -> DataFrame:
 
     That changes no edit distance, and it tells apart the lines of a template by their variable part.
     """
-    line, mirrored = F.col("line"), F.reverse("line")
-    ends = members.groupBy("block").agg(
-        _common_prefix(F.min(line), F.max(line)).alias("head"),
-        _common_prefix(F.min(mirrored), F.max(mirrored)).alias("tail"),
-        F.min(F.length(line)).alias("shortest"),
-    )
-    cut = F.least(F.col("head") + F.col("tail"), F.col("shortest"))
-    cores = members.join(ends, "block").withColumn("line", F.substr(line, F.col("head") + 1, F.length(line) - cut))
+    line = F.col("line")
+    ends = members.groupBy("block").agg(shared_ends(line).alias("ends"))
+    cores = members.join(ends, "block").withColumn("line", without_ends(line, F.col("ends")))
     keys = segment_keys(line, F.length(line), max_edits, F.col("block"))
     return shared_blocks(materialize(cores.select("place", "line", "signature", keys.alias("keys"))), max_edits)
 
 
-def _common_prefix(one: Column, other: Column) -> Column:
-    """Count the characters that two different strings share at their start."""
-    return F.array_position(F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b)), False) - 1
-
-
 def bigram_signature(text: Column) -> Column:
     """Flip one of 64 bits for each pair of adjacent characters. An edit changes at most four pairs."""
 

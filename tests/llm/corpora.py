@@ -6,7 +6,6 @@ import string
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfweek import llm
-from shelfweek.llm.corpus import SCHEMAS
 from shelfweek.plans.statements import read_sources
 
 STATEMENTS = read_sources(Path(llm.__file__).parent)
@@ -63,11 +61,3 @@ def edit_distance(one: str, other: str) -> int:
 
 def unordered(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
-
-
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Return an in-process DuckDB connection with a view of each corpus table."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return connection
