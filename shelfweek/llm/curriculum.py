@@ -20,6 +20,9 @@ from shelfweek.operators.joins import join_lookup
 from shelfweek.operators.ordering import number_rows, running_totals
 from shelfweek.sources.scratch import materialize
 
+# A document is bulky if it alone makes up more than this share of its source's target.
+BULKY_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class Curriculum:
@@ -85,8 +88,9 @@ def plan_curriculum(
             *[F.coalesce(F.sum(rate), F.lit(0.0)) for rate in _elements("rates", moments)]
         ).first()
 
-        queued = running_totals(sized, {"end": F.col("size")}, [F.xxhash64("doc", F.lit(seed)), "doc"], ["origin"])
-        queue = keep(join_lookup(queued, sources, ["origin"]).withColumn("row", F.monotonically_increasing_id()))
+        order = [_bulk(), F.xxhash64("doc", F.lit(seed)), "doc"]
+        queued = running_totals(join_lookup(sized, sources, ["origin"]), {"end": F.col("size")}, order, ["origin"])
+        queue = keep(queued.withColumn("row", F.monotonically_increasing_id()))
 
     demand = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size") / 2
     draws = (
@@ -103,6 +107,13 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
+def _bulk() -> Column:
+    """Queue bulky documents at the end farther from where the last epoch stops, so that it stops near the target."""
+    size = F.col("size")
+    stops_late = F.try_divide("target", "source_size") % 1 >= 0.5
+    return F.when(size <= BULKY_SHARE * F.col("target"), 0).when(stops_late, -size).otherwise(size)
+
+
 def _elements(array: str, count: int) -> list[Column]:
     return [F.col(array)[place] for place in range(count)]
 

@@ -46,6 +46,20 @@ def test_the_order_follows_the_schedules(spark):
         assert late == pytest.approx(demanded * total / 3, abs=15)
 
 
+def test_a_bulky_document_does_not_make_its_source_miss_the_target(spark):
+    sizes = [400, *[10] * 60]
+    rows = [
+        (100 * source + number, "word " * size, str(source))
+        for source in range(10)
+        for number, size in enumerate(sizes)
+    ]
+    docs = frame(spark, DOCS, rows)
+    missed = Counter()
+    for row in plan_curriculum(docs, ramp_schedules(docs, weights=(1, 2))).usage().collect():
+        missed[row.doc_id // 100] += row.taken - row.target / len(sizes)
+    assert max(map(abs, missed.values())) <= 5
+
+
 def test_odd_documents(spark):
     rows = [
         *[(1, "two words", "a")] * 2,
