@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are words and the beginnings of words, so that a stem is learned across its endings. The machine
-gives every term a weight and a short vector; the product of two terms' vectors scores their occurring
-together, as with an insult that is harmless until a group is mentioned.
+Terms are words and the beginnings of words, so that a stem is learned across its endings. One that a text
+repeats yields a second term, which tells a tirade from a passing mention. The machine gives every term
+a weight and a short vector; the product of two terms' vectors scores their occurring together, as with
+an insult that is harmless until a group is mentioned.
 """
 
 from collections.abc import Iterator
@@ -103,7 +104,14 @@ def _g_statistic(texts: Column, toxic: Column, all_texts: Column, all_toxic: Col
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the row and the hash of every occurrence of a term."""
+    """Return the row and the hash of each distinct term of each text."""
+    rows, hashes = _words_and_stems(texts)
+    is_repeated, is_chosen = find_repeats(hashes + rows.view(np.uint64))
+    again = is_chosen & is_repeated
+    return np.append(rows[is_chosen], rows[again]), np.append(hashes[is_chosen], mix(~hashes[again]))
+
+
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.folded(texts)
     owners, lengths = owners_of(words.counts), words.stops - words.starts
     rows, hashes = [owners], [words.hashes()]
@@ -129,8 +137,7 @@ def _term_bits(texts: pa.Array, terms: HashIndex) -> dict:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         rows, hashes = _hashed_terms(batch["text"])
-        _, once_per_text = find_repeats(hashes + rows.view(np.uint64))
-        terms, places = np.unique(hashes[once_per_text].view(np.int64), return_inverse=True)
-        is_toxic = batch["label"].to_numpy()[rows[once_per_text]] == 1
+        terms, places = np.unique(hashes.view(np.int64), return_inverse=True)
+        is_toxic = batch["label"].to_numpy()[rows] == 1
         texts, toxic = (np.bincount(some, minlength=len(terms)) for some in (places, places[is_toxic]))
         yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})

@@ -37,6 +37,18 @@ def test_an_interaction_is_learned(model):
     assert (model.predict(pa.array(texts))["predicted"] == labels).mean() >= 0.98
 
 
+def test_a_repeated_stem_is_told_from_a_passing_mention(spark):
+    chance = random.Random(0)
+
+    def text(mentions: int) -> str:
+        return " ".join([*[f"grumbol{ending}" for ending in random_words(chance, mentions)], *random_words(chance, 15)])
+
+    mentions = [chance.randrange(5) for _ in range(400)]
+    labels = frame(spark, LABELS, [(doc_id, int(count > 1)) for doc_id, count in enumerate(mentions)])
+    model = fit_toxicity_model(documents(spark, list(enumerate(map(text, mentions)))), labels)
+    assert model.predict(pa.array([text(count) for count in range(5)]))["predicted"].tolist() == [0, 0, 1, 1, 1]
+
+
 def test_without_factors_the_same_interaction_cannot_be_learned():
     present = np.array([[1, 0, 1, 0], [0, 1, 0, 1], [1, 0, 0, 1], [0, 1, 1, 0]] * 100, bool)
     labels = np.array([1, 1, 0, 0] * 100)
@@ -47,9 +59,8 @@ def test_without_factors_the_same_interaction_cannot_be_learned():
 def test_scores_follow_the_definition():
     machine = FactorizationMachine(-1.0, np.array([0.5, 0.25, 2.0]), np.array([[1.0, 2.0], [0.5, -1.0], [3.0, 0.0]]))
     log_odds = np.array([-1 + 2.75 + (0.5 - 2) + 3 + 1.5, -1, -1 + 0.25])
-    assert machine.chances(
-        np.array([0, 0, 0, 2]), np.array([0, 1, 2, 1]), 3
-    ) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    chances = machine.chances(np.array([0, 0, 0, 2]), np.array([0, 1, 2, 1]), 3)
+    assert chances == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
 def test_odd_documents(spark, model):
