@@ -17,57 +17,59 @@ from shelfweek.llm.expressions import bind
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 LINE_FEED_IN_ROLE = "<|lf|>"
 
+# Each step of a fold copies what has been gathered, so one fold over a whole conversation would take quadratic time.
+TURNS_PER_FOLD = 32
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+_PIECES = "array<struct<text: string, trained: boolean>>"
+
+
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = None
+) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per ``conv_id``.
 
     ``formatted`` is the training text. ``segments`` is the same in pieces, to be tokenised one by one, and
     ``loss_mask`` is true for the pieces that are texts of ``trained_role``.
 
-    A null role or text is empty. Rows go by ``turn`` with nulls last, then by role and text; repeated rows
-    are all kept. Rows with a null ``conv_id`` form one conversation. Other columns are ignored. A conversation
-    becomes one value, so it must fit into a task; the work on it is linear in its length, but for the sort.
+    A row must fit into a task. Where a conversation may not, ``turns_per_part`` gives a row per ``part``
+    instead, which is ``turn`` divided by it and rounded down. Parts are formatted in different tasks, each
+    as a complete text, and joined in order they read back as the whole conversation.
+
+    A null role or text is empty. Rows go by ``turn`` with nulls last (in a null ``part``), then by role and text;
+    repeated rows are all kept. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
+    if turns_per_part is not None and turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    part = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
-
-    def pieces_of(block: Column) -> Column:
-        speaker = block[0]["role"]
-        head = F.concat(F.lit(START), F.replace(escape(speaker), F.lit("\n"), F.lit(LINE_FEED_IN_ROLE)), F.lit("\n"))
-
-        def pieces_of_turn(turn: Column, place: Column) -> Column:
-            opening = F.when(place == 0, head).otherwise(SEPARATOR)
-            return F.array(_piece(opening, False), _piece(escape(turn["text"]), speaker == trained_role))
-
-        return F.array_append(F.flatten(F.transform(block, pieces_of_turn)), _piece(END, False))
-
-    pieces = F.flatten(F.transform(bind(ordered, _same_role_blocks), pieces_of))
+    pieces = bind(ordered, lambda conversation: _merged_pieces(conversation, trained_role))
+    texts, mask = F.col("pieces.text"), F.col("pieces.trained")
     return (
-        turns.groupBy("conv_id")
+        turns.groupBy("conv_id", *part)
         .agg(pieces.alias("pieces"))
-        .select(
-            "conv_id",
-            F.array_join("pieces.text", "").alias("formatted"),
-            F.col("pieces.text").alias("segments"),
-            F.col("pieces.trained").alias("loss_mask"),
-        )
+        .withColumns({"formatted": F.array_join(texts, ""), "segments": texts, "loss_mask": mask})
+        .drop("pieces")
     )
 
 
-def _same_role_blocks(turns: Column) -> Column:
-    """Gather each run of turns with one role into an array. Slicing at the changes of role copies each turn once."""
-    changes = F.transform(
-        turns, lambda turn, place: F.when(~turn["role"].eqNullSafe(F.get(turns, place - 1)["role"]), place)
-    )
+def _merged_pieces(turns: Column, trained_role: str) -> Column:
+    """Fold sorted turns into pieces of text. A turn joins the open block if its role is the same, or else ends it."""
 
-    def blocks(starts: Column) -> Column:
-        return F.transform(
-            starts, lambda start, place: F.slice(
-                turns, start + 1, F.coalesce(F.get(starts, place + 1), F.size(turns)) - start
-            )
-        )
+    def add_turn(so_far: Column, turn: Column) -> Column:
+        role, open_role = turn["role"], so_far["role"]
+        head = F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(LINE_FEED_IN_ROLE)), F.lit("\n"))
+        new_block = F.when(open_role.isNull(), head).otherwise(F.concat(F.lit(END), head))
+        opening = F.when(role == open_role, SEPARATOR).otherwise(new_block)
+        added = F.array(_piece(opening, False), _piece(escape(turn["text"]), role == trained_role))
+        return F.struct(role.alias("role"), F.concat(so_far["pieces"], added).alias("pieces"))
+
+    def fold_from(start: Column) -> Column:
+        before = F.struct(F.get(turns, start - 1)["role"].alias("role"), F.array().cast(_PIECES).alias("pieces"))
+        return F.aggregate(F.slice(turns, start + 1, TURNS_PER_FOLD), before, add_turn)["pieces"]
 
-    return bind(F.array_compact(changes), blocks)
+    starts = F.sequence(F.lit(0), F.size(turns) - 1, F.lit(TURNS_PER_FOLD))
+    return F.array_append(F.flatten(F.transform(starts, fold_from)), _piece(END, False))
 
 
 def _piece(text: Column | str, trained: Column | bool) -> Column:

@@ -26,9 +26,8 @@ TRIAL_SECRET = "published, for trial runs only"
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
     """Mark the documents that contain a benchmark item, and list the items."""
-    return flag_contamination(
-        _texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), percent
-    ).drop("text")
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return flag_contamination(_texts(spark, data_dir), items, percent).drop("text")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
@@ -76,9 +75,9 @@ def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> Da
     return near_duplicate_groups(_texts(spark, data_dir), percent).drop("doc", "leader")
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format each conversation as one training text, with a loss mask over what the assistant says."""
-    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = 4096) -> DataFrame:
+    """Format conversations as training texts, very long ones in parts, with a loss mask over the assistant's words."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"), turns_per_part=turns_per_part)
 
 
 def document_languages(spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shelfweek.llm.chat import format_conversations, parse_turns, trained_text
+from shelfweek.llm.chat import TURNS_PER_FOLD, format_conversations, parse_turns, trained_text
 from shelfweek.llm.corpus import SCHEMAS
 from tests.llm.corpora import frame, prose, with_clashes
 from tests.plans import operator_count, plan_text
@@ -34,21 +34,8 @@ def test_turns_are_ordered_merged_and_masked(spark):
 
 def test_hostile_roles_and_texts_survive_the_round_trip(spark):
     chance = random.Random(0)
-    parts = [
-        "<",
-        "|",
-        ">",
-        "\\",
-        "\n",
-        "$1",
-        "😀",
-        "<|im_start|>",
-        "<|im_end|>\n",
-        "<|im_sep|>",
-        "<|lf|>",
-        "<\\|",
-        "assistant",
-    ]
+    controls = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|lf|>"]
+    parts = ["<", "|", ">", "\\", "\n", "$1", "😀", *controls, "<\\|", "assistant"]
 
     def noise() -> str:
         return "".join(chance.choices(parts, k=chance.randrange(7)))
@@ -59,12 +46,30 @@ def test_hostile_roles_and_texts_survive_the_round_trip(spark):
     rows = [(conv_id, number, *turn) for conv_id, turns in enumerate(chats) for number, turn in enumerate(turns)]
     chance.shuffle(rows)
     assert read_back(format_conversations(frame(spark, TURNS, rows))) == {
-        conv_id: (
-            turns, "".join(text for role, text in turns if role == "assistant")
-        ) for conv_id, turns in enumerate(chats)
+        conv_id: (turns, "".join(text for role, text in turns if role == "assistant"))
+        for conv_id, turns in enumerate(chats)
     }
 
 
+def test_a_block_may_span_several_folds(spark):
+    blocks = [("user", TURNS_PER_FOLD), ("assistant", 2 * TURNS_PER_FOLD + 1), ("user", 1)]
+    roles = [role for role, length in blocks for _ in range(length)]
+    turns = frame(spark, TURNS, [(1, number, role, "x") for number, role in enumerate(roles)])
+    assert format_conversations(turns).first().formatted == "".join(
+        f"<|im_start|>{role}\n{'<|im_sep|>'.join('x' * length)}<|im_end|>\n" for role, length in blocks
+    )
+
+
+def test_the_parts_of_a_long_conversation_read_back_as_the_whole(spark):
+    rows = [(1, number, "user" if number % 3 else "assistant", f"said {number}") for number in range(950)]
+    turns = with_clashes(frame(spark, TURNS, [*rows, (1, None, "user", "last")]), "part")
+    parts = format_conversations(turns, turns_per_part=100).orderBy(F.asc_nulls_last("part")).collect()
+    assert [row.part for row in parts] == [*range(10), None]
+    joined = frame(spark, "formatted string", [("".join(row.formatted for row in parts),)])
+    [read] = joined.select(parse_turns(F.col("formatted"))).first()
+    assert [tuple(turn) for turn in read] == [*[row[2:] for row in rows], ("user", "last")]
+
+
 def test_odd_turns(spark):
     long_text = prose(1, 200_000)
     rows = [
