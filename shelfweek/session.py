@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark keeps only 100 generated classes, so repeated loads and stream batches would compile theirs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars or files to its session, so none needs a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
