@@ -46,6 +46,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), F.concat_ws("-", year, month, day)).try_cast(DATE)
 
 
+def date_texts(day: Column) -> Column:
+    """List the distinct texts that ``parse_date`` reads as a date: day and month each padded or not."""
+    layouts = ("%d-%d-%04d", "%d-%02d-%04d", "%02d-%d-%04d", "%02d-%02d-%04d")
+    texts = F.array(*[F.format_string(layout, F.day(day), F.month(day), F.year(day)) for layout in layouts])
+    return F.when(day.isNotNull(), F.array_distinct(texts))
+
+
 def parse_as(text: Column, data_type: DataType) -> Column:
     """Read cell text as the given column type."""
     if data_type == TEXT:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfweek.functions.measures import total, totals
-from shelfweek.operators.conform import SALES, STOCK, Feed
+from shelfweek.functions.parsing import date_texts
+from shelfweek.operators.conform import SALES, STOCK, Feed, accepted_rows
 from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import SALES_MEASURES, STOCK_MEASURES
 
@@ -73,19 +74,36 @@ def chosen_stock(stock: DataFrame, weeks: DataFrame) -> DataFrame:
 
     A snapshot is taken whole or not at all, and once for each week it stands for.
     """
+    return _with_lag(_of_snapshots(stock, weeks))
+
+
+def accept_chosen(raw_stock: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Return the ``chosen_stock`` of a raw feed's well-formed rows, parsing only the rows that were chosen.
+
+    They are picked by their date text. Of a chain that reports daily, that is one row in seven.
+    """
+    as_written = weeks.withColumn("snapshot_date", F.explode(date_texts(F.col("snapshot_date"))))
+    return _with_lag(accepted_rows(_of_snapshots(raw_stock, as_written), STOCK, keep=["week_end"]))
+
+
+def stock_asof(sales: DataFrame, raw_stock: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Return the stock rows that stand for each week of accepted sales, typed: a backward as-of join per chain."""
+    return accept_chosen(raw_stock, chain_weeks(sales, accepted_rows(raw_stock, STOCK), lookback_days))
+
+
+def _of_snapshots(stock: DataFrame, weeks: DataFrame) -> DataFrame:
     # Wrapped in a struct, a null chain equals itself and keeps the stock dated on the week's end.
     chain_key = F.struct("chain").alias("chain_key")
     choices = weeks.where(F.col("snapshot_date").isNotNull())
     choices = choices.select("country", chain_key, "snapshot_date", "week_end")
     on = ("country", "chain_key", "snapshot_date")
-    chosen = join_lookup(stock.select("*", chain_key), choices, on, "inner")
-    carried = [name for name in stock.columns if name not in on]
-    return chosen.select("country", "week_end", "snapshot_date", lag_days().alias("lag_days"), *carried)
+    return join_lookup(stock.select("*", chain_key), choices, on, "inner").drop("chain_key")
 
 
-def stock_asof(sales: DataFrame, stock: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Return the stock rows that stand for each sales week: a backward as-of join per chain."""
-    return chosen_stock(stock, chain_weeks(sales, stock, lookback_days))
+def _with_lag(chosen: DataFrame) -> DataFrame:
+    leading = ("country", "week_end", "snapshot_date")
+    carried = [name for name in chosen.columns if name not in leading]
+    return chosen.select(*leading, lag_days().alias("lag_days"), *carried)
 
 
 def lag_days() -> Column:

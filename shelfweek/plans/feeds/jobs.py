@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfweek.concurrency import concurrently
 from shelfweek.operators import conform, dimensions, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
-from shelfweek.plans.readers import Names, read_feeds, read_stacked
+from shelfweek.plans.readers import Names, read_feeds, read_sides, read_stacked
 from shelfweek.schemas import FEED_MEASURES, INPUT_TABLES
 from shelfweek.sources.databases import Database
 from shelfweek.sources.inputs import read_checked_input, read_input, table_path
@@ -54,7 +54,8 @@ def stock_asof(
     weeks: Names = None,
 ) -> DataFrame:
     """Pick the stock that stands for each sales week: that of its last day, or a chain's latest before."""
-    return snapshots.stock_asof(*read_feeds(spark, data_dir, countries, weeks, lookback_days), lookback_days)
+    _, stock = read_sides(spark, data_dir, countries, weeks, lookback_days)
+    return stock
 
 
 def assign_snapshot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,14 @@ from shelfweek.sources.inputs import read_checked_input, read_delivery, read_inp
 Names = Sequence[str] | None
 
 
+def read_raw(
+    spark: SparkSession, data_dir: str, feed: Feed, countries: Names = None, weeks: Names = None, lookback_days: int = 0
+) -> DataFrame:
+    """Return the rows of a feed as they came. Stock is also taken from the ``lookback_days`` before the ``weeks``."""
+    raw = read_checked_input(spark, data_dir, feed.table, countries)
+    return raw if weeks is None else raw.where(periods.bears_on(feed, periods.week_ends_in(weeks), lookback_days))
+
+
 def read_accepted(
     spark: SparkSession,
     data_dir: str,
@@ -24,14 +32,8 @@ def read_accepted(
     keep: Sequence[str] = (),
     lookback_days: int = 0,
 ) -> DataFrame:
-    """Return the well-formed rows of a feed, typed, with the raw columns named in ``keep``.
-
-    Stock is also taken from the ``lookback_days`` before the ``weeks``.
-    """
-    raw = read_checked_input(spark, data_dir, feed.table, countries)
-    if weeks is not None:
-        raw = raw.where(periods.bears_on(feed, periods.week_ends_in(weeks), lookback_days))
-    return conform.accepted_rows(raw, feed, keep)
+    """Return the well-formed rows of ``read_raw``, typed, with the raw columns named in ``keep``."""
+    return conform.accepted_rows(read_raw(spark, data_dir, feed, countries, weeks, lookback_days), feed, keep)
 
 
 def read_feeds(
@@ -46,10 +48,25 @@ def read_feeds(
     return concurrently(spark, partial(read, SALES), partial(read, STOCK))
 
 
+def read_sides(
+    spark: SparkSession,
+    data_dir: str,
+    countries: Names = None,
+    weeks: Names = None,
+    lookback_days: int = snapshots.LOOKBACK_DAYS,
+) -> tuple[DataFrame, DataFrame]:
+    """Return the accepted sales of the weeks, and the stock that was chosen to stand for them."""
+    sales, raw_stock = concurrently(
+        spark,
+        partial(read_accepted, spark, data_dir, SALES, countries, weeks),
+        partial(read_raw, spark, data_dir, STOCK, countries, weeks, lookback_days),
+    )
+    return sales, snapshots.stock_asof(sales, raw_stock, lookback_days)
+
+
 def read_stacked(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Return each week's sales and chosen stock, stacked, without the undefined barcodes."""
-    sales, stock = read_feeds(spark, data_dir, countries, weeks)
-    return sellout.without_undefined_barcodes(sellout.stack_sides(sales, snapshots.stock_asof(sales, stock)))
+    return sellout.without_undefined_barcodes(sellout.stack_sides(*read_sides(spark, data_dir, countries, weeks)))
 
 
 def read_lookups(spark: SparkSession, data_dir: str, countries: Names = None) -> FactLookups:

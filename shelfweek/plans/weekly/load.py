@@ -12,7 +12,7 @@ from shelfweek import schemas
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.keys import among, any_of
 from shelfweek.operators import conform, load_audits, periods, sellout, snapshots
-from shelfweek.operators.conform import FEEDS, SALES, Feed
+from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
 from shelfweek.operators.dimensions import FactLookups
 from shelfweek.plans.readers import Names, read_lookups
 from shelfweek.schemas import BOOLEAN, DATE, FACT_KEY, FEED_MEASURES, LONG, TEXT, TOTAL, struct, types_of
@@ -67,18 +67,26 @@ class Load:
         is_dated = periods.bears_on(feed, self.week_ends)
         return is_dated | periods.is_undated_around(feed, self.week_ends) if self.quarantines else is_dated
 
+    def taken(self, feed: Feed) -> DataFrame:
+        """Return the raw rows that the load takes of a feed."""
+        return (self.raw_sales if feed is SALES else self.raw_stock).where(self.takes(feed))
+
     def screened(self, feed: Feed) -> DataFrame:
         """Screen the rows that the load takes of a feed."""
-        return conform.screen((self.raw_sales if feed is SALES else self.raw_stock).where(self.takes(feed)), feed)
+        return conform.screen(self.taken(feed), feed)
+
+    def accepted(self, feeds: Sequence[Feed] = FEEDS) -> tuple[DataFrame, ...]:
+        """Return the load's well-formed rows of each feed."""
+        return tuple(conform.well_formed(replace(self, quarantines=False).screened(feed)) for feed in feeds)
 
-    def accepted(self) -> tuple[DataFrame, ...]:
-        """Return the load's well-formed sales and stock."""
-        return tuple(conform.well_formed(replace(self, quarantines=False).screened(feed)) for feed in FEEDS)
+    def chosen_stock(self, chain_weeks: DataFrame) -> DataFrame:
+        """Return the load's well-formed stock of the snapshots that ``chain_weeks`` chose."""
+        return snapshots.accept_chosen(replace(self, quarantines=False).taken(STOCK), chain_weeks)
 
     def stacked(self) -> DataFrame:
         """Return the load's sales and chosen stock, stacked."""
         sales, stock = self.accepted()
-        return sellout.stack_sides(sales, snapshots.stock_asof(sales, stock))
+        return sellout.stack_sides(sales, self.chosen_stock(snapshots.chain_weeks(sales, stock)))
 
     def fact(self) -> DataFrame:
         """Return the load's fact rows without writing any table."""
@@ -110,11 +118,11 @@ class Warehouse:
         Each feed is read twice: to see what has arrived, and to join the rows that were chosen.
         """
         with scratch_scope(self.spark):
-            *arrived, accepted = concurrently(
-                self.spark, *[partial(_take_census, load, feed) for feed in FEEDS], load.accepted
+            *arrived, [sales] = concurrently(
+                self.spark, *[partial(_take_census, load, feed) for feed in FEEDS], partial(load.accepted, [SALES])
             )
             filing = [partial(self._file_malformed, load, arrived)] if load.quarantines else []
-            is_loaded, *_ = concurrently(self.spark, partial(self._replace_weeks, load, arrived, *accepted), *filing)
+            is_loaded, *_ = concurrently(self.spark, partial(self._replace_weeks, load, arrived, sales), *filing)
         return self.fact.read().where(is_loaded)
 
     def quarantine_only(self, load: Load) -> None:
@@ -126,13 +134,13 @@ class Warehouse:
         """Record the checks on the sell-out rows that a load has just stored."""
         self.reconciliation.replace_rows(load_audits.reconcile(joined, chain_weeks), in_weeks, load.has_country())
 
-    def _replace_weeks(self, load: Load, arrived: Sequence[DataFrame], sales: DataFrame, stock: DataFrame) -> Column:
+    def _replace_weeks(self, load: Load, arrived: Sequence[DataFrame], sales: DataFrame) -> Column:
         chain_weeks = materialize(snapshots.choose_snapshots(*map(conform.well_formed, arrived)))
         weeks, paired = concurrently(
             self.spark,
             lambda: sellout.with_time_id(chain_weeks.select("week_end"), load.lookups.times).distinct().collect(),
             lambda: sellout.with_fact_key(
-                sellout.pair_sides(sellout.stack_sides(sales, snapshots.chosen_stock(stock, chain_weeks))), load.lookups
+                sellout.pair_sides(sellout.stack_sides(sales, load.chosen_stock(chain_weeks))), load.lookups
             ),
         )
         is_loaded = among(F.col("time_id"), {week.time_id for week in weeks} - {None})

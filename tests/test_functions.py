@@ -68,6 +68,16 @@ def test_dates_are_day_month_year_and_real(spark):
     assert_maps(spark, parsing.parse_date, real | dict.fromkeys(unreal + misshapen))
 
 
+def test_a_date_has_each_of_its_texts_once(spark):
+    expected = {
+        date(2021, 1, 3): ["3-1-2021", "3-01-2021", "03-1-2021", "03-01-2021"],
+        date(21, 12, 3): ["3-12-0021", "03-12-0021"],
+        date(2020, 12, 27): ["27-12-2020"],
+        None: None,
+    }
+    assert_maps(spark, parsing.date_texts, expected, "date")
+
+
 def test_week_labels_give_their_third_and_last_token(spark):
     start, end = date(2021, 1, 18), date(2021, 1, 24)
     expected = {
