@@ -13,46 +13,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweek.llm.expressions import bind
+from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.ordering import running_totals
+from shelfweek.sources.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 LINE_FEED_IN_ROLE = "<|lf|>"
 
 # Each step of a fold copies what has been gathered, so one fold over a whole conversation would take quadratic time.
 TURNS_PER_FOLD = 32
+TURNS_PER_PART = 4096
 
+_ORDER = ("unnumbered", "turn", "role", "text")
 _PIECES = "array<struct<text: string, trained: boolean>>"
 
 
 def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = None
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = TURNS_PER_PART
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per ``conv_id``.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per ``conv_id`` and ``part``.
 
     ``formatted`` is the training text. ``segments`` is the same in pieces, to be tokenised one by one, and
     ``loss_mask`` is true for the pieces that are texts of ``trained_role``.
 
-    A row must fit into a task. Where a conversation may not, ``turns_per_part`` gives a row per ``part``
-    instead, which is ``turn`` divided by it and rounded down. Parts are formatted in different tasks, each
-    as a complete text, and joined in order they read back as the whole conversation.
+    A conversation with more than ``turns_per_part`` turns is cut into ``n_parts`` parts, numbered from 0. They
+    are formatted in different tasks, each as a complete text, and joined in order they read back as the whole
+    conversation. ``None`` saves counting the turns, where every conversation is known to fit into a task.
 
-    A null role or text is empty. Rows go by ``turn`` with nulls last (in a null ``part``), then by role and text;
-    repeated rows are all kept. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
+    A null role or text is empty. Rows go by ``turn`` with nulls last, then by role and text; repeated rows
+    are all kept. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
     if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
-    part = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
-    pieces = bind(ordered, lambda conversation: _merged_pieces(conversation, trained_role))
+    turns = turns.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
+    divided = _in_parts(turns, turns_per_part) if turns_per_part else _undivided(turns)
+
+    ordered = F.sort_array(F.collect_list(F.struct(*_ORDER, "copies")))
+    repeated = F.flatten(F.transform(ordered, lambda turn: F.array_repeat(turn, turn["copies"])))
+    pieces = bind(repeated, lambda conversation: _merged_pieces(conversation, trained_role))
     texts, mask = F.col("pieces.text"), F.col("pieces.trained")
     return (
-        turns.groupBy("conv_id", *part)
+        divided.groupBy("conv_id", "part", "n_parts")
         .agg(pieces.alias("pieces"))
         .withColumns({"formatted": F.array_join(texts, ""), "segments": texts, "loss_mask": mask})
         .drop("pieces")
     )
 
 
+def _undivided(turns: DataFrame) -> DataFrame:
+    return turns.withColumns({"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long"), "copies": F.lit(1)})
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, ``n_parts`` and the ``copies`` of a row in that part. Only long conversations are range-sorted.
+
+    Parts go by a turn's rank, so they stay bounded even if turn numbers repeat, are null or leave gaps.
+    """
+    # Wrapped in a struct, a null ID joins like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    long_ones = materialize(keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    short_turns, long_turns = (
+        join_lookup(keyed, long_ones, ["conversation"], how).drop("conversation") for how in ("left_anti", "left_semi")
+    )
+    distinct = long_turns.groupBy(*turns.columns).count()
+    ranked = running_totals(distinct, {"stop": F.col("count")}, _ORDER, ["conv_id"])
+
+    start, stop, part_start = F.col("stop") - F.col("count"), F.col("stop"), F.col("part") * turns_per_part
+    parts = F.sequence(F.floor(start / turns_per_part), F.floor((stop - 1) / turns_per_part))
+    copies = F.least(stop, part_start + turns_per_part) - F.greatest(start, part_start)
+    divided = ranked.withColumn("part", F.explode(parts)).select(
+        *turns.columns,
+        "part",
+        F.ceil(F.col("stop_overall") / turns_per_part).alias("n_parts"),
+        copies.cast("int").alias("copies"),
+    )
+    return _undivided(short_turns).unionByName(divided)
+
+
 def _merged_pieces(turns: Column, trained_role: str) -> Column:
     """Fold sorted turns into pieces of text. A turn joins the open block if its role is the same, or else ends it."""
 
@@ -105,26 +143,3 @@ def parse_turns(formatted: Column) -> Column:
 def trained_text(segments: Column, loss_mask: Column) -> Column:
     """Return all text under the loss mask, unescaped, with nothing between the pieces."""
     return F.array_join(F.zip_with(segments, loss_mask, lambda text, trained: F.when(trained, unescape(text))), "")
-
-
-def audit_formatting(conversations: DataFrame) -> DataFrame:
-    """Digest what ``format_conversations`` wrote, from that output alone, for comparing it with the source.
-
-    Gives ``n_turns``, the SHA-256 of each turn's role and text with a line feed after both, and the length
-    and SHA-256 of the text under the loss mask.
-    """
-    read_back = conversations.select(
-        "conv_id",
-        parse_turns(F.col("formatted")).alias("turns"),
-        trained_text(F.col("segments"), F.col("loss_mask")).alias("trained"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfweek.llm.chat import format_conversations
+from shelfweek.llm.chat import TURNS_PER_PART, format_conversations
 from shelfweek.llm.corpus import read_corpus_table
 from shelfweek.llm.curriculum import plan_curriculum, ramp_schedules
 from shelfweek.llm.decontamination import flag_contamination
@@ -75,7 +75,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> Da
     return near_duplicate_groups(_texts(spark, data_dir), percent).drop("doc", "leader")
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = 4096) -> DataFrame:
+def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format conversations as training texts, very long ones in parts, with a loss mask over the assistant's words."""
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"), turns_per_part=turns_per_part)
 

@@ -1,10 +1,12 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from shelfweek.llm.chat import TURNS_PER_FOLD, format_conversations, parse_turns, trained_text
+from shelfweek.llm.chat_audit import audit_formatting
 from shelfweek.llm.corpus import SCHEMAS
 from tests.llm.corpora import frame, prose, with_clashes
 from tests.plans import operator_count, plan_text
@@ -14,18 +16,24 @@ TURNS = SCHEMAS["conversations"]
 
 def read_back(conversations):
     trained = trained_text(F.col("segments"), F.col("loss_mask"))
-    rows = conversations.select("conv_id", parse_turns(F.col("formatted")), trained).collect()
-    return {conv_id: ([tuple(turn) for turn in turns], text) for conv_id, turns, text in rows}
+    rows = conversations.select("part", "conv_id", parse_turns(F.col("formatted")), trained).collect()
+    chats = {}
+    for _, conv_id, turns, text in sorted(rows, key=lambda row: row.part):
+        earlier_turns, earlier_text = chats.get(conv_id, ([], ""))
+        chats[conv_id] = ([*earlier_turns, *map(tuple, turns)], earlier_text + text)
+    return chats
 
 
 def test_turns_are_ordered_merged_and_masked(spark):
     rows = [
         (1, 10, "assistant", "<|im_end|>"), (1, 2, "user", "there"), (1, 1, "user", "Hi"), (1, 3, "assistant", "Yes?")
     ]
-    conversations = format_conversations(frame(spark, TURNS, rows))
-    assert operator_count(conversations, "Exchange") == 1
+    turns = frame(spark, TURNS, rows)
+    conversations, uncounted = format_conversations(turns), format_conversations(turns, turns_per_part=None)
+    assert operator_count(uncounted, "Exchange") == 1
     assert "Python" not in plan_text(conversations)
     [row] = conversations.collect()
+    assert uncounted.collect() == [row]
     assert row.formatted == "".join(row.segments) == (
         "<|im_start|>user\nHi<|im_sep|>there<|im_end|>\n<|im_start|>assistant\nYes?<|im_sep|><\\|im_end|><|im_end|>\n"
     )
@@ -63,13 +71,43 @@ def test_a_block_may_span_several_folds(spark):
 def test_the_parts_of_a_long_conversation_read_back_as_the_whole(spark):
     rows = [(1, number, "user" if number % 3 else "assistant", f"said {number}") for number in range(950)]
     turns = with_clashes(frame(spark, TURNS, [*rows, (1, None, "user", "last")]), "part")
-    parts = format_conversations(turns, turns_per_part=100).orderBy(F.asc_nulls_last("part")).collect()
-    assert [row.part for row in parts] == [*range(10), None]
+    parts = format_conversations(turns, turns_per_part=100).orderBy("part").collect()
+    assert [(row.part, row.n_parts) for row in parts] == [(part, 10) for part in range(10)]
     joined = frame(spark, "formatted string", [("".join(row.formatted for row in parts),)])
     [read] = joined.select(parse_turns(F.col("formatted"))).first()
     assert [tuple(turn) for turn in read] == [*[row[2:] for row in rows], ("user", "last")]
 
 
+def test_parts_stay_bounded_when_turn_numbers_repeat_or_leave_gaps(spark, as_if_large):
+    rows = [
+        *[(None, number % 2, "user", f"said {number}") for number in range(250)],
+        *[(1, None, "user", "again")] * 230,
+        (1, 0, "user", "first"),
+        *[(2, 1000 * number, "user", "sparse") for number in range(100)],
+    ]
+    parts = format_conversations(frame(spark, TURNS, rows), turns_per_part=100)
+    sizes = parts.orderBy("conv_id", "part").select("conv_id", F.size(parse_turns(F.col("formatted")))).collect()
+    assert sizes == [(None, 100), (None, 100), (None, 50), (1, 100), (1, 100), (1, 31), (2, 100)]
+
+
+def test_digests_span_all_parts_of_a_conversation(spark, as_if_large, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    chats = {
+        conv_id: [("user" if number % 2 else "assistant", f"é<|{conv_id} {number}") for number in range(length)]
+        for conv_id, length in {None: 95, **{length: length for length in range(1, 32)}}.items()
+    }
+    rows = [(conv_id, number, *turn) for conv_id, turns in chats.items() for number, turn in enumerate(turns)]
+    audited = audit_formatting(format_conversations(frame(spark, TURNS, rows), turns_per_part=10)).collect()
+    assert len(audited) == len(chats)
+    for row in audited:
+        turns = chats[row.conv_id]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        assert (row.n_turns, row.turns_sha256) == (len(turns), sha256(listed.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(trained), sha256(trained.encode()).hexdigest())
+        assert row.formatted_chars == len(listed) + len(turns) * len("<|im_start|>\\<|im_end|>")
+
+
 def test_odd_turns(spark):
     long_text = prose(1, 200_000)
     rows = [
