@@ -6,8 +6,12 @@
 3. The places of repeated windows go back to their chunk, where they merge into maximal intervals.
 
 A chunk sends each bucket one packed block, 12 bytes a window; a row per window would be three times
-that. Two windows count as equal if a 64-bit hash and the bucket, picked by a second hash, agree.
-Buckets do not grow, so a window is taken for a repeat by accident about once in 10**13 at any size.
+that. With very many buckets, blocks would shrink to single windows. So a chunk addresses at most
+``FAN_OUT`` of them, and in a larger corpus relays of a bucket's size deal each on to smaller buckets. A
+relay settles the repeats that it sees, so a passage that all chunks hold crowds no bucket either.
+
+Two windows count as equal if a 64-bit hash and the first bucket, picked by a second hash, agree. A
+window is taken for a repeat by accident about once in 10**13 up to 32 GB, and once in 4 * 10**9 at 100 TB.
 """
 
 import math
@@ -17,6 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +37,29 @@ ship_with_tasks(__name__)
 CHUNK_BYTES = 4 * 2**20
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 MIN_BUCKETS_PER_TASK = 4
+FAN_OUT = 4096
 
 _SPANS = "array<struct<start: long, stop: long>>"
 # Besides its blocks, a chunk sends one row that lists its documents, under a negative bucket of its own.
 _REPEATS = f"chunk long, places array<int>, docs array<{DOCUMENT_KEY_TYPE}>, doc_words array<long>"
 _BLOCKS = f"bucket long, hashes array<long>, {_REPEATS}"
+# A relay's block mixes the windows of many chunks, so it names the chunk of each.
+_RELAYED_BLOCKS = f"{_BLOCKS}, chunks array<long>"
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window_words: int = 35, fan_out: int = FAN_OUT) -> DataFrame:
     """Cut out each word that lies in a window of ``window_words`` words that also starts anywhere else.
 
     All occurrences go, the first too, and other places in the same document count. Returns the
     input with the remaining ``text``, ``n_words`` before the cut, ``n_removed`` and ``removed_spans``
     (word numbers from 0, ``stop`` excluded). White space after a removed word goes with it.
+    ``fan_out`` only shapes the shuffles, not the result.
 
     A null, empty or shorter text stays as it is. Repeated rows are copies of each other like any others.
     """
     docs = rereadable(docs)
     with workspace(docs.sparkSession) as keep:
-        spans = keep(repeated_spans(keyed_texts(docs), window_words))
+        spans = keep(repeated_spans(keyed_texts(docs), window_words, fan_out))
     fields = f"text string, n_words long, n_removed long, removed_spans {_SPANS}"
     no_spans = F.array().cast(_SPANS)
     return with_findings(
@@ -58,12 +67,18 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     )
 
 
-def repeated_spans(texts: DataFrame, window_words: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, window_words: int, fan_out: int = FAN_OUT) -> DataFrame:
     """Return the maximal ``spans`` of repeated windows for each ``doc`` that has any."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), MIN_BUCKETS_PER_TASK * shuffle_partitions(texts))
-    blocks = texts.mapInArrow(partial(_deal_windows, width=window_words, buckets=buckets), _BLOCKS)
-    repeats = blocks.groupBy("bucket").applyInArrow(_count_bucket, _REPEATS)
+    splits = math.ceil(buckets / fan_out)
+    blocks = texts.mapInArrow(partial(_deal_windows, width=window_words, buckets=min(buckets, fan_out)), _BLOCKS)
+    if splits == 1:
+        repeats = blocks.groupBy("bucket").applyInArrow(_count_bucket, _REPEATS)
+    else:
+        relays = blocks.groupBy("bucket", F.pmod(F.xxhash64("chunk"), F.lit(splits)))
+        relayed = relays.applyInArrow(lambda gathered: _relay(gathered, splits), _RELAYED_BLOCKS)
+        repeats = relayed.groupBy("bucket").applyInArrow(_count_relayed_bucket, _REPEATS)
     spans = repeats.groupBy("chunk").applyInArrow(
         lambda chunk: _merge_windows(chunk, window_words), f"doc {DOCUMENT_KEY_TYPE}, spans {_SPANS}"
     )
@@ -102,12 +117,53 @@ def _count_bucket(blocks: pa.Table) -> pa.Table:
     if blocks["bucket"][0].as_py() < 0:
         return replies
     places = blocks["places"].combine_chunks()
-    is_repeated, _ = find_repeats(blocks["hashes"].combine_chunks().flatten().to_numpy())
+    is_repeated, _ = find_repeats(_flat(blocks, "hashes"))
     counts = np.bincount(places.value_parent_indices().to_numpy()[is_repeated], minlength=len(blocks))
     repeated = list_array(places.flatten().filter(is_repeated), counts)
     return replies.set_column(replies.column_names.index("places"), "places", repeated).filter(counts > 0)
 
 
+def _relay(blocks: pa.Table, splits: int) -> pa.Table:
+    """Send the repeats among some blocks of a bucket home, and deal one window of each hash on to smaller buckets."""
+    bucket = blocks["bucket"][0].as_py()
+    blocks = blocks.append_column("chunks", pa.nulls(len(blocks), pa.list_(pa.int64())))
+    if bucket < 0:
+        return blocks
+    hashes, places = _flat(blocks, "hashes"), _flat(blocks, "places")
+    chunks = np.repeat(blocks["chunk"].to_numpy(), pc.list_value_length(blocks["places"]).to_numpy())
+    is_repeated, is_sent = find_repeats(hashes)
+    settled = _packed("chunk", chunks, is_repeated, places=places)
+    settled = settled.append_column("bucket", pc.subtract(-1, settled["chunk"]))
+    onward = _packed("bucket", bucket * splits + hashes % splits, is_sent, hashes=hashes, places=places, chunks=chunks)
+    return _with_columns_of(blocks, settled, onward)
+
+
+def _count_relayed_bucket(blocks: pa.Table) -> pa.Table:
+    """Return per chunk the places of the windows that several relays sent."""
+    replies = blocks.drop_columns(["bucket", "hashes", "chunks"])
+    if blocks["bucket"][0].as_py() < 0:
+        return replies
+    is_repeated, _ = find_repeats(_flat(blocks, "hashes"))
+    repeats = _packed("chunk", _flat(blocks, "chunks"), is_repeated, places=_flat(blocks, "places"))
+    return _with_columns_of(replies, repeats)
+
+
+def _flat(blocks: pa.Table, name: str) -> np.ndarray:
+    return blocks[name].combine_chunks().flatten().to_numpy()
+
+
+def _packed(key: str, keys: np.ndarray, is_wanted: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Gather the wanted windows into a row per key, with a list for each column."""
+    order = np.flatnonzero(is_wanted)[np.argsort(keys[is_wanted])]
+    distinct, sizes = np.unique(keys[order], return_counts=True)
+    return pa.table({key: distinct, **{name: list_array(values[order], sizes) for name, values in columns.items()}})
+
+
+def _with_columns_of(like: pa.Table, *tables: pa.Table) -> pa.Table:
+    """Stack tables, with nulls in the columns of ``like`` that they lack."""
+    return pa.concat_tables([like.schema.empty_table(), *tables], promote_options="default")
+
+
 def _merge_windows(chunk: pa.Table, width: int) -> pa.Table:
     """Join the repeated windows of a document that overlap or touch."""
     places, docs, doc_words = (chunk[name].combine_chunks().flatten() for name in ("places", "docs", "doc_words"))

@@ -2,11 +2,15 @@ import random
 from collections import Counter
 from itertools import groupby
 
-from shelfweek.llm.substring_dedup import remove_repeated_passages
+import pytest
+
+from shelfweek.llm.substring_dedup import FAN_OUT, remove_repeated_passages
 from tests.llm.corpora import documents, prose, unordered, with_clashes, words_of
 
+pytestmark = pytest.mark.parametrize("fan_out", [FAN_OUT, 16, 3], ids=["direct", "few relays", "many relays"])
+
 
-def test_spans_are_the_maximal_ones_that_brute_force_finds(spark):
+def test_spans_are_the_maximal_ones_that_brute_force_finds(spark, fan_out):
     chance, width = random.Random(0), 4
     texts = [
         chance.choices(["a", "A", "b", "é", "😀", "long-enough-for-two-parts", "c", "d", "e"], k=size)
@@ -18,7 +22,7 @@ def test_spans_are_the_maximal_ones_that_brute_force_finds(spark):
         for number, words in enumerate(texts)
     ]
 
-    result = remove_repeated_passages(documents(spark, rows), width).collect()
+    result = remove_repeated_passages(documents(spark, rows), width, fan_out).collect()
     for row in result:
         words = texts[row.doc_id]
         starts = [at for at in range(len(words)) if counts[tuple(words[at : at + width])] > 1]
@@ -30,7 +34,7 @@ def test_spans_are_the_maximal_ones_that_brute_force_finds(spark):
     assert len(result) == len(rows)
 
 
-def test_odd_documents(spark):
+def test_odd_documents(spark, fan_out):
     passage, short, inner, twice, long_text = prose(1, 35), prose(2, 34), prose(3, 40), prose(4, 50), prose(5, 800_000)
     rows_and_results = [
         ((1, f"Before\n{passage}\n\nafter {short}"), (f"Before\nafter {short}", 35)),
@@ -43,5 +47,5 @@ def test_odd_documents(spark):
         ((6, ""), ("", 0)),
     ]
     docs = with_clashes(documents(spark, [row for row, _ in rows_and_results]), "spans", "n_removed")
-    cut = remove_repeated_passages(docs).select("doc_id", "text", "n_removed", "spans")
+    cut = remove_repeated_passages(docs, fan_out=fan_out).select("doc_id", "text", "n_removed", "spans")
     assert unordered(cut.collect()) == unordered((row[0], *result, "mine") for row, result in rows_and_results)
