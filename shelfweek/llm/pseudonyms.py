@@ -6,6 +6,7 @@ every run, without a lookup table or a shuffle.
 """
 
 import hashlib
+from calendar import monthrange
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,9 @@ from shelfweek.llm.expressions import bind, with_fields
 
 # The 73,049 days of the years 1900 to 2099 are 17 times 4,297, so a date is a pair of symbols.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# The days of a common year that cannot be taken for a month. The 49 leap years from 1904 on are 7 times 7.
+LATE_DAYS = [f"{month:02d}-{day}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
+YEARS, FIRST_LEAP_YEAR, LEAP_RADIX = 200, 1904, 7
 
 
 @dataclass(frozen=True)
@@ -125,6 +129,29 @@ def _date(layout: str, value: Column, cipher: Cipher) -> Column:
     return F.when(day.between(0, eras * era_days - 1), F.date_format(F.date_add(F.lit(FIRST_DAY), new_day), layout))
 
 
+def _timestamp(value: Column, cipher: Cipher) -> Column:
+    """The time of day stays."""
+    return F.concat(_date("yyyy-MM-dd", F.left(value, F.lit(10)), cipher), F.substr(value, F.lit(11)))
+
+
+def _late_date(layout: str, value: Column, cipher: Cipher) -> Column:
+    """Keep the day above 12, since a slashed pseudonym would otherwise be read month first."""
+    day, late_days = F.try_to_date(value, layout), F.split(F.lit(" ".join(LATE_DAYS)), " ")
+    place = F.array_position(late_days, F.date_format(day, "MM-dd")) - 1
+    new = cipher.numbers(F.array(F.year(day) - FIRST_DAY.year, place), F.lit([YEARS, len(LATE_DAYS)]))
+    new_day = bind(new, lambda pair: F.concat_ws("-", pair[0] + FIRST_DAY.year, late_days[pair[1].cast("int")]))
+    return F.when(place >= 0, F.date_format(new_day.cast("date"), layout))
+
+
+def _leap_day(value: Column, cipher: Cipher) -> Column:
+    """Move a slashed 29 February to another leap year."""
+    years = F.right(value, F.lit(4)).cast("int") - FIRST_LEAP_YEAR
+    leaps = F.floor(years / 4)
+    new = cipher.numbers(F.array(F.floor(leaps / LEAP_RADIX), leaps % LEAP_RADIX), F.lit([LEAP_RADIX] * 2))
+    new_year = bind(new, lambda pair: FIRST_LEAP_YEAR + 4 * (pair[0] * LEAP_RADIX + pair[1]))
+    return F.when((years >= 0) & (years % 4 == 0), F.concat_ws("/", F.substring_index(value, "/", 2), new_year))
+
+
 def _credential(value: Column, cipher: Cipher) -> Column:
     label = F.regexp_extract(value, f"^(?:{_KEY_PREFIX}|{_SECRET_LABEL})", 0)
     return F.concat(label, cipher.text(F.substr(value, F.length(label) + 1), feistel.HEX_PRESERVING))
@@ -146,6 +173,8 @@ def _interleaved(outer: Column, inner: Column) -> Column:
 _KEY_PREFIX = r"A[KS]IA|gh[opsu]_"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d"
+_ANY_DAY, _ANY_MONTH, _LATE_DAY = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:1[3-9]|2\d|3[01])"
+_MONTH_NAME = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 # Where several formats fit a text, the first in which it is valid counts. Every repeat that can fail is
 # bounded, so the search takes linear time on any input.
@@ -161,6 +190,15 @@ FORMATS = (
     Format("date", rf"{_DAY}\.{_MONTH}\.{_YEAR}", partial(_date, "dd.MM.yyyy")),
     Format("date", rf"{_DAY}-{_MONTH}-{_YEAR}", partial(_date, "dd-MM-yyyy")),
     Format("date", rf"{_MONTH}/{_DAY}/{_YEAR}", partial(_date, "MM/dd/yyyy")),
+    Format("date", rf"{_YEAR}/{_MONTH}/{_DAY}", partial(_date, "yyyy/MM/dd")),
+    Format("date", rf"{_YEAR}-{_MONTH}-{_DAY}T\d\d", _timestamp),
+    Format("date", rf"{_ANY_DAY}\.{_ANY_MONTH}\.{_YEAR}", partial(_date, "d.M.yyyy")),
+    Format("date", rf"{_ANY_MONTH}/{_ANY_DAY}/{_YEAR}", partial(_date, "M/d/yyyy")),
+    Format("date", rf"{_LATE_DAY}/{_MONTH}/{_YEAR}", partial(_late_date, "dd/MM/yyyy")),
+    Format("date", rf"{_LATE_DAY}/[1-9]/{_YEAR}", partial(_late_date, "dd/M/yyyy")),
+    Format("date", rf"29/0?2/{_YEAR}", _leap_day),
+    Format("date", rf"{_ANY_DAY} {_MONTH_NAME} {_YEAR}", partial(_date, "d MMMM yyyy")),
+    Format("date", rf"{_MONTH_NAME} {_ANY_DAY}, {_YEAR}", partial(_date, "MMMM d, yyyy")),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
     Format("phone", r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone),
 )
@@ -174,6 +212,10 @@ def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     upper and lower case, and a date across its layouts. Anyone who has the secret, or can read the
     query plan, can undo the pseudonyms.
 
+    A slashed date is read month first if it can be. One that cannot, like 25/12/2020, becomes another such date
+    and is linked only with slashed ones. Undoing restores every date, but may add or drop a leading zero of one
+    that is written unpadded or with a month name.
+
     A null text stays null and an empty one empty, with a count of 0. Each row is rewritten alone.
     """
     if not secret:
