@@ -3,7 +3,9 @@
 No expression here raises: text that cannot be read gives null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql.types import DataType
 from shelfweek.schemas import DATE, INT, LONG, QUANTITY, TEXT
 
 _PLAIN_NUMBER = r"\A\d++\.?\d*\z"
+# Few enough digits to fit a quantity even after rounding.
+_SHORT_NUMBER = r"\d{1,15}+(?:\.\d*+)?+"
 _NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _MISSING_NUMBER = r"(?i)\A[ ,]*(n,*a,*n)?[ ,]*\z"
 # Zero with any exponent, or an exponent so far below zero that the cast would spend minutes on it.
@@ -33,6 +37,15 @@ def is_missing_number(text: Column) -> Column:
     return text.isNull() | text.rlike(_MISSING_NUMBER)
 
 
+def are_readable_numbers(texts: Sequence[Column]) -> Column:
+    """Tell whether each of some texts is a number or missing. Short plain numbers take one match and no parsing."""
+    # A null is given a place of its own, or else a separator inside another text could stand in for it.
+    joined = F.concat_ws(";", *[F.coalesce(text, F.lit("0")) for text in texts])
+    are_short = joined.rlike(r"\A" + ";".join([_SHORT_NUMBER] * len(texts)) + r"\z")
+    one_by_one = reduce(and_, [is_missing_number(text) | parse_number(text).isNotNull() for text in texts])
+    return are_short | one_by_one
+
+
 def parse_whole_number(text: Column, data_type: DataType) -> Column:
     """Read number text as an integer type; null if it has a fraction or does not fit."""
     return F.regexp_replace(parse_number(text).cast("string"), r"\.0+\z", "").try_cast(data_type)

@@ -103,3 +103,13 @@ def malformed(*screened_feeds: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 def accepted_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """Return the well-formed rows of a raw feed, typed."""
     return well_formed(screen(raw, feed, keep))
+
+
+def reported_periods(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Return an accepted row for each chain and period text that has any, with nothing else filled in.
+
+    This is much cheaper than ``accepted_rows``: measures are only checked, and dates are parsed once per chain.
+    """
+    readable = raw.where(parsing.are_readable_numbers([F.col(name) for name in feed.measures]))
+    periods = readable.select("country", "chain", feed.period_text).distinct()
+    return accepted_rows(periods.to(raw.schema.toNullable()), feed)

@@ -6,13 +6,15 @@ sales and stock side by side. Each of its rows either reaches the fact or is a r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfweek.functions.keys import all_present, is_undefined
 from shelfweek.functions.measures import totals, zeros
+from shelfweek.operators.conform import SALES, accepted_rows
 from shelfweek.operators.dimensions import BARCODE_KEY, STORE_NAME_KEY, FactLookups
-from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.joins import join_lookup, measured
+from shelfweek.operators.snapshots import stock_asof
 from shelfweek.schemas import FACT, FACT_KEY, FACT_MEASURES, FEED_MEASURES, SALES_MEASURES, STOCK_MEASURES
 
 SELLOUT_KEY = ("country", "week_end", "chain", "store_name", "barcode")
@@ -26,6 +28,11 @@ def stack_sides(sales: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+def stack_feeds(raw_sales: DataFrame, raw_stock: DataFrame) -> DataFrame:
+    """Stack the well-formed sales of a raw feed and the stock that stands for their weeks."""
+    return stack_sides(accepted_rows(raw_sales, SALES), stock_asof(raw_sales, raw_stock))
+
+
 def pair_sides(stacked: DataFrame) -> DataFrame:
     """Sum stacked rows per key, which pairs sales with stock; ``found_in`` says which sides a key has.
 
@@ -43,6 +50,21 @@ def pair_sides(stacked: DataFrame) -> DataFrame:
     )
 
 
+def pair_feeds(raw_sales: DataFrame, raw_stock: DataFrame) -> DataFrame:
+    """Run ``pair_sides`` on raw feeds, for callers that keep ``sub_chain``.
+
+    Spark can take the greatest of some strings only by sorting all rows, on both sides of the shuffle. So a
+    sub-chain passes through the sums as its rank among its country's, which a hash aggregate can hold.
+    """
+    key = ["country", "sub_chain"]
+    names = raw_sales.select(key).union(raw_stock.select(key)).dropna().distinct()
+    ranks = measured(names.withColumn("rank", F.row_number().over(Window.partitionBy("country").orderBy("sub_chain"))))
+    ranked = join_lookup(stack_feeds(raw_sales, raw_stock), ranks, key).withColumn("sub_chain", F.col("rank"))
+    paired = pair_sides(ranked)
+    named = join_lookup(paired.withColumnRenamed("sub_chain", "rank"), ranks, ["country", "rank"])
+    return named.select(paired.columns)
+
+
 def without_undefined_barcodes(rows: DataFrame) -> DataFrame:
     """Drop the rows that the feed itself could not attribute to a product. Null barcodes stay."""
     return rows.where(~is_undefined(F.col("barcode")))

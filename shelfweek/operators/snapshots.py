@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfweek.functions.measures import total, totals
 from shelfweek.functions.parsing import date_texts
-from shelfweek.operators.conform import SALES, STOCK, Feed, accepted_rows
+from shelfweek.operators.conform import SALES, STOCK, Feed, accepted_rows, reported_periods
 from shelfweek.operators.joins import join_lookup
 from shelfweek.schemas import SALES_MEASURES, STOCK_MEASURES
 
@@ -86,9 +86,10 @@ def accept_chosen(raw_stock: DataFrame, weeks: DataFrame) -> DataFrame:
     return _with_lag(accepted_rows(_of_snapshots(raw_stock, as_written), STOCK, keep=["week_end"]))
 
 
-def stock_asof(sales: DataFrame, raw_stock: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def stock_asof(raw_sales: DataFrame, raw_stock: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Return the stock rows that stand for each week of accepted sales, typed: a backward as-of join per chain."""
-    return accept_chosen(raw_stock, chain_weeks(sales, accepted_rows(raw_stock, STOCK), lookback_days))
+    weeks = chain_weeks(reported_periods(raw_sales, SALES), reported_periods(raw_stock, STOCK), lookback_days)
+    return accept_chosen(raw_stock, weeks)
 
 
 def _of_snapshots(stock: DataFrame, weeks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfweek.concurrency import concurrently
 from shelfweek.operators import conform, dimensions, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
-from shelfweek.plans.readers import Names, read_feeds, read_sides, read_stacked
+from shelfweek.plans.readers import Names, read_feeds, read_raw_feeds
 from shelfweek.schemas import FEED_MEASURES, INPUT_TABLES
 from shelfweek.sources.databases import Database
 from shelfweek.sources.inputs import read_checked_input, read_input, table_path
@@ -54,8 +54,7 @@ def stock_asof(
     weeks: Names = None,
 ) -> DataFrame:
     """Pick the stock that stands for each sales week: that of its last day, or a chain's latest before."""
-    _, stock = read_sides(spark, data_dir, countries, weeks, lookback_days)
-    return stock
+    return snapshots.stock_asof(*read_raw_feeds(spark, data_dir, countries, weeks, lookback_days), lookback_days)
 
 
 def assign_snapshot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def assign_snapshot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_sellout(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Put each week's sales and stock side by side, with store and product IDs where they are known."""
-    paired = sellout.pair_sides(read_stacked(spark, data_dir, countries, weeks))
+    paired = sellout.without_undefined_barcodes(sellout.pair_feeds(*read_raw_feeds(spark, data_dir, countries, weeks)))
     stores = dimensions.store_ids(read_input(spark, data_dir, "store_listing", countries))
     products = dimensions.product_ids(read_input(spark, data_dir, "product_dim", countries))
     enriched = sellout.with_product_id(sellout.with_store_id(paired, stores), products)

@@ -48,25 +48,21 @@ def read_feeds(
     return concurrently(spark, partial(read, SALES), partial(read, STOCK))
 
 
-def read_sides(
+def read_raw_feeds(
     spark: SparkSession,
     data_dir: str,
     countries: Names = None,
     weeks: Names = None,
     lookback_days: int = snapshots.LOOKBACK_DAYS,
-) -> tuple[DataFrame, DataFrame]:
-    """Return the accepted sales of the weeks, and the stock that was chosen to stand for them."""
-    sales, raw_stock = concurrently(
-        spark,
-        partial(read_accepted, spark, data_dir, SALES, countries, weeks),
-        partial(read_raw, spark, data_dir, STOCK, countries, weeks, lookback_days),
-    )
-    return sales, snapshots.stock_asof(sales, raw_stock, lookback_days)
+) -> list[DataFrame]:
+    """Return the sales of the weeks, and the stock that may stand for them, as they came."""
+    read = partial(read_raw, spark, data_dir, countries=countries, weeks=weeks)
+    return concurrently(spark, partial(read, SALES), partial(read, STOCK, lookback_days=lookback_days))
 
 
 def read_stacked(spark: SparkSession, data_dir: str, countries: Names = None, weeks: Names = None) -> DataFrame:
     """Return each week's sales and chosen stock, stacked, without the undefined barcodes."""
-    return sellout.without_undefined_barcodes(sellout.stack_sides(*read_sides(spark, data_dir, countries, weeks)))
+    return sellout.without_undefined_barcodes(sellout.stack_feeds(*read_raw_feeds(spark, data_dir, countries, weeks)))
 
 
 def read_lookups(spark: SparkSession, data_dir: str, countries: Names = None) -> FactLookups:

@@ -85,8 +85,7 @@ class Load:
 
     def stacked(self) -> DataFrame:
         """Return the load's sales and chosen stock, stacked."""
-        sales, stock = self.accepted()
-        return sellout.stack_sides(sales, self.chosen_stock(snapshots.chain_weeks(sales, stock)))
+        return sellout.stack_feeds(*map(replace(self, quarantines=False).taken, FEEDS))
 
     def fact(self) -> DataFrame:
         """Return the load's fact rows without writing any table."""

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -56,6 +57,14 @@ def test_numbers_agree_with_python_decimals(spark, texts):
     assert_maps(spark, parsing.parse_number, {number_text: expected(number_text) for number_text in texts})
 
 
+def test_several_numbers_are_readable_only_if_each_is(spark):
+    readable = ["7", "7.", "9" * 15 + ".99999", "9" * 16, "0" * 30, "1,5", " -1e3 ", None, "", "NaN"]
+    malformed = ["9" * 16 + ".99999", "9" * 17, "1;2", ";", "5\n", "1.2.3", "x"]
+    pairs = spark.createDataFrame(list(product(readable + malformed, repeat=2)), "one string, other string")
+    kept = pairs.where(parsing.are_readable_numbers([F.col("one"), F.col("other")]))
+    assert set(map(tuple, kept.collect())) == set(product(readable, repeat=2))
+
+
 def test_whole_numbers(spark):
     expected = {"3": 3, "3.0": 3, "2,021": 2021, "-1e2": -100, "3.5": None, "2147483648": None, "x": None}
     assert_maps(spark, lambda value: parsing.parse_whole_number(value, INT), expected)
