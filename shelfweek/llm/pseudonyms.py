@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +45,15 @@ class Cipher:
 
 @dataclass(frozen=True)
 class Format:
-    """One way of writing a kind of value. ``replace`` gives the pseudonym of a match, or null if it is not valid."""
+    """One way of writing a kind of value. ``replace`` gives the pseudonym of a match, or null if it is not valid.
+
+    ``first`` is what a match can start with. Neighbouring formats that share it are ruled out by one test.
+    """
 
     kind: str
     pattern: str
     replace: Callable[[Column, Cipher], Column]
+    first: str = "."
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -121,26 +127,33 @@ def _phone(value: Column, cipher: Cipher) -> Column:
     return F.when(F.length(digits).between(8, 15), _with_digits(value, new))
 
 
-def _date(layout: str, value: Column, cipher: Cipher) -> Column:
+def _date(value: Column, cipher: Cipher) -> Column:
+    """Of a timestamp, the time stays."""
     eras, era_days = DAY_RADICES
-    day = F.date_diff(F.try_to_date(value, layout), F.lit(FIRST_DAY))
+    layout = F.coalesce(*[F.when(value.rlike(f"^{pattern}$"), layout) for layout, pattern in _DATE_LAYOUTS.items()])
+    day = F.date_diff(_parsed_date(F.regexp_replace(value, _HOUR, ""), layout), F.lit(FIRST_DAY))
     new = cipher.numbers(F.array(F.floor(day / era_days), day % era_days), F.lit(list(DAY_RADICES)))
-    new_day = bind(new, lambda pair: pair[0] * era_days + pair[1]).cast("int")
-    return F.when(day.between(0, eras * era_days - 1), F.date_format(F.date_add(F.lit(FIRST_DAY), new_day), layout))
-
+    new_day = F.date_add(F.lit(FIRST_DAY), bind(new, lambda pair: pair[0] * era_days + pair[1]).cast("int"))
+    written = F.concat(_written_date(new_day, layout), F.regexp_extract(value, _HOUR, 0))
+    return F.when(day.between(0, eras * era_days - 1), written)
 
-def _timestamp(value: Column, cipher: Cipher) -> Column:
-    """The time of day stays."""
-    return F.concat(_date("yyyy-MM-dd", F.left(value, F.lit(10)), cipher), F.substr(value, F.lit(11)))
 
-
-def _late_date(layout: str, value: Column, cipher: Cipher) -> Column:
+def _late_date(value: Column, cipher: Cipher) -> Column:
     """Keep the day above 12, since a slashed pseudonym would otherwise be read month first."""
-    day, late_days = F.try_to_date(value, layout), F.split(F.lit(" ".join(LATE_DAYS)), " ")
+    layout = F.when(F.length(value) == len("dd/MM/yyyy"), "dd/MM/yyyy").otherwise("dd/M/yyyy")
+    day, late_days = _parsed_date(value, layout), F.split(F.lit(" ".join(LATE_DAYS)), " ")
     place = F.array_position(late_days, F.date_format(day, "MM-dd")) - 1
     new = cipher.numbers(F.array(F.year(day) - FIRST_DAY.year, place), F.lit([YEARS, len(LATE_DAYS)]))
     new_day = bind(new, lambda pair: F.concat_ws("-", pair[0] + FIRST_DAY.year, late_days[pair[1].cast("int")]))
-    return F.when(place >= 0, F.date_format(new_day.cast("date"), layout))
+    return F.when(place >= 0, _written_date(new_day.cast("date"), layout))
+
+
+def _parsed_date(value: Column, layout: Column) -> Column:
+    return F.try_to_timestamp(value, layout).cast("date")
+
+
+def _written_date(day: Column, layout: Column) -> Column:
+    return F.call_function("date_format", day, layout)
 
 
 def _leap_day(value: Column, cipher: Cipher) -> Column:
@@ -175,32 +188,36 @@ _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d"
 _ANY_DAY, _ANY_MONTH, _LATE_DAY = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:1[3-9]|2\d|3[01])"
 _MONTH_NAME = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_HOUR, _NUMERIC = r"T\d\d", r"[\d+(]"
+
+# The first layout that fits a date is the one in which it is read and written.
+_DATE_LAYOUTS = {
+    "yyyy-MM-dd": rf"{_YEAR}-{_MONTH}-{_DAY}(?:{_HOUR})?",
+    "yyyy/MM/dd": rf"{_YEAR}/{_MONTH}/{_DAY}",
+    "dd.MM.yyyy": rf"{_DAY}\.{_MONTH}\.{_YEAR}",
+    "dd-MM-yyyy": rf"{_DAY}-{_MONTH}-{_YEAR}",
+    "MM/dd/yyyy": rf"{_MONTH}/{_DAY}/{_YEAR}",
+    "d.M.yyyy": rf"{_ANY_DAY}\.{_ANY_MONTH}\.{_YEAR}",
+    "M/d/yyyy": rf"{_ANY_MONTH}/{_ANY_DAY}/{_YEAR}",
+    "d MMMM yyyy": rf"{_ANY_DAY} {_MONTH_NAME} {_YEAR}",
+    "MMMM d, yyyy": rf"{_MONTH_NAME} {_ANY_DAY}, {_YEAR}",
+}
 
 # Where several formats fit a text, the first in which it is valid counts. Every repeat that can fail is
 # bounded, so the search takes linear time on any input.
 FORMATS = (
     Format("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Format("credential", rf"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,255}}+", _credential),
-    Format("credential", rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{8,4096}}+", _credential),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    Format("date", rf"{_YEAR}-{_MONTH}-{_DAY}", partial(_date, "yyyy-MM-dd")),
-    Format("date", rf"{_DAY}\.{_MONTH}\.{_YEAR}", partial(_date, "dd.MM.yyyy")),
-    Format("date", rf"{_DAY}-{_MONTH}-{_YEAR}", partial(_date, "dd-MM-yyyy")),
-    Format("date", rf"{_MONTH}/{_DAY}/{_YEAR}", partial(_date, "MM/dd/yyyy")),
-    Format("date", rf"{_YEAR}/{_MONTH}/{_DAY}", partial(_date, "yyyy/MM/dd")),
-    Format("date", rf"{_YEAR}-{_MONTH}-{_DAY}T\d\d", _timestamp),
-    Format("date", rf"{_ANY_DAY}\.{_ANY_MONTH}\.{_YEAR}", partial(_date, "d.M.yyyy")),
-    Format("date", rf"{_ANY_MONTH}/{_ANY_DAY}/{_YEAR}", partial(_date, "M/d/yyyy")),
-    Format("date", rf"{_LATE_DAY}/{_MONTH}/{_YEAR}", partial(_late_date, "dd/MM/yyyy")),
-    Format("date", rf"{_LATE_DAY}/[1-9]/{_YEAR}", partial(_late_date, "dd/M/yyyy")),
-    Format("date", rf"29/0?2/{_YEAR}", _leap_day),
-    Format("date", rf"{_ANY_DAY} {_MONTH_NAME} {_YEAR}", partial(_date, "d MMMM yyyy")),
-    Format("date", rf"{_MONTH_NAME} {_ANY_DAY}, {_YEAR}", partial(_date, "MMMM d, yyyy")),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
-    Format("phone", r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone),
+    Format("credential", rf"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,255}}+", _credential, "[Ag]"),
+    Format("credential", rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{8,4096}}+", _credential, "[APSTapst]"),
+    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban, "[A-Z]"),
+    Format("card", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card, _NUMERIC),
+    Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number, _NUMERIC),
+    Format("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address, _NUMERIC),
+    Format("date", f"(?:{'|'.join(_DATE_LAYOUTS.values())})", _date, r"[\dA-Z]"),
+    Format("date", rf"{_LATE_DAY}/{_ANY_MONTH}/{_YEAR}", _late_date, _NUMERIC),
+    Format("date", rf"29/0?2/{_YEAR}", _leap_day, _NUMERIC),
+    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone, _NUMERIC),
+    Format("phone", r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone, _NUMERIC),
 )
 
 
@@ -220,7 +237,10 @@ def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     """
     if not secret:
         raise ValueError("the secret must not be empty")
-    alternatives = "|".join(form.pattern for form in formats)
+    alternatives = "|".join(
+        f"(?={first})(?:{'|'.join(form.pattern for form in alike)})"
+        for first, alike in groupby(formats, attrgetter("first"))
+    )
     anywhere = rf"(?<![\p{{L}}\p{{N}}])(?:{alternatives})(?![\p{{L}}\p{{N}}])"
     text = F.col("text")
 
