@@ -14,6 +14,7 @@ from shelfweek import schemas
 from shelfweek.functions.keys import all_present, any_of
 from shelfweek.functions.measures import or_zero, restated_flow, restated_level, total, totals
 from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.lanes import sum_per_key
 
 
 @dataclass(frozen=True)
@@ -42,16 +43,22 @@ def keyless_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(~all_present(rules.key))
 
 
-def collapse(rows: DataFrame, rules: Rules, per: Sequence[str] = ()) -> DataFrame:
-    """Sum a version to one row per key, or per key and ``per``. An attribute takes its greatest value."""
-    attributes = [F.max(name).alias(name) for name in rules.attributes]
+def collapse(rows: DataFrame, rules: Rules, per: Sequence[str] = (), period: str | None = None) -> DataFrame:
+    """Sum a version to one row per key, or per key and ``per``. An attribute takes its greatest value.
+
+    For a large stored version, name the key's ``period``: only the rows whose key may repeat are then shuffled.
+    """
     keyed = rows.where(all_present(rules.key))
+    if period:
+        return sum_per_key(keyed, [*rules.key, *per], period, rules.measures, rules.attributes)
+    attributes = [F.max(name).alias(name) for name in rules.attributes]
     return keyed.groupBy(*rules.key, *per).agg(*attributes, *totals(rules.measures))
 
 
-def restate(old: DataFrame, new: DataFrame, rules: Rules) -> DataFrame:
-    """Merge ``new`` into ``old``, giving one row per key in either. Both may repeat keys."""
-    return merge(collapse(old, rules), collapse(new, rules), rules).drop("origin", "is_changed")
+def restate(old: DataFrame, new: DataFrame, rules: Rules, period: str | None = None) -> DataFrame:
+    """Merge ``new`` into ``old``, giving one row per key in either. Both may repeat keys; see ``collapse``."""
+    old, new = (collapse(version, rules, period=period) for version in (old, new))
+    return merge(old, new, rules).drop("origin", "is_changed")
 
 
 def merge(old: DataFrame, new: DataFrame, rules: Rules) -> DataFrame:

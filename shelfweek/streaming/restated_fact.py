@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfweek.functions.keys import among
+from shelfweek.functions.keys import among, any_of
 from shelfweek.functions.measures import restated_level
 from shelfweek.operators import restate
 from shelfweek.operators.joins import join_lookup
+from shelfweek.operators.lanes import LANE, in_lanes, period_sizes, split_by_keys
 from shelfweek.schemas import FACT, FACT_FLOWS, FACT_KEY, FACT_LEVELS, FACT_MEASURES, INT, struct, types_of
 from shelfweek.sources.scratch import materialize
-from shelfweek.sources.tables import MergeTable, distinct_values, in_partitions_of
+from shelfweek.sources.tables import MergeTable, distinct_values
 from shelfweek.streaming.maintainer import Journal, Maintainer
 
 _LEVELS = struct(**types_of(FACT, FACT_LEVELS))
@@ -29,15 +30,18 @@ class RestatedFactMaintainer(Maintainer):
     stock rows that cancel keep the old stock. So each key also stores the levels that its last delivery
     has sent so far, and those that held before it. The journal of deliveries is read only for a week in
     which a row comes out of turn, after a later delivery of its key.
+
+    ``delivered_levels`` is null where they are the row's own levels, and ``earlier_levels`` where there were none.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fact = MergeTable(spark, f"{folder}/fact", _RESTATED, ["time_id"], rebalance=True)
-        self.deliveries = Journal(spark, f"{folder}/deliveries", struct(delivery_no=INT, **types_of(FACT)), ["time_id"])
+        self.fact = MergeTable(spark, f"{folder}/fact", _RESTATED, ["time_id"])
+        delivery = struct(delivery_no=INT, **types_of(FACT))
+        self.deliveries = Journal(spark, f"{folder}/deliveries", delivery, ["time_id"], rebalance=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sums = materialize(restate.collapse(batch, restate.FACT, per=["delivery_no"]))
+        sums = materialize(restate.collapse(batch, restate.FACT, per=["delivery_no"], period="time_id"))
         self.deliveries.add(sums, batch_id)
         self.fact.merge_once(f"batch-{batch_id}", lambda stored: self._upserted(stored, sums, batch_id))
 
@@ -45,7 +49,20 @@ class RestatedFactMaintainer(Maintainer):
         return self.fact.read().drop("delivered_levels", "earlier_levels")
 
     def _upserted(self, stored: DataFrame, sums: DataFrame, batch_id: int) -> DataFrame:
-        stored = stored.where(in_partitions_of(sums, "time_id"))
+        """Return the new content of the batch's weeks. Rows that meet no other are copied without a shuffle."""
+        has_one_delivery = F.min("delivery_no") == F.max("delivery_no")
+        weeks = dict(sums.groupBy("time_id").agg(has_one_delivery).collect())
+        stored = stored.where(among(F.col("time_id"), weeks))
+        affected, kept = split_by_keys(stored, sums, FACT_KEY, "time_id", len(weeks))
+        affected_weeks = set(distinct_values(affected, "time_id"))
+        is_first = among(F.col("time_id"), {week for week in weeks if weeks[week]} - affected_weeks)
+        first = sums.where(is_first).withColumnRenamed("delivery_no", "last_delivery_no")
+        copied = kept.unionByName(first, allowMissingColumns=True)
+        if not affected_weeks and all(weeks.values()):
+            return copied
+        return copied.unionByName(self._restated(affected, sums.where(~is_first), batch_id))
+
+    def _restated(self, stored: DataFrame, sums: DataFrame, batch_id: int) -> DataFrame:
         keys = sums.select(*FACT_KEY, "delivery_no")
         out_of_turn = join_lookup(stored, keys, FACT_KEY, "inner").where(
             F.col("delivery_no") < F.col("last_delivery_no")
@@ -53,19 +70,24 @@ class RestatedFactMaintainer(Maintainer):
         replayed_weeks = distinct_values(out_of_turn, "time_id")
 
         journal = self.deliveries.read_folders(replayed_weeks).where(F.col("batch_id") < batch_id).drop("batch_id")
-        in_turn = join_lookup(stored.where(~among(F.col("time_id"), replayed_weeks)), keys, FACT_KEY, "left_semi")
-        history = _as_deliveries(in_turn).unionByName(join_lookup(journal, keys, FACT_KEY, "left_semi"))
-        return join_lookup(stored, keys, FACT_KEY, "left_anti").unionByName(_folded(history.unionByName(sums)))
+        is_replayed = among(F.col("time_id"), replayed_weeks)
+        standing = stored.where(~is_replayed).unionByName(
+            join_lookup(stored.where(is_replayed), keys, FACT_KEY, "left_anti")
+        )
+        history = _as_deliveries(standing).unionByName(join_lookup(journal, keys, FACT_KEY, "left_semi"))
+        return _folded(history.unionByName(sums))
 
 
 def _as_deliveries(stored: DataFrame) -> DataFrame:
-    """Turn each stored row into two deliveries that have the same effect as all that led to it."""
+    """Turn each stored row into one or two deliveries that have the same effect as all that led to it."""
     last = F.col("last_delivery_no")
     earlier = F.struct(
         (last - 1).alias("delivery_no"), *FACT_FLOWS, *[f"earlier_levels.{name}" for name in FACT_LEVELS]
     )
-    latest = F.struct(last.alias("delivery_no"), *FACT_FLOWS, *[f"delivered_levels.{name}" for name in FACT_LEVELS])
-    return stored.select(*FACT_KEY, F.inline(F.array(earlier, latest)))
+    delivered = [F.coalesce(f"delivered_levels.{name}", name).alias(name) for name in FACT_LEVELS]
+    latest = F.struct(last.alias("delivery_no"), *FACT_FLOWS, *delivered)
+    versions = F.when(F.col("earlier_levels").isNull(), F.array(latest)).otherwise(F.array(earlier, latest))
+    return stored.select(*FACT_KEY, F.inline(versions))
 
 
 def _folded(deliveries: DataFrame) -> DataFrame:
@@ -73,12 +95,19 @@ def _folded(deliveries: DataFrame) -> DataFrame:
     number, last = F.col("delivery_no"), F.col("last_delivery_no")
     earlier = [F.max_by(name, F.when((number < last) & (F.col(name) != 0), number)).alias(name) for name in FACT_LEVELS]
     levels = {name: restated_level(F.col("earlier_levels")[name], F.col(name)) for name in FACT_LEVELS}
+    sparse = {
+        "delivered_levels": F.when(any_of(levels[name] != F.col(name) for name in FACT_LEVELS), F.struct(*FACT_LEVELS)),
+        "earlier_levels": F.when(
+            any_of(F.col("earlier_levels")[name].isNotNull() for name in FACT_LEVELS), F.col("earlier_levels")
+        ),
+    }
+    dealt = in_lanes(deliveries, FACT_KEY, "time_id", period_sizes(deliveries, "time_id"))
     return (
-        restate.collapse(deliveries, restate.FACT, per=["delivery_no"])
-        .withColumn("last_delivery_no", F.max(number).over(Window.partitionBy(*FACT_KEY)))
-        .groupBy(*FACT_KEY, last)
+        restate.collapse(dealt, restate.FACT, per=["delivery_no", LANE])
+        .withColumn("last_delivery_no", F.max(number).over(Window.partitionBy(*FACT_KEY, LANE)))
+        .groupBy(*FACT_KEY, LANE, last)
         .agg(
             *[F.max_by(name, number).alias(name) for name in FACT_MEASURES], F.struct(*earlier).alias("earlier_levels")
         )
-        .withColumns({"delivered_levels": F.struct(*FACT_LEVELS), **levels})
+        .select(*FACT_KEY, last, *FACT_FLOWS, *[value.alias(name) for name, value in (levels | sparse).items()])
     )
