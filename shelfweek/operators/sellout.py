@@ -14,6 +14,7 @@ from shelfweek.functions.measures import totals, zeros
 from shelfweek.operators.conform import SALES, accepted_rows
 from shelfweek.operators.dimensions import BARCODE_KEY, STORE_NAME_KEY, FactLookups
 from shelfweek.operators.joins import join_lookup, measured
+from shelfweek.operators.lanes import sum_per_key
 from shelfweek.operators.snapshots import stock_asof
 from shelfweek.schemas import FACT, FACT_KEY, FACT_MEASURES, FEED_MEASURES, SALES_MEASURES, STOCK_MEASURES
 
@@ -33,7 +34,7 @@ def stack_feeds(raw_sales: DataFrame, raw_stock: DataFrame) -> DataFrame:
     return stack_sides(accepted_rows(raw_sales, SALES), stock_asof(raw_sales, raw_stock))
 
 
-def pair_sides(stacked: DataFrame) -> DataFrame:
+def pair_sides(stacked: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sum stacked rows per key, which pairs sales with stock; ``found_in`` says which sides a key has.
 
     This is a full outer join of two aggregates that takes a single shuffle. A key with a null in
@@ -44,7 +45,7 @@ def pair_sides(stacked: DataFrame) -> DataFrame:
     found_in = F.when(F.every(from_stock), "stock").when(F.some(from_stock), "both").otherwise("sales")
     sub_chain = F.coalesce(F.max(F.when(from_stock, F.col("sub_chain"))), F.max("sub_chain"))
     return (
-        stacked.groupBy(*SELLOUT_KEY, own_side)
+        stacked.groupBy(*SELLOUT_KEY, *per, own_side)
         .agg(found_in.alias("found_in"), sub_chain.alias("sub_chain"), *totals(FEED_MEASURES))
         .drop("own_side")
     )
@@ -91,17 +92,18 @@ def with_fact_key(rows: DataFrame, lookups: FactLookups) -> DataFrame:
     return with_time_id(identified, lookups.times)
 
 
-def to_fact(sellout: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Sum the rows, stacked or paired, that have a whole fact key. Measures that the feeds lack are 0."""
+def to_fact(sellout: DataFrame, per: Sequence[str] = (), period: str | None = None) -> DataFrame:
+    """Sum the rows, stacked or paired, that have a whole fact key. Measures that the feeds lack are 0.
+
+    For a stored sell-out, name the key's ``period``: only the rows whose key may repeat are then shuffled.
+    """
     undelivered = [name for name in FACT_MEASURES if name not in FEED_MEASURES]
-    return (
-        without_undefined_barcodes(sellout)
-        .where(all_present(FACT_KEY))
-        .groupBy(*FACT_KEY, *per)
-        .agg(*totals(FEED_MEASURES))
-        .withColumns(zeros(undelivered))
-        .select(*FACT.names, *per)
-    )
+    keyed = without_undefined_barcodes(sellout).where(all_present(FACT_KEY))
+    if period:
+        summed = sum_per_key(keyed, [*FACT_KEY, *per], period, FEED_MEASURES)
+    else:
+        summed = keyed.groupBy(*FACT_KEY, *per).agg(*totals(FEED_MEASURES))
+    return summed.withColumns(zeros(undelivered)).select(*FACT.names, *per)
 
 
 def rejects(sellout: DataFrame) -> DataFrame:

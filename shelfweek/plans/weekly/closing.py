@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.keys import all_present
-from shelfweek.functions.measures import total, totals
+from shelfweek.functions.measures import or_zero, total, totals
 from shelfweek.layouts import WAREHOUSE_FACT
 from shelfweek.operators import load_audits, sellout
 from shelfweek.operators.dimensions import STORE_NAME_KEY
@@ -16,6 +16,7 @@ from shelfweek.operators.load_audits import BATCH
 from shelfweek.plans.weekly.load import SELLOUT, Load, Warehouse
 from shelfweek.schemas import FACT_KEY, FEED_MEASURES, TEXT, struct, types_of
 from shelfweek.sources import exports
+from shelfweek.sources.scratch import materialize
 from shelfweek.sources.tables import Table
 
 
@@ -41,15 +42,19 @@ class Closing(Warehouse):
             return table.read().where(in_weeks & load.has_country())
 
         enriched = sellout.without_undefined_barcodes(joined)
-        compared = join_lookup(enriched, self._listed_ids, STORE_NAME_KEY)
+        counted = enriched.withColumns(
+            {"joined_rows": F.lit(1), "lacks_product": F.col("product_id").isNull(), "is_loaded": all_present(FACT_KEY)}
+        )
+        per_store = materialize(_volumes(counted, "store_name", "store_id", "lacks_product", "is_loaded"))
+        compared = join_lookup(per_store, self._listed_ids, STORE_NAME_KEY)
         compared = compared.withColumn("is_patched", ~F.col("store_id").eqNullSafe(F.col("listed_id")))
         checks = {
             "closed_weeks": self._summarized(compared, load_audits.reconcile(joined, chain_weeks)),
             "stock_coverage": load_audits.stock_by_lag(chain_weeks),
             "null_counts": load_audits.null_counts(enriched.drop("found_in", "time_id"), within=BATCH),
             "id_ranges": load_audits.id_checks(enriched, load.lookups.times),
-            "unmapped_barcodes": _volumes(enriched.where(F.col("product_id").isNull()), "barcode"),
-            "unmapped_stores": _volumes(enriched.where(F.col("store_id").isNull()), "store_name"),
+            "unmapped_barcodes": _volumes(counted.where("lacks_product"), "barcode"),
+            "unmapped_stores": _volumes(per_store.where(F.col("store_id").isNull()), "store_name"),
             "store_patches": _volumes(compared.where("is_patched"), "store_name", "listed_id", "store_id"),
         }
         self.summary, *_ = concurrently(
@@ -61,14 +66,18 @@ class Closing(Warehouse):
 
     def _summarized(self, compared: DataFrame, reconciled: DataFrame) -> DataFrame:
         """Count over the rows and the compared totals together, as a week may have totals but no row left."""
-        is_row, is_loaded = F.col("found_in").isNotNull(), all_present(FACT_KEY)
+
+        def rows_where(condition: Column) -> Column:
+            return or_zero(F.sum(F.when(condition, F.col("joined_rows"))))
+
+        is_loaded = F.col("is_loaded")
         both = compared.unionByName(reconciled.select(*BATCH, "is_equal"), allowMissingColumns=True)
         figures = both.groupBy(*BATCH).agg(
-            F.count_if(is_row).alias("joined_rows"),
-            F.count_if("is_patched").alias("patched_rows"),
-            F.count_if(is_row & F.col("store_id").isNull()).alias("rows_without_store"),
-            F.count_if(is_row & F.col("product_id").isNull()).alias("rows_without_product"),
-            F.count_if(is_loaded).alias("loaded_rows"),
+            rows_where(F.lit(True)).alias("joined_rows"),
+            rows_where(F.col("is_patched")).alias("patched_rows"),
+            rows_where(F.col("store_id").isNull()).alias("rows_without_store"),
+            rows_where(F.col("lacks_product")).alias("rows_without_product"),
+            rows_where(is_loaded).alias("loaded_rows"),
             *[
                 total(F.when(is_loaded, F.col(name))).alias(name)
                 for name in ("sold_units", "sold_amount", "total_units")
@@ -78,11 +87,11 @@ class Closing(Warehouse):
         return join_lookup(figures, self._outcomes, ["country"])
 
     def _export(self, joined: DataFrame, covering: Column) -> None:
-        rows = exports.to_headers(sellout.to_fact(joined, per=BATCH), WAREHOUSE_FACT)
+        rows = exports.to_headers(sellout.to_fact(joined, per=BATCH, period="time_id"), WAREHOUSE_FACT)
         path = f"{self.folder}/export"
-        export = Table.like(rows, path, BATCH, rebalance=True, file_format="csv", options=exports.PLAIN_CSV)
+        export = Table.like(rows, path, BATCH, file_format="csv", options=exports.PLAIN_CSV)
         export.replace_partitions(rows, covering)
 
 
 def _volumes(rows: DataFrame, *subject: str) -> DataFrame:
-    return rows.groupBy(*BATCH, *subject).agg(F.count("*").alias("joined_rows"), *totals(FEED_MEASURES))
+    return rows.groupBy(*BATCH, *subject).agg(F.sum("joined_rows").alias("joined_rows"), *totals(FEED_MEASURES))
