@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.keys import all_present
-from shelfweek.functions.measures import totals
 from shelfweek.operators import sellout
 from shelfweek.operators.dimensions import FactLookups
+from shelfweek.operators.lanes import sum_per_key
 from shelfweek.schemas import FACT_KEY, FACT_MEASURES
 from shelfweek.sources.scratch import materialize
 from shelfweek.sources.storage import Checklist
@@ -34,7 +34,7 @@ class Recovery:
         self._apply_plans()
         keyed = sellout.with_fact_key(self._rejects.read(), lookups)
         is_recovered = F.col("reason").eqNullSafe("no_store") & all_present(FACT_KEY)
-        recovered = materialize(keyed.where(is_recovered))
+        recovered = materialize(keyed.where(is_recovered).hint("rebalance", "time_id"))
         fact_weeks = _with_recovered(self._fact.read().where(in_partitions_of(recovered, "time_id")), recovered)
         if not recovered.isEmpty():
             plan = str(len(self._planned.items()) + 1)
@@ -42,7 +42,7 @@ class Recovery:
             concurrently(
                 self._spark,
                 lambda: save(fact_weeks, f"{self._folder}/{plan}/fact"),
-                lambda: save(reject_weeks, f"{self._folder}/{plan}/rejects"),
+                lambda: save(reject_weeks.hint("rebalance", "week_end"), f"{self._folder}/{plan}/rejects"),
             )
             self._planned.add(plan)
             self._apply_plans()
@@ -64,7 +64,9 @@ class Recovery:
 
 
 def _with_recovered(fact: DataFrame, recovered: DataFrame) -> DataFrame:
-    recovered_rows = F.count("reason")
-    outcome = F.when(recovered_rows < F.count("*"), "added").otherwise("inserted")
-    per_key = fact.unionByName(recovered, allowMissingColumns=True).groupBy(*FACT_KEY)
-    return per_key.agg(recovered_rows.alias("recovered_rows"), outcome.alias("outcome"), *totals(FACT_MEASURES))
+    both = fact.unionByName(recovered, allowMissingColumns=True)
+    counts = {"recovered_rows": F.col("reason").isNotNull(), "stored_rows": F.col("reason").isNull()}
+    counted = both.withColumns({name: condition.cast("int") for name, condition in counts.items()})
+    summed = sum_per_key(counted, FACT_KEY, "time_id", FACT_MEASURES, counts=list(counts))
+    outcome = F.when(F.col("stored_rows") > 0, "added").otherwise("inserted")
+    return summed.select(*FACT_KEY, "recovered_rows", outcome.alias("outcome"), *FACT_MEASURES)
