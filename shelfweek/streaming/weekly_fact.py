@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.keys import all_present, among
-from shelfweek.functions.measures import total, totals, zeros
+from shelfweek.functions.measures import total, zeros
 from shelfweek.functions.weeks import monday_of
 from shelfweek.operators import conform, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
 from shelfweek.operators.dimensions import FactLookups
 from shelfweek.operators.joins import join_lookup, measured
+from shelfweek.operators.lanes import sum_per_key
 from shelfweek.schemas import DATE, FACT_KEY, FEED_MEASURES, LONG, QUANTITY, STOCK_MEASURES, TEXT, struct, types_of
 from shelfweek.sources.scratch import materialize
 from shelfweek.sources.tables import MergeTable, distinct_values, in_partitions_of
@@ -46,9 +47,9 @@ class WeeklyFactMaintainer(Maintainer):
     def __init__(self, spark: SparkSession, folder: str, lookups: FactLookups):
         super().__init__(spark, folder)
         self.lookups = replace(lookups, stores=measured(lookups.stores))
-        self.fact = MergeTable(spark, f"{folder}/fact", _FACT, ["time_id"], rebalance=True)
+        self.fact = MergeTable(spark, f"{folder}/fact", _FACT, ["time_id"])
         self.chain_days = MergeTable(spark, f"{folder}/chain_days", struct(**_CHAIN_DAY, batch_id=LONG), ["feed"])
-        self.stock = Journal(spark, f"{folder}/stock", _STOCK, ["monday"])
+        self.stock = Journal(spark, f"{folder}/stock", _STOCK, ["monday"], rebalance=False)
         self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.MALFORMED_ROWS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,8 +65,8 @@ class WeeklyFactMaintainer(Maintainer):
         is_touched = in_partitions_of(changes, "time_id")
 
         def added(stored: DataFrame) -> DataFrame:
-            per_key = stored.where(is_touched).unionByName(changes, allowMissingColumns=True).groupBy(*FACT_KEY)
-            summed = per_key.agg(*totals(schemas.FACT_MEASURES), F.sum("feed_rows").alias("feed_rows"))
+            both = stored.where(is_touched).unionByName(changes, allowMissingColumns=True)
+            summed = sum_per_key(both, FACT_KEY, "time_id", schemas.FACT_MEASURES, counts=["feed_rows"])
             return summed.where(F.col("feed_rows") > 0)
 
         self.fact.merge_once(f"batch-{batch_id}", added, covering=is_touched)
@@ -110,7 +111,7 @@ class WeeklyFactMaintainer(Maintainer):
 
 
 def _as_arrivals(raw: DataFrame, feed: Feed) -> DataFrame:
-    screened = conform.screen(raw, feed).withColumnRenamed(feed.period, "day")
+    screened = conform.screen(raw, feed).withColumnRenamed(feed.period, "day").drop("sub_chain", "week_start")
     return screened.withColumns({"feed": F.lit(feed.name), "monday": F.trunc("day", "week")})
 
 
