@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
+from shelfweek.functions.keys import any_of
 from shelfweek.functions.measures import totals
 from shelfweek.layouts import REPORT_KINDS, REPORT_SHEET, WAREHOUSE_FACT
 from shelfweek.operators import channel_report, restate, sheets
@@ -93,7 +94,7 @@ def upsert_fact_table(
     running the job again finishes the merge and reports what it changed.
     """
     table = open_stored_fact(spark, data_dir, output_folder(spark, out_dir, "upsert_fact_table"))
-    delivery = restate.collapse(read_delivery(spark, data_dir, delivery_no), restate.FACT)
+    delivery = restate.collapse(read_delivery(spark, data_dir, delivery_no), restate.FACT, period="time_id")
     result = merge_weeks(table, delivery, f"delivery-{delivery_no}")
     changes = result.merged_weeks.groupBy("time_id").agg(
         F.count_if(F.col("origin") == "new").alias("inserted"), F.count_if("is_changed").alias("updated")
@@ -211,9 +212,12 @@ def _restate_fact(
     both = old.withColumn("version", F.lit("old")).union(new.withColumn("version", F.lit("new")))
     side_tables = {"keyless_rows": restate.keyless_rows(both, rules)}
     if rules.attributes:
-        numbered = both.withColumn("delivery_no", (F.col("version") == "new").cast("int"))
+        # A version that lacks the attributes has no conflicts, and with this condition it is not read for them.
+        described = both.where(any_of(F.col(name).isNotNull() for name in rules.attributes))
+        numbered = described.withColumn("delivery_no", (F.col("version") == "new").cast("int"))
         side_tables["currency_conflicts"] = restate.attribute_conflicts(numbered, rules, version="delivery_no")
-    return _publish(to_headers(restate.restate(old, new, rules), headers or {}), "restated_fact", side_tables, folder)
+    restated = restate.restate(old, new, rules, period="time_id")
+    return _publish(to_headers(restated, headers or {}), "restated_fact", side_tables, folder)
 
 
 def _publish(restated: DataFrame, name: str, side_tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
