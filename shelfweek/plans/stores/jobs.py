@@ -224,7 +224,7 @@ def fact_by_physical_store(spark: SparkSession, data_dir: str, out_dir: str | No
     folder = output_folder(spark, out_dir, "fact_by_physical_store")
     clusters = store_identity_clusters(spark, data_dir, folder)
     refiled = identity.with_canonical_store(read_delivery(spark, data_dir, 0), clusters)
-    return save(restate.collapse(refiled, restate.FACT), f"{folder}/fact_by_store")
+    return save(restate.collapse(refiled, restate.FACT, period="time_id"), f"{folder}/fact_by_store")
 
 
 def _export_resolved(triaged: DataFrame, folder: str) -> DataFrame:
