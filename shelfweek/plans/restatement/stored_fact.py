@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweek import schemas
+from shelfweek.functions.keys import among
 from shelfweek.operators import restate
+from shelfweek.operators.lanes import split_by_keys
 from shelfweek.sources.inputs import read_delivery
-from shelfweek.sources.tables import MergeTable, in_partitions_of
+from shelfweek.sources.tables import MergeTable, distinct_values
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,22 @@ class MergeResult:
 
 def open_stored_fact(spark: SparkSession, data_dir: str, folder: str) -> MergeTable:
     """Return the table ``stored_fact`` of a folder, starting it from delivery 0 if it is not there yet."""
-    table = MergeTable(spark, f"{folder}/stored_fact", schemas.FACT, ["time_id"], rebalance=True)
-    table.create_once(restate.collapse(read_delivery(spark, data_dir, 0), restate.FACT))
+    table = MergeTable(spark, f"{folder}/stored_fact", schemas.FACT, ["time_id"])
+    if not table.is_created():
+        table.create_once(restate.collapse(read_delivery(spark, data_dir, 0), restate.FACT, period="time_id"))
     return table
 
 
 def merge_weeks(table: MergeTable, new: DataFrame, change: str) -> MergeResult:
     """Restate the table with ``new``, which has one row per key. Only the weeks it holds are read and written."""
-    is_touched = in_partitions_of(new, "time_id")
-    merged = table.merge(change, lambda stored: restate.merge(stored.where(is_touched), new, restate.FACT))
-    return MergeResult(merged, table.read().where(~is_touched))
+    weeks = distinct_values(new, "time_id")
+    is_touched = among(F.col("time_id"), weeks)
+
+    def restated(stored: DataFrame) -> DataFrame:
+        affected, kept = split_by_keys(stored.where(is_touched), new, schemas.FACT_KEY, "time_id", len(weeks))
+        merged = restate.merge(affected, new, restate.FACT).hint("rebalance", "time_id")
+        # Spark drops a join with no rows, so the rows that are kept stay in their tasks.
+        return merged.unionByName(restate.merge(kept, new.limit(0), restate.FACT))
+
+    merged_weeks = table.merge(change, restated)
+    return MergeResult(merged_weeks, table.read().where(~is_touched))
