@@ -210,14 +210,14 @@ def backfill_weekly_fact(spark: SparkSession, data_dir: str, out_dir: str | None
     for runs_left in range(runs, 0, -1):
         backfill.run(share=1 / runs_left)
 
-    figures = [
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("store_id").alias("stores"),
-        F.count_distinct("product_id").alias("products"),
-        *totals(FEED_MEASURES),
-    ]
-    dated = join_lookup(backfill.warehouse.fact.read(), load.lookups.times, ["time_id"])
-    return dated.groupBy("time_id", "week_end").agg(*figures)
+    # Counted in one aggregate with the sums, each distinct ID would carry a copy of all the measures.
+    fact = backfill.warehouse.fact.read()
+    sums = fact.groupBy("time_id").agg(F.count("*").alias("fact_rows"), *totals(FEED_MEASURES))
+    ids = fact.groupBy("time_id").agg(
+        F.count_distinct("store_id").alias("stores"), F.count_distinct("product_id").alias("products")
+    )
+    dated = join_lookup(sums.join(ids, "time_id"), load.lookups.times, ["time_id"])
+    return dated.select("time_id", "week_end", "fact_rows", "stores", "products", *FEED_MEASURES)
 
 
 def refresh_warehouse_from_feeds(
