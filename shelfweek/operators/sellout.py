@@ -14,11 +14,12 @@ from shelfweek.functions.measures import totals, zeros
 from shelfweek.operators.conform import SALES, accepted_rows
 from shelfweek.operators.dimensions import BARCODE_KEY, STORE_NAME_KEY, FactLookups
 from shelfweek.operators.joins import join_lookup, measured
-from shelfweek.operators.lanes import sum_per_key
+from shelfweek.operators.lanes import LANE, sum_per_key
 from shelfweek.operators.snapshots import stock_asof
 from shelfweek.schemas import FACT, FACT_KEY, FACT_MEASURES, FEED_MEASURES, SALES_MEASURES, STOCK_MEASURES
 
 SELLOUT_KEY = ("country", "week_end", "chain", "store_name", "barcode")
+STORE_WEEK_KEY = ("week_end", *STORE_NAME_KEY)
 
 
 def stack_sides(sales: DataFrame, stock: DataFrame) -> DataFrame:
@@ -72,7 +73,12 @@ def without_undefined_barcodes(rows: DataFrame) -> DataFrame:
 
 
 def with_store_id(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add ``store_id`` from the lookup made by ``store_ids``."""
+    """Add ``store_id`` from the lookup made by ``store_ids``.
+
+    A lookup that has a row per store and week, dealt into the same lanes as ``rows``, is joined without moving them.
+    """
+    if LANE in stores.columns:
+        return rows.join(stores.hint("shuffle_hash"), [LANE, *STORE_WEEK_KEY], "left")
     return join_lookup(rows, stores, STORE_NAME_KEY)
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from shelfweek import schemas
 from shelfweek.concurrency import concurrently
 from shelfweek.functions.keys import among, any_of
+from shelfweek.functions.parsing import parse_date
 from shelfweek.operators import conform, load_audits, periods, sellout, snapshots
 from shelfweek.operators.conform import FEEDS, SALES, STOCK, Feed
 from shelfweek.operators.dimensions import FactLookups
-from shelfweek.operators.joins import measured
-from shelfweek.operators.lanes import LANE, Sizes, in_lanes, period_sizes
+from shelfweek.operators.joins import fits_broadcast, measured
+from shelfweek.operators.lanes import LANE, Sizes, in_lanes, period_sizes, rows_per_lane
 from shelfweek.plans.readers import Names, read_lookups
 from shelfweek.schemas import BOOLEAN, DATE, FACT_KEY, FEED_MEASURES, LONG, TEXT, TOTAL, struct, types_of
 from shelfweek.sources.inputs import read_checked_input
@@ -85,6 +86,13 @@ class Load:
         """Return the load's well-formed stock of the snapshots that ``chain_weeks`` chose."""
         return snapshots.accept_chosen(replace(self, quarantines=False).taken(STOCK), chain_weeks)
 
+    def store_weeks(self, chain_weeks: DataFrame) -> DataFrame:
+        """Return the stores that each week's sales and chosen stock name, well-formed or not. No measure is read."""
+        sales, stock = map(replace(self, quarantines=False).taken, FEEDS)
+        selling = sales.withColumn("week_end", parse_date(SALES.date_text(SALES.period)))
+        stocked = snapshots.pick_chosen(stock, chain_weeks)
+        return selling.select(*sellout.STORE_WEEK_KEY).union(stocked.select(*sellout.STORE_WEEK_KEY)).distinct()
+
     def stacked(self) -> DataFrame:
         """Return the load's sales and chosen stock, stacked."""
         return sellout.stack_feeds(*map(replace(self, quarantines=False).taken, FEEDS))
@@ -116,7 +124,8 @@ class Warehouse:
     def apply(self, load: Load) -> DataFrame:
         """Replace the weeks for which the load has sales, and return their fact rows as stored.
 
-        Each feed is read twice: to see what has arrived, and to join the rows that were chosen.
+        Each feed is read twice: to see what has arrived, and to join the rows that were chosen. If the stores are
+        too many to broadcast, its store names are read once more.
         """
         with scratch_scope(self.spark):
             *arrived, [sales] = concurrently(
@@ -138,20 +147,29 @@ class Warehouse:
 
     def _replace_weeks(self, load: Load, arrived: Sequence[DataFrame], sales: DataFrame) -> Column:
         chain_weeks = materialize(snapshots.choose_snapshots(*map(conform.well_formed, arrived)))
-        weeks, sizes, stacked, stores = concurrently(
+        weeks, sizes, stacked, stores, products = concurrently(
             self.spark,
             lambda: sellout.with_time_id(chain_weeks.select("week_end"), load.lookups.times).distinct().collect(),
             lambda: _stacked_rows(chain_weeks, conform.well_formed(arrived[FEEDS.index(STOCK)])),
             lambda: sellout.stack_sides(sales, load.chosen_stock(chain_weeks)),
             lambda: measured(load.lookups.stores),
+            lambda: measured(load.lookups.products),
         )
-        keyed = sellout.with_fact_key(stacked, replace(load.lookups, stores=stores))
+        deal = partial(in_lanes, period="week_end", sizes=sizes, lane_rows=rows_per_lane(self.spark, sizes))
+        if not fits_broadcast(stores):
+            # A plain join would shuffle and sort all rows once more, so each ID is sent to the lanes that need it.
+            named = sellout.with_store_id(load.store_weeks(chain_weeks), stores)
+            stores = deal(materialize(named.where(F.col("store_id").isNotNull())), ["store_name"])
         # Kept together, a store's rows compress far better. Those without a store may be many, and are spread.
         together = F.coalesce("store_name", "barcode")
-        paired = sellout.pair_sides(in_lanes(keyed, [together], "week_end", sizes), per=[*FACT_KEY, LANE])
+        paired = sellout.pair_sides(deal(stacked, [together]), per=[LANE])
+        keyed = sellout.with_fact_key(paired, replace(load.lookups, stores=stores, products=products))
+        if not fits_broadcast(products):
+            # After a join by barcode, each task would write a sliver of every week.
+            keyed = keyed.hint("rebalance", *self.sellout.partition_by)
         is_loaded = among(F.col("time_id"), {week.time_id for week in weeks} - {None})
         in_weeks = among(F.col("week_end"), [week.week_end for week in weeks])
-        self.sellout.replace_partitions(paired, covering=in_weeks & load.has_country())
+        self.sellout.replace_partitions(keyed, covering=in_weeks & load.has_country())
 
         stored = self.sellout.read().where(in_weeks)
         concurrently(

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfweek.layouts import WAREHOUSE_FACT
+from shelfweek.operators.lanes import LANE_ROWS_SETTING
 from shelfweek.plans.feeds import jobs as feeds
 from shelfweek.plans.weekly import jobs
 from shelfweek.plans.weekly.backfill import Backfill
@@ -89,6 +90,32 @@ def test_every_feed_row_ends_in_the_fact_the_rejects_or_the_quarantine(spark, tm
     assert rows_of(differences, "week_end", "measure_name", "difference") == [(WEEK_END, "sold_units", -8)]
 
 
+def test_store_ids_reach_every_row_when_no_lookup_is_broadcast(spark, tmp_path, as_if_large, configure):
+    configure({LANE_ROWS_SETTING: "2"})
+    data_dir = write_tables(
+        tmp_path,
+        store_listing=[
+            *[listed(1), listed(1), listed(2), listed(3), listed(3, store_id="33"), listed(4, store_name=None)],
+            listed(1, country="South", store_id="11"),
+        ],
+        product_dim=[product(1), product(1, country="South")],
+        sellout_feed=[
+            *[sale("1"), sale("1"), sale("4", week(1)), sale("8", country="South"), sale("16", store_name=None)],
+            *[sale("32", store_name="Store 3"), sale("64", store_name="Store 9"), sale("many", store_name="Store 2")],
+        ],
+        stock_feed=[stock("10", january(22)), stock("20", snapshot_date="22-1-2021", store_name="Store 2")],
+    )
+    fact = jobs.weekly_fact(spark, data_dir, str(tmp_path / "out"))
+
+    assert rows_of(fact, "store_id", "time_id", "sold_units", "store_units") == [
+        (1, time_id(week(0)), 2, 10),
+        (1, time_id(week(1)), 4, 0),
+        (2, time_id(week(0)), 0, 20),
+        (11, time_id(week(0)), 8, 0),
+    ]
+    assert stored(spark, tmp_path / "out/rejects", "sold_units", "reason") == [(n, "no_store") for n in (16, 32, 64)]
+
+
 def test_loading_one_country_and_week_leaves_the_rest_in_place(spark, tmp_path):
     def tables(units: str) -> str:
         return write_tables(
